@@ -9,6 +9,7 @@ from castweave.functions.adjacency import PERSON, TITLE
 from castweave.operators import build
 from castweave.operators.catalog import Catalog, project_credits, project_people, project_titles
 from castweave.operators.chains import neighbourhood
+from castweave.operators.vertices import load_vertices, mutual_links
 from castweave.plans.snapshots import snapshot
 from castweave.sources.adjacency import kind_folder, read_graph, read_lines, write_graph, write_vertices
 from castweave.sources.files import publish_table, publishing, refuse_existing
@@ -47,9 +48,8 @@ def _build_lists(kind: str, names: DataFrame, credits: DataFrame, graph_folder:
     spark, folder = names.sparkSession, kind_folder(graph_folder, kind)
     refuse_existing(spark, folder)
     # The pairs are read more than once, and the text is far wider than they are.
-    pairs = snapshot(project_credits(credits))
-    write_vertices(build.adjacency(names, pairs.frame, kind), graph_folder, kind, single_file)
-    pairs.discard()
+    pairs = snapshot(project_credits(credits)).frame
+    write_vertices(build.adjacency(names, pairs, kind), graph_folder, kind, single_file)
     return read_lines(spark, folder)
 
 
@@ -62,16 +62,27 @@ def build_graph_from_dump(dump_lines: DataFrame, graph_folder: str, quarantine_f
     """Save the graph of the good lines of a delivery, set the broken ones aside, and return the saved vertices."""
     spark, kinds = dump_lines.sparkSession, ("titles", "credits", "people")
     refuse_existing(spark, graph_folder, quarantine_folder)
-    scanned = snapshot(scan_lines(dump_lines.where(F.col("file_kind").isin(*kinds))))
-    delivered = Catalog(*(accepted_records(scanned.frame, kind) for kind in kinds))
+    scanned = snapshot(scan_lines(dump_lines.where(F.col("file_kind").isin(*kinds)))).frame
+    delivered = Catalog(*(accepted_records(scanned, kind) for kind in kinds))
     with publishing(spark, quarantine_folder) as draft:
-        rejected_lines(scanned.frame).write.parquet(draft)
+        rejected_lines(scanned).write.parquet(draft)
         vertices = build.build_vertices(build.longest_names(delivered.names), project_credits(delivered.credits))
         write_graph(vertices, graph_folder)
-    scanned.discard()
     return read_graph(spark, graph_folder)
 
 
+def repair_graph(lines: DataFrame, graph_folder: str) -> DataFrame:
+    """Save a sound copy of a saved graph, and return its vertices.
+
+    Every link is listed once at both ends, so an answer no longer depends on who is the source.
+    Dead ends, repeated lines and vertices left without a link are gone.
+    """
+    refuse_existing(lines.sparkSession, graph_folder)
+    vertices = load_vertices(lines)
+    write_graph(build.build_vertices(vertices, snapshot(mutual_links(vertices)).frame), graph_folder)
+    return read_graph(lines.sparkSession, graph_folder)
+
+
 def publish_graph_tables(catalog: Catalog, folder: str) -> DataFrame:
     """Save the graph as the Parquet tables `vertices` and `edges`, and return the vertices.
 

@@ -22,54 +22,62 @@ SHARED_PROFESSION = 1.0
 NO_SHARED_PROFESSION = -4.0
 PER_IDLE_YEAR = -0.15
 
+SAME_PERSON = "same_person"
+
 
 def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> DataFrame:
-    """One row per `duplicate_id`, with the `person_id` to merge it into, the evidence and a `confidence`.
+    """One row per two namesakes who were compared, with the evidence, a `confidence` and a `verdict`.
 
-    Two ids are linked if each is the other's best match, so links never chain different people
-    together. Ids with different years of birth or death, or credited in one title, are never linked.
-    The id with more titles is the one kept.
+    `person_id` is the one with more titles, into whom `namesake_id` should be merged if the
+    verdict is same_person. Otherwise it is the first that applies of different_life_dates,
+    credited_together, weak_evidence and has_better_match. Only ids that are each other's best
+    match are the same person, so links never chain different people together.
     """
     graph = catalog.graph(catalog.years)
     profiles = snapshot(_namesake_profiles(catalog, graph))
     circles = snapshot(_circles(graph, profiles.for_join())).frame
-    candidates = snapshot(strangers(snapshot(_candidates(circles)).frame, graph.links)).frame
+    candidates = snapshot(_candidates(circles)).frame
     one, two = (
-        profiles.frame.select(F.col("person_id").alias(key), F.struct("*").alias(side))
+        profiles.for_join().select(F.col("person_id").alias(key), F.struct("*").alias(side))
         for key, side in zip(PEOPLE_PAIR, ("one", "two"), strict=True)
     )
-    compared = (
+    findings = {
+        "same_birth_year": F.expr("one.born = two.born"),
+        "shared_profession": F.expr("arrays_overlap(one.trades, two.trades)"),
+        "idle_years": F.expr("greatest(one.first_year - two.last_year, two.first_year - one.last_year, 0)"),
+        "veto": F.when(F.expr("one.born != two.born OR one.died != two.died"), "different_life_dates").when(
+            F.isnull("never_met"), "credited_together"
+        ),
+    }
+    compared = snapshot(
         _common_circle(candidates, circles)
+        .join(strangers(candidates, graph.links).withColumn("never_met", F.lit(True)), PEOPLE_PAIR, "left")
         .join(one, "person_id")
         .join(two, "other_id")
-        .where("(one.born != two.born) IS NOT TRUE AND (one.died != two.died) IS NOT TRUE")
-        .withColumns(
-            {
-                "same_birth_year": F.expr("one.born = two.born"),
-                "shared_profession": F.expr("arrays_overlap(one.trades, two.trades)"),
-                "idle_years": F.expr("greatest(one.first_year - two.last_year, two.first_year - one.last_year, 0)"),
-                "keep_first": F.expr("one.titles >= two.titles"),
-            }
-        )
-        .withColumn("log_odds", _log_odds())
-        .withColumn("confidence", F.expr("1 / (1 + exp(-log_odds))"))
-    )
-    return _mutual_best(snapshot(compared.where(F.col("confidence") >= least_confidence)).frame).selectExpr(
-        "if(keep_first, other_id, person_id) AS duplicate_id",
-        "if(keep_first, person_id, other_id) AS person_id",
+        .withColumns(findings)
+        .withColumn("confidence", F.when(F.isnull("veto"), 1 / (1 + F.exp(-_log_odds()))).otherwise(0.0))
+    ).frame
+    convincing = F.col("confidence") >= least_confidence
+    outcome = F.when(~convincing, "weak_evidence").when(F.col("mutual"), SAME_PERSON).otherwise("has_better_match")
+    judged = compared.join(_mutual_best(compared.where(convincing)), PEOPLE_PAIR, "left")
+    return judged.select(
+        F.expr("if(one.titles >= two.titles, person_id, other_id) AS person_id"),
+        F.expr("if(one.titles >= two.titles, other_id, person_id) AS namesake_id"),
         "one.primary_name",
         "shared_collaborators",
         "same_birth_year",
         "shared_profession",
         "idle_years",
         "confidence",
+        F.coalesce("veto", outcome).alias("verdict"),
     )
 
 
-def mend_credits(credits: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """The credits with those of each `duplicate_id` given to its `person_id`."""
-    moves = duplicates.selectExpr("duplicate_id AS person_id", "person_id AS kept_id")
-    return credits.join(moves, "person_id", "left").withColumn("person_id", F.coalesce("kept_id", "person_id")).select(credits.columns)
+def mend_credits(credits: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The credits with those of each second entry given to the person's main id."""
+    moves = verdicts.where(F.col("verdict") == SAME_PERSON).selectExpr("namesake_id AS person_id", "person_id AS main_id")
+    mended = credits.join(moves, "person_id", "left").withColumn("person_id", F.coalesce("main_id", "person_id"))
+    return mended.select(credits.columns)
 
 
 def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
@@ -135,6 +143,7 @@ def _log_odds() -> Column:
 
 
 def _mutual_best(matches: DataFrame) -> DataFrame:
-    views = matches.selectExpr("explode(array(person_id, other_id)) AS id", "struct(log_odds, person_id, other_id) AS match")
+    """The matches that are the best for one of their two ids, and whether that is `mutual`."""
+    views = matches.select(F.explode(F.array(*PEOPLE_PAIR)).alias("id"), F.struct("confidence", *PEOPLE_PAIR).alias("match"))
     favourites = views.groupBy("id").agg(F.max("match").alias("match")).select("match.*")
-    return matches.join(favourites.groupBy(PEOPLE_PAIR).count().where("count = 2"), PEOPLE_PAIR, "semi")
+    return favourites.groupBy(PEOPLE_PAIR).agg(F.expr("count(1) = 2 AS mutual"))

@@ -31,8 +31,7 @@ def dense_core(graph: LinkGraph, least_links: int = 3) -> DataFrame:
             losses = lost.selectExpr("neighbour AS id", f"'{other_kind}' AS kind", "-1L AS core_links", "0L AS all_links")
             rows = rows.unionByName(losses)
         counts = rows.groupBy("id", "kind").agg(F.expr("sum(core_links) AS core_links"), F.expr("sum(all_links) AS all_links"))
-        before, members = members, snapshot(counts.where("all_links > 0"), leaving=F.count_if(falls_short))
-        before.discard()
+        members = snapshot(counts.where("all_links > 0"), leaving=F.count_if(falls_short))
     return members.frame
 
 

@@ -28,8 +28,7 @@ def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         merges = _merges(remaining.frame, seed=len(passes))
         passes.append(merges)
         contracted = _moved(_moved(remaining.frame, "id", merges), "neighbour", merges)
-        before, remaining = remaining, snapshot(_undirected(contracted))
-        before.discard()
+        remaining = snapshot(_undirected(contracted))
     labelled = vertices.withColumn("component", F.col("id"))
     if not passes:
         return labelled
@@ -53,9 +52,7 @@ def _merges(edges: DataFrame, seed: int) -> Snapshot:
     merges = lowest.frame
     for _ in range(_JUMPS):
         merges = _moved(merges, "into", lowest)
-    followed = snapshot(merges)
-    lowest.discard()
-    return followed
+    return snapshot(merges)
 
 
 def _moved(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
@@ -57,14 +57,13 @@ def degree_histogram(graph: Graph, source: DataFrame, people: DataFrame) -> Data
     """How many of `people` lie at each number of degrees, however great; -1 stands for no chain."""
     # The levels were counted as they were saved, so only the people are left to count.
     reached = [level.rows for level in breadth_first(graph, source, None)][::2]
-    counts = people.agg(F.count("*").alias("everybody")).select(
-        "everybody", F.posexplode(F.array(F.col("everybody") - sum(reached), *map(F.lit, reached)))
-    )
-    return counts.where("col > 0").select(
-        (F.col("pos") - 1).cast("bigint").alias("degrees"),
-        F.col("col").alias("people_count"),
-        (F.col("col") / F.col("everybody")).alias("share"),
-        F.sum(F.when(F.col("pos") > 0, F.col("col"))).over(Window.orderBy("pos")).alias("within_count"),
+    rows = [f"{degrees}L, {count}L, {sum(reached[: degrees + 1])}L" for degrees, count in enumerate(reached)]
+    rows.append(f"-1L, everybody - {sum(reached)}L, NULL")
+    return (
+        people.agg(F.count("*").alias("everybody"))
+        .selectExpr("everybody", f"stack({len(rows)}, {', '.join(rows)}) AS (degrees, people_count, within_count)")
+        .where("people_count > 0")
+        .selectExpr("degrees", "people_count", "people_count / everybody AS share", "within_count")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.plans.skew import RepeatedJoin, shuffle_partitions, top_overall
-from castweave.plans.snapshots import Snapshot, snapshot, union_all
+from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
 
 def save_spread(edges: DataFrame, *ends: str) -> Snapshot:
@@ -56,6 +56,12 @@ class Graph:
         """Every edge out of `vertices`, which lie `hops` into a walk, with the columns of its vertex."""
         return self.sides[hops % len(self.sides)].join(vertices)
 
+    def without(self, levels: Sequence[Snapshot]) -> Graph:
+        """The graph without the edges out of these levels, of which the first is at the start of a walk."""
+        period = len(self.sides)
+        rests = [snapshot(side.join(combine(levels[hops::period]), "anti")) for hops, side in enumerate(self.sides)]
+        return Graph([rest.frame for rest in rests], self.symmetric)
+
 
 class LinkGraph(Graph):
     """The undirected graph of distinct links (`person_id`, `title_id`), walked from people.

@@ -56,15 +56,11 @@ def _walk(graph: LinkGraph, people: Snapshot, restart: Column, iterations: int,
     titles = snapshot(graph.cast_sizes())
     new_score = ((1 - damping) * restart + damping * F.col("received")).alias("score")
     scores = people.frame.withColumn("score", restart)
-    saved = None
     for iteration in range(1, iterations + 1):
         given = people.bounding(scores.selectExpr("id", "score / title_count AS share"))
         passed_on = titles.bounding(per_neighbour(graph.to_titles(given), {"share": "avg(share)"}))
         received = per_neighbour(graph.to_people(passed_on), {"received": "sum(share)", "title_count": "count(1)"})
         scores = received.select("id", "title_count", new_score)
         if iteration % _ITERATIONS_PER_SNAPSHOT == 0:
-            superseded, saved = saved, snapshot(scores)
-            scores = saved.frame
-            if superseded is not None:
-                superseded.discard()
+            scores = snapshot(scores).frame
     return scores.selectExpr("id AS person_id", "score")

@@ -20,6 +20,10 @@ from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 MAX_DEGREES = 6
 MAX_HOPS = 2 * MAX_DEGREES + 1
 
+# A search has passed the core when it has visited this many vertices and a level adds less than this share.
+_SMALLEST_CORE = 1_000
+_TRAIL_SHARE = 0.05
+
 # Saves the level at the given number of hops.
 SaveLevel = Callable[[DataFrame, int], Snapshot]
 
@@ -36,12 +40,21 @@ def _save_to_scratch(level: DataFrame, hops: int) -> Snapshot:
 
 
 def _levels(
-    graph: Graph, seeds: DataFrame, max_hops: int | None, advance: _Advance, *, revisits: bool, save: SaveLevel
+    graph: Graph,
+    seeds: DataFrame,
+    max_hops: int | None,
+    advance: _Advance,
+    *,
+    save: SaveLevel = _save_to_scratch,
+    revisits: bool = False,
+    sheds_edges: bool = False,
 ) -> Iterator[Snapshot]:
     levels = [save(seeds, 0)]
     yield levels[0]
     while levels[-1].rows and (max_hops is None or len(levels) <= max_hops):
         hops = len(levels)
+        if sheds_edges and hops > 2 and _has_passed_core(levels):
+            graph, sheds_edges = graph.without(levels[:-1]), False
         # In an undirected graph, no edge skips a level of first visits.
         oldest = 0 if revisits or not graph.symmetric else max(hops - 2, 0)
         same_side = [levels[index] for index in range(oldest, hops) if (hops - index) % len(graph.sides) == 0]
@@ -51,6 +64,12 @@ def _levels(
             yield levels[-1]
 
 
+def _has_passed_core(levels: Sequence[Snapshot]) -> bool:
+    """Whether only thin trails are left, on which every hop would scan the edges of the core for nothing."""
+    visited = sum(level.rows for level in levels)
+    return visited >= _SMALLEST_CORE and levels[-1].rows < visited * _TRAIL_SHARE
+
+
 def per_neighbour(offers: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """Combine edges by the vertex that they lead to, which becomes `id`. `aggregates` maps columns to SQL."""
     if not aggregates:
@@ -82,7 +101,7 @@ def breadth_first(
     def advance(offers: DataFrame, visited: Snapshot | None, hops: int) -> DataFrame:
         return expand_frontier(offers, visited, carry or {})
 
-    return _levels(graph, seeds, max_hops, advance, revisits=False, save=save)
+    return _levels(graph, seeds, max_hops, advance, save=save, sheds_edges=max_hops is None)
 
 
 def breadth_first_to(
@@ -116,7 +135,7 @@ def cheapest_first(graph: Graph, seeds: DataFrame, max_hops: int, cost_with_titl
         known = earlier.for_join().selectExpr("id AS known_id", "cost AS known_cost")
         return best.join(known, F.expr("id = known_id AND known_cost <= cost"), "anti")
 
-    return _levels(graph, seeds, max_hops, advance, revisits=True, save=_save_to_scratch)
+    return _levels(graph, seeds, max_hops, advance, revisits=True)
 
 
 def parallel_searches(
@@ -136,7 +155,7 @@ def parallel_searches(
         return per_neighbour(rows, fresh).where(bits.size() > 0)
 
     start = seeds.groupBy("id").agg(*bits.gather("slot"))
-    return _levels(graph, start, max_hops, advance, revisits=False, save=_save_to_scratch)
+    return _levels(graph, start, max_hops, advance)
 
 
 def sweep_back(graph: Graph, levels: Sequence[Snapshot], worth: Callable[[int], Column]) -> list[Snapshot]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from castweave.functions.adjacency import TITLE, longest_list
 from castweave.functions.text import longest_text
 from castweave.plans.skew import sorted_lists
-from castweave.plans.snapshots import snapshot
+from castweave.plans.snapshots import table_snapshot
 from castweave.sources.adjacency import scan_adjacency
 
 
@@ -32,7 +32,7 @@ def merge_vertices(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def load_vertices(lines: DataFrame, strict: bool = False) -> DataFrame:
     """`merge_vertices`, saved so that the text is parsed once however often the vertices are used."""
-    return snapshot(merge_vertices(lines, strict)).frame
+    return table_snapshot(merge_vertices(lines, strict)).frame
 
 
 def listed_edges(vertices: DataFrame) -> DataFrame:
@@ -46,6 +46,13 @@ def alternating_edges(vertices: DataFrame) -> DataFrame:
     return listed_edges(vertices).join(neighbours, "neighbour").where("kind != neighbour_kind").drop("neighbour_kind")
 
 
+def mutual_links(vertices: DataFrame) -> DataFrame:
+    """Every pair (`title_id`, `person_id`) of two vertices of which at least one lists the other."""
+    is_title = f"kind = '{TITLE}'"
+    pairs = [f"if({is_title}, id, neighbour) AS title_id", f"if({is_title}, neighbour, id) AS person_id"]
+    return alternating_edges(vertices).selectExpr(*pairs).distinct()
+
+
 def explode_associations(vertices: DataFrame) -> DataFrame:
     """The lists as named edges from `src` to `dst`, with how many `times` each is listed."""
     entries = vertices.selectExpr("id AS src", "name AS src_name", "explode(associations) AS dst")

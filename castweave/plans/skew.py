@@ -6,14 +6,13 @@ execution splits the hot partitions of a join. These helpers cover what it canno
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castweave.plans.snapshots import Snapshot, snapshot
+from castweave.plans.snapshots import Snapshot, snapshot, sorted_checkpoint
 
 # A key is not split into shards of fewer rows than this.
 SHARD_ROWS = 10_000
@@ -50,8 +49,8 @@ class RepeatedJoin:
     """A large saved table that a loop joins on the same key again and again.
 
     A small other side is broadcast. The first time it is too large for that, the table is
-    salted on its hot keys, partitioned, sorted and cached; from then on only the other side is
-    shuffled. A lost cache block is rebuilt from the saved table.
+    salted on its hot keys and saved again, partitioned and sorted; from then on only the other
+    side is shuffled.
     """
 
     def __init__(self, frame: DataFrame, key: str, shard_rows: int = SHARD_ROWS) -> None:
@@ -59,12 +58,12 @@ class RepeatedJoin:
         self._key = key
         self._shard_rows = shard_rows
 
-    def join(self, other: Snapshot) -> DataFrame:
-        """The inner join with `other`, which shares only the key column with the table."""
+    def join(self, other: Snapshot, how: str = "inner") -> DataFrame:
+        """The inner, semi or anti join with `other`, which shares only the key column with the table."""
         if other.is_small:
-            return self.frame.join(other.for_join(), self._key)
+            return self.frame.join(other.for_join(), self._key, how)
         copies = self._with_shard(other.frame, _every_shard())
-        return self._partitioned.join(copies.hint("merge"), [self._key, "shard"]).drop("shard")
+        return self._partitioned.join(copies.hint("merge"), [self._key, "shard"], how).drop("shard")
 
     @cached_property
     def _hot_keys(self) -> Snapshot:
@@ -73,20 +72,12 @@ class RepeatedJoin:
     @cached_property
     def _partitioned(self) -> DataFrame:
         salted = self._with_shard(self.frame, _own_shard(*self.frame.columns))
-        spread = salted.repartition(shuffle_partitions(self.frame.sparkSession), self._key, "shard")
-        cached = spread.sortWithinPartitions(self._key, "shard").persist()
-        weakref.finalize(self, _release, cached).atexit = False
-        return cached
+        return sorted_checkpoint(salted, shuffle_partitions(salted.sparkSession), self._key, "shard")
 
     def _with_shard(self, frame: DataFrame, shard: Column) -> DataFrame:
         return frame.join(self._hot_keys.for_join(), self._key, "left").withColumn("shard", shard).drop("shards")
 
 
-def _release(cached: DataFrame) -> None:
-    if SparkSession.getActiveSession() is not None:
-        cached.unpersist()
-
-
 def sorted_lists(rows: DataFrame, key: str, entry: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per key with all its `entries` in ascending order, repeats included.
 

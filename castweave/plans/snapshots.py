@@ -1,15 +1,15 @@
 """Intermediate results saved in the cluster's shared checkpoint folder.
 
-Iterative jobs save every step as a Parquet table. That cuts the lineage, survives the loss of
-any executor and gives the optimizer real sizes. The write also measures the rows, so a loop
-learns whether to go on, and whether a step may be broadcast, without a further Spark job.
+Iterative jobs save every step there, which cuts the lineage and survives the loss of any
+executor. The write also measures the rows, so a loop learns whether to go on, and whether a step
+may be broadcast, without a further Spark job.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -29,6 +29,8 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+_RUNAWAY_ESTIMATE = 10**200
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -68,7 +70,6 @@ class Snapshot:
     rows: int
     size: int
     facts: Mapping[str, Any] = field(default_factory=dict)
-    folder: ScratchFolder | None = None
 
     @property
     def is_small(self) -> bool:
@@ -82,22 +83,48 @@ class Snapshot:
         """Pass the bounds on to a frame that cannot be larger, such as a filter of this one."""
         return Snapshot(frame, self.rows, self.size)
 
-    def discard(self) -> None:
-        """Free the storage of a step that nothing will read again."""
-        if self.folder is not None:
-            self.folder.remove()
-
 
 def snapshot(frame: DataFrame, **facts: Column) -> Snapshot:
-    """Compute and save `frame`, taking the aggregates `facts` over its rows on the way."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    observation = Observation()
-    with _step_settings(spark):
-        frame.observe(observation, *_measures(frame, facts)).write.parquet(folder.path)
+    """Checkpoint `frame`, taking the aggregates `facts` over its rows on the way."""
+    return _observed(frame, facts, _as_checkpoint)
+
+
+def table_snapshot(frame: DataFrame, **facts: Column) -> Snapshot:
+    """Like `snapshot`, but as Parquet: a little dearer, and better for wide rows whose readers skip columns."""
+    return _observed(frame, facts, _as_table)
+
+
+def sorted_checkpoint(frame: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Checkpoint `frame` partitioned and sorted by `keys`, so that joins on them neither shuffle nor sort it."""
+    shared_folder(frame.sparkSession)
+    # An adaptive plan would not pass its partitioning on to the checkpoint.
+    with _with_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return frame.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
+
+
+def _as_checkpoint(frame: DataFrame) -> DataFrame:
+    saved = frame.checkpoint()
+    # A checkpoint keeps the size estimate of its plan. A loop that joins its state to itself
+    # squares that number at every step, until planning takes longer than the work. A table
+    # starts again from its real size.
+    estimate = saved._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return _as_table(saved) if estimate > _RUNAWAY_ESTIMATE else saved
+
+
+def _as_table(frame: DataFrame) -> DataFrame:
+    path = scratch_folder(frame.sparkSession, "step").path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _observed(frame: DataFrame, facts: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]) -> Snapshot:
+    spark, observation = frame.sparkSession, Observation()
+    shared_folder(spark)
+    defaults = {key: value for key, value in STEP_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with _with_settings(spark, defaults):
+        saved = save(frame.observe(observation, *_measures(frame, facts)))
     measured = dict(observation.get)
-    saved = spark.read.schema(frame.schema).parquet(folder.path)
-    return Snapshot(saved, measured.pop("_rows"), measured.pop("_size"), measured, folder)
+    return Snapshot(saved, measured.pop("_rows"), measured.pop("_size"), measured)
 
 
 def measure(saved: DataFrame, **facts: Column) -> Snapshot:
@@ -117,15 +144,18 @@ def combine(parts: Sequence[Snapshot]) -> Snapshot:
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STEP_SETTINGS[key])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _measures(frame: DataFrame, facts: Mapping[str, Column]) -> list[Column]:

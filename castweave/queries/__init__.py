@@ -4,3 +4,25 @@ They put the library's operators and jobs together with the settings in `default
 query saves goes to a new folder under `spark.checkpoint.dir`; call the job behind it to choose
 the place. Where SQL can state a query's result, a `.sql` file of the same name lies beside it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the packages in here."""
+    topics = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

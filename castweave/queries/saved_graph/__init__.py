@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON
 from castweave.functions.reports import path_text
+from castweave.jobs.build import repair_graph
 from castweave.operators import audits, chains, degrees, resolution, vertices
 from castweave.operators.graph import Graph
 from castweave.operators.traversal import expand_frontier
 from castweave.plans.snapshots import snapshot
-from castweave.queries.defaults import SAVED_SOURCE_ID
+from castweave.queries.defaults import SAVED_SOURCE_ID, output_folder
 from castweave.sources.adjacency import scan_adjacency
 from castweave.sources.tables import read_table
 
@@ -67,6 +68,11 @@ def graph_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.graph_defects(_vertices(spark, folder))
 
 
+def graph_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertices of a saved copy of the graph in which every link is listed at both ends and none is a dead end."""
+    return repair_graph(_lines(spark, folder), output_folder(spark, "graph"))
+
+
 def vertices_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every person or title that bears a name which a request asks about."""
     asked = resolution.request_sides(_requests(spark, folder))

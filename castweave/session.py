@@ -13,16 +13,32 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs build the same few plans many times, so keep their generated code
     # and skip the recording of a call site for every column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tasks are many and small: keep their memory pages small and favour throughput.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+# On a cluster, the state of the streams, which is never evicted, must not have to fit the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def open_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on `cores` local threads or, without them, wherever `spark-submit` points."""
     builder = SparkSession.builder.appName("castweave").config(map=SESSION_SETTINGS)
-    if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+    if cores is None:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    else:
+        builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
     return builder.config(map=dict(settings or {})).getOrCreate()
