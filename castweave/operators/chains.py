@@ -24,16 +24,18 @@ _COUNT_CHAINS = {"chain_count": "sum(chain_count)"}
 _SMALLEST_PARENTS = {"path": "array_append(min_by(path, id), neighbour)"}
 
 
-def distances(graph: Graph, source: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
-    """Every `id` within reach, with its `hops`, its smallest parent and the `path` along such parents."""
-    levels = breadth_first(graph, source.selectExpr("id", "array(id) AS path"), max_hops, _SMALLEST_PARENTS)
+def distances(graph: Graph, source: DataFrame, max_hops: int | None = MAX_HOPS, until: object = None) -> DataFrame:
+    """Every `id` within reach, with its `hops`, its smallest parent and the `path` along such parents.
+
+    The search goes no deeper than the id `until`, if one is given.
+    """
+    levels = breadth_first_to(graph, source.selectExpr("id", "array(id) AS path"), until, max_hops, _SMALLEST_PARENTS)
     return all_levels(levels).selectExpr("id", "hops", "try_element_at(path, -2) AS parent_id", "path")
 
 
 def shortest_path(graph: Graph, source: DataFrame, target_id: object, max_hops: int | None = MAX_HOPS) -> DataFrame:
-    """The `id` at each `hop` of the path that `distances` gives the target. The search stops on arrival."""
-    levels = breadth_first_to(graph, source.selectExpr("id", "array(id) AS path"), target_id, max_hops, _SMALLEST_PARENTS)
-    arrival = levels[-1].frame.where(F.col("id") == target_id)
+    """The `id` at each `hop` of the path that `distances` gives the target; no rows if it is out of reach."""
+    arrival = distances(graph, source, max_hops, until=target_id).where(F.col("id") == target_id)
     return arrival.select(F.posexplode("path")).selectExpr("bigint(pos) AS hop", "col AS id")
 
 

@@ -107,7 +107,7 @@ def breadth_first(
 def breadth_first_to(
     graph: Graph, seeds: DataFrame, target_id: object, max_hops: int | None, carry: Mapping[str, str]
 ) -> list[Snapshot]:
-    """The levels up to the one that holds the target, or all of them if none does."""
+    """The levels up to the one that holds the target, or all of them if none does or there is no target."""
 
     def save(level: DataFrame, hops: int) -> Snapshot:
         return snapshot(level, has_target=F.bool_or(F.col("id") == target_id))

@@ -29,7 +29,10 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-_RUNAWAY_ESTIMATE = 10**200
+# Spark holds its broadcast threshold against compressed sizes, and snapshots are measured uncompressed.
+_COMPRESSION = 4
+
+_RUNAWAY_ESTIMATE = 10**1000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,15 +55,15 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    """The most uncompressed bytes to broadcast, by the session's threshold; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return _COMPRESSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A DataFrame with upper bounds on its `rows` and its uncompressed `size` in bytes.
+    """A DataFrame with upper bounds on its `rows`, its uncompressed `size` in bytes and that of its `widest` row.
 
     The bounds are exact measurements for the result of `snapshot`, and `facts` then holds the
     further aggregates that were asked for.
@@ -69,6 +72,7 @@ class Snapshot:
     frame: DataFrame
     rows: int
     size: int
+    widest: int
     facts: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -81,7 +85,7 @@ class Snapshot:
 
     def bounding(self, frame: DataFrame) -> Snapshot:
         """Pass the bounds on to a frame that cannot be larger, such as a filter of this one."""
-        return Snapshot(frame, self.rows, self.size)
+        return Snapshot(frame, self.rows, self.size, self.widest)
 
 
 def snapshot(frame: DataFrame, **facts: Column) -> Snapshot:
@@ -123,14 +127,16 @@ def _observed(frame: DataFrame, facts: Mapping[str, Column], save: Callable[[Dat
     defaults = {key: value for key, value in STEP_SETTINGS.items() if spark.conf.get(key, None) is None}
     with _with_settings(spark, defaults):
         saved = save(frame.observe(observation, *_measures(frame, facts)))
-    measured = dict(observation.get)
-    return Snapshot(saved, measured.pop("_rows"), measured.pop("_size"), measured)
+    return _described(saved, dict(observation.get))
+
+
+def _described(saved: DataFrame, measured: dict[str, Any]) -> Snapshot:
+    return Snapshot(saved, measured.pop("_rows"), measured.pop("_size") or 0, measured.pop("_widest") or 0, measured)
 
 
 def measure(saved: DataFrame, **facts: Column) -> Snapshot:
     """Treat a table that is on shared storage already as a snapshot."""
-    measured = saved.agg(*_measures(saved, facts)).first().asDict()
-    return Snapshot(saved, measured.pop("_rows"), measured.pop("_size"), measured)
+    return _described(saved, saved.agg(*_measures(saved, facts)).first().asDict())
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -139,8 +145,8 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def combine(parts: Sequence[Snapshot]) -> Snapshot:
     """The union of snapshots with the same columns."""
-    frame = union_all([part.frame for part in parts])
-    return Snapshot(frame, sum(part.rows for part in parts), sum(part.size for part in parts))
+    rows, size = sum(part.rows for part in parts), sum(part.size for part in parts)
+    return Snapshot(union_all([part.frame for part in parts]), rows, size, max(part.widest for part in parts))
 
 
 @contextmanager
@@ -162,7 +168,8 @@ def _measures(frame: DataFrame, facts: Mapping[str, Column]) -> list[Column]:
     row_size = " + ".join(_size_sql(f"`{column.name}`", column.dataType) for column in frame.schema)
     return [
         F.expr("count(1) AS _rows"),
-        F.expr(f"coalesce(sum(8L + {row_size}), 0) AS _size"),
+        F.expr(f"sum(8L + {row_size}) AS _size"),
+        F.expr(f"max(8L + {row_size}) AS _widest"),
         *(fact.alias(name) for name, fact in facts.items()),
     ]
 
