@@ -1,0 +1,93 @@
+"""The shortest paths through a few hubs, for any number of pairs, in a fixed number of passes.
+
+One bit-parallel search gives every vertex its hops to and from each hub, and so each pair its
+best hubs. A sweep back marks the vertices between those hubs and the ends that need them. Only
+then are paths written out, once per hub and marked vertex, however many pairs share them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from castweave.functions.bitsets import WORD_BITS, Bitset
+from castweave.operators.graph import Graph
+from castweave.operators.traversal import all_levels, parallel_searches
+from castweave.plans.snapshots import Snapshot, combine, snapshot
+
+# Hub k has two searches: outward along the edges in slot k, and inward against them in slot k + MAX_HUBS.
+MAX_HUBS = WORD_BITS // 2
+
+_BITS = Bitset(WORD_BITS)
+(_WORD,) = _BITS.words
+_OUTWARD = 2**MAX_HUBS - 1
+_EACH_SLOT = f"explode(filter(sequence(0, {WORD_BITS - 1}), slot -> getbit({_WORD}, slot) = 1)) AS slot"
+
+
+def paths_through_hubs(
+    two_way_edges: DataFrame, symmetric: bool, hubs: DataFrame, pairs: DataFrame, max_hops: int | None
+) -> DataFrame:
+    """Per pair (`source_id`, `target_id`) that has one, the shortest and then smallest `path` through a hub.
+
+    Paths are written from the target. `hubs` has an `id` and a `slot` from 0, and the edges say
+    whether they may be taken `forward` and `backward`.
+    """
+    searches = f"if({{}}, {_OUTWARD}L, 0L) | if({{}}, ~{_OUTWARD}L, 0L)"
+    ahead, behind = searches.format("forward", "backward"), searches.format("backward", "forward")
+    graph = Graph([two_way_edges.selectExpr("id", "neighbour", f"{ahead} AS ahead", f"{behind} AS behind")], symmetric)
+    seeds = hubs.selectExpr("id", f"explode(array(slot, slot + {MAX_HUBS})) AS slot")
+    levels = list(parallel_searches(graph, seeds, _BITS, max_hops, edge_mask="ahead"))
+
+    relays = snapshot(_best_hubs(pairs, all_levels(levels), max_hops)).frame
+    ends = relays.selectExpr("stack(2, source_id, inward, target_id, outward) AS (id, slot)")
+    paths = _write_out(graph, _mark_needed(graph, levels, snapshot(ends.groupBy("id").agg(*_BITS.gather("slot")))))
+    return (
+        relays.join(paths.toDF("source_id", "inward", "source_half"), ["source_id", "inward"])
+        .join(paths.toDF("target_id", "outward", "target_half"), ["target_id", "outward"])
+        .groupBy("source_id", "target_id")
+        .agg(F.expr("min(concat(target_half, slice(source_half, 2, size(source_half)))) AS path"))
+    )
+
+
+def _best_hubs(pairs: DataFrame, reached: DataFrame, max_hops: int | None) -> DataFrame:
+    """One row per pair and hub on its shortest way through any, with the hub's `inward` and `outward` slot."""
+
+    def slots_of(end: str) -> DataFrame:
+        ids = pairs.selectExpr(f"{end} AS id").distinct()
+        return reached.join(ids, "id", "semi").selectExpr("id", _EACH_SLOT, "hops")
+
+    to_hubs = slots_of("source_id").toDF("source_id", "inward", "hops_in").where(F.col("inward") >= MAX_HUBS)
+    from_hubs = slots_of("target_id").toDF("target_id", "outward", "hops_out")
+    hops = F.col("hops_in") + F.col("hops_out")
+    options = pairs.join(to_hubs, "source_id").withColumn("outward", F.col("inward") - MAX_HUBS)
+    options = options.join(from_hubs, ["target_id", "outward"])
+    if max_hops is not None:
+        options = options.where(hops <= max_hops)
+    ranked = options.withColumn("rank", F.rank().over(Window.partitionBy("source_id", "target_id").orderBy(hops)))
+    return ranked.where("rank = 1").select("source_id", "target_id", "inward", "outward")
+
+
+def _mark_needed(graph: Graph, levels: Sequence[Snapshot], ends: Snapshot) -> list[Snapshot]:
+    """Each level cut down to the searches that pass through a vertex on their way to one of their `ends`."""
+    needed: list[Snapshot] = []
+    for level in reversed(levels):
+        asked = ends.frame
+        if needed:
+            asked = asked.union(graph.follow(needed[-1], 0).selectExpr("neighbour", f"{_WORD} & behind"))
+        wanted = asked.groupBy("id").agg(F.bit_or(_WORD).alias("wanted"))
+        marked = wanted.join(level.for_join(), "id").selectExpr("id", f"{_WORD} & wanted AS {_WORD}")
+        needed.append(snapshot(marked.where(F.col(_WORD) != 0)))
+    return needed[::-1]
+
+
+def _write_out(graph: Graph, needed: Sequence[Snapshot]) -> DataFrame:
+    """The smallest `path` between each needed `id` and the hub of each of its `slot`s."""
+    extended = f"if(slot < {MAX_HUBS}, concat(array(neighbour), min(path)), concat(min(path), array(neighbour)))"
+    paths = [snapshot(needed[0].frame.selectExpr("id", _EACH_SLOT, "array(id) AS path"))]
+    for level in needed[1:]:
+        offers = graph.follow(paths[-1], 0).join(level.for_join().withColumnRenamed("id", "neighbour"), "neighbour")
+        taken = offers.where(f"getbit({_WORD} & ahead, slot) = 1").groupBy("neighbour", "slot")
+        paths.append(snapshot(taken.agg(F.expr(extended)).toDF("id", "slot", "path")))
+    return combine(paths).frame
