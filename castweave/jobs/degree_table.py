@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from castweave.operators.catalog import Catalog
 from castweave.operators.degrees import NEXT_STEPS, next_step_seeds, next_step_table
@@ -20,7 +19,7 @@ def publish_degree_table(catalog: Catalog, source_id: str, folder: str, max_degr
     folder, the job goes on after the last finished level, over the links that it began with.
     """
     spark, result = catalog.people.sparkSession, f"{folder}/degrees"
-    task = spark.range(1, numPartitions=1).select(F.lit(source_id).alias("source_id"), F.lit(max_degrees).alias("max_degrees"))
+    task = spark.sql("SELECT :source AS source_id, :limit AS max_degrees", {"source": source_id, "limit": max_degrees})
     begun = publish_once(task, f"{folder}/progress/task").first()
     if tuple(begun) != (source_id, max_degrees):
         raise ValueError(f"{folder} belongs to a search of {begun.max_degrees} degrees from {begun.source_id}")

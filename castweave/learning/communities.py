@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.operators.graph import LinkGraph
 from castweave.operators.traversal import per_neighbour
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import Snapshot, snapshot
 
 # A title first joins its busiest person, passing over those whom chance alone would put in it this often.
@@ -25,32 +26,40 @@ def detect_communities(graph: LinkGraph, least_gain: float = 0.02) -> DataFrame:
 
     Merging stops after a merge that adds less than `least_gain` to the modularity.
     """
-    links = max(graph.saved.rows, 1)
-    people = snapshot(graph.title_counts().toDF("id", "links"))
-    busiest = f"max_by(id, struct(if(links * cast_size < {_UBIQUITY * links}D, links, -links), xxhash64(id)))"
-    offers = graph.to_titles(people).join(graph.cast_sizes().toDF("neighbour", "cast_size"), "neighbour")
-    titles = snapshot(per_neighbour(offers, {"links": "count(1)", "community": busiest}))
-    people, titles = _settle(graph, titles)
-    people, titles = _settle(graph, _merge(graph, people, titles, least_gain))
+    people, titles = (snapshot(counts.toDF("id", "links")) for counts in (graph.title_counts(), graph.cast_sizes()))
+    people, titles = _settle(graph, people, _first_choices(graph, people, titles))
+    people, titles = _settle(graph, people, _merge(graph, people, titles, least_gain))
 
     members = people.frame.withColumn("kind", F.lit(PERSON)).unionByName(titles.frame.withColumn("kind", F.lit(TITLE)))
     named = members.groupBy("community").agg(F.min("id").alias("community_id"), F.count("*").alias("community_size"))
-    return members.join(named, "community").select("id", "kind", "community_id", "community_size")
+    return members.join(lookup_table(named), "community").select("id", "kind", "community_id", "community_size")
 
 
-def _settle(graph: LinkGraph, titles: Snapshot) -> tuple[Snapshot, Snapshot]:
-    people = _move(graph, titles, hops=1)
-    return people, _move(graph, people, hops=0)
+def _first_choices(graph: LinkGraph, people: Snapshot, titles: Snapshot) -> Snapshot:
+    offers = graph.to_titles(people).join(titles.for_join().toDF("neighbour", "cast_size"), "neighbour")
+    pull = f"if(links * double(cast_size) < {_UBIQUITY * graph.saved.rows}D, links, -links)"
+    busiest = f"max_by(id, struct({pull}, xxhash64(id)))"
+    return snapshot(per_neighbour(offers, {"links": "count(1)", "community": busiest}))
 
 
-def _move(graph: LinkGraph, standing: Snapshot, hops: int) -> Snapshot:
-    """Let each neighbour of the `standing` kind join the community to which it has most links beyond chance."""
+def _settle(graph: LinkGraph, people: Snapshot, titles: Snapshot) -> tuple[Snapshot, Snapshot]:
+    people = _move(graph, people, titles, hops=1)
+    return people, _move(graph, titles, people, hops=0)
+
+
+def _move(graph: LinkGraph, moving: Snapshot, standing: Snapshot, hops: int) -> Snapshot:
+    """Let each vertex of the `moving` kind join the community to which it has most links beyond chance."""
     volumes = standing.bounding(standing.frame.groupBy("community").agg(F.sum("links").alias("volume")))
-    own_links = (graph.title_counts() if hops else graph.cast_sizes()).toDF("neighbour", "links")
-    options = graph.follow(standing, hops).groupBy("neighbour", "community").count()
-    options = options.join(volumes.for_join(), "community").join(own_links, "neighbour")
+    options = (
+        graph.follow(standing, hops)
+        .groupBy("neighbour", "community")
+        .count()
+        .join(lookup_table(volumes), "community")
+        .join(moving.for_join().selectExpr("id AS neighbour", "links"), "neighbour")
+    )
     gain = f"count - links * (volume / {max(graph.saved.rows, 1)}L)"
-    return snapshot(per_neighbour(options, {"links": "max(links)", "community": f"max_by(community, struct({gain}, xxhash64(community)))"}))
+    best = f"max_by(community, struct({gain}, xxhash64(community)))"
+    return snapshot(per_neighbour(options, {"links": "max(links)", "community": best}))
 
 
 def _merge(graph: LinkGraph, people: Snapshot, titles: Snapshot, least_gain: float) -> Snapshot:
@@ -73,14 +82,16 @@ def _sum_links(between: DataFrame) -> DataFrame:
 
 def _best_merges(between: Snapshot, links: int) -> DataFrame:
     """The communities that go `into` their best partner: a larger one, which itself stays."""
-    volumes = between.bounding(between.frame.groupBy("community").agg(F.expr(f"sum(links) / {links}L AS volume"))).for_join()
+    summed = between.frame.groupBy("community").agg(F.expr(f"sum(links) / {links}L AS volume"))
+    volumes = lookup_table(between.bounding(summed))
     wishes = (
         between.frame.where("community != other")
         .join(volumes, "community")
         .join(volumes.toDF("other", "other_volume"), "other")
         .groupBy("community", "volume")
         .agg(F.expr(f"max(struct(links / {links}L - volume * other_volume / 2 AS gain, other_volume, other)) AS best"))
-        .where("best.gain > 0 AND (volume < best.other_volume OR (volume = best.other_volume AND community < best.other))")
+        .where("best.gain > 0")
+        .where("volume < best.other_volume OR (volume = best.other_volume AND community < best.other)")
         .selectExpr("community", "best.other AS into", "best.gain")
     )
     return wishes.join(wishes.selectExpr("community AS into"), "into", "anti")

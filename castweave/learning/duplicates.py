@@ -13,6 +13,7 @@ from castweave.functions.text import comma_entries, four_digit_year, is_known
 from castweave.operators.catalog import Catalog
 from castweave.operators.collaboration import PEOPLE_PAIR, Collaborations, strangers
 from castweave.operators.graph import LinkGraph
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import snapshot
 
 # Log-odds that two namesakes are one person before any evidence, and what each finding adds.
@@ -75,7 +76,8 @@ def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> Da
 
 def mend_credits(credits: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The credits with those of each second entry given to the person's main id."""
-    moves = verdicts.where(F.col("verdict") == SAME_PERSON).selectExpr("namesake_id AS person_id", "person_id AS main_id")
+    same = verdicts.where(F.col("verdict") == SAME_PERSON)
+    moves = same.selectExpr("namesake_id AS person_id", "person_id AS main_id")
     mended = credits.join(moves, "person_id", "left").withColumn("person_id", F.coalesce("main_id", "person_id"))
     return mended.select(credits.columns)
 
@@ -87,7 +89,7 @@ def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
         F.count("*").alias("titles"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
     trades = comma_entries("professions")
-    facts = named.join(shared_names, "primary_name", "semi").select(
+    facts = named.join(lookup_table(shared_names), "primary_name", "semi").select(
         "person_id",
         "primary_name",
         four_digit_year("birth_year").alias("born"),
@@ -99,10 +101,12 @@ def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
 
 def _circles(graph: LinkGraph, profiles: DataFrame) -> DataFrame:
     """Each namesake's collaborators, with the `share` of all links that the `collaborator` holds."""
-    shares = graph.title_counts().selectExpr("person_id AS collaborator", f"title_count / {max(graph.saved.rows, 1)}L AS share")
+    share = F.col("title_count") / max(graph.saved.rows, 1)
+    shares = graph.title_counts().select(F.col("person_id").alias("collaborator"), share.alias("share"))
     direct = Collaborations.of(graph, only_for=profiles.select("person_id")).direct
     met = direct.selectExpr("person_id", "other_id AS collaborator")
-    return met.join(profiles.select("person_id", "primary_name", "born"), "person_id").join(shares, "collaborator")
+    described = met.join(profiles.select("person_id", "primary_name", "born"), "person_id")
+    return described.join(lookup_table(shares), "collaborator")
 
 
 def _candidates(circles: DataFrame) -> DataFrame:
@@ -110,14 +114,14 @@ def _candidates(circles: DataFrame) -> DataFrame:
     blocks = circles.withColumn("cohort", F.expr("explode(array_compact(array(-1L, born)))"))
     key = ["primary_name", "collaborator", "cohort"]
     firsts = blocks.groupBy(key).agg(F.min("person_id").alias("first_id"), F.count("*").alias("namesakes"))
-    paired = blocks.join(firsts.where("namesakes > 1"), key).where("first_id != person_id")
+    paired = blocks.join(lookup_table(firsts.where("namesakes > 1")), key).where("first_id != person_id")
     return paired.selectExpr("first_id AS person_id", "person_id AS other_id").distinct()
 
 
 def _common_circle(candidates: DataFrame, circles: DataFrame) -> DataFrame:
     """Per pair, its `shared_collaborators` and how likely it is by `chance` to share the least prolific of them."""
     circles = circles.select("person_id", "collaborator", "share")
-    sizes = circles.groupBy("person_id").count()
+    sizes = lookup_table(circles.groupBy("person_id").count())
     return (
         candidates.join(sizes, "person_id")
         .join(sizes.toDF("other_id", "other_count"), "other_id")
@@ -138,12 +142,14 @@ def _log_odds() -> Column:
     # Collaborators come in groups, so further shared ones add much less than the first.
     circle = F.ln("shared_collaborators") - F.ln("chance")
     birth = F.when(F.col("same_birth_year"), SAME_BIRTH_YEAR).otherwise(0.0)
-    trade = F.when(F.col("shared_profession"), SHARED_PROFESSION).when(~F.col("shared_profession"), NO_SHARED_PROFESSION)
+    shares_trade = F.col("shared_profession")
+    trade = F.when(shares_trade, SHARED_PROFESSION).when(~shares_trade, NO_SHARED_PROFESSION)
     return PRIOR + circle + birth + trade.otherwise(0.0) + PER_IDLE_YEAR * F.col("idle_years")
 
 
 def _mutual_best(matches: DataFrame) -> DataFrame:
     """The matches that are the best for one of their two ids, and whether that is `mutual`."""
-    views = matches.select(F.explode(F.array(*PEOPLE_PAIR)).alias("id"), F.struct("confidence", *PEOPLE_PAIR).alias("match"))
+    match = F.struct("confidence", *PEOPLE_PAIR).alias("match")
+    views = matches.select(F.explode(F.array(*PEOPLE_PAIR)).alias("id"), match)
     favourites = views.groupBy("id").agg(F.max("match").alias("match")).select("match.*")
     return favourites.groupBy(PEOPLE_PAIR).agg(F.expr("count(1) = 2 AS mutual"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castweave.functions.text import comma_entries
 from castweave.learning.split import FIRST_RECENT_YEAR, is_recent
 from castweave.operators.catalog import Catalog
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import snapshot
 
 # A voter's shares are lowered as if it had this many more titles, so that one title proves little.
@@ -25,7 +26,8 @@ def predict_genres(catalog: Catalog, first_recent_year: int = FIRST_RECENT_YEAR)
     """
     recent = is_recent(first_recent_year)
     standing_voters = catalog.titles.selectExpr(
-        "title_id", f"stack(2, concat('type=', title_type), {TYPE_WEIGHT}D, 'catalog=', {CATALOG_WEIGHT}D) AS (voter, weight)"
+        "title_id",
+        f"stack(2, concat('type=', title_type), {TYPE_WEIGHT}D, 'catalog=', {CATALOG_WEIGHT}D) AS (voter, weight)",
     )
     people = catalog.links.selectExpr("title_id", "person_id AS voter", "1D AS weight")
     voters = snapshot(people.unionByName(standing_voters)).frame
@@ -43,7 +45,7 @@ def predict_genres(catalog: Catalog, first_recent_year: int = FIRST_RECENT_YEAR)
     asked = catalog.titles.where(recent).select("title_id")
     winners = (
         voters.join(asked, "title_id")
-        .join(shares, "voter")
+        .join(lookup_table(shares), "voter")
         .groupBy("title_id", "genre")
         .agg(F.sum(vote).alias("votes"))
         .groupBy("title_id")

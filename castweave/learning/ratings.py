@@ -17,6 +17,7 @@ from castweave.functions.text import comma_entries
 from castweave.learning.split import FIRST_RECENT_YEAR, is_recent
 from castweave.operators.catalog import ACTING_CATEGORIES, Catalog
 from castweave.operators.degrees import BEST_RATING, WORST_RATING
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import snapshot, union_all
 
 # A trait's score is drawn towards zero as if it had this many more titles of average rating.
@@ -28,15 +29,19 @@ _FAMILIES = ["director", "writer", "acting", "crew", "genre", "type", "length"]
 def predict_ratings(catalog: Catalog, ratings: DataFrame, first_recent_year: int = FIRST_RECENT_YEAR) -> DataFrame:
     """A `predicted_rating` for every recent title. The ratings of recent titles are never read."""
     titles = catalog.titles.select("title_id", is_recent(first_recent_year).alias("recent"))
-    earlier = titles.where("NOT recent").join(ratings, "title_id").selectExpr("title_id", "double(average_rating) AS rating")
+    values = ratings.selectExpr("title_id", "double(average_rating) AS rating")
+    earlier = values.join(titles.where("NOT recent"), "title_id", "semi")
     rated = snapshot(earlier.dropna(), mean=F.avg("rating"))
     if not rated.rows:
-        return titles.where("recent").select("title_id", F.lit((WORST_RATING + BEST_RATING) / 2).alias("predicted_rating"))
+        middle = F.lit((WORST_RATING + BEST_RATING) / 2)
+        return titles.where("recent").select("title_id", middle.alias("predicted_rating"))
 
     examples = titles.join(rated.for_join(), "title_id", "left").where("recent OR rating IS NOT NULL")
-    scored = examples.join(_family_scores(_traits(catalog).join(examples, "title_id"), rated.facts["mean"]), "title_id", "left")
+    scores = _family_scores(_traits(catalog).join(examples, "title_id"), rated.facts["mean"])
+    scored = examples.join(scores, "title_id", "left")
     inputs = [column for column in scored.columns if column not in examples.columns]
-    table = VectorAssembler(inputCols=inputs, outputCol="features").transform(snapshot(scored.fillna(0.0, inputs)).frame)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    table = assembler.transform(snapshot(scored.fillna(0.0, inputs)).frame)
     model = LinearRegression(labelCol="rating", regParam=1e-3, solver="normal").fit(table.where("NOT recent"))
     predicted = F.least(F.greatest("prediction", F.lit(WORST_RATING)), F.lit(BEST_RATING))
     return model.transform(table.where("recent")).select("title_id", predicted.alias("predicted_rating"))
@@ -49,12 +54,14 @@ def _traits(catalog: Catalog) -> DataFrame:
     foremost = F.min_by(family, F.array_position(F.lit(_FAMILIES), family))
     roles = catalog.credits.groupBy("title_id", "person_id").agg(F.coalesce(foremost, F.lit("crew")).alias("family"))
     length_class = F.floor(2 * F.log2(F.col("runtime_minutes").try_cast("int"))).cast("string")
+    facts = {"genre": F.explode(comma_entries("genres")), "type": F.col("title_type"), "length": length_class}
     described = [
         catalog.titles.select("title_id", F.lit(name).alias("family"), value.alias("value"))
-        for name, value in (("genre", F.explode(comma_entries("genres"))), ("type", F.col("title_type")), ("length", length_class))
+        for name, value in facts.items()
     ]
     people = catalog.with_known_ids(roles).selectExpr("title_id", "family", "person_id AS trait")
-    return people.unionByName(union_all(described).dropna().selectExpr("title_id", "family", "concat(family, '=', value) AS trait"))
+    others = union_all(described).dropna().selectExpr("title_id", "family", "concat(family, '=', value) AS trait")
+    return people.unionByName(others)
 
 
 def _family_scores(traits: DataFrame, mean: float) -> DataFrame:
@@ -67,4 +74,4 @@ def _family_scores(traits: DataFrame, mean: float) -> DataFrame:
         for family in _FAMILIES
         for summary in (F.avg, F.sum)
     ]
-    return traits.join(records, "trait").groupBy("title_id").agg(*summaries)
+    return traits.join(lookup_table(records), "trait").groupBy("title_id").agg(*summaries)

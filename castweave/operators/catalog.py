@@ -77,7 +77,7 @@ class Catalog:
     @property
     def links(self) -> DataFrame:
         """The pairs whose title and person both exist. An unknown id connects nobody."""
-        return self.with_known_ids(self.pairs)
+        return self.with_known_ids(project_credits(self.credits)).distinct()
 
     @property
     def years(self) -> DataFrame:
@@ -85,8 +85,11 @@ class Catalog:
         return self.titles.select("title_id", four_digit_year("start_year").alias("year"))
 
     def graph(self, title_facts: DataFrame | None = None) -> LinkGraph:
-        """The links as a graph; with `title_facts`, only those of its titles, carrying its columns."""
-        return LinkGraph(self.links if title_facts is None else self.links.join(title_facts, "title_id"))
+        """The links as a graph; with `title_facts` on some of the titles, only theirs, carrying its columns."""
+        if title_facts is None:
+            return LinkGraph(self.links)
+        credited = project_credits(self.credits).join(self.people, "person_id", "semi")
+        return LinkGraph(credited.join(title_facts, "title_id"))
 
     def with_known_ids(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.people, "person_id", "semi").join(self.titles, "title_id", "semi")

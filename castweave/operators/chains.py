@@ -41,7 +41,8 @@ def shortest_path(graph: Graph, source: DataFrame, target_id: object, max_hops:
 
 def chain_counts(graph: Graph, source: DataFrame, max_degrees: int = MAX_DEGREES) -> DataFrame:
     """Each person's `degrees` and the number of different chains of exactly that length."""
-    return people_levels(breadth_first(graph, source.selectExpr("id", _ONE_CHAIN), hop_limit(max_degrees), _COUNT_CHAINS))
+    seeds = source.selectExpr("id", _ONE_CHAIN)
+    return people_levels(breadth_first(graph, seeds, hop_limit(max_degrees), _COUNT_CHAINS))
 
 
 def all_shortest_links(
@@ -55,7 +56,8 @@ def all_shortest_links(
     def worth(hops: int) -> Column:
         return ((F.col("id") == target_id) & F.lit(hops % 2 == 0)).cast(_COUNT)
 
-    levels = breadth_first_to(graph, source.selectExpr("id", _ONE_CHAIN), target_id, hop_limit(max_degrees), _COUNT_CHAINS)
+    seeds = source.selectExpr("id", _ONE_CHAIN)
+    levels = breadth_first_to(graph, seeds, target_id, hop_limit(max_degrees), _COUNT_CHAINS)
     on_chains = all_levels(sweep_back(graph, levels, worth)).where("total > 0")
     nearer = on_chains.selectExpr("id", "hops + 1 AS hop", "chain_count AS chains_before")
     farther = on_chains.selectExpr("id AS neighbour", "hops AS hop", "total AS chains_after")
@@ -85,10 +87,14 @@ def best_known_chains(
     links: DataFrame, ratings: DataFrame, source: DataFrame, max_degrees: int = MAX_DEGREES
 ) -> DataFrame:
     """For each person, the shortest chain whose least voted title has the most votes."""
-    voted = links.join(ratings, "title_id", "left").selectExpr("person_id", "title_id", "coalesce(num_votes, 0L) AS votes")
+    rated = links.join(ratings, "title_id", "left")
+    voted = rated.selectExpr("person_id", "title_id", "coalesce(num_votes, 0L) AS votes")
     # The source has no weakest title yet, and `least` passes over that null.
     strength = "least(weakest_votes, votes)"
-    carry = {"weakest_votes": f"max({strength})", "path": f"array_append(min_by(path, struct(-{strength}, id)), neighbour)"}
+    carry = {
+        "weakest_votes": f"max({strength})",
+        "path": f"array_append(min_by(path, struct(-{strength}, id)), neighbour)",
+    }
     seeds = source.selectExpr("id", "bigint(NULL) AS weakest_votes", "array(id) AS path")
     return people_levels(breadth_first(LinkGraph(voted), seeds, hop_limit(max_degrees), carry)).where("degrees > 0")
 

@@ -20,7 +20,8 @@ def dense_core(graph: LinkGraph, least_links: int = 3) -> DataFrame:
     that have just left, and lowers the counts of their neighbours.
     """
     falls_short = F.col("core_links") < least_links
-    counts = both_ends(graph.links).groupBy("id", "kind").agg(F.count("*").alias("core_links"), F.count("*").alias("all_links"))
+    counts = both_ends(graph.links).groupBy("id", "kind").count()
+    counts = counts.selectExpr("id", "kind", "count AS core_links", "count AS all_links")
     members = snapshot(counts, leaving=F.count_if(falls_short))
     while members.facts["leaving"]:
         leaving = members.frame.where(falls_short).select("id", "kind")
@@ -28,9 +29,9 @@ def dense_core(graph: LinkGraph, least_links: int = 3) -> DataFrame:
         rows = members.frame.where(~falls_short)
         for hops, (kind, other_kind) in enumerate([(PERSON, TITLE), (TITLE, PERSON)]):
             lost = graph.follow(leaving.bounding(leaving.frame.where(F.col("kind") == kind)), hops)
-            losses = lost.selectExpr("neighbour AS id", f"'{other_kind}' AS kind", "-1L AS core_links", "0L AS all_links")
+            losses = lost.selectExpr("neighbour", f"'{other_kind}'", "-1L", "0L").toDF(*rows.columns)
             rows = rows.unionByName(losses)
-        counts = rows.groupBy("id", "kind").agg(F.expr("sum(core_links) AS core_links"), F.expr("sum(all_links) AS all_links"))
+        counts = rows.groupBy("id", "kind").sum("core_links", "all_links").toDF(*rows.columns)
         members = snapshot(counts.where("all_links > 0"), leaving=F.count_if(falls_short))
     return members.frame
 
@@ -76,7 +77,9 @@ def cut_people(graph: LinkGraph) -> DataFrame:
 
 def _shortcuts(graph: LinkGraph, forest: DataFrame) -> DataFrame:
     """The links outside the forest, each with the hops of the `fork` at which the paths to its ends part."""
-    titles = forest.where("hops % 2 = 1").selectExpr("id AS neighbour", "parent_id AS title_parent", "path AS title_path")
+    titles = forest.where("hops % 2 = 1").selectExpr(
+        "id AS neighbour", "parent_id AS title_parent", "path AS title_path"
+    )
     return (
         graph.links.selectExpr("person_id AS id", "title_id AS neighbour")
         .join(forest.where("hops % 2 = 0"), "id")
@@ -92,5 +95,7 @@ def _with_subtree_facts(forest: DataFrame, shortcuts: DataFrame) -> DataFrame:
     forks = ends.groupBy("id").agg(F.min("fork").alias("fork"))
     # Each vertex reports to all its ancestors at once, which saves a sweep over the levels.
     reports = forest.join(forks, "id", "left").selectExpr("explode(path) AS id", "hops % 2 = 0 AS is_person", "fork")
-    facts = reports.groupBy("id").agg(F.count_if("is_person").alias("people_below"), F.min("fork").alias("highest_fork"))
+    facts = reports.groupBy("id").agg(
+        F.count_if("is_person").alias("people_below"), F.min("fork").alias("highest_fork")
+    )
     return forest.selectExpr("id", "hops", "parent_id", "path[0] AS root_id").join(facts, "id")

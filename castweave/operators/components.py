@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.operators.graph import LinkGraph
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import Snapshot, snapshot
 
 # How many further merges a vertex follows within one pass.
@@ -58,7 +59,7 @@ def _merges(edges: DataFrame, seed: int) -> Snapshot:
 def _moved(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:
     """Replace the vertices in `column` by those that they went into."""
     moves = merges.for_join().selectExpr(f"vertex AS `{column}`", "into AS moved_to")
-    replaced = (f"coalesce(moved_to, `{name}`) AS `{name}`" if name == column else f"`{name}`" for name in frame.columns)
+    replaced = (f"coalesce(moved_to, {name}) AS {name}" if name == column else f"`{name}`" for name in frame.columns)
     return frame.join(moves, column, "left").selectExpr(*replaced)
 
 
@@ -78,7 +79,8 @@ def person_components(graph: LinkGraph, people: DataFrame) -> DataFrame:
         F.count("*").alias("component_people"),
         F.expr("coalesce(sum(anchored_titles), 0) AS component_titles"),
     )
-    return labelled.join(totals, "component").withColumnRenamed("id", "person_id").drop("component", "anchored_titles")
+    described = labelled.join(lookup_table(totals), "component")
+    return described.withColumnRenamed("id", "person_id").drop("component", "anchored_titles")
 
 
 def component_centres(graph: LinkGraph) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
-from castweave.plans.skew import RepeatedJoin, shuffle_partitions, top_overall
+from castweave.plans.skew import RepeatedJoin, top_overall
 from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
 
-def save_spread(edges: DataFrame, *ends: str) -> Snapshot:
-    """Save edges hashed on both ends, which spreads even the largest vertex evenly over the files."""
-    return snapshot(edges.repartition(shuffle_partitions(edges.sparkSession), *ends))
+def _save_edges(edges: DataFrame) -> Snapshot:
+    """Save the distinct edges. That hashes them on both ends, and so spreads even the largest vertex evenly."""
+    return snapshot(edges.distinct())
 
 
 class Graph:
@@ -35,12 +35,12 @@ class Graph:
     @staticmethod
     def of_edges(edges: DataFrame) -> Graph:
         """A graph in which any edge may follow any other."""
-        return Graph([save_spread(edges, "id", "neighbour").frame])
+        return Graph([_save_edges(edges).frame])
 
     @staticmethod
     def of_alternating_edges(edges: DataFrame) -> Graph:
         """A graph walked from people. `kind` is that of an edge's `id`; its neighbour has the other."""
-        saved = save_spread(edges, "id", "neighbour").frame
+        saved = _save_edges(edges).frame
         return Graph([saved.where(F.col("kind") == kind).drop("kind") for kind in (PERSON, TITLE)])
 
     @property
@@ -64,13 +64,13 @@ class Graph:
 
 
 class LinkGraph(Graph):
-    """The undirected graph of distinct links (`person_id`, `title_id`), walked from people.
+    """The undirected graph of the distinct links (`person_id`, `title_id`), walked from people.
 
     The two kinds of id are never compared with each other, so they may overlap.
     """
 
     def __init__(self, links: DataFrame) -> None:
-        self.saved = save_spread(links, "person_id", "title_id")
+        self.saved = _save_edges(links)
         to_titles = self.saved.frame.withColumnsRenamed({"person_id": "id", "title_id": "neighbour"})
         to_people = self.saved.frame.withColumnsRenamed({"title_id": "id", "person_id": "neighbour"})
         super().__init__([to_titles, to_people], symmetric=True)

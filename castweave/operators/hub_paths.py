@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from castweave.functions.bitsets import WORD_BITS, Bitset
 from castweave.operators.graph import Graph
 from castweave.operators.traversal import all_levels, parallel_searches
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import Snapshot, combine, snapshot
 
 # Hub k has two searches: outward along the edges in slot k, and inward against them in slot k + MAX_HUBS.
@@ -61,7 +62,7 @@ def _best_hubs(pairs: DataFrame, reached: DataFrame, max_hops: int | None) -> Da
     to_hubs = slots_of("source_id").toDF("source_id", "inward", "hops_in").where(F.col("inward") >= MAX_HUBS)
     from_hubs = slots_of("target_id").toDF("target_id", "outward", "hops_out")
     hops = F.col("hops_in") + F.col("hops_out")
-    options = pairs.join(to_hubs, "source_id").withColumn("outward", F.col("inward") - MAX_HUBS)
+    options = pairs.join(lookup_table(to_hubs), "source_id").withColumn("outward", F.col("inward") - MAX_HUBS)
     options = options.join(from_hubs, ["target_id", "outward"])
     if max_hops is not None:
         options = options.where(hops <= max_hops)

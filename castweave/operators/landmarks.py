@@ -18,7 +18,7 @@ from castweave.plans.skew import top_per_group
 from castweave.plans.snapshots import snapshot
 
 
-def landmark_index(graph: LinkGraph, asked: DataFrame, hub_count: int = 16, asked_count: int = 4) -> DataFrame:
+def landmark_index(graph: LinkGraph, asked: DataFrame, hub_count: int = 44, asked_count: int = 4) -> DataFrame:
     """One row per linked person, with their `component_id` and their `degrees` to each of its landmarks.
 
     Every component has its own landmarks: its most credited people, and those whose `person_id`

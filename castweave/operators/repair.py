@@ -26,7 +26,8 @@ def repair_paths(graph: Graph, paths: DataFrame, changed_edges: DataFrame, max_h
     kept = snapshot(paths.join(lost.for_join(), "id", "anti"))
 
     ways_back_in = graph.edges.join(lost.for_join().toDF("neighbour"), "neighbour", "semi").select("id", "neighbour")
-    offers = ways_back_in.unionByName(changed_edges.where("present").select("id", "neighbour")).join(kept.for_join(), "id")
+    new_edges = changed_edges.where("present").select("id", "neighbour")
+    offers = ways_back_in.unionByName(new_edges).join(kept.for_join(), "id")
     waves = [_improvements(offers, kept, max_hops)]
     while waves[-1].rows:
         waves.append(_improvements(graph.follow(waves[-1], 0), combine([kept, *waves]), max_hops))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.functions.text import folded, known
+from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import snapshot
 
 SIDES = ("source", "target")
@@ -35,17 +36,18 @@ def request_sides(requests: DataFrame) -> DataFrame:
 
 def _matches(named: DataFrame, sides: DataFrame) -> DataFrame:
     """The named links that answer a question of `sides`."""
-    questions = sides.select(_QUESTION).dropna().distinct()
+    questions = lookup_table(sides.select(_QUESTION).dropna().distinct())
     # The first two filters are implied by the third, but can be applied before the links are joined.
     for part in _QUESTION:
-        named = named.join(questions.select(part).distinct(), part, "semi")
+        named = named.join(questions.select(part), part, "semi")
     return named.join(questions, _QUESTION, "semi")
 
 
 def _summaries(matches: DataFrame) -> DataFrame:
     """Per question, its `candidate_count` and its smallest candidate as `person_id`."""
     candidates = matches.select(*_QUESTION, "person_id").distinct()
-    return candidates.groupBy(_QUESTION).agg(F.count("*").alias("candidate_count"), F.min("person_id").alias("person_id"))
+    summary = F.count("*").alias("candidate_count"), F.min("person_id").alias("person_id")
+    return lookup_table(candidates.groupBy(_QUESTION).agg(*summary))
 
 
 def person_candidates(named: DataFrame, requests: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def person_candidates(named: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*_QUESTION, "person_id")
         .agg(F.count("*").alias("title_count"), F.min("title_id").alias("title_id"))
     )
-    return sides.join(candidates, _QUESTION).drop(*_QUESTION)
+    return sides.join(lookup_table(candidates), _QUESTION).drop(*_QUESTION)
 
 
 def resolve_sides(named: DataFrame, requests: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def resolution_status(links: DataFrame, names: DataFrame, requests: DataFrame) -
         .when(F.col("is_borne"), "wrong_title")
         .otherwise("unknown_name")
     )
-    sides = resolve_sides(named_links(links, names), requests).join(borne, "name", "left")
+    sides = resolve_sides(named_links(links, names), requests).join(lookup_table(borne), "name", "left")
     return sides.select("request_id", "side", status.alias("status"), "candidate_count", "person_id")
 
 
@@ -104,7 +106,8 @@ def resolve_leniently(links: DataFrame, names: DataFrame, requests: DataFrame) -
     loose_links = named_links(links, names.withColumn("name", folded("name")))
     loose = loose_sides.join(_summaries(_matches(loose_links, loose_sides)), _QUESTION)
     # A side without an exact candidate stays in the running as the last resort, "none".
-    exact = resolve_sides(named_links(links, names), requests).withColumn("rule", F.expr("if(candidate_count > 0, 0, 3)"))
+    exact = resolve_sides(named_links(links, names), requests)
+    exact = exact.withColumn("rule", F.expr("if(candidate_count > 0, 0, 3)"))
     return (
         exact.unionByName(loose)
         .groupBy("request_id", "side")
@@ -131,10 +134,13 @@ def suggest_names(named: DataFrame, requests: DataFrame) -> DataFrame:
     Names meet on shared keys, so questions are never compared with the whole cast of a title.
     """
     sides = request_sides(requests).dropna()
-    asked_titles = sides.select("title").distinct()
-    pools = snapshot(named.join(asked_titles, "title", "semi").select(*_QUESTION, "person_id").dropna().distinct()).frame
-    unmatched = snapshot(sides.select(_QUESTION).distinct().join(pools, _QUESTION, "anti")).frame
-    offered = pools.join(unmatched.select("title").distinct(), "title", "semi").withColumnRenamed("name", "suggested_name")
+    asked_titles = lookup_table(sides.select("title").distinct())
+    in_asked_titles = named.join(asked_titles, "title", "semi")
+    pools = snapshot(in_asked_titles.select(*_QUESTION, "person_id").dropna().distinct()).frame
+    asked, answerable = (rows.select(_QUESTION).distinct() for rows in (sides, pools))
+    unmatched = snapshot(asked.join(answerable, _QUESTION, "anti")).frame
+    offered = pools.join(unmatched, "title", "semi")
+    offered = offered.withColumnRenamed("name", "suggested_name")
     suggestions = (
         unmatched.withColumn("key", _slip_keys("name"))
         .join(offered.withColumn("key", _slip_keys("suggested_name")).hint("merge"), ["title", "key"])
@@ -165,7 +171,7 @@ def identifying_titles(named: DataFrame, ratings: DataFrame) -> DataFrame:
     titled = named.dropna(subset="title")
     contested = titled.groupBy(_QUESTION).agg(F.count_distinct("person_id").alias("people")).where("people > 1")
     best = (
-        titled.join(contested, _QUESTION, "anti")
+        titled.join(lookup_table(contested), _QUESTION, "anti")
         .join(ratings, "title_id", "left")
         .groupBy("person_id")
         .agg(F.expr("min(struct(-coalesce(num_votes, 0L), title_id, title)) AS best"))
@@ -173,7 +179,8 @@ def identifying_titles(named: DataFrame, ratings: DataFrame) -> DataFrame:
     people = named.select("person_id", "name").distinct()
     namesakes = people.groupBy("name").agg(F.expr("count(1) - 1 AS namesake_count"))
     return (
-        people.join(namesakes, "name")
+        people.join(lookup_table(namesakes), "name")
         .join(best, "person_id", "left")
-        .selectExpr("person_id", "name AS primary_name", "namesake_count", "best.title_id", "best.title AS primary_title")
+        .select("person_id", "name", "namesake_count", "best.title_id", "best.title")
+        .withColumnsRenamed({"name": "primary_name", "title": "primary_title"})
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.sets import set_fingerprint
 from castweave.operators.graph import LinkGraph
-from castweave.plans.skew import grid_join
+from castweave.plans.skew import grid_join, lookup_table
 from castweave.plans.snapshots import snapshot
 
 # People are ordered by tiers: four per doubling of their number of casts, each split by a hash.
@@ -25,15 +25,21 @@ _TIER_SPLIT = 64
 def similar_casts(graph: LinkGraph, least_similarity: float = 0.8, least_cast: int = 4) -> DataFrame:
     """Every two titles whose casts have at least this Jaccard `similarity`, with their `shared_people`."""
     threshold = Fraction(least_similarity).limit_denominator(10_000)
-    described = graph.links.groupBy("title_id").agg(F.count("*").alias("size"), set_fingerprint("person_id").alias("people"))
+    described = graph.links.groupBy("title_id").agg(
+        F.count("*").alias("size"), set_fingerprint("person_id").alias("people")
+    )
     titles = snapshot(described.where(F.col("size") >= least_cast)).frame
     # A cast goes by the id of its first title.
-    casts = snapshot(titles.groupBy("people", "size").agg(F.min("title_id").alias("cast"), F.count("*").alias("titles"))).frame
+    casts = snapshot(
+        titles.groupBy("people", "size").agg(F.min("title_id").alias("cast"), F.count("*").alias("titles"))
+    ).frame
     members = snapshot(
         graph.links.selectExpr("title_id AS cast", "person_id").join(casts.select("cast", "size"), "cast")
     ).frame
 
-    repeated = casts.where("titles > 1").selectExpr("cast", "cast AS other_cast", "size AS shared_people", "1D AS similarity")
+    repeated = casts.where("titles > 1").selectExpr(
+        "cast", "cast AS other_cast", "size AS shared_people", "1D AS similarity"
+    )
     cast_pairs = snapshot(_verified(_candidates(members, threshold), members, threshold).unionByName(repeated)).frame
     titles_of_cast = titles.join(casts, ["people", "size"]).select("cast", "title_id")
     halves = snapshot(cast_pairs.join(titles_of_cast, "cast")).frame
@@ -41,7 +47,10 @@ def similar_casts(graph: LinkGraph, least_similarity: float = 0.8, least_cast: i
         grid_join(halves, titles_of_cast.toDF("other_cast", "other_title"), "other_cast")
         .where("cast != other_cast OR title_id < other_title")
         .selectExpr(
-            "least(title_id, other_title) AS title_a", "greatest(title_id, other_title) AS title_b", "shared_people", "similarity"
+            "least(title_id, other_title) AS title_a",
+            "greatest(title_id, other_title) AS title_b",
+            "shared_people",
+            "similarity",
         )
     )
 
@@ -57,12 +66,14 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     starts inside the prefix counts in full, which can only add candidates.
     """
     tier = f"floor(log2(count) * {_TIERS_PER_DOUBLING}) * {_TIER_SPLIT} + pmod(xxhash64(person_id), {_TIER_SPLIT})"
-    tiered = members.join(members.groupBy("person_id").count(), "person_id").withColumn("tier", F.expr(tier))
+    frequencies = lookup_table(members.groupBy("person_id").count())
+    tiered = members.join(frequencies, "person_id").withColumn("tier", F.expr(tier))
     from_here_on = Window.partitionBy("cast").orderBy(F.desc("tier"))
     tiers = tiered.groupBy("cast", "tier").agg(F.count("*").alias("people"))
     tiers = tiers.select("cast", "tier", F.sum("people").over(from_here_on).alias("left"))
     left, size = F.col("left"), F.col("size")
-    prefixes = snapshot(tiered.where("count > 1").join(tiers, ["cast", "tier"]).where(_at_least(left, threshold, size))).frame
+    shared_people = tiered.where("count > 1").join(tiers, ["cast", "tier"])
+    prefixes = snapshot(shared_people.where(_at_least(left, threshold, size))).frame
     # The smaller cast of a pair must share a greater part of itself, so its prefix is shorter.
     smaller = prefixes.where(_at_least(left, 2 * threshold / (1 + threshold), size)).select("person_id", "cast", "size")
     larger = prefixes.selectExpr("person_id", "cast AS other_cast", "size AS other_size")

@@ -148,7 +148,8 @@ def parallel_searches(
     """
 
     def advance(offers: DataFrame, visited: Snapshot | None, hops: int) -> DataFrame:
-        rows = offers.selectExpr("neighbour", *(f"{word} & {edge_mask} AS {word}" for word in bits.words), "true AS new")
+        admitted = [f"{word} & {edge_mask} AS {word}" for word in bits.words]
+        rows = offers.selectExpr("neighbour", *admitted, "true AS new")
         if visited is not None:
             rows = rows.unionByName(visited.frame.selectExpr("id AS neighbour", *bits.words, "false AS new"))
         fresh = {word: f"bit_or(if(new, {word}, 0L)) & ~bit_or(if(new, 0L, {word}))" for word in bits.words}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.operators.collaboration import PEOPLE_PAIR, TROUPE_PAIR, Collaborations
-from castweave.plans.skew import grid_join
+from castweave.plans.skew import grid_join, lookup_table
 from castweave.plans.snapshots import snapshot, union_all
 
 
@@ -30,7 +30,7 @@ def _three_sides_apart(together: Collaborations) -> DataFrame:
     a hub's collaborators are never formed.
     """
     apart = together.apart.select(PEOPLE_PAIR)
-    sizes = apart.groupBy("person_id").count()
+    sizes = lookup_table(apart.groupBy("person_id").count())
     upward = snapshot(
         apart.join(sizes, "person_id")
         .join(sizes.toDF("other_id", "other_count"), "other_id")
@@ -57,7 +57,7 @@ def _two_sides_apart(together: Collaborations) -> DataFrame:
         .groupBy(key)
         .agg(F.expr("sum(count) - 1 AS companions"))
     )
-    sides = apart.join(companions, key)
+    sides = apart.join(lookup_table(companions), key)
     at_centre = sides.groupBy("person_id").agg(F.expr("sum(companions) div 2 AS triangles"))
     return at_centre.unionByName(sides.selectExpr("other_id AS person_id", "companions AS triangles"))
 
@@ -68,7 +68,8 @@ def _at_most_one_side_apart(together: Collaborations) -> DataFrame:
     apart = together.apart.dropna(subset=TROUPE_PAIR)
     bases = apart.groupBy(TROUPE_PAIR).agg(F.count("*").alias("pairs_apart"))
     bases = bases.unionByName(paired.select(*TROUPE_PAIR, "other_size"), allowMissingColumns=True)
-    thirds = bases.join(paired.selectExpr("troupe", "other_troupe AS third", "other_size AS third_size"), "troupe").join(
+    beside_one = paired.selectExpr("troupe", "other_troupe AS third", "other_size AS third_size")
+    thirds = bases.join(beside_one, "troupe").join(
         paired.selectExpr("troupe AS other_troupe", "other_troupe AS third"), ["other_troupe", "third"], "semi"
     )
     common = thirds.groupBy(*TROUPE_PAIR, "other_size").agg(F.sum("third_size").alias("common"))
@@ -78,5 +79,5 @@ def _at_most_one_side_apart(together: Collaborations) -> DataFrame:
     all_in_crowds = common.groupBy("troupe").agg(
         F.expr("(sum(other_size * common) - 3 * sum(other_size) + 2) div 2 AS triangles")
     )
-    per_member = together.members.join(at_third.unionByName(all_in_crowds), "troupe").drop("troupe")
+    per_member = together.members.join(lookup_table(at_third.unionByName(all_in_crowds)), "troupe").drop("troupe")
     return at_base.unionByName(per_member)

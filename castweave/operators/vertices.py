@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import TITLE, longest_list
 from castweave.functions.text import longest_text
-from castweave.plans.skew import sorted_lists
+from castweave.plans.skew import lookup_table, sorted_lists
 from castweave.plans.snapshots import table_snapshot
 from castweave.sources.adjacency import scan_adjacency
 
@@ -84,6 +84,6 @@ def vertices_by_name(vertices: DataFrame, asked: DataFrame) -> DataFrame:
     """Every vertex that bears exactly a `name` in `asked`, with its namesakes and the askings counted."""
     askings = asked.groupBy("name").agg(F.count("*").alias("times_asked"))
     sized = vertices.selectExpr("id", "kind", "name", "bigint(size(associations)) AS entry_count")
-    found = sized.join(askings, "name")
+    found = sized.join(lookup_table(askings), "name")
     namesakes = found.groupBy("name").agg(F.count("*").alias("namesake_count"))
-    return found.join(namesakes, "name").select(*sized.columns, "namesake_count", "times_asked")
+    return found.join(lookup_table(namesakes), "name").select(*sized.columns, "namesake_count", "times_asked")

@@ -1,7 +1,7 @@
 """Joins and groupings that stay balanced when one key holds a large share of all rows.
 
-One-off lookups need nothing from here: aggregates combine on the map side, and adaptive
-execution splits the hot partitions of a join. These helpers cover what it cannot do.
+Aggregates combine on the map side, and adaptive execution splits the hot partitions of a join
+between stored tables. These helpers cover the cases in which neither is enough.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castweave.plans.settings import shuffle_partitions
 from castweave.plans.snapshots import Snapshot, snapshot, sorted_checkpoint
 
 # A key is not split into shards of fewer rows than this.
@@ -21,15 +22,23 @@ SHARD_ROWS = 10_000
 BLOCK_MEMBERS = 128
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def lookup_table(table: DataFrame | Snapshot) -> DataFrame:
+    """Prepare a table computed per key, such as an aggregate, for a join with rows that may crowd on one key.
+
+    Joined directly, the table would bring its own partitioning, and adaptive execution does not
+    split such a join. Once saved, it is broadcast if it has proved small, and the join can be
+    split if not.
+    """
+    if isinstance(table, Snapshot):
+        return table.for_join() if table.is_small else lookup_table(table.frame)
+    return snapshot(table).for_join()
 
 
 def hot_keys(frame: DataFrame, key: str, shard_rows: int = SHARD_ROWS) -> Snapshot:
     """The keys worth splitting, each with its number of `shards`.
 
     With P shuffle partitions only the P largest keys can exceed a partition's fair share, so
-    the result has at most P rows however large the input is.
+    the result has at most P rows however large the input is, and may always be broadcast.
     """
     partitions = shuffle_partitions(frame.sparkSession)
     largest = frame.groupBy(key).count().where(F.col("count") > shard_rows).orderBy(F.desc("count"), key)
@@ -66,8 +75,8 @@ class RepeatedJoin:
         return self._partitioned.join(copies.hint("merge"), [self._key, "shard"], how).drop("shard")
 
     @cached_property
-    def _hot_keys(self) -> Snapshot:
-        return hot_keys(self.frame, self._key, self._shard_rows)
+    def _hot_keys(self) -> DataFrame:
+        return hot_keys(self.frame, self._key, self._shard_rows).frame
 
     @cached_property
     def _partitioned(self) -> DataFrame:
@@ -75,7 +84,7 @@ class RepeatedJoin:
         return sorted_checkpoint(salted, shuffle_partitions(salted.sparkSession), self._key, "shard")
 
     def _with_shard(self, frame: DataFrame, shard: Column) -> DataFrame:
-        return frame.join(self._hot_keys.for_join(), self._key, "left").withColumn("shard", shard).drop("shards")
+        return frame.join(F.broadcast(self._hot_keys), self._key, "left").withColumn("shard", shard).drop("shards")
 
 
 def sorted_lists(rows: DataFrame, key: str, entry: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -90,10 +99,10 @@ def sorted_lists(rows: DataFrame, key: str, entry: str, shard_rows: int = SHARD_
     hot = hot_keys(rows, key, shard_rows)
     if not hot.rows:
         return rows.groupBy(key).agg(in_order)
-    ordinary = rows.join(hot.for_join(), key, "anti").groupBy(key).agg(in_order)
+    ordinary = rows.join(F.broadcast(hot.frame), key, "anti").groupBy(key).agg(in_order)
     end_to_end = F.flatten(F.sort_array(F.collect_list("entries"))).alias("entries")
     pieces = (
-        rows.join(hot.for_join(), key, "semi")
+        rows.join(F.broadcast(hot.frame), key, "semi")
         .groupBy(key, entry)
         .count()
         .repartitionByRange(key, entry)

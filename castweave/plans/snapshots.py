@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -19,19 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from castweave.plans.settings import broadcast_limit, step_settings, without_adaptive_plans
 from castweave.sources.files import ScratchFolder
 
-# Settings that apply while a snapshot is computed, unless the session sets them itself.
-STEP_SETTINGS = {
-    # Split the hot partitions of a join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of ids are narrow and fan out in the next step, so small partitions are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
-# Spark holds its broadcast threshold against compressed sizes, and snapshots are measured uncompressed.
-_COMPRESSION = 4
-
 _RUNAWAY_ESTIMATE = 10**1000
 
 
@@ -54,13 +43,6 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark), label)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most uncompressed bytes to broadcast, by the session's threshold; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return _COMPRESSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A DataFrame with upper bounds on its `rows`, its uncompressed `size` in bytes and that of its `widest` row.
@@ -102,7 +84,7 @@ def sorted_checkpoint(frame: DataFrame, partitions: int, *keys: str) -> DataFram
     """Checkpoint `frame` partitioned and sorted by `keys`, so that joins on them neither shuffle nor sort it."""
     shared_folder(frame.sparkSession)
     # An adaptive plan would not pass its partitioning on to the checkpoint.
-    with _with_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with without_adaptive_plans(frame.sparkSession):
         return frame.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
@@ -124,8 +106,7 @@ def _as_table(frame: DataFrame) -> DataFrame:
 def _observed(frame: DataFrame, facts: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]) -> Snapshot:
     spark, observation = frame.sparkSession, Observation()
     shared_folder(spark)
-    defaults = {key: value for key, value in STEP_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with _with_settings(spark, defaults):
+    with step_settings(spark):
         saved = save(frame.observe(observation, *_measures(frame, facts)))
     return _described(saved, dict(observation.get))
 
@@ -149,21 +130,6 @@ def combine(parts: Sequence[Snapshot]) -> Snapshot:
     return Snapshot(union_all([part.frame for part in parts]), rows, size, max(part.widest for part in parts))
 
 
-@contextmanager
-def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _measures(frame: DataFrame, facts: Mapping[str, Column]) -> list[Column]:
     row_size = " + ".join(_size_sql(f"`{column.name}`", column.dataType) for column in frame.schema)
     return [

@@ -19,7 +19,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def find_queries() -> dict[str, Query]:
     """Every query by name: the public functions of the packages in here."""
-    topics = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    packages = [found.name for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    topics = [importlib.import_module(f"{__name__}.{package}") for package in packages]
     return {
         name: function
         for topic in topics

@@ -28,7 +28,8 @@ def _exported(spark: SparkSession, folder: str, table: str) -> str:
 
 
 def _described(lines: DataFrame, id_column: str) -> DataFrame:
-    return scan_adjacency(lines).selectExpr(f"id AS {id_column}", "bigint(size(associations)) AS entry_count", "line_text AS line")
+    columns = f"id AS {id_column}", "bigint(size(associations)) AS entry_count", "line_text AS line"
+    return scan_adjacency(lines).selectExpr(*columns)
 
 
 def people_by_title(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from castweave.sources.tables import read_table
 def collaborator_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The saved person-to-person graph: every two collaborators, with how often and when they worked together."""
     catalog = Catalog.read(spark, folder)
-    return publish_table(collaboration.collaborator_pairs(catalog.graph(catalog.years)), output_folder(spark, "collaborators"))
+    pairs = collaboration.collaborator_pairs(catalog.graph(catalog.years))
+    return publish_table(pairs, output_folder(spark, "collaborators"))
 
 
 def top_collaborators(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,8 @@ def mutual_collaborators(spark: SparkSession, folder: str) -> DataFrame:
     """For each requested pair, the titles they share and the people who could introduce them."""
     catalog = Catalog.read(spark, folder)
     graph = catalog.graph()
-    pairs = snapshot(resolve_requests(named_links(graph.links, catalog.names), read_table(spark, folder, "requests"))).frame
+    requests = read_table(spark, folder, "requests")
+    pairs = snapshot(resolve_requests(named_links(graph.links, catalog.names), requests)).frame
     mutual = collaboration.mutual_collaborators(graph, pairs)
     return pairs.join(mutual, ["source_id", "target_id"]).select("request_id", *mutual.columns)
 

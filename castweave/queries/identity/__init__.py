@@ -25,7 +25,8 @@ def resolve_person(spark: SparkSession, folder: str) -> DataFrame:
 def lenient_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides of every request resolved despite wrong case, stray spaces, or swapped name and title."""
     catalog = Catalog.read(spark, folder)
-    return resolution.resolve_leniently(snapshot(catalog.pairs).frame, catalog.names, read_table(spark, folder, "requests"))
+    pairs = snapshot(catalog.pairs).frame
+    return resolution.resolve_leniently(pairs, catalog.names, read_table(spark, folder, "requests"))
 
 
 def name_suggestions(spark: SparkSession, folder: str) -> DataFrame:

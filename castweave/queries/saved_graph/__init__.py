@@ -34,7 +34,8 @@ def _source(saved: DataFrame) -> DataFrame:
 
 
 def _named_links(saved: DataFrame) -> DataFrame:
-    links = vertices.listed_edges(saved.where(F.col("kind") == PERSON)).selectExpr("id AS person_id", "neighbour AS title_id")
+    own_lists = vertices.listed_edges(saved.where(F.col("kind") == PERSON))
+    links = own_lists.selectExpr("id AS person_id", "neighbour AS title_id")
     return resolution.named_links(links, saved)
 
 

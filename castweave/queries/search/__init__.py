@@ -9,7 +9,15 @@ from castweave.operators import answers, chains, landmarks
 from castweave.operators.catalog import Catalog
 from castweave.operators.resolution import named_links, resolve_requests
 from castweave.plans.snapshots import snapshot
-from castweave.queries.defaults import END_TITLE_ID, SAVED_SOURCE, SAVED_TARGET, SOURCE_ID, START_TITLE_ID, TARGET_ID, output_folder
+from castweave.queries.defaults import (
+    END_TITLE_ID,
+    SAVED_SOURCE,
+    SAVED_TARGET,
+    SOURCE_ID,
+    START_TITLE_ID,
+    TARGET_ID,
+    output_folder,
+)
 from castweave.sources.adjacency import restore_graph
 from castweave.sources.files import publish_table
 from castweave.sources.reports import ReportStore
@@ -37,7 +45,8 @@ def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
 def degrees_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every request about the saved graph, saved as a table."""
     lines, requests = _saved_graph_and_requests(spark, folder)
-    return jobs.answer_requests(lines, requests, output_folder(spark, "answers"), quarantine_folder=output_folder(spark, "quarantine"))
+    output = output_folder(spark, "batch")
+    return jobs.answer_requests(lines, requests, f"{output}/answers", quarantine_folder=f"{output}/quarantine")
 
 
 def path_steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,20 +69,22 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The reports about the catalog, searched without a saved graph, as read back after saving them."""
     requests, store = read_table(spark, folder, "requests"), ReportStore(spark, output_folder(spark, "reports"))
-    store.save(answers.named_reports(answers.Answerer.of_catalog(Catalog.read(spark, folder)).answer(requests), requests))
+    answered = answers.Answerer.of_catalog(Catalog.read(spark, folder)).answer(requests)
+    store.save(answers.named_reports(answered, requests))
     return store.read()
 
 
 def catalog_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every request about the catalog, from a graph that is first built and saved."""
-    saved = jobs.build_and_answer(Catalog.read(spark, folder), read_table(spark, folder, "requests"), output_folder(spark, "run"))
+    requests = read_table(spark, folder, "requests")
+    saved = jobs.build_and_answer(Catalog.read(spark, folder), requests, output_folder(spark, "run"))
     return saved.drop("report")
 
 
 def busiest_connectors(spark: SparkSession, folder: str) -> DataFrame:
     """The people and titles that the answers to requests pass through, and how often."""
     answerer = answers.Answerer.of_catalog(Catalog.read(spark, folder))
-    return answers.busiest_connectors(answerer.answer(read_table(spark, folder, "requests")))
+    return answers.busiest_connectors(answerer.connect(read_table(spark, folder, "requests")))
 
 
 def shortest_path(spark: SparkSession, folder: str) -> DataFrame:

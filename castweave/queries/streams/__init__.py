@@ -26,7 +26,8 @@ def stream_credit_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_change_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The edit feed by the hour, with repeated deliveries counted once."""
-    return ChangeActivity(spark, output_folder(spark, "activity")).catch_up(stream_table(spark, folder, "credit_changes"))
+    job = ChangeActivity(spark, output_folder(spark, "activity"))
+    return job.catch_up(stream_table(spark, folder, "credit_changes"))
 
 
 def stream_new_collaborations(spark: SparkSession, folder: str) -> DataFrame:

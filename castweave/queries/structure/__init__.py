@@ -34,7 +34,7 @@ def dense_core(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How well each person's titles are rated, and their best title."""
-    return ranking.rating_profile(Catalog.read(spark, folder).links, read_table(spark, folder, "ratings"))
+    return ranking.rating_profile(_graph(spark, folder).links, read_table(spark, folder, "ratings"))
 
 
 def person_pagerank(spark: SparkSession, folder: str) -> DataFrame:

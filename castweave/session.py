@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from castweave.plans.snapshots import STEP_SETTINGS
+from castweave.plans.settings import STEP_SETTINGS
 
 SESSION_SETTINGS = {
     **STEP_SETTINGS,

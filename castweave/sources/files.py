@@ -12,6 +12,8 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from castweave.plans.settings import step_settings
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,7 +60,8 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     draft = f"{file_system.makeQualified(location).getParent().toString()}/_draft-{uuid.uuid4().hex}"
     _, draft_location = _locate(spark, draft)
     try:
-        yield draft
+        with step_settings(spark):
+            yield draft
         refuse_existing(spark, path)
         if not file_system.rename(draft_location, location):
             raise OSError(f"could not rename {draft} to {path}")

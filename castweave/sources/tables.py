@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 _TEXT, _NUMBER, _INSTANT = StringType(), LongType(), TimestampType()
 
@@ -16,7 +25,9 @@ def _texts(names: str) -> dict[str, DataType]:
     return dict.fromkeys(names.split(), _TEXT)
 
 
-_REQUESTS = _schema(request_id=_NUMBER, asked_at=_INSTANT, **_texts("source_name source_title target_name target_title"))
+_REQUESTS = _schema(
+    request_id=_NUMBER, asked_at=_INSTANT, **_texts("source_name source_title target_name target_title")
+)
 
 SCHEMAS = {
     "titles": _schema(

@@ -92,12 +92,16 @@ class NewCollaborations(StreamJob):
         additions = batch.where(F.col("change_kind") == ADD).withColumn("change", F.struct(*CHANGE_ORDER, "title_id"))
         # Somebody who is linked to the title already knows its whole cast.
         newcomers = snapshot(
-            additions.groupBy(PAIR).agg(earliest).join(self._people, "person_id", "semi").join(self._links, PAIR, "anti")
+            additions.groupBy(PAIR)
+            .agg(earliest)
+            .join(self._people, "person_id", "semi")
+            .join(self._links, PAIR, "anti")
         )
         casts = self._links.join(newcomers.for_join(), "title_id", "semi").withColumnRenamed("person_id", "member_id")
         meetings = (
             grid_join(newcomers.frame, casts, "title_id")
-            .selectExpr("least(person_id, member_id) AS person_id", "greatest(person_id, member_id) AS other_id", "change")
+            .select(F.least("person_id", "member_id"), F.greatest("person_id", "member_id"), "change")
+            .toDF(*PEOPLE_PAIR, "change")
             .groupBy(PEOPLE_PAIR)
             .agg(earliest)
         )
@@ -128,7 +132,8 @@ class DegreeUpdates(StreamJob):
         self._changes = KeyedTable(spark, f"{folder}/changes", PAIR, precedence=CHANGE_ORDER)
         self.paths = KeyedTable(spark, f"{folder}/paths", ["id"])
         if not self.paths.exists():
-            self.paths.create(distances(LinkGraph(self._links), catalog.person(source_id), self._max_hops).select("id", "path"))
+            reached = distances(LinkGraph(self._links), catalog.person(source_id), self._max_hops)
+            self.paths.create(reached.select("id", "path"))
         if not exists(spark, f"{folder}/degrees_before"):
             publish_table(self.degrees(), f"{folder}/degrees_before")
 
@@ -138,7 +143,8 @@ class DegreeUpdates(StreamJob):
             return
         self._changes.merge(self._catalog.with_known_ids(deciding_changes(batch)), label)
         decided = snapshot(self._changes.read().select(*PAIR, "present"))
-        links = self._links.join(decided.for_join(), PAIR, "anti").unionByName(decided.frame.where("present").select(PAIR))
+        untouched = self._links.join(decided.for_join(), PAIR, "anti")
+        links = untouched.unionByName(decided.frame.where("present").select(PAIR))
         touched = both_ends(decided.frame.join(batch.select(PAIR).distinct(), PAIR, "semi"), "present")
         reached = self.paths.read().where("path IS NOT NULL")
         self.paths.merge(repair_paths(Graph([both_ends(links)]), reached, touched, self._max_hops), label)

@@ -22,12 +22,14 @@ class DeliveryIngest(StreamJob):
         for kind in FILE_KINDS:
             self.append(kind, accepted_records(batch, kind, "line_id", "file_name", "exported_at"), number)
         self.append("quarantine", rejected_lines(batch), number)
-        tallies = batch.groupBy(*_FILE, "status").agg(F.count("*").alias("lines"), F.max("delivered_at").alias("delivered_at"))
+        tallies = batch.groupBy(*_FILE, "status").agg(
+            F.count("*").alias("lines"), F.max("delivered_at").alias("delivered_at")
+        )
         self.append("tallies", tallies, number)
 
     def result(self) -> DataFrame:
         """Per file, its header, accepted and rejected lines, and when it was last delivered."""
         status = F.col("status")
         classes = {"header": status == HEADER, "accepted": status == OK, "rejected": ~status.isin(HEADER, OK)}
-        lines = [F.sum(F.when(test, F.col("lines")).otherwise(0)).alias(f"{name}_lines") for name, test in classes.items()]
+        lines = [F.sum(test.cast("int") * F.col("lines")).alias(f"{name}_lines") for name, test in classes.items()]
         return self.appended("tallies").groupBy(_FILE).agg(*lines, F.max("delivered_at").alias("delivered_at"))

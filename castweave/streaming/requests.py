@@ -23,8 +23,7 @@ class RequestAnswers(StreamJob):
         self._max_degrees = max_degrees
 
     def take_in(self, batch: DataFrame, number: int) -> None:
-        answers = self._answerer.answer(batch, self._max_degrees)
-        self.append("answers", answers.select("request_id", "source_id", "target_id", "status", "degrees"), number)
+        self.append("answers", self._answerer.connect(batch, self._max_degrees).drop("path"), number)
 
     def result(self) -> DataFrame:
         return self.appended("answers")
@@ -42,7 +41,8 @@ class RequestTrends(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         named = stream.where(is_known("target_name"))
-        return named.groupBy(utc_day("asked_at").alias("asked_on"), "target_name").agg(F.count("*").alias("request_count"))
+        per_day = named.groupBy(utc_day("asked_at").alias("asked_on"), "target_name")
+        return per_day.agg(F.count("*").alias("request_count"))
 
     def take_in(self, batch: DataFrame, number: int) -> None:
         self.counts.merge(batch, batch_label(number))

@@ -84,7 +84,8 @@ def test_report_wording(answer_to, question, report):
 
 def test_steps_of_a_chain_and_none_for_the_same_person(answers):
     assert rows(path_steps(answers).where("request_id IN (1, 3, 5)")) == bag(
-        (1, 1, "nAda", "Ada Vale", "tDusk", "Dusk", "nMid", None), (1, 2, "nMid", None, "tDawn", "Dawn", "nZoe", "Zoë  Ash")
+        (1, 1, "nAda", "Ada Vale", "tDusk", "Dusk", "nMid", None),
+        (1, 2, "nMid", None, "tDawn", "Dawn", "nZoe", "Zoë  Ash"),
     )
 
 

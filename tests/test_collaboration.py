@@ -38,7 +38,7 @@ def test_top_collaborators(graph, together):
     expected = [
         (person, place, *partner)
         for person in PEOPLE
-        for place, partner in enumerate(sorted(SHARED[person].items(), key=lambda item: (-item[1], item[0]))[:3], start=1)
+        for place, partner in zip((1, 2, 3), sorted(SHARED[person].items(), key=lambda item: (-item[1], item[0])))
     ]
     assert rows(collaboration.top_collaborators(graph, together).drop("share")) == bag(*expected)
 

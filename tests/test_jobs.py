@@ -47,7 +47,8 @@ def test_command_line_from_raw_files_to_reports(spark, folder, capsys):
     with pytest.raises(FileExistsError):
         main(building, spark)
 
-    report, saved = 'Ada Vale was in "Dusk with Zoë Ash\nZoë Ash was found in 1 steps\n', Path(folder, "AdaVale_ZoëAsh.txt")
+    report = 'Ada Vale was in "Dusk with Zoë Ash\nZoë Ash was found in 1 steps\n'
+    saved = Path(folder, "AdaVale_ZoëAsh.txt")
     saved.write_text("an earlier and much longer report " * 9)
     assert main(["connect", graph, *question, "--report-folder", folder, "--strict"], spark) == 0
     assert capsys.readouterr().out == saved.read_text(encoding="utf-8") == report
@@ -74,7 +75,8 @@ def test_build_from_dump_quarantines_broken_lines(spark, folder):
     )
     vertices = build.build_graph_from_dump(lines, f"{folder}/graph", f"{folder}/quarantine")
     assert rows(vertices) == bag(("person", "n1", "Alma", ("t1",)))
-    assert rows(spark.read.parquet(f"{folder}/quarantine").select("line_id", "reason")) == bag((5, "short"), (6, "no_id"))
+    quarantined = spark.read.parquet(f"{folder}/quarantine").select("line_id", "reason")
+    assert rows(quarantined) == bag((5, "short"), (6, "no_id"))
 
 
 def test_edge_table_keeps_dead_ends_but_starts_none_at_an_unknown_id(spark, folder):
@@ -86,7 +88,8 @@ def test_edge_table_keeps_dead_ends_but_starts_none_at_an_unknown_id(spark, fold
 
 def test_exported_neighbourhood_is_self_contained(spark, folder):
     build.export_neighbourhood(catalog(spark, trail(4)), "n0", f"{folder}/extract", degrees=1)
-    assert rows(read_lines(spark, f"{folder}/extract")) == bag(("n0\tN0\t[t0]",), ("n1\tN1\t[t0]",), ("t0\tT0\t[n0, n1]",))
+    saved = sorted(row.line_text for row in read_lines(spark, f"{folder}/extract").collect())
+    assert saved == ["n0\tN0\t[t0]", "n1\tN1\t[t0]", "t0\tT0\t[n0, n1]"]
 
 
 def test_half_written_graph_is_never_searched_and_a_finished_one_is_reused(spark, folder, monkeypatch):
@@ -124,7 +127,8 @@ def test_degree_table_goes_on_after_a_stop(spark, folder, monkeypatch):
 
 def test_latest_export_wins_whenever_it_is_merged(spark, folder):
     store = RecordStore(spark, folder)
-    people = [{"person_id": i, "primary_name": name, "birth_year": "\\N"} for i, name in (("n1", "Al"), ("n2", "Bo"), ("n3", ""))]
+    names = {"n1": "Al", "n2": "Bo", "n3": ""}
+    people = [{"person_id": person, "primary_name": name, "birth_year": "\\N"} for person, name in names.items()]
     store.create({"people": table(spark, "people", people), "titles": table(spark, "titles", [])})
     delivery = dump_lines(
         spark,
@@ -135,10 +139,14 @@ def test_latest_export_wins_whenever_it_is_merged(spark, folder):
         ("people", 6, 9, "n5\tcut off"),
     )
     assert rows(store.merge_delivery(delivery).drop("file_kind")) == bag(
-        ("n1", "updated", "Alma", 1), ("n2", "unchanged", "Bo", 3), ("n3", "kept", None, None), ("n4", "inserted", "Di", 4)
+        ("n1", "updated", "Alma", 1),
+        ("n2", "unchanged", "Bo", 3),
+        ("n3", "kept", None, None),
+        ("n4", "inserted", "Di", 4),
     )
     merged = files_under(f"{folder}/people")
-    store.merge_delivery(delivery.where("line_id != 3").unionByName(dump_lines(spark, ("people", 2, 1, "n2\tLate\t\t\t\t"), first_id=9)))
+    older_export = dump_lines(spark, ("people", 2, 1, "n2\tLate\t\t\t\t"), first_id=9)
+    store.merge_delivery(delivery.where("line_id != 3").unionByName(older_export))
     assert files_under(f"{folder}/people") == merged
     assert store.tables["people"].read().where("person_id = 'n1'").first().birth_year == "1950"
     assert rows(store.quarantine.read().select("line_id", "reason")) == bag((5, "short"))

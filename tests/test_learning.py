@@ -55,7 +55,8 @@ def studio(spark):
 def test_ratings_are_predicted_better_than_by_the_mean(spark, medium_tables, sample):
     earlier = read_table(spark, medium_tables, "ratings").join(sample.titles.where(~is_recent()), "title_id")
     mean = float(earlier.agg(F.avg("average_rating")).first()[0])
-    predicted, actual = np.array(learning.rating_prediction(spark, medium_tables).dropna().drop("title_id").collect(), float).T
+    rated = learning.rating_prediction(spark, medium_tables).dropna().drop("title_id")
+    predicted, actual = np.array(rated.collect(), float).T
     assert np.linalg.norm(predicted - actual) <= 0.9 * np.linalg.norm(mean - actual)
 
 
@@ -68,10 +69,12 @@ def test_recent_ratings_teach_nothing(spark, studio, known, expected):
 
 def test_genres_are_predicted_better_than_by_the_commonest(spark, medium_tables, sample, recent):
     genres = {r.title_id: r.genres.split(",") for r in sample.titles.collect() if r.genres not in (None, "", "\\N")}
-    ((commonest, _),) = Counter(g for title, listed in genres.items() if title not in recent for g in listed).most_common(1)
+    frequencies = Counter(genre for title in genres.keys() - recent for genre in genres[title])
+    commonest = max(frequencies, key=frequencies.get)
     predicted, tested = dict(learning.genre_prediction(spark, medium_tables).collect()), recent & genres.keys()
     assert predicted.keys() == recent
-    assert sum((predicted[title] in genres[title]) - (commonest in genres[title]) for title in tested) >= 0.1 * len(tested)
+    lead = sum((predicted[title] in genres[title]) - (commonest in genres[title]) for title in tested)
+    assert lead >= 0.1 * len(tested)
 
 
 def test_recent_genres_teach_nothing_and_unknown_casts_get_the_commonest(studio):
@@ -118,7 +121,8 @@ def test_communities_have_high_modularity_and_stay_within_components(spark, medi
     volumes = Counter(community[vertex] for link in links for vertex in link)
     inside = sum(community[title] == community[person] for title, person in links)
     assert inside / len(links) - sum((volume / 2 / len(links)) ** 2 for volume in volumes.values()) >= 0.7
-    spans = [{community[person] for person in group} for group in brute_force.groups(links, brute_force.people_of(links))]
+    components = brute_force.groups(links, brute_force.people_of(links))
+    spans = [{community[person] for person in component} for component in components]
     assert sum(map(len, spans)) == len(set().union(*spans))
 
 
@@ -130,7 +134,8 @@ def test_person_in_every_title_does_not_fuse_the_scenes(spark):
 
 
 def test_collaborators_get_more_similar_vectors_than_strangers(spark, medium_tables, links):
-    vectors = {person: np.array(vector) for person, vector in learning.person_embeddings(spark, medium_tables).collect()}
+    embedded = learning.person_embeddings(spark, medium_tables).collect()
+    vectors = {person: np.array(vector) for person, vector in embedded}
     shared, chance = brute_force.shared_titles(links), random.Random(11)
     assert vectors.keys() == shared.keys()
     assert all(vector.shape == (32,) and abs(np.linalg.norm(vector) - 1) < 1e-9 for vector in vectors.values())
@@ -163,7 +168,7 @@ def test_careers_split_in_two_are_found_and_mended(sample):
 
 
 def test_namesakes_are_kept_apart_by_life_dates_or_a_common_title(spark):
-    facts = [("n1", "Ada", "1950"), ("n2", "Ada", "1951"), ("n3", "Bo", "1960"), ("n4", "Bo", "1960"), ("nC", "Cy", None)]
+    facts = [("n1", "Ada", "1950"), ("n2", "Ada", "1951"), ("n3", "Bo", "1960"), ("n4", "Bo", "1960"), ("nC", "Cy")]
     people = table(spark, "people", [dict(zip(("person_id", "primary_name", "birth_year"), fact)) for fact in facts])
     town = replace(catalog(spark, casts(t1="n1 nC", t2="n2 nC", t3="n3 n4 nC")), people=people)
     assert rows(link_duplicate_people(town).select("primary_name", "verdict", "confidence")) == bag(

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from castweave.plans.skew import RepeatedJoin, grid_join, hot_keys, sorted_lists, top_per_group
-from castweave.plans.snapshots import STEP_SETTINGS, broadcast_limit, shared_folder, snapshot
+from castweave.plans.settings import STEP_SETTINGS, broadcast_limit
+from castweave.plans.skew import RepeatedJoin, grid_join, hot_keys, lookup_table, sorted_lists, top_per_group
+from castweave.plans.snapshots import shared_folder, snapshot
 from tests.builders import bag, rows
 
 
@@ -33,7 +34,8 @@ def test_snapshot_measures_its_rows_and_facts(spark):
 
 def test_few_but_wide_rows_are_not_broadcast(spark):
     assert snapshot(spark.range(1_000)).is_small
-    assert not snapshot(spark.range(2).select(F.repeat(F.col("id").cast("string"), broadcast_limit(spark)).alias("s"))).is_small
+    wide = spark.range(2).selectExpr(f"repeat(string(id), {broadcast_limit(spark)}) AS text")
+    assert not snapshot(wide).is_small
 
 
 def test_snapshot_leaves_the_session_settings_as_they_were(spark):
@@ -64,13 +66,24 @@ def test_only_large_keys_are_hot(skewed):
 def test_repeated_join_spreads_a_hot_key_and_shuffles_only_the_other_side(spark, skewed, no_broadcasts, capsys):
     other = snapshot(spark.range(0, 400).selectExpr("id AS key", "-id AS note"))
     table = RepeatedJoin(skewed, "key", shard_rows=100)
-    assert plan_of(table.join(other), capsys).count("shard#") > 0
-    assert plan_of(table.join(other), capsys).split("Scan ExistingRDD")[0].count("Exchange") == 0
+    above_the_table, _, above_the_other = plan_of(table.join(other), capsys).partition("Scan ExistingRDD")
+    assert "Exchange" not in above_the_table and "Exchange" in above_the_other
     assert largest_share(table.join(other).where("key = 0")) < 0.8
     for how in ("inner", "anti"):
         assert rows(table.join(other, how)) == rows(skewed.join(other.frame, "key", how))
 
 
+def test_join_with_a_large_lookup_table_is_split(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    crowded = session.range(50_000).selectExpr("if(id % 50 > 0, 0, id) AS key", "id")
+    joined = crowded.join(lookup_table(crowded.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
 def test_hot_list_is_whole_and_sorted(skewed):
     entries = skewed.selectExpr("key", "string(value % 700) AS entry")
     plain = entries.groupBy("key").agg(F.sort_array(F.collect_list("entry")))

@@ -1,6 +1,6 @@
 """Every ready-made query that has equivalent SQL returns what DuckDB computes from the same tables."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 import duckdb
 import pytest
@@ -21,7 +21,7 @@ def database(small_tables):
 
 
 def comparable(rows):
-    plain = [[round(v.timestamp() * 1e6) if isinstance(v, datetime) else v for v in row] for row in rows]
+    plain = [[v.astimezone(UTC) if isinstance(v, datetime) else v for v in row] for row in rows]
     return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 

@@ -48,7 +48,8 @@ def test_exact_resolution(spark, town):
 
 
 def test_lenient_resolution_takes_the_first_rule_that_fits(spark, town):
-    asked = ask(spark, ("Ada Vale", "Dawn"), (" οδος é", "DUSK "), ("dusk", "ada  vale"), ("οδος e", "Dusk"), ("\\n", "dusk"))
+    rescued, lost = [(" οδος é", "DUSK "), ("dusk", "ada  vale")], [("οδος e", "Dusk"), ("\\n", "dusk")]
+    asked = ask(spark, ("Ada Vale", "Dawn"), *rescued, *lost)
     assert source_sides(resolution.resolve_leniently(town.links, town.names, asked)) == [
         ("exact", 1, "n9"),
         ("folded", 1, "n2"),

@@ -46,7 +46,8 @@ def stopped_after_saving(job):
 def test_deliveries_are_stored_and_counted_once(spark, feed):
     # Made up for the test; some lines are broken on purpose.
     first = dump_lines(spark, ("ratings", 2, 0, "t1\t7.5\t12"), ("posters", 1, 0, "header"), ("posters", 2, 0, "x"))
-    second = dump_lines(spark, ("ratings", 1, 0, "header"), ("ratings", 3, 0, "t1\t7.5\t12"), ("ratings", 4, 0, ""), first_id=4)
+    later_lines = [("ratings", 1, 0, "header"), ("ratings", 3, 0, "t1\t7.5\t12"), ("ratings", 4, 0, "")]
+    second = dump_lines(spark, *later_lines, first_id=4)
     job = feed(lambda folder: DeliveryIngest(spark, folder), "dump_lines", first, second)
     assert rows(job.result().withColumn("delivered_at", F.unix_seconds("delivered_at")).drop("file_name")) == bag(
         ("ratings", 1, 2, 1, at(6).timestamp()), ("posters", 1, 0, 1, at(3).timestamp())
@@ -87,11 +88,14 @@ def test_degrees_follow_shortcuts_detours_and_cuts(spark, feed):
         return DegreeUpdates(spark, folder, town, "n0", max_degrees=3)
 
     shortcut = changes(spark, (1, 1, "add", "t3", "n0"), (2, 1, "add", "tUnknown", "n5"))
-    cuts = changes(spark, (3, 2, "remove", "tSide", "n0"), (4, 2, "remove", "tLeaf", "nLeaf"), (5, 0, "remove", "t3", "n0"))
+    outdated = (5, 0, "remove", "t3", "n0")
+    cuts = changes(spark, (3, 2, "remove", "tSide", "n0"), (4, 2, "remove", "tLeaf", "nLeaf"), outdated)
     job = feed(make_job, "credit_changes", shortcut, cuts)
-    assert rows(job.result()) == bag(("n3", 3, 1), ("n4", None, 1), ("n5", None, 2), ("nSide", 1, 3), ("nLeaf", 1, None))
+    nearer, farther = [("n3", 3, 1), ("n4", None, 1), ("n5", None, 2)], [("nSide", 1, 3), ("nLeaf", 1, None)]
+    assert rows(job.result()) == bag(*nearer, *farther)
 
-    undoing = changes(spark, (6, 3, "remove", "t3", "n0"), (7, 3, "add", "tSide", "n0"), (8, 3, "add", "tLeaf", "nLeaf"))
+    restored = [(7, 3, "add", "tSide", "n0"), (8, 3, "add", "tLeaf", "nLeaf")]
+    undoing = changes(spark, (6, 3, "remove", "t3", "n0"), *restored)
     assert rows(feed(make_job, "credit_changes", undoing).result()) == bag()
 
 
@@ -108,7 +112,8 @@ def test_late_requests_change_the_leaders_of_their_utc_day(spark, feed):
     def asking_for(*names, first_id):
         return requests(spark, *((None, None, name, None) for name in names), first_id=first_id)
 
-    first, late = asking_for("Bo", "Bo", "Cy", "Di", first_id=21), asking_for("Al", "Al", "\\N", None, "Bo ", first_id=1)
+    first = asking_for("Bo", "Bo", "Cy", "Di", first_id=21)
+    late = asking_for("Al", "Al", "\\N", None, "Bo ", first_id=1)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         job = feed(lambda folder: RequestTrends(spark, folder, names_per_day=2), "requests", first, late)

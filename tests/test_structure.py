@@ -59,7 +59,8 @@ def test_one_iteration_of_each_walk(spark):
     graph = link_graph(spark, casts(t1="nA nB", t2="nB nC", t3="nD"))
     scores = dict(ranking.pagerank(graph, iterations=1, damping=0.8).collect())
     assert scores == pytest.approx({"nA": 0.2, "nB": 0.35, "nC": 0.2, "nD": 0.25})
-    assert dict(ranking.affinity(graph, "nA", iterations=1, damping=0.8).collect()) == pytest.approx({"nA": 0.6, "nB": 0.4})
+    scores = dict(ranking.affinity(graph, "nA", iterations=1, damping=0.8).collect())
+    assert scores == pytest.approx({"nA": 0.6, "nB": 0.4})
     assert ranking.affinity(graph, "nUnlinked", iterations=1).count() == 0
 
 
@@ -89,7 +90,8 @@ def test_diameter_bounds(graph):
     (found,) = estimates.diameter_bounds(graph).collect()
     diameter = max(max(APART[person].values()) for person in APART["n0"])
     assert found.people_count == len(APART["n0"])
-    assert APART[found.from_id][found.to_id] == found.lower_bound <= diameter <= found.upper_bound <= 2 * found.lower_bound
+    assert APART[found.from_id][found.to_id] == found.lower_bound
+    assert found.lower_bound <= diameter <= found.upper_bound <= 2 * found.lower_bound
 
 
 def test_landmark_estimates_are_never_too_low_and_exact_for_a_much_asked_person(spark, graph):

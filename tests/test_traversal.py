@@ -106,7 +106,8 @@ def test_best_known_chain_is_a_shortest_one_of_greatest_strength(spark, source):
         return min(votes.get(title, 0) for title in chain[1::2])
 
     ratings = frame(spark, votes.items(), "title_id string, num_votes int")
-    best, found = chains.best_known_chains(link_frame(spark, LINKS), ratings, source, DEPTH).collect(), shortest_chains()
+    best = chains.best_known_chains(link_frame(spark, LINKS), ratings, source, DEPTH).collect()
+    found = shortest_chains()
     assert sorted(row.person_id for row in best) == sorted(found.keys() - {"n0"})
     for row in best:
         assert tuple(row.path) in found[row.person_id]
@@ -127,7 +128,8 @@ def test_cheapest_chain_may_be_longer_than_the_shortest(spark, source):
 def test_searches_in_time(spark, source):
     chance = random.Random(4)
     years = {title: chance.choice([0, 1990, 1990, 2000, 2010]) for title in TITLES}
-    dated = LinkGraph(frame(spark, [(t, p, years[t]) for t, p in LINKS], "title_id string, person_id string, year long"))
+    dated_links = [(title, person, years[title]) for title, person in LINKS]
+    dated = LinkGraph(frame(spark, dated_links, "title_id string, person_id string, year long"))
     found = title_values_by_person(years)
 
     first = [(p, *min((max(c), len(c)) for c in ways), min(map(len, ways))) for p, ways in found.items()]
