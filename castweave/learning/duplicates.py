@@ -1,11 +1,14 @@
 """Find people who were entered twice: namesakes whose careers look like two parts of one.
 
-Evidence is added up as log-odds, as in the record linkage of Fellegi and Sunter (1969). Nobody is
-compared with all their namesakes, only with those met through a common collaborator.
+Evidence is added up as log-odds, as in the record linkage of Fellegi and Sunter (1969). How much
+of it is needed depends on how common double entries are, which is estimated from the catalog.
+Nobody is compared with all their namesakes, only with those met through a common collaborator.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ from castweave.operators.graph import LinkGraph
 from castweave.plans.skew import lookup_table
 from castweave.plans.snapshots import snapshot
 
-# Log-odds that two namesakes are one person before any evidence, and what each finding adds.
-PRIOR = -5.0
+# What each finding adds to the log-odds that two namesakes are one person.
 SAME_BIRTH_YEAR = 4.0
 SHARED_PROFESSION = 1.0
 NO_SHARED_PROFESSION = -4.0
@@ -25,6 +27,10 @@ PER_IDLE_YEAR = -0.15
 
 SAME_PERSON = "same_person"
 
+# Evidence beyond this settles the matter either way.
+_DECISIVE = 25
+_FITTING_STEPS = 50
+
 
 def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> DataFrame:
     """One row per two namesakes who were compared, with the evidence, a `confidence` and a `verdict`.
@@ -56,8 +62,10 @@ def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> Da
         .join(one, "person_id")
         .join(two, "other_id")
         .withColumns(findings)
-        .withColumn("confidence", F.when(F.isnull("veto"), 1 / (1 + F.exp(-_log_odds()))).otherwise(0.0))
+        .withColumn("evidence", F.when(F.isnull("veto"), _evidence()))
     ).frame
+    odds = _prior_odds(compared, profiles.rows) * F.exp("evidence")
+    compared = compared.withColumn("confidence", F.coalesce(odds / (1 + odds), F.lit(0.0)))
     convincing = F.col("confidence") >= least_confidence
     outcome = F.when(~convincing, "weak_evidence").when(F.col("mutual"), SAME_PERSON).otherwise("has_better_match")
     judged = compared.join(_mutual_best(compared.where(convincing)), PEOPLE_PAIR, "left")
@@ -89,9 +97,10 @@ def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
         F.count("*").alias("titles"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
     trades = comma_entries("professions")
-    facts = named.join(lookup_table(shared_names), "primary_name", "semi").select(
+    facts = named.join(lookup_table(shared_names), "primary_name").select(
         "person_id",
         "primary_name",
+        F.expr("count - 1 AS namesakes"),
         four_digit_year("birth_year").alias("born"),
         four_digit_year("death_year").alias("died"),
         F.when(F.size(trades) > 0, trades).alias("trades"),
@@ -138,18 +147,34 @@ def _common_circle(candidates: DataFrame, circles: DataFrame) -> DataFrame:
     )
 
 
-def _log_odds() -> Column:
+def _evidence() -> Column:
     # Collaborators come in groups, so further shared ones add much less than the first.
     circle = F.ln("shared_collaborators") - F.ln("chance")
     birth = F.when(F.col("same_birth_year"), SAME_BIRTH_YEAR).otherwise(0.0)
     shares_trade = F.col("shared_profession")
     trade = F.when(shares_trade, SHARED_PROFESSION).when(~shares_trade, NO_SHARED_PROFESSION)
-    return PRIOR + circle + birth + trade.otherwise(0.0) + PER_IDLE_YEAR * F.col("idle_years")
+    # Of somebody's many namesakes, each is that much less likely to be their double.
+    total = circle + birth + trade.otherwise(0.0) + PER_IDLE_YEAR * F.col("idle_years") - F.ln("one.namesakes")
+    return F.greatest(F.least(total, F.lit(_DECISIVE)), F.lit(-_DECISIVE))
+
+
+def _prior_odds(compared: DataFrame, namesakes: int) -> float:
+    """The odds that somebody with a namesake has a double, fitted by expectation-maximisation.
+
+    The fit needs only a histogram of the evidence in tenths, which has a few hundred rows at most.
+    """
+    tenths = compared.select(F.rint(F.col("evidence") * 10).alias("tenths")).dropna()
+    histogram = {math.exp(row.tenths / 10): row["count"] for row in tenths.groupBy("tenths").count().collect()}
+    odds = 1.0
+    for _ in range(_FITTING_STEPS):
+        doubled = 2 * sum(pairs * odds * ratio / (1 + odds * ratio) for ratio, pairs in sorted(histogram.items()))
+        odds = doubled / max(namesakes - doubled, 1)
+    return odds
 
 
 def _mutual_best(matches: DataFrame) -> DataFrame:
     """The matches that are the best for one of their two ids, and whether that is `mutual`."""
-    match = F.struct("confidence", *PEOPLE_PAIR).alias("match")
+    match = F.struct("evidence", *PEOPLE_PAIR).alias("match")
     views = matches.select(F.explode(F.array(*PEOPLE_PAIR)).alias("id"), match)
     favourites = views.groupBy("id").agg(F.max("match").alias("match")).select("match.*")
     return favourites.groupBy(PEOPLE_PAIR).agg(F.expr("count(1) = 2 AS mutual"))

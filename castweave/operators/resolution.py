@@ -69,11 +69,12 @@ def resolve_sides(named: DataFrame, requests: DataFrame) -> DataFrame:
 
 def resolve_requests(named: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request: `request_id`, `source_id` and `target_id`, each null if nobody fits."""
-    return (
-        resolve_sides(named, requests)
-        .groupBy("request_id")
-        .agg(*(F.expr(f"max(if(side = '{side}', person_id, NULL)) AS {side}_id") for side in SIDES))
-    )
+    matches = _matches(named, request_sides(requests))
+    chosen = lookup_table(matches.groupBy(_QUESTION).agg(F.min("person_id").alias("id")))
+    for side in SIDES:
+        question = [f"{side}_{part}" for part in _QUESTION]
+        requests = requests.join(chosen.toDF(*question, f"{side}_id"), question, "left")
+    return requests.select("request_id", "source_id", "target_id")
 
 
 def resolution_status(links: DataFrame, names: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 from castweave.operators.catalog import Catalog
 from castweave.operators.graph import LinkGraph
@@ -82,6 +84,34 @@ def catalog(spark, links, names=None):
     )
 
 
+def write_tables(folder, catalog, **others):
+    """Save a catalog and further tables as the folder that the ready-made queries read."""
+    for name, content in (vars(catalog) | others).items():
+        content.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def film_world(spark, seed):
+    """A catalog and its ratings, with odd rows, in which there is something to learn.
+
+    People work mostly within their scene, each scene favours a genre, and talent lifts a rating.
+    """
+    chance, titles, links, ratings = random.Random(seed), [], [], []
+    scenes = [[f"n{scene * 30 + member}" for member in range(30)] for scene in range(20)]
+    talent = {person: chance.gauss(0, 1.5) for scene in scenes for person in scene}
+    for number in range(1_000):
+        title, scene = f"t{number}", number % len(scenes)
+        cast = chance.sample(scenes[scene], 4) + chance.sample(sorted(talent), int(chance.random() < 0.1))
+        links += [(title, person) for person in cast]
+        year = chance.choices([str(chance.randint(1995, 2024)), "19??", None], [18, 1, 1])[0]
+        genres = chance.choices([f"G{scene % 7}", f"G{scene % 7},G9", "G9", "\\N", None], [12, 3, 3, 1, 1])[0]
+        titles.append({"title_id": title, "start_year": year, "genres": genres, "runtime_minutes": "n/a"})
+        rating = min(max(6 + sum(map(talent.get, cast)) / 3 + chance.gauss(0, 0.3), 1), 10)
+        if chance.random() < 0.8:
+            ratings.append({"title_id": title, "average_rating": Decimal(f"{rating:.1f}"), "num_votes": 5})
+    return replace(catalog(spark, links), titles=table(spark, "titles", titles)), table(spark, "ratings", ratings)
+
+
 def requests(spark, *questions, first_id=1):
     """Requests from tuples of source name, source title, target name and target title."""
     numbered = enumerate(questions, start=first_id)

@@ -9,7 +9,7 @@ from castweave.jobs import build, degree_table, search
 from castweave.jobs.maintenance import GraphStore, RecordStore
 from castweave.sources import adjacency
 from castweave.sources.adjacency import read_graph, read_lines
-from tests.builders import bag, casts, catalog, changes, dump_lines, requests, rows, table, trail
+from tests.builders import bag, casts, catalog, changes, dump_lines, requests, rows, table, trail, write_tables
 
 RAW_FILES = {
     "titles": ["id\tt\tname\to\ta\ts\te\tr\tg", 't1\tmovie\t"Dusk\t\t\t\t\t\t', "t2\tshort\t\\N\t\t\t\t\t\t"],
@@ -62,6 +62,14 @@ def test_command_line_from_raw_files_to_reports(spark, folder, capsys):
     assert spark.read.parquet(f"{folder}/answers").first().status == "no_path"
 
 
+def test_command_line_on_a_folder_of_tables(spark, folder):
+    tables = write_tables(f"{folder}/tables", catalog(spark, trail(2)))
+    assert main(["query", tables, "project_people", "--output", f"{folder}/names"], spark) == 0
+    assert rows(spark.read.parquet(f"{folder}/names")) == bag(("n0", "N0"), ("n1", "N1"))
+    assert main(["degrees", tables, "n1", f"{folder}/run"], spark) == 0
+    assert rows(spark.read.parquet(f"{folder}/run/degrees")) == bag(("n0", 1, "t0", "n1"), ("n1", 0, None, None))
+
+
 def test_build_from_dump_quarantines_broken_lines(spark, folder):
     # Made up for the test; the last two lines are broken on purpose.
     lines = dump_lines(

@@ -1,4 +1,4 @@
-"""Held-out accuracy on the sample tables, and small cases for what must never leak or break."""
+"""Held-out accuracy on built and sample tables, and small cases for what must never leak or break."""
 
 import random
 from collections import Counter
@@ -20,12 +20,20 @@ from castweave.operators.catalog import Catalog
 from castweave.queries import learning
 from castweave.sources.tables import read_table
 from tests import brute_force
-from tests.builders import bag, casts, catalog, link_graph, rows, table
+from tests.builders import bag, casts, catalog, film_world, link_graph, rows, table, write_tables
+
+
+@pytest.fixture(scope="module", params=["built world", "sample tables"])
+def tables(request, spark, tmp_path_factory, medium_tables):
+    if request.param == "sample tables":
+        return medium_tables
+    world, ratings = film_world(spark, seed=12)
+    return write_tables(tmp_path_factory.mktemp("world"), world, ratings=ratings)
 
 
 @pytest.fixture(scope="module")
-def sample(spark, medium_tables):
-    return Catalog.read(spark, medium_tables)
+def sample(spark, tables):
+    return Catalog.read(spark, tables)
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +60,10 @@ def studio(spark):
     return replace(catalog(spark, casts(t1="nA nB", t2="nB nC", t3="nA nC nD", t4="nD")), titles=titles)
 
 
-def test_ratings_are_predicted_better_than_by_the_mean(spark, medium_tables, sample):
-    earlier = read_table(spark, medium_tables, "ratings").join(sample.titles.where(~is_recent()), "title_id")
+def test_ratings_are_predicted_better_than_by_the_mean(spark, tables, sample):
+    earlier = read_table(spark, tables, "ratings").join(sample.titles.where(~is_recent()), "title_id")
     mean = float(earlier.agg(F.avg("average_rating")).first()[0])
-    rated = learning.rating_prediction(spark, medium_tables).dropna().drop("title_id")
+    rated = learning.rating_prediction(spark, tables).dropna().drop("title_id")
     predicted, actual = np.array(rated.collect(), float).T
     assert np.linalg.norm(predicted - actual) <= 0.9 * np.linalg.norm(mean - actual)
 
@@ -67,11 +75,11 @@ def test_recent_ratings_teach_nothing(spark, studio, known, expected):
     assert predicted == pytest.approx(dict.fromkeys(["t3", "t4", "tUncredited"], expected))
 
 
-def test_genres_are_predicted_better_than_by_the_commonest(spark, medium_tables, sample, recent):
+def test_genres_are_predicted_better_than_by_the_commonest(spark, tables, sample, recent):
     genres = {r.title_id: r.genres.split(",") for r in sample.titles.collect() if r.genres not in (None, "", "\\N")}
     frequencies = Counter(genre for title in genres.keys() - recent for genre in genres[title])
     commonest = max(frequencies, key=frequencies.get)
-    predicted, tested = dict(learning.genre_prediction(spark, medium_tables).collect()), recent & genres.keys()
+    predicted, tested = dict(learning.genre_prediction(spark, tables).collect()), recent & genres.keys()
     assert predicted.keys() == recent
     lead = sum((predicted[title] in genres[title]) - (commonest in genres[title]) for title in tested)
     assert lead >= 0.1 * len(tested)
@@ -83,7 +91,7 @@ def test_recent_genres_teach_nothing_and_unknown_casts_get_the_commonest(studio)
     assert {row.predicted_genre for row in predict_genres(only_recent).collect()} == {None}
 
 
-def test_first_collaborations_are_predicted_better_than_by_popularity(spark, medium_tables, links, recent):
+def test_first_collaborations_are_predicted_better_than_by_popularity(spark, tables, links, recent):
     before = dict(brute_force.shared_titles([link for link in links if link[0] not in recent]))
     after = brute_force.shared_titles([link for link in links if link[0] in recent])
     popular = sorted(before, key=lambda person: (-len(before[person]), person))
@@ -92,7 +100,7 @@ def test_first_collaborations_are_predicted_better_than_by_popularity(spark, med
         return [other for other in others if other != person and other in before and other not in before[person]]
 
     suggested = {}
-    for row in learning.collaboration_prediction(spark, medium_tables).orderBy("place").collect():
+    for row in learning.collaboration_prediction(spark, tables).orderBy("place").collect():
         suggested.setdefault(row.person_id, []).append(row.suggested_id)
         assert row.place == len(suggested[row.person_id]) <= 10
     assert all(allowed(person, others) == others for person, others in suggested.items())
@@ -110,8 +118,8 @@ def test_people_who_met_in_a_very_large_cast_are_not_suggested(spark):
     assert rows(suggested.select("person_id", "suggested_id")) == bag(("nA", "nD"), ("nD", "nA"))
 
 
-def test_communities_have_high_modularity_and_stay_within_components(spark, medium_tables, links):
-    found = learning.community_detection(spark, medium_tables).collect()
+def test_communities_have_high_modularity_and_stay_within_components(spark, tables, links):
+    found = learning.community_detection(spark, tables).collect()
     community = {row.id: row.community_id for row in found}
     members = brute_force.directed((label, vertex) for vertex, label in community.items())
     assert community.keys() == {vertex for link in links for vertex in link}
@@ -133,8 +141,8 @@ def test_person_in_every_title_does_not_fuse_the_scenes(spark):
     assert {(row.id[1], row.community_id) for row in found} == {("A", "nA0"), ("B", "nB0"), ("C", "nC0")}
 
 
-def test_collaborators_get_more_similar_vectors_than_strangers(spark, medium_tables, links):
-    embedded = learning.person_embeddings(spark, medium_tables).collect()
+def test_collaborators_get_more_similar_vectors_than_strangers(spark, tables, links):
+    embedded = learning.person_embeddings(spark, tables).collect()
     vectors = {person: np.array(vector) for person, vector in embedded}
     shared, chance = brute_force.shared_titles(links), random.Random(11)
     assert vectors.keys() == shared.keys()

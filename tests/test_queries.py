@@ -1,5 +1,6 @@
 """Every ready-made query that has equivalent SQL returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import duckdb
@@ -20,14 +21,23 @@ def database(small_tables):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, small_tables):
+    """The selected queries, run side by side: one alone would leave most cores waiting for its next small job."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(QUERIES_WITH_SQL[name], spark, small_tables) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def comparable(rows):
     plain = [[v.astimezone(UTC) if isinstance(v, datetime) else v for v in row] for row in rows]
     return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(spark, database, small_tables, name, capsys):
-    result, expected = QUERIES_WITH_SQL[name](spark, small_tables), database.sql(equivalent_sql(name))
+def test_query_matches_its_sql(started, database, name, capsys):
+    result, expected = started[name].result(), database.sql(equivalent_sql(name))
     assert result.columns == expected.columns
     tolerant = [
         [pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value for value in row]

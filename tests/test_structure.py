@@ -3,9 +3,10 @@ from itertools import product
 import pytest
 
 from castweave.operators import cohesion, estimates, landmarks, ranking
-from castweave.operators.components import component_labels, person_components
+from castweave.operators.components import component_labels
+from castweave.queries import search, structure
 from tests import brute_force
-from tests.builders import bag, casts, frame, link_graph, random_links, rows, trail
+from tests.builders import bag, casts, catalog, frame, link_graph, random_links, requests, rows, trail, write_tables
 
 # A loose core, a ring hanging from it by one person, an island, and somebody alone in a title.
 RING = [*trail(4, "Ring"), *casts(tBack="nRing3 nRing0", tBridge="n0 nRing0")]
@@ -20,18 +21,27 @@ def graph(spark):
     return link_graph(spark, LINKS)
 
 
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    """The links as input tables with repeated and useless credits, and a request for every two people."""
+    known_for = {person.upper(): title.upper() for title, person in LINKS}
+    questions = [(*source, *target) for source, target in product(known_for.items(), repeat=2)]
+    asked = requests(spark, *questions, (None, "", "\\N", "T0"))
+    return write_tables(tmp_path_factory.mktemp("tables"), catalog(spark, LINKS, {"nUnlinked": None}), requests=asked)
+
+
 def reach(person, degrees):
     return sum(apart <= degrees for apart in APART[person].values())
 
 
-def test_components(spark, graph):
+def test_components(spark, tables):
     people = [*PEOPLE, "nUnlinked"]
     expected = [
         (person, min(group), len(group), len({title for title, member in LINKS if member in group}))
         for group in brute_force.groups(LINKS, people)
         for person in group
     ]
-    assert rows(person_components(graph, frame(spark, zip(people), "person_id string"))) == bag(*expected)
+    assert rows(structure.connected_components(spark, tables)) == bag(*expected)
 
 
 def test_long_trails_of_ascending_ids_need_few_passes(spark):
@@ -40,10 +50,10 @@ def test_long_trails_of_ascending_ids_need_few_passes(spark):
     assert rows(labelled.groupBy("component").agg({"id": "min"}).drop("component")) == bag((0,), (2_000,))
 
 
-def test_cut_people(graph):
+def test_cut_people(spark, tables):
     expected = brute_force.cut_people(LINKS)
     assert len(expected) > 5
-    assert rows(cohesion.cut_people(graph)) == bag(*expected)
+    assert rows(structure.cut_people(spark, tables)) == bag(*expected)
 
 
 def test_peeling_goes_on_until_the_core_is_stable(spark, no_broadcasts):
@@ -64,30 +74,31 @@ def test_one_iteration_of_each_walk(spark):
     assert ranking.affinity(graph, "nUnlinked", iterations=1).count() == 0
 
 
-def test_reach_estimates(graph):
-    found = {(row.person_id, row.degrees): row.reach for row in estimates.reach_estimates(graph).collect()}
+def test_reach_estimates(spark, tables):
+    found = {(row.person_id, row.degrees): row.reach for row in structure.reach_estimates(spark, tables).collect()}
     assert found == pytest.approx({key: reach(*key) for key in product(PEOPLE, range(1, 7))}, rel=0.2)
 
 
-@pytest.mark.parametrize(("pivots", "error"), [(1_024, 1e-12), (40, 0.05)])
-def test_separation_distribution(graph, pivots, error):
+def test_separation_distribution_is_exact_if_everybody_is_drawn_and_close_otherwise(spark, tables, graph):
     pairs = len(PEOPLE) * (len(PEOPLE) - 1)
     expected = {degrees: sum(reach(person, degrees) - 1 for person in PEOPLE) / pairs for degrees in range(1, 7)}
-    found = estimates.separation_distribution(graph, pivots=pivots).collect()
-    assert {row.degrees: row.pair_share for row in found} == pytest.approx(expected, abs=error)
-    assert {row.people_count for row in found} == {len(PEOPLE)}
+    from_all = structure.separation_distribution(spark, tables).collect()
+    from_some = estimates.separation_distribution(graph, pivots=40).collect()
+    assert {row.degrees: row.pair_share for row in from_all} == pytest.approx(expected, abs=1e-12)
+    assert {row.degrees: row.pair_share for row in from_some} == pytest.approx(expected, abs=0.05)
+    assert {row.people_count for row in from_all + from_some} == {len(PEOPLE)}
 
 
-def test_betweenness(graph):
-    expected, found = brute_force.betweenness(LINKS), dict(estimates.betweenness(graph).collect())
+def test_betweenness(spark, tables):
+    expected, found = brute_force.betweenness(LINKS), dict(structure.betweenness_estimates(spark, tables).collect())
     assert found.keys() == expected.keys()
     for person, truth in expected.items():
         assert abs(found[person] - truth) <= (0.02 + truth / 10 if truth else 0)
     assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.15)
 
 
-def test_diameter_bounds(graph):
-    (found,) = estimates.diameter_bounds(graph).collect()
+def test_diameter_bounds(spark, tables):
+    (found,) = structure.diameter_bounds(spark, tables).collect()
     diameter = max(max(APART[person].values()) for person in APART["n0"])
     assert found.people_count == len(APART["n0"])
     assert APART[found.from_id][found.to_id] == found.lower_bound
@@ -108,6 +119,14 @@ def test_landmark_estimates_are_never_too_low_and_exact_for_a_much_asked_person(
     assert sum(over <= 1 for over in excess.values()) >= 0.8 * len(excess)
 
 
+def test_every_resolved_request_gets_an_estimate(spark, tables):
+    found = search.request_degree_estimates(spark, tables).collect()
+    assert len(found) == len(PEOPLE) ** 2
+    for _, source, target, estimate in found:
+        truth = APART[source].get(target)
+        assert estimate in ((None,) if truth is None else (truth, truth + 1))
+
+
 @pytest.mark.parametrize(
     "operator",
     [

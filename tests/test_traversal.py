@@ -106,7 +106,7 @@ def test_best_known_chain_is_a_shortest_one_of_greatest_strength(spark, source):
         return min(votes.get(title, 0) for title in chain[1::2])
 
     ratings = frame(spark, votes.items(), "title_id string, num_votes int")
-    best = chains.best_known_chains(link_frame(spark, LINKS), ratings, source, DEPTH).collect()
+    best = chains.best_known_chains(catalog(spark, LINKS).links, ratings, source, DEPTH).collect()
     found = shortest_chains()
     assert sorted(row.person_id for row in best) == sorted(found.keys() - {"n0"})
     for row in best:
