@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,8 @@ from castweave.operators.catalog import Catalog
 from castweave.operators.traversal import MAX_DEGREES
 from castweave.queries import find_queries
 from castweave.session import open_session
-from castweave.sources.adjacency import KIND_FOLDERS, kind_folder, read_lines
-from castweave.sources.files import publish_table, refuse_existing
+from castweave.sources.adjacency import read_lines
+from castweave.sources.files import publish_table
 from castweave.sources.reports import ReportStore
 
 _Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -22,10 +23,8 @@ _Command = Callable[[SparkSession, argparse.Namespace], int]
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build a saved graph from tab-separated title, credit and person files."""
-    refuse_existing(spark, *(kind_folder(args.graph, kind) for kind in KIND_FOLDERS))
-    options = {"header": not args.no_header, "single_file": args.single_file}
-    build.build_title_lists(spark, args.titles, args.credits, args.graph, **options)
-    build.build_person_lists(spark, args.people, args.credits, args.graph, **options)
+    files = (args.titles, args.credits, args.people)
+    build.build_graph_from_files(spark, *files, args.graph, header=not args.no_header, single_file=args.single_file)
     return 0
 
 
@@ -121,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a person or report is unknown."""
+    """Run one command and return its exit status: 1 for an unknown person or report, 2 for an unusable path."""
     args = _parser().parse_args(arguments)
-    return args.run(spark or open_session(args.cores), args)
+    try:
+        return args.run(spark or open_session(args.cores), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        print(error, file=sys.stderr)
+        return 2

@@ -58,6 +58,23 @@ def build_graph(catalog: Catalog, graph_folder: str, single_file: bool = False)
     write_graph(build.build_vertices(catalog.names, project_credits(catalog.credits)), graph_folder, single_file)
 
 
+def build_graph_from_files(
+    spark: SparkSession,
+    titles_path: str,
+    credits_path: str,
+    people_path: str,
+    graph_folder: str,
+    *,
+    header: bool = True,
+    single_file: bool = False,
+) -> None:
+    """`build_graph` from tab-separated files, each of which is parsed once."""
+    refuse_existing(spark, graph_folder)
+    pairs = snapshot(project_credits(read_tsv(spark, credits_path, "credits", header))).frame
+    titles, people = read_tsv(spark, titles_path, "titles", header), read_tsv(spark, people_path, "people", header)
+    build_graph(Catalog(titles, pairs, people), graph_folder, single_file)
+
+
 def build_graph_from_dump(dump_lines: DataFrame, graph_folder: str, quarantine_folder: str) -> DataFrame:
     """Save the graph of the good lines of a delivery, set the broken ones aside, and return the saved vertices."""
     spark, kinds = dump_lines.sparkSession, ("titles", "credits", "people")

@@ -98,4 +98,4 @@ class LinkGraph(Graph):
         people = self.title_counts()
         if other_than is not None:
             people = people.join(other_than.selectExpr("id AS person_id"), "person_id", "anti")
-        return top_overall(people, [F.desc("title_count"), "person_id"], count)
+        return top_overall(people, "title_count", "person_id", count)

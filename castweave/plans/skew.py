@@ -159,7 +159,12 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column
     return placed.withColumn("place", F.col("place").cast("bigint"))
 
 
-def top_overall(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows, with their `place` from 1. Only those rows meet in one task."""
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return frame.orderBy(*order).limit(count).withColumn("place", place)
+def top_overall(frame: DataFrame, score: str, tie_break: str, count: int) -> DataFrame:
+    """The `count` rows of greatest `score`, then least `tie_break`, with their `place` from 1.
+
+    Every task keeps only its own best rows, so no more than `count` from each are brought together.
+    """
+    leaders = frame.orderBy(F.desc(score), tie_break).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col(score), tie_break, F.struct("*").alias("row"))))
+    placed = leaders.agg(in_order["row"].alias("rows")).select(F.posexplode("rows"))
+    return placed.selectExpr("col.*", "pos + 1L AS place")

@@ -90,11 +90,20 @@ def sorted_checkpoint(frame: DataFrame, partitions: int, *keys: str) -> DataFram
 
 def _as_checkpoint(frame: DataFrame) -> DataFrame:
     saved = frame.checkpoint()
-    # A checkpoint keeps the size estimate of its plan. A loop that joins its state to itself
-    # squares that number at every step, until planning takes longer than the work. A table
-    # starts again from its real size.
-    estimate = saved._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return _as_table(saved) if estimate > _RUNAWAY_ESTIMATE else saved
+    return _as_table(saved) if _has_runaway_estimate(saved) else saved
+
+
+def _has_runaway_estimate(checkpoint: DataFrame) -> bool:
+    """Whether the checkpoint should become a table, which starts again from its real size.
+
+    A checkpoint keeps the size estimate of its plan. A loop that joins its state to itself
+    squares that number at every step, until planning takes longer than the work.
+    """
+    try:
+        return checkpoint._jdf.queryExecution().analyzed().stats().sizeInBytes() > _RUNAWAY_ESTIMATE
+    except ValueError:
+        # The number has more digits than Python is willing to read.
+        return True
 
 
 def _as_table(frame: DataFrame) -> DataFrame:

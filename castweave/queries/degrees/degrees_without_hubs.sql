@@ -1,5 +1,6 @@
 -- uses: most_credited, link_edges, source_degrees
-WITH RECURSIVE hubs AS MATERIALIZED (SELECT person_id FROM most_credited WHERE person_id <> 'nx0000002' ORDER BY place LIMIT 10),
+WITH RECURSIVE hubs AS MATERIALIZED (
+    SELECT person_id FROM most_credited WHERE person_id <> 'nx0000002' ORDER BY place LIMIT 10),
 walk(id, hops) AS (
     SELECT 'nx0000002', 0::BIGINT
     UNION

@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT *, [nullif(nullif(field, ''), '\N') FOR field IN string_split(line_text, chr(9))] AS fields,
-           CASE file_kind WHEN 'titles' THEN 9 WHEN 'credits' THEN 6 WHEN 'people' THEN 6 WHEN 'ratings' THEN 3 END AS width
+           CASE file_kind WHEN 'titles' THEN 9 WHEN 'credits' THEN 6 WHEN 'people' THEN 6
+                 WHEN 'ratings' THEN 3 END AS width
     FROM dump_lines)
 SELECT line_id,
        CASE WHEN width IS NULL THEN 'unknown_kind'

@@ -5,6 +5,7 @@ WITH changes AS (
     FROM credit_changes)
 SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS hour_start,
        count(*) FILTER (kind = 'add') AS adds, count(*) FILTER (kind = 'remove') AS removes,
-       count(*) FILTER (kind = 'unusable') AS unusable, count(*) FILTER (logged_at > changed_at + INTERVAL 1 HOUR) AS late
+       count(*) FILTER (kind = 'unusable') AS unusable,
+       count(*) FILTER (logged_at > changed_at + INTERVAL 1 HOUR) AS late
 FROM changes
 GROUP BY ALL

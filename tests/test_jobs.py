@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from castweave.cli import main
 from castweave.jobs import build, degree_table, search
@@ -34,18 +35,40 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
-def test_command_line_from_raw_files_to_reports(spark, folder, capsys):
+@pytest.fixture
+def raw_files(folder):
     for kind, lines in RAW_FILES.items():
         Path(folder, kind).write_text("\n".join(lines), encoding="utf-8")
+    return [f"{folder}/{kind}" for kind in RAW_FILES]
+
+
+def test_halves_are_built_one_at_a_time_and_never_overwritten(spark, folder, raw_files):
+    (titles, credits, people), graph = raw_files, f"{folder}/graph"
+    saved = build.build_title_lists(spark, titles, credits, graph, single_file=True)
+    assert rows(saved) == bag(('t1\t"Dusk\t[n10, n9, n9, nX]',))
+    assert build.build_person_lists(spark, people, credits, graph).count() == 2
+    assert sorted(path.parent.name for path in files_under(graph)) == ["joinedCrew", "joinedTitles"]
+    with pytest.raises(FileExistsError):
+        build.build_title_lists(spark, titles, credits, graph)
+
+
+def test_short_row_fails_the_build_even_if_its_title_has_no_credit(spark, folder, raw_files):
+    titles, credits, _ = raw_files
+    Path(titles).write_text("\n".join([*RAW_FILES["titles"], "\tcut off"]))
+    with pytest.raises(SparkRuntimeException, match="fewer than 9 fields"):
+        build.build_title_lists(spark, titles, credits, f"{folder}/graph")
+    assert not Path(folder, "graph/joinedTitles").exists()
+
+
+def test_command_line_from_raw_files_to_reports(spark, folder, raw_files, capsys):
     graph, question = f"{folder}/graph", ("Ada Vale", '"Dusk', "Zoë Ash", '"Dusk')
-    building = ["build", graph, *(f"{folder}/{kind}" for kind in RAW_FILES), "--single-file"]
+    building = ["build", graph, *raw_files, "--single-file"]
     assert main(building, spark) == 0
     assert len(files_under(graph)) == 2
     assert rows(read_lines(spark, graph)) == bag(
         ('t1\t"Dusk\t[n10, n9, n9, nX]',), ("n9\tAda Vale\t[t1, t1, tX]",), ("n10\tZoë Ash\t[t1]",)
     )
-    with pytest.raises(FileExistsError):
-        main(building, spark)
+    assert main(building, spark) == 2
 
     report = 'Ada Vale was in "Dusk with Zoë Ash\nZoë Ash was found in 1 steps\n'
     saved = Path(folder, "AdaVale_ZoëAsh.txt")

@@ -1,3 +1,4 @@
+from functools import reduce
 from types import SimpleNamespace
 
 import pytest
@@ -46,10 +47,11 @@ def test_snapshot_leaves_the_session_settings_as_they_were(spark):
     assert [session.conf.get(key, None) for key in STEP_SETTINGS] == [None] * len(STEP_SETTINGS)
 
 
-def test_loop_of_self_joins_stays_quick_to_plan(spark):
+@pytest.mark.parametrize("copies", [4, 8])
+def test_loop_of_self_joins_stays_quick_to_plan(spark, copies):
     state = spark.range(2)
     for _ in range(16):
-        state = snapshot(state.join(state, "id").join(state, "id").join(state, "id")).frame
+        state = snapshot(reduce(lambda joined, copy: joined.join(copy, "id"), [state] * copies)).frame
     assert state.count() == 2
 
 
