@@ -48,7 +48,7 @@ def build_losses(catalog: Catalog) -> DataFrame:
 
 def list_size_distribution(catalog: Catalog) -> DataFrame:
     """Per `kind` and `list_size`, how many vertices have exactly and at least that many links."""
-    ends = both_ends(catalog.links).selectExpr("kind", "id", "1 AS links")
+    ends = both_ends(catalog.graph().links).selectExpr("kind", "id", "1 AS links")
     sizes = ends.unionByName(catalog.names.selectExpr("kind", "id", "0 AS links")).groupBy("kind", "id")
     counts = sizes.agg(F.sum("links").alias("list_size")).groupBy("kind", "list_size")
     # n links allow fewer than sqrt(2n) + 1 different sizes, so this window is small.

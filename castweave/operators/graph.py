@@ -17,7 +17,7 @@ from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
 
 def _save_edges(edges: DataFrame) -> Snapshot:
-    """Save the distinct edges. That hashes them on both ends, and so spreads even the largest vertex evenly."""
+    """Save the distinct edges. The shuffle for that also spreads those of a large vertex over the partitions."""
     return snapshot(edges.distinct())
 
 

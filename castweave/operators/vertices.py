@@ -83,7 +83,7 @@ def vertices_by_id(vertices: DataFrame, ids: DataFrame) -> DataFrame:
 def vertices_by_name(vertices: DataFrame, asked: DataFrame) -> DataFrame:
     """Every vertex that bears exactly a `name` in `asked`, with its namesakes and the askings counted."""
     askings = asked.groupBy("name").agg(F.count("*").alias("times_asked"))
-    sized = vertices.selectExpr("id", "kind", "name", "bigint(size(associations)) AS entry_count")
-    found = sized.join(lookup_table(askings), "name")
-    namesakes = found.groupBy("name").agg(F.count("*").alias("namesake_count"))
-    return found.join(lookup_table(namesakes), "name").select(*sized.columns, "namesake_count", "times_asked")
+    namesakes = vertices.groupBy("name").agg(F.count("*").alias("namesake_count"))
+    return vertices.join(lookup_table(namesakes.join(askings, "name")), "name").selectExpr(
+        "id", "kind", "name", "bigint(size(associations)) AS entry_count", "namesake_count", "times_asked"
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castweave.functions.adjacency import PERSON
 from castweave.functions.reports import path_text
 from castweave.jobs.build import repair_graph
 from castweave.operators import audits, chains, degrees, resolution, vertices
@@ -34,9 +33,7 @@ def _source(saved: DataFrame) -> DataFrame:
 
 
 def _named_links(saved: DataFrame) -> DataFrame:
-    own_lists = vertices.listed_edges(saved.where(F.col("kind") == PERSON))
-    links = own_lists.selectExpr("id AS person_id", "neighbour AS title_id")
-    return resolution.named_links(links, saved)
+    return resolution.named_links(Graph.of_alternating_edges(vertices.alternating_edges(saved)).links, saved)
 
 
 def _asked_people(spark: SparkSession, folder: str, saved: DataFrame) -> DataFrame:

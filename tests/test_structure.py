@@ -105,6 +105,11 @@ def test_diameter_bounds(spark, tables):
     assert found.lower_bound <= diameter <= found.upper_bound <= 2 * found.lower_bound
 
 
+def test_diameter_is_that_of_the_first_largest_component_wherever_the_hub_is(spark):
+    links = [*casts(t1="nHub", t2="nHub", t3="nHub"), *trail(3, "B"), *casts(t4="nA0 nA1 nA2")]
+    assert rows(estimates.diameter_bounds(link_graph(spark, links))) == bag((3, 1, 2, "nA1", "nA0"))
+
+
 def test_landmark_estimates_are_never_too_low_and_exact_for_a_much_asked_person(spark, graph):
     index = landmarks.landmark_index(graph, frame(spark, [("nRing2",)], "person_id string"), hub_count=4)
     pairs = frame(spark, product(PEOPLE, repeat=2), "source_id string, target_id string")
