@@ -1,27 +1,14 @@
-"""The Spark settings that the library reads, and those that it changes for the length of one action."""
+"""The Spark settings that the library reads. It changes none; `castweave.session` has those that it recommends."""
 
 from __future__ import annotations
 
 import re
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-STEP_SETTINGS = {
-    # Split the hot partitions of a join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of ids are narrow and fan out in the next step, so small partitions are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
 # Spark holds its broadcast threshold against compressed sizes, and snapshots are measured uncompressed.
 _COMPRESSION = 4
 
-# Streams share the session, and must not take each other's temporary setting for the lasting one.
-_ADAPTIVE_SWITCH = threading.Lock()
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,31 +19,3 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return _COMPRESSION * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of `STEP_SETTINGS` that the session does not set itself."""
-    with _changed(spark, {key: value for key, value in STEP_SETTINGS.items() if spark.conf.get(key, None) is None}):
-        yield
-
-
-@contextmanager
-def without_adaptive_plans(spark: SparkSession) -> Iterator[None]:
-    with _ADAPTIVE_SWITCH, _changed(spark, {"spark.sql.adaptive.enabled": "false"}):
-        yield
-
-
-@contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -148,6 +148,21 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, block_members: int =
     return joined.drop("left_block", "right_block")
 
 
+def with_earlier_total(saved: DataFrame, group: str, members: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """Add, as `name`, the total `amount` of the rows that come before each row in its group.
+
+    Rows are ordered by a hash of their `members`. Each range of that hash is added up apart, so a
+    group may hold any share of the rows, and the number of ranges changes no result.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*members), 33)
+    sharded = saved.withColumn("shard", F.shiftright(draw * shuffle_partitions(saved.sparkSession), 31))
+    totals = sharded.groupBy(group, "shard").agg(F.sum(amount).alias(name))
+    before_shard = F.sum(name).over(Window.partitionBy(group).orderBy("shard")) - F.col(name)
+    so_far = Window.partitionBy(group, "shard").orderBy(draw, *members).rowsBetween(Window.unboundedPreceding, 0)
+    joined = sharded.join(lookup_table(totals.withColumn(name, before_shard)), [group, "shard"])
+    return joined.select(*saved.columns, (F.col(name) + F.sum(amount).over(so_far) - amount).alias(name))
+
+
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `place` from 1.
 

@@ -7,9 +7,14 @@ may be broadcast, without a further Spark job.
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -18,29 +23,47 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from castweave.plans.settings import broadcast_limit, step_settings, without_adaptive_plans
-from castweave.sources.files import ScratchFolder
+from castweave.plans.settings import broadcast_limit
+from castweave.sources.files import OwnFolder
 
 _RUNAWAY_ESTIMATE = 10**1000
 
+_TEMPORARY_STEPS: ContextVar[list[OwnFolder]] = ContextVar("temporary_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may leave that unset, and gets a temporary folder.
+    Only a session that runs on one machine may leave that unset. It gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="castweave-"))
+        if configured is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="castweave-")
+            atexit.register(shutil.rmtree, configured, ignore_errors=True)
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder on shared storage; `label` tells somebody who lists it what it is for."""
-    return ScratchFolder(spark, shared_folder(spark), label)
+    return OwnFolder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of the block, the step tables that it saved. Its results must be stored elsewhere by then."""
+    token = _TEMPORARY_STEPS.set(folders := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY_STEPS.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @dataclass(frozen=True)
@@ -82,10 +105,21 @@ def table_snapshot(frame: DataFrame, **facts: Column) -> Snapshot:
 
 def sorted_checkpoint(frame: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Checkpoint `frame` partitioned and sorted by `keys`, so that joins on them neither shuffle nor sort it."""
-    shared_folder(frame.sparkSession)
-    # An adaptive plan would not pass its partitioning on to the checkpoint.
-    with without_adaptive_plans(frame.sparkSession):
-        return frame.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    # An adaptive plan would not pass its partitioning on to the checkpoint, so this step gets a session of its own.
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    return _moved(_moved(frame, plain).repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint(), spark)
+
+
+def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    name = f"step_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
 
 
 def _as_checkpoint(frame: DataFrame) -> DataFrame:
@@ -107,16 +141,16 @@ def _has_runaway_estimate(checkpoint: DataFrame) -> bool:
 
 
 def _as_table(frame: DataFrame) -> DataFrame:
-    path = scratch_folder(frame.sparkSession, "step").path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(frame.sparkSession, "step")
+    _TEMPORARY_STEPS.get([]).append(folder)
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 def _observed(frame: DataFrame, facts: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]) -> Snapshot:
     spark, observation = frame.sparkSession, Observation()
     shared_folder(spark)
-    with step_settings(spark):
-        saved = save(frame.observe(observation, *_measures(frame, facts)))
+    saved = save(frame.observe(observation, *_measures(frame, facts)))
     return _described(saved, dict(observation.get))
 
 

@@ -12,8 +12,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from castweave.plans.settings import step_settings
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,9 +39,19 @@ def visible_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Make `text`, in UTF-8, the content of one file with exactly this name."""
     file_system, location = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would put a checksum file beside it, which goes stale when anything else replaces the file.
+        file_system = file_system.getRaw()
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text, "utf-8"))
 
@@ -60,8 +68,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     draft = f"{file_system.makeQualified(location).getParent().toString()}/_draft-{uuid.uuid4().hex}"
     _, draft_location = _locate(spark, draft)
     try:
-        with step_settings(spark):
-            yield draft
+        yield draft
         refuse_existing(spark, path)
         if not file_system.rename(draft_location, location):
             raise OSError(f"could not rename {draft} to {path}")
@@ -85,12 +92,13 @@ def publish_once(frame: DataFrame, path: str) -> DataFrame:
     return publish_table(frame, path)
 
 
-class ScratchFolder:
-    """A uniquely named folder that belongs to this run, which may therefore remove it."""
+class OwnFolder:
+    """A folder that is not there yet and that this run is about to make. Only such a one is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{name}"
+        refuse_existing(spark, self.path)
 
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)

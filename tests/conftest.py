@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from castweave.plans import snapshots
 from castweave.session import open_session
+from tests.plans import PlanLog
 
 
 @pytest.fixture(scope="session")
@@ -14,13 +16,47 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folder):
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder):
+    return f"{sample_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(sample_folder):
+    """Tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(f"{sample_folder}/odd"):
+        pytest.skip("the sample tables have no folder `odd`")
+    return f"{sample_folder}/odd"
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    return PlanLog(monkeypatch)
+
+
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """The number of rows of every step that is saved from here on."""
+    counts, described = [], snapshots._described
+
+    def counting(saved, measured):
+        step = described(saved, measured)
+        counts.append(step.rows)
+        return step
+
+    monkeypatch.setattr(snapshots, "_described", counting)
+    return counts
 
 
 @pytest.fixture

@@ -4,9 +4,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from castweave.plans.settings import STEP_SETTINGS, broadcast_limit
-from castweave.plans.skew import RepeatedJoin, grid_join, hot_keys, lookup_table, sorted_lists, top_per_group
-from castweave.plans.snapshots import shared_folder, snapshot
+from castweave.plans.settings import broadcast_limit
+from castweave.plans.skew import (
+    RepeatedJoin,
+    grid_join,
+    hot_keys,
+    lookup_table,
+    sorted_lists,
+    top_per_group,
+    with_earlier_total,
+)
+from castweave.plans.snapshots import shared_folder, snapshot, sorted_checkpoint, table_snapshot, temporary_steps
+from castweave.sources.files import exists, publish_table
 from tests.builders import bag, rows
 
 
@@ -39,12 +48,28 @@ def test_few_but_wide_rows_are_not_broadcast(spark):
     assert not snapshot(wide).is_small
 
 
-def test_snapshot_leaves_the_session_settings_as_they_were(spark):
-    session = spark.newSession()
-    for key in STEP_SETTINGS:
-        session.conf.unset(key)
-    snapshot(session.range(1))
-    assert [session.conf.get(key, None) for key in STEP_SETTINGS] == [None] * len(STEP_SETTINGS)
+def test_no_step_changes_a_setting_of_the_session_even_for_a_moment(spark, folder, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
+    assert publish_table(sorted_checkpoint(snapshot(spark.range(3)).frame, 2, "id"), f"{folder}/table").count() == 3
+
+
+def test_temporary_steps_are_removed_and_others_stay(spark):
+    lasting = table_snapshot(spark.range(3)).frame.inputFiles()
+    with temporary_steps():
+        temporary = table_snapshot(spark.range(3)).frame.inputFiles()
+    assert exists(spark, lasting[0]) and not exists(spark, temporary[0])
+
+
+def test_plan_log_sees_a_cross_join_behind_a_saved_step(spark, plans):
+    assert len(plans.with_cross_joins(snapshot(spark.range(2).crossJoin(spark.range(2).toDF("other"))).frame)) == 1
+
+
+def test_earlier_totals_tile_each_group(skewed):
+    placed = with_earlier_total(skewed, "key", ["value"], F.col("value") + 1, "earlier")
+    ends = {}
+    for key, value, earlier in placed.orderBy("earlier").collect():
+        assert earlier == ends.get(key, 0)
+        ends[key] = earlier + value + 1
 
 
 @pytest.mark.parametrize("copies", [4, 8])
