@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ SCHEMAS = {
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOC_KEY = "doc_key struct<doc_id: long, text_hash: long>"
 
+_CLEANER_SECONDS = 0.15
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
@@ -44,5 +48,9 @@ def heavy_step(frame: DataFrame) -> Snapshot:
     be long after the next such step has claimed as much disk again.
     """
     step = table_snapshot(frame)
-    frame.sparkSession._jvm.System.gc()
+    collect_garbage = frame.sparkSession._jvm.System.gc
+    collect_garbage()
+    # The first collection frees only what still held on to the plan, once its cleaners have had their turn.
+    time.sleep(_CLEANER_SECONDS)
+    collect_garbage()
     return step

@@ -14,7 +14,8 @@ of all documents hold never gathers in one task.
 from __future__ import annotations
 
 import hashlib
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from castweave.llm.batches import flat_fields, map_slices, offsets, ranges, run_starts, utf8
 from castweave.llm.corpus import DOC_KEY, heavy_step, keyed_texts
 from castweave.llm.words import RollingHash, Words
-from castweave.plans.snapshots import table_snapshot
+from castweave.plans.snapshots import Snapshot, table_snapshot
 
 # Stands in for the word before the first and after the last one of a text.
 _NO_WORD = np.iinfo(np.int64).min
@@ -69,23 +70,31 @@ def _recurring(saved: DataFrame, *keys: str) -> DataFrame:
     return saved.join(table_snapshot(shared).for_join(), list(keys), "semi")
 
 
+def _branching(visits: DataFrame, place: str, ways: list[str]) -> Snapshot:
+    """Each `place` with several visits that differ in one of the `ways`, or of which one begins or ends a text."""
+    varies = [(F.min(way) != F.max(way)) | (F.min(way) == _NO_WORD) for way in ways]
+    places = visits.groupBy(place).agg(((F.count("*") > 1) & reduce(or_, varies)).alias("branches"))
+    return heavy_step(places.where("branches").select(place))
+
+
 def _suspects(texts: DataFrame, node_words: int) -> DataFrame:
-    """The documents that may visit a node that has another visit, with the `spans` of those positions.
+    """The documents that may visit a junction, with the `spans` of those positions.
 
-    Equal nodes have equal minimisers, so a stretch whose minimiser occurs once in the corpus holds
-    no repeated node and need not enter the graph. That spares most of the shuffle and loses nothing.
+    Equal nodes have equal minimisers. If all stretches around a minimiser hold the same words, and
+    have the same word on either side, no walk branches there and their nodes need not be counted.
+    That spares most of the shuffle, in unique text and within copies alike, and loses nothing.
     """
-    schema = f"minimiser long, {DOC_KEY}, start int, end int"
+    schema = f"minimiser long, wording long, {DOC_KEY}, start int, end int"
     stretches = table_snapshot(map_slices(texts, partial(_stretches, node_words=node_words), schema)).frame
-    suspects = texts.join(_per_document(_recurring(stretches, "minimiser")), "doc_key")
+    branching = _branching(stretches, "minimiser", ["wording"])
+    spans = heavy_step(_per_document(stretches.join(branching.for_join(), "minimiser", "semi")))
+    suspects = texts.join(spans.for_join(), "doc_key")
     return heavy_step(suspects.dropDuplicates(["doc_key"])).frame
 
 
 def _junction_visits(visits: DataFrame) -> DataFrame:
     """The visits of junctions. An edge is named by its node and the word that it adds, `word_in` or `word_out`."""
-    branches = [(F.min(word) != F.max(word)) | (F.min(word) == _NO_WORD) for word in ("word_in", "word_out")]
-    nodes = visits.groupBy("node").agg(((F.count("*") > 1) & (branches[0] | branches[1])).alias("is_junction"))
-    junctions = heavy_step(nodes.where("is_junction").select("node"))
+    junctions = _branching(visits, "node", ["word_in", "word_out"])
     turn = F.row_number().over(Window.partitionBy("doc_key").orderBy("position"))
     return heavy_step(visits.drop("word_in").join(junctions.for_join(), "node", "semi").withColumn("turn", turn)).frame
 
@@ -99,17 +108,22 @@ def _compacted(junction_visits: DataFrame, node_words: int) -> DataFrame:
 def _stretches(batch: pa.RecordBatch, node_words: int) -> dict:
     """Cut each walk where the minimiser, the phrase of least hash within a node, changes."""
     words = Words(utf8(batch["text"]))
-    phrase_words = max(node_words // 3, 1)
-    phrases = RollingHash(words.hashes).windows(phrase_words)
+    rolling, phrase_words = RollingHash(words.hashes), max(node_words // 3, 1)
+    phrases = rolling.windows(phrase_words)
     rows, nodes = ranges(words.bounds[:-1], np.maximum(words.counts - node_words + 1, 0))
     least = _sliding_argmin(phrases, node_words - phrase_words + 1)[nodes]
     firsts = run_starts(least)
-    starts = nodes[firsts] - words.bounds[rows[firsts]]
+    rows, starts = rows[firsts], nodes[firsts]
+    ends, text_starts = starts + np.diff(firsts, append=len(least)), words.bounds[rows]
+    inner = (starts > text_starts) & (ends + node_words <= words.bounds[rows + 1])
+    wording = np.full(len(rows), _NO_WORD)
+    wording[inner] = rolling.between(starts[inner] - 1, ends[inner] + node_words).view(np.int64)
     return {
         "minimiser": phrases[least[firsts]].view(np.int64),
-        "doc_key": batch["doc_key"].take(rows[firsts]),
-        "start": starts.astype(np.int32),
-        "end": (starts + np.diff(firsts, append=len(least))).astype(np.int32),
+        "wording": wording,
+        "doc_key": batch["doc_key"].take(rows),
+        "start": (starts - text_starts).astype(np.int32),
+        "end": (ends - text_starts).astype(np.int32),
     }
 
 
@@ -146,7 +160,8 @@ def _digests(batch: pa.RecordBatch) -> dict:
     rows, starts, ends = flat_fields(batch["spans"], "start", "end")
     extents = zip(places[words.bounds[rows] + starts].tolist(), places[words.bounds[rows] + ends].tolist())
     digests = [hashlib.sha256(spaced[first : following - 1]).digest()[:16] for first, following in extents]
-    return {"digest": pa.array(digests, pa.binary()), "doc_key": batch["doc_key"].take(rows), "start": starts, "end": ends}
+    keys = batch["doc_key"].take(rows)
+    return {"digest": pa.array(digests, pa.binary()), "doc_key": keys, "start": starts, "end": ends}
 
 
 def _without_spans(batch: pa.RecordBatch) -> dict:

@@ -96,3 +96,7 @@ class RollingHash:
         """The fingerprint at each position that has `length` words left."""
         shifted = self._sums[length:] - self._sums[:-length]
         return shifted * self._powers[: len(shifted)]
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The fingerprints of windows of different lengths; ends are exclusive."""
+        return (self._sums[ends] - self._sums[starts]) * self._powers[starts]
