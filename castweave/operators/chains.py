@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,65 @@ from castweave.operators.traversal import (
     people_levels,
     sweep_back,
 )
+from castweave.plans.snapshots import Snapshot, snapshot
 
 _COUNT = "decimal(38, 0)"
 _ONE_CHAIN = f"CAST(1 AS {_COUNT}) AS chain_count"
 _COUNT_CHAINS = {"chain_count": "sum(chain_count)"}
+_NEW_PATH = "array(id) AS path"
 _SMALLEST_PARENTS = {"path": "array_append(min_by(path, id), neighbour)"}
+_SMALLEST_WAY_BACK = {"path": "array_append(min(path), neighbour)"}
+
+
+def distances(graph: Graph, source: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    """Every `id` within reach, with its `hops`, its smallest parent and the `path` along such parents."""
+    levels = breadth_first(graph, source.selectExpr("id", _NEW_PATH), max_hops, _SMALLEST_PARENTS)
+    return all_levels(levels).selectExpr("id", "hops", "try_element_at(path, -2) AS parent_id", "path")
+
 
+def parent_levels(graph: Graph, roots: DataFrame, max_hops: int | None) -> list[Snapshot]:
+    """The levels of a forest of shortest paths: each `id` with its smallest `parent_id`, and no row wider than that."""
+    seeds = roots.selectExpr("id", "if(false, id, NULL) AS parent_id")
+    return list(breadth_first(graph, seeds, max_hops, {"parent_id": "min(id)"}))
 
-def distances(graph: Graph, source: DataFrame, max_hops: int | None = MAX_HOPS, until: object = None) -> DataFrame:
-    """Every `id` within reach, with its `hops`, its smallest parent and the `path` along such parents.
 
-    The search goes no deeper than the id `until`, if one is given.
+def path_between(graph: Graph, source: DataFrame, target: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    """The `path` that `distances` gives from the one `id` to the other; no row if it is out of reach.
+
+    A search starts at each end, and the one with the smaller level takes the next hop. They meet
+    in the middle, long before either has seen the whole graph. Ids must be unique across both kinds.
     """
-    levels = breadth_first_to(graph, source.selectExpr("id", "array(id) AS path"), until, max_hops, _SMALLEST_PARENTS)
-    return all_levels(levels).selectExpr("id", "hops", "try_element_at(path, -2) AS parent_id", "path")
+    rims: dict[bool, Snapshot] = {}
+
+    def save(forward: bool, level: DataFrame, hops: int) -> Snapshot:
+        other = rims.get(not forward)
+        far = level.where("false") if other is None else other.for_join().select("id", "path")
+        rims[forward] = snapshot(level.join(far.toDF("id", "far_path"), "id", "left"), met=F.count("far_path"))
+        return rims[forward]
+
+    searches = {
+        forward: breadth_first(edges, end.selectExpr("id", _NEW_PATH), max_hops, carry, partial(save, forward))
+        for forward, edges, end, carry in [
+            (True, graph, source, _SMALLEST_PARENTS),
+            (False, graph.reversed(), target, _SMALLEST_WAY_BACK),
+        ]
+    }
+    for forward in searches:
+        next(searches[forward])
+    hops = 0
+    while all(rim.rows for rim in rims.values()) and not rims[forward].facts["met"] and hops != max_hops:
+        forward, hops = rims[True].rows <= rims[False].rows, hops + 1
+        next(searches[forward], None)
+
+    there, back = ("path", "far_path") if forward else ("far_path", "path")
+    meeting = rims[forward].frame.where("far_path IS NOT NULL").orderBy(back).limit(1)
+    return meeting.selectExpr(f"concat({there}, reverse(array_remove({back}, id))) AS path")
 
 
 def shortest_path(graph: Graph, source: DataFrame, target_id: object, max_hops: int | None = MAX_HOPS) -> DataFrame:
-    """The `id` at each `hop` of the path that `distances` gives the target; no rows if it is out of reach."""
-    arrival = distances(graph, source, max_hops, until=target_id).where(F.col("id") == target_id)
-    return arrival.select(F.posexplode("path")).selectExpr("bigint(pos) AS hop", "col AS id")
+    """The `id` at each `hop` of `path_between`; no rows if the target is out of reach."""
+    path = path_between(graph, source, source.select(F.lit(target_id).alias("id")), max_hops)
+    return path.select(F.posexplode("path")).selectExpr("bigint(pos) AS hop", "col AS id")
 
 
 def chain_counts(graph: Graph, source: DataFrame, max_degrees: int = MAX_DEGREES) -> DataFrame:
@@ -95,7 +136,7 @@ def best_known_chains(
         "weakest_votes": f"max({strength})",
         "path": f"array_append(min_by(path, struct(-{strength}, id)), neighbour)",
     }
-    seeds = source.selectExpr("id", "bigint(NULL) AS weakest_votes", "array(id) AS path")
+    seeds = source.selectExpr("id", "bigint(NULL) AS weakest_votes", _NEW_PATH)
     return people_levels(breadth_first(LinkGraph(voted), seeds, hop_limit(max_degrees), carry)).where("degrees > 0")
 
 

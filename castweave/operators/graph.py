@@ -52,6 +52,10 @@ class Graph:
         """The edges from people to titles, as `person_id` and `title_id`."""
         return self.sides[0].frame.withColumnsRenamed({"id": "person_id", "neighbour": "title_id"})
 
+    def reversed(self) -> Graph:
+        """The graph with every edge turned round, for a walk that may start at either kind of vertex."""
+        return Graph([self.edges.selectExpr("neighbour AS id", "id AS neighbour")], self.symmetric)
+
     def follow(self, vertices: Snapshot, hops: int) -> DataFrame:
         """Every edge out of `vertices`, which lie `hops` into a walk, with the columns of its vertex."""
         return self.sides[hops % len(self.sides)].join(vertices)
