@@ -2,7 +2,9 @@
 
 Evidence is added up as log-odds, as in the record linkage of Fellegi and Sunter (1969). How much
 of it is needed depends on how common double entries are, which is estimated from the catalog.
-Nobody is compared with all their namesakes, only with those met through a common collaborator.
+Nobody is compared with all their namesakes, only with those met through a common collaborator,
+in a cast of any size. A collaborator who is so prolific, or a name so common, that the evidence
+could not speak for a match even at its best brings nobody together, which loses no link.
 """
 
 from __future__ import annotations
@@ -14,15 +16,16 @@ from pyspark.sql import functions as F
 
 from castweave.functions.text import comma_entries, four_digit_year, is_known
 from castweave.operators.catalog import Catalog
-from castweave.operators.collaboration import PEOPLE_PAIR, Collaborations, strangers
+from castweave.operators.collaboration import PEOPLE_PAIR, Collaborations, mutual_collaborators
 from castweave.operators.graph import LinkGraph
-from castweave.plans.skew import lookup_table
-from castweave.plans.snapshots import snapshot
+from castweave.plans.skew import grid_join, lookup_table
+from castweave.plans.snapshots import snapshot, union_all
 
 # What each finding adds to the log-odds that two namesakes are one person.
 SAME_BIRTH_YEAR = 4.0
 SHARED_PROFESSION = 1.0
 NO_SHARED_PROFESSION = -4.0
+ADJOINING_CAREERS = 0.7
 PER_IDLE_YEAR = -0.15
 
 SAME_PERSON = "same_person"
@@ -32,18 +35,19 @@ _DECISIVE = 25
 _FITTING_STEPS = 50
 
 
-def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> DataFrame:
+def link_duplicate_people(
+    catalog: Catalog, least_confidence: float = 0.5, largest_cast: int | None = None
+) -> DataFrame:
     """One row per two namesakes who were compared, with the evidence, a `confidence` and a `verdict`.
 
     `person_id` is the one with more titles, into whom `namesake_id` should be merged if the
     verdict is same_person. Otherwise it is the first that applies of different_life_dates,
     credited_together, weak_evidence and has_better_match. Only ids that are each other's best
-    match are the same person, so links never chain different people together.
+    match are the same person, so links never chain different people together. `largest_cast`
+    moves the line between casts and crowds, not the results.
     """
     graph = catalog.graph(catalog.years)
     profiles = snapshot(_namesake_profiles(catalog, graph))
-    circles = snapshot(_circles(graph, profiles.for_join())).frame
-    candidates = snapshot(_candidates(circles)).frame
     one, two = (
         profiles.for_join().select(F.col("person_id").alias(key), F.struct("*").alias(side))
         for key, side in zip(PEOPLE_PAIR, ("one", "two"), strict=True)
@@ -53,15 +57,15 @@ def link_duplicate_people(catalog: Catalog, least_confidence: float = 0.5) -> Da
         "shared_profession": F.expr("arrays_overlap(one.trades, two.trades)"),
         "idle_years": F.expr("greatest(one.first_year - two.last_year, two.first_year - one.last_year, 0)"),
         "veto": F.when(F.expr("one.born != two.born OR one.died != two.died"), "different_life_dates").when(
-            F.isnull("never_met"), "credited_together"
+            F.col("shared_titles") > 0, "credited_together"
         ),
     }
     compared = snapshot(
-        _common_circle(candidates, circles)
-        .join(strangers(candidates, graph.links).withColumn("never_met", F.lit(True)), PEOPLE_PAIR, "left")
+        _common_circles(graph, profiles.frame, largest_cast)
         .join(one, "person_id")
         .join(two, "other_id")
         .withColumns(findings)
+        .where(_could_match(F.col("share"), F.col("one.namesakes"), F.col("same_birth_year")))
         .withColumn("evidence", F.when(F.isnull("veto"), _evidence()))
     ).frame
     odds = _prior_odds(compared, profiles.rows) * F.exp("evidence")
@@ -108,58 +112,95 @@ def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
     return facts.join(careers, "person_id")
 
 
-def _circles(graph: LinkGraph, profiles: DataFrame) -> DataFrame:
-    """Each namesake's collaborators, with the `share` of all links that the `collaborator` holds."""
-    share = F.col("title_count") / max(graph.saved.rows, 1)
-    shares = graph.title_counts().select(F.col("person_id").alias("collaborator"), share.alias("share"))
-    direct = Collaborations.of(graph, only_for=profiles.select("person_id")).direct
-    met = direct.selectExpr("person_id", "other_id AS collaborator")
-    described = met.join(profiles.select("person_id", "primary_name", "born"), "person_id")
-    return described.join(lookup_table(shares), "collaborator")
+def _could_match(share: Column, namesakes: Column, same_birth_year: Column) -> Column:
+    """Whether `_evidence` can be positive if the least prolific common collaborator has met this share of all people."""
+    most = SHARED_PROFESSION + ADJOINING_CAREERS + F.when(same_birth_year, SAME_BIRTH_YEAR).otherwise(0.0)
+    return F.ln(share * namesakes) <= most
 
 
-def _candidates(circles: DataFrame) -> DataFrame:
-    """Pair the namesakes around a collaborator with the first of them, and with the first born in their year."""
-    blocks = circles.withColumn("cohort", F.expr("explode(array_compact(array(-1L, born)))"))
-    key = ["primary_name", "collaborator", "cohort"]
-    firsts = blocks.groupBy(key).agg(F.min("person_id").alias("first_id"), F.count("*").alias("namesakes"))
-    paired = blocks.join(lookup_table(firsts.where("namesakes > 1")), key).where("first_id != person_id")
-    return paired.selectExpr("first_id AS person_id", "person_id AS other_id").distinct()
+def _common_circles(graph: LinkGraph, profiles: DataFrame, largest_cast: int | None) -> DataFrame:
+    """Namesakes with `shared_collaborators`: the `share` of the least prolific, and the sizes of their two circles."""
+    sized = graph.links.join(lookup_table(graph.cast_sizes()), "title_id")
+    meetings = snapshot(sized.groupBy("person_id").agg(F.expr("sum(cast_size - 1) AS meetings")))
 
+    def by_meetings(table: DataFrame) -> DataFrame:
+        # With this number in front of each id, the first common collaborator is the least prolific one.
+        ranked_id = F.expr("struct(meetings, person_id AS id)")
+        return table.join(meetings.for_join(), "person_id").withColumn("person_id", ranked_id).drop("meetings")
 
-def _common_circle(candidates: DataFrame, circles: DataFrame) -> DataFrame:
-    """Per pair, its `shared_collaborators` and how likely it is by `chance` to share the least prolific of them."""
-    circles = circles.select("person_id", "collaborator", "share")
-    sizes = lookup_table(circles.groupBy("person_id").count())
+    ranked, namesakes = LinkGraph(by_meetings(graph.links)), snapshot(by_meetings(profiles)).frame
+    together = Collaborations.of(ranked, namesakes.select("person_id"), largest_cast)
+    people = max(meetings.rows, 1)
+    candidates = snapshot(_candidates(together, namesakes, people)).frame
+    circles = lookup_table(together.counts())
     return (
-        candidates.join(sizes, "person_id")
-        .join(sizes.toDF("other_id", "other_count"), "other_id")
+        mutual_collaborators(ranked, candidates, largest_cast, together)
+        .where("mutual_count > 0")
+        .join(circles.toDF("source_id", "one_circle"), "source_id")
+        .join(circles.toDF("target_id", "other_circle"), "target_id")
         .selectExpr(
-            *PEOPLE_PAIR,
-            "if(count <= other_count, person_id, other_id) AS smaller",
-            "if(count <= other_count, other_id, person_id) AS larger",
-            "greatest(count, other_count) AS larger_circle",
+            "source_id.id AS person_id",
+            "target_id.id AS other_id",
+            "shared_titles",
+            "mutual_count AS shared_collaborators",
+            f"least(first_mutual_id.meetings / {people}L, 1D) AS share",
+            "one_circle",
+            "other_circle",
         )
-        .join(circles.toDF("smaller", "collaborator", "share"), "smaller")
-        .join(circles.selectExpr("person_id AS larger", "collaborator"), ["larger", "collaborator"])
-        .groupBy(PEOPLE_PAIR)
-        .agg(F.count("*").alias("shared_collaborators"), F.expr("least(min(share * larger_circle), 1D) AS chance"))
+    )
+
+
+def _candidates(together: Collaborations, namesakes: DataFrame, people: int) -> DataFrame:
+    """Every two namesakes who know the same person, or the same troupe, and could match on that account."""
+    troupes = together.members.groupBy("troupe").agg(F.min("person_id.meetings")).toDF("other_troupe", "meetings")
+    in_crowds = grid_join(together.members.join(namesakes, "person_id", "semi"), together.troupe_pairs, "troupe")
+    whole = in_crowds.join(lookup_table(troupes), "other_troupe")
+    troupe = "concat('troupe ', other_troupe)"
+    contacts = union_all(
+        [
+            whole.selectExpr("person_id", f"{troupe} AS contact", "meetings", "true AS wholly"),
+            together.apart.selectExpr(
+                "person_id",
+                f"stack(2, concat('person ', other_id.id), true, {troupe}, false) AS (contact, wholly)",
+                "other_id.meetings AS meetings",
+            ),
+        ]
+    )
+    blocks = snapshot(
+        contacts.dropna()
+        .join(namesakes, "person_id")
+        .withColumn("cohort", F.expr("explode(array_distinct(array(NULL, born)))"))
+        .withColumn("share", F.least(F.col("meetings") / people, F.lit(1.0)))
+        .where(_could_match(F.col("share"), F.col("namesakes"), F.col("cohort").isNotNull()))
+        .selectExpr("struct(primary_name, contact, cohort) AS block", "person_id", "wholly")
+    ).frame
+    # Two people who each know only some of a troupe need not know the same member.
+    others = blocks.selectExpr("block", "person_id AS other_id").distinct()
+    paired = grid_join(blocks.where("wholly").drop("wholly"), others, "block")
+    in_order = "person_id.id < other_id.id"
+    return (
+        paired.where("person_id != other_id")
+        .selectExpr(f"if({in_order}, array(person_id, other_id), array(other_id, person_id)) AS pair")
+        .selectExpr("pair[0] AS source_id", "pair[1] AS target_id")
+        .distinct()
     )
 
 
 def _evidence() -> Column:
-    # Collaborators come in groups, so further shared ones add much less than the first.
-    circle = F.ln("shared_collaborators") - F.ln("chance")
+    # The least prolific collaborator is the surprise, the less so the smaller the part of each circle that they share.
+    overlap = F.pow("shared_collaborators", 2) / F.col("one_circle") / F.col("other_circle")
+    circle = F.ln(overlap / F.col("share"))
     birth = F.when(F.col("same_birth_year"), SAME_BIRTH_YEAR).otherwise(0.0)
     shares_trade = F.col("shared_profession")
     trade = F.when(shares_trade, SHARED_PROFESSION).when(~shares_trade, NO_SHARED_PROFESSION)
+    years = ADJOINING_CAREERS + PER_IDLE_YEAR * F.col("idle_years")
     # Of somebody's many namesakes, each is that much less likely to be their double.
-    total = circle + birth + trade.otherwise(0.0) + PER_IDLE_YEAR * F.col("idle_years") - F.ln("one.namesakes")
+    total = circle + birth + trade.otherwise(0.0) + years - F.ln("one.namesakes")
     return F.greatest(F.least(total, F.lit(_DECISIVE)), F.lit(-_DECISIVE))
 
 
 def _prior_odds(compared: DataFrame, namesakes: int) -> float:
-    """The odds that somebody with a namesake has a double, fitted by expectation-maximisation.
+    """The odds that somebody with a namesake has a double, at most even, fitted by expectation-maximisation.
 
     The fit needs only a histogram of the evidence in tenths, which has a few hundred rows at most.
     """
@@ -168,7 +209,7 @@ def _prior_odds(compared: DataFrame, namesakes: int) -> float:
     odds = 1.0
     for _ in range(_FITTING_STEPS):
         doubled = 2 * sum(pairs * odds * ratio / (1 + odds * ratio) for ratio, pairs in sorted(histogram.items()))
-        odds = doubled / max(namesakes - doubled, 1)
+        odds = min(doubled / max(namesakes - doubled, 1), 1.0)
     return odds
 
 

@@ -25,30 +25,41 @@ def predict_genres(catalog: Catalog, first_recent_year: int = FIRST_RECENT_YEAR)
     Each voter gives each genre the share of its own earlier titles that have it.
     """
     recent = is_recent(first_recent_year)
-    standing_voters = catalog.titles.selectExpr(
-        "title_id",
-        f"stack(2, concat('type=', title_type), {TYPE_WEIGHT}D, 'catalog=', {CATALOG_WEIGHT}D) AS (voter, weight)",
+    types = catalog.titles.selectExpr("title_id", "struct(title_type) AS type")
+    standing_voters = types.select("type").distinct().selectExpr(
+        "type",
+        f"stack(2, concat('type=', type.title_type), {TYPE_WEIGHT}D, 'catalog=', {CATALOG_WEIGHT}D) AS (voter, weight)",
     )
-    people = catalog.links.selectExpr("title_id", "person_id AS voter", "1D AS weight")
-    voters = snapshot(people.unionByName(standing_voters)).frame
-
-    earlier = catalog.titles.where(~recent).select("title_id", comma_entries("genres").alias("genres"))
-    lessons = voters.join(earlier.where("size(genres) > 0"), "title_id")
-    shares = (
-        lessons.select("voter", F.explode("genres").alias("genre"))
-        .groupBy("voter", "genre")
-        .count()
-        .join(lessons.groupBy("voter").agg(F.count("*").alias("titles")), "voter")
-    )
-    # Votes are summed as decimals so that ties do not depend on the order of the rows.
-    vote = F.expr(f"CAST(weight * count / (titles + {PRIOR_TITLES}) AS decimal(16, 15))")
-    asked = catalog.titles.where(recent).select("title_id")
+    people = snapshot(catalog.links.selectExpr("title_id", "person_id AS voter", "1D AS weight")).frame
+
+    earlier = catalog.titles.where(~recent).selectExpr("title_id", "struct(title_type) AS type", "genres")
+    earlier = earlier.withColumn("genres", comma_entries("genres")).where("size(genres) > 0")
+    # A null genre stands for all titles. Types are counted before they are joined, so none is a hot key.
+    lessons = earlier.selectExpr("title_id", "type", "explode(array_append(genres, NULL)) AS genre", "1L AS count")
+    by_type = lessons.groupBy("type", "genre").count()
+    type_votes = _votes(standing_voters, by_type.join(standing_voters, "type"))
+    ballots = type_votes.groupBy("type").agg(F.collect_list(F.struct("genre", "vote")).alias("ballot"))
+
+    asked = catalog.titles.where(recent).selectExpr("title_id", "struct(title_type) AS type")
+    personal = _votes(people.join(asked, "title_id", "semi"), lessons.join(people, "title_id"))
     winners = (
-        voters.join(asked, "title_id")
-        .join(lookup_table(shares), "voter")
+        personal.select("title_id", "genre", "vote")
+        .union(asked.join(lookup_table(ballots), "type").select("title_id", F.inline("ballot")))
         .groupBy("title_id", "genre")
-        .agg(F.sum(vote).alias("votes"))
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("title_id")
         .agg(F.expr("min_by(genre, struct(-votes, genre)) AS predicted_genre"))
     )
-    return asked.join(winners, "title_id", "left")
+    return asked.select("title_id").join(winners, "title_id", "left")
+
+
+def _votes(voters: DataFrame, lessons: DataFrame) -> DataFrame:
+    """The `voters` with their `vote` for each `genre`. The join carries one row per voter, which fans out after it."""
+    counts = lessons.groupBy("voter", "genre").agg(F.sum("count").alias("count"))
+    records = counts.groupBy("voter").agg(
+        F.max("count").alias("titles"),
+        F.expr("collect_list(struct(genre, count)) FILTER (WHERE genre IS NOT NULL) AS genres"),
+    )
+    # Votes are summed as decimals so that ties do not depend on the order of the rows.
+    vote = F.expr(f"CAST(weight * count / (titles + {PRIOR_TITLES}) AS decimal(16, 15))")
+    return voters.join(lookup_table(records), "voter").select("*", F.inline("genres")).withColumn("vote", vote)

@@ -49,11 +49,10 @@ def _two_sides_apart(together: Collaborations) -> DataFrame:
     """Triangles in which a person is apart from two others who are in a crowd together."""
     key = ["person_id", "other_troupe"]
     apart = together.apart.dropna(subset="other_troupe")
-    known = apart.groupBy(key).count()
+    known = snapshot(apart.groupBy(key).count()).frame
     # For one collaborator in a troupe: the person's further collaborators in a crowd with that one.
     companions = (
-        known.toDF("person_id", "troupe", "count")
-        .join(together.troupe_pairs, "troupe")
+        grid_join(known.toDF("person_id", "troupe", "count"), together.troupe_pairs, "troupe")
         .groupBy(key)
         .agg(F.expr("sum(count) - 1 AS companions"))
     )
@@ -68,16 +67,54 @@ def _at_most_one_side_apart(together: Collaborations) -> DataFrame:
     apart = together.apart.dropna(subset=TROUPE_PAIR)
     bases = apart.groupBy(TROUPE_PAIR).agg(F.count("*").alias("pairs_apart"))
     bases = bases.unionByName(paired.select(*TROUPE_PAIR, "other_size"), allowMissingColumns=True)
-    beside_one = paired.selectExpr("troupe", "other_troupe AS third", "other_size AS third_size")
-    thirds = bases.join(beside_one, "troupe").join(
-        paired.selectExpr("troupe AS other_troupe", "other_troupe AS third"), ["other_troupe", "third"], "semi"
-    )
-    common = thirds.groupBy(*TROUPE_PAIR, "other_size").agg(F.sum("third_size").alias("common"))
-    at_base = apart.join(common, TROUPE_PAIR).selectExpr("person_id", "common AS triangles")
-    at_third = thirds.groupBy(F.col("third").alias("troupe")).agg(F.expr("sum(pairs_apart) div 2 AS triangles"))
+    thirds = _common_troupes(bases, together)
+    common = snapshot(thirds.groupBy(*TROUPE_PAIR, "other_size").agg(F.sum("third_size").alias("common")))
+    at_base = apart.join(common.for_join(), TROUPE_PAIR).selectExpr("person_id", "common AS triangles")
+    at_third = thirds.where("pairs_apart > 0").groupBy(F.col("third").alias("troupe"))
+    at_third = at_third.agg(F.expr("sum(pairs_apart) div 2 AS triangles"))
     # Of the ordered pairs around a person, take away those that repeat somebody or hold the person.
-    all_in_crowds = common.groupBy("troupe").agg(
+    all_in_crowds = common.frame.groupBy("troupe").agg(
         F.expr("(sum(other_size * common) - 3 * sum(other_size) + 2) div 2 AS triangles")
     )
     per_member = together.members.join(lookup_table(at_third.unionByName(all_in_crowds)), "troupe").drop("troupe")
     return at_base.unionByName(per_member)
+
+
+def _common_troupes(bases: DataFrame, together: Collaborations) -> DataFrame:
+    """The `bases`, which are pairs of troupes, with each `third` troupe that is in a crowd with both and its size.
+
+    A troupe's *home* is its crowd of the most troupes. All troupes of one home know each other, so
+    for a base within a home they are one row, with a null `third`; listing them would be cubic.
+    Only *outsiders*, the acquaintances of another home, are listed, from the end that has fewer.
+    """
+    crowd_sizes = lookup_table(together.crowds.groupBy("title_id").agg(F.count("*").alias("troupes")))
+    home = F.expr("max(struct(troupes, title_id)).title_id AS home")
+    homes = snapshot(together.crowds.join(crowd_sizes, "title_id").groupBy("troupe", "count").agg(home))
+    outsiders = snapshot(
+        together.troupe_pairs.select(TROUPE_PAIR)
+        .join(homes.for_join().drop("count"), "troupe")
+        .join(homes.for_join().toDF("other_troupe", "third_size", "third_home"), "other_troupe")
+        .where("home != third_home")
+        .selectExpr("troupe AS end", "other_troupe AS third", "third_size", "third_home")
+    ).frame
+    counts = outsiders.groupBy(F.col("end").alias("troupe")).agg(F.count("*").alias("outsiders"))
+    counted = homes.frame.join(counts, "troupe", "left")
+    ends = lookup_table(counted.selectExpr("troupe", "struct(outsiders, troupe, home)"))
+    oriented = snapshot(
+        bases.join(ends.toDF("troupe", "one"), "troupe")
+        .join(ends.toDF("other_troupe", "two"), "other_troupe")
+        .selectExpr(*bases.columns, "least(one, two) AS near", "greatest(one, two) AS far")
+    ).frame
+
+    def listed(base_key: str, outsider_key: str) -> DataFrame:
+        keyed = outsiders.withColumn("key", F.expr(outsider_key))
+        return grid_join(oriented.withColumn("key", F.expr(base_key)), keyed, "key")
+
+    known_to_far = together.troupe_pairs.selectExpr("troupe AS far_troupe", "other_troupe AS third")
+    abroad = listed("near.troupe", "end").withColumn("far_troupe", F.col("far.troupe"))
+    abroad = abroad.join(known_to_far, ["far_troupe", "third"], "semi")
+    at_near_home = listed("struct(far.troupe AS end, near.home AS third_home)", "struct(end, third_home)")
+    home_sizes = lookup_table(homes.frame.groupBy("home").agg(F.sum("count").alias("third_size")))
+    at_one_home = oriented.where("near.home = far.home").selectExpr("*", "near.home", "NULL AS third")
+    parts = abroad, at_near_home, at_one_home.join(home_sizes, "home")
+    return union_all([part.select(*bases.columns, "third", "third_size") for part in parts])

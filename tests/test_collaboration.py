@@ -8,7 +8,7 @@ import pytest
 from castweave.operators import collaboration
 from castweave.operators.collaboration import Collaborations
 from castweave.operators.similarity import similar_casts
-from castweave.operators.triangles import clustering
+from castweave.operators.triangles import _common_troupes, clustering
 from tests import brute_force
 from tests.builders import bag, frame, link_graph, random_links, rows
 
@@ -91,3 +91,12 @@ def test_every_similar_pair_of_casts_is_found(spark, threshold):
     ]
     graph = link_graph(spark, [(title, person) for title, cast in casts.items() for person in cast])
     assert rows(similar_casts(graph, threshold)) == bag(*expected)
+
+
+def test_crowd_of_many_troupes_is_not_listed_in_threes(spark, no_broadcasts):
+    # Every troupe is a small crowd of its own within the large one.
+    size, troupes = 300, 100
+    links = [(title, f"n{number}") for number in range(size) for title in ("tGiant", f"t{number % troupes}")]
+    together = Collaborations.of(link_graph(spark, links), largest_cast=2)
+    assert _common_troupes(together.troupe_pairs, together).count() == troupes**2
+    assert {row.triangles for row in clustering(together).collect()} == {(size - 1) * (size - 2) // 2}

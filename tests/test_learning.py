@@ -20,7 +20,7 @@ from castweave.operators.catalog import Catalog
 from castweave.queries import learning
 from castweave.sources.tables import read_table
 from tests import brute_force
-from tests.builders import bag, casts, catalog, film_world, link_graph, rows, table, write_tables
+from tests.builders import bag, casts, catalog, film_world, link_graph, random_links, rows, table, trail, write_tables
 
 
 @pytest.fixture(scope="module", params=["built world", "sample tables"])
@@ -91,6 +91,17 @@ def test_recent_genres_teach_nothing_and_unknown_casts_get_the_commonest(studio)
     assert {row.predicted_genre for row in predict_genres(only_recent).collect()} == {None}
 
 
+def test_titles_of_one_type_do_not_meet_their_genres_in_a_join(spark, no_broadcasts, saved_rows):
+    facts = [
+        {"title_id": f"t{i}", "title_type": "movie", "start_year": str(2018 + i % 2), "genres": f"G{i % 40},G0"}
+        for i in range(400)
+    ]
+    town = replace(catalog(spark, []), titles=table(spark, "titles", facts))
+    saved_rows.clear()
+    assert rows(predict_genres(town).select("predicted_genre")) == bag(*[("G0",)] * 200)
+    assert max(saved_rows) == 2
+
+
 def test_first_collaborations_are_predicted_better_than_by_popularity(spark, tables, links, recent):
     before = dict(brute_force.shared_titles([link for link in links if link[0] not in recent]))
     after = brute_force.shared_titles([link for link in links if link[0] in recent])
@@ -104,6 +115,7 @@ def test_first_collaborations_are_predicted_better_than_by_popularity(spark, tab
         suggested.setdefault(row.person_id, []).append(row.suggested_id)
         assert row.place == len(suggested[row.person_id]) <= 10
     assert all(allowed(person, others) == others for person, others in suggested.items())
+    assert {person: len(others) for person, others in suggested.items()} == dict.fromkeys(before, 10)
     hits = sum(bool(after[person].keys() & others) for person, others in suggested.items())
     assert hits >= 2 * sum(bool(after[p].keys() & allowed(p, popular)[:10]) for p in before if after[p])
 
@@ -115,7 +127,40 @@ def test_recent_links_teach_nothing(studio):
 def test_people_who_met_in_a_very_large_cast_are_not_suggested(spark):
     gala = [("tGala", person) for person in ["nA", "nC", *(f"n{number}" for number in range(400))]]
     suggested = predict_collaborations(catalog(spark, casts(t1="nA nB", t2="nB nC nD") + gala))
-    assert rows(suggested.select("person_id", "suggested_id")) == bag(("nA", "nD"), ("nD", "nA"))
+    of_guests = suggested.where("person_id IN ('nA', 'nC', 'n7')").select("person_id", "suggested_id")
+    assert rows(of_guests) == bag(("nA", "nD"), ("n7", "nB"), ("n7", "nD"))
+
+
+def test_two_casts_that_share_a_person_are_suggested_to_each_other(spark):
+    links = [(f"t{side}", f"n{side}{number}" if number else "nBoth") for side in "AB" for number in range(20)]
+    suggested = predict_collaborations(catalog(spark, links)).collect()
+    assert len(suggested) == 380
+    assert all(row.score > 0 and row.person_id[1] != row.suggested_id[1] for row in suggested)
+
+
+def test_suggestions_are_the_best_of_all_introductions(spark, no_broadcasts):
+    links = random_links(seed=13, people=60, titles=60, largest_cast=6)
+    cast_of = {title: cast for title, cast in brute_force.directed(links).items() if len(cast) > 1}
+    titles = brute_force.directed((person, title) for title, cast in cast_of.items() for person in cast)
+    ties = {
+        person: {
+            other: max(1 / len(titles[person]) / (len(cast_of[title]) - 1) for title in common)
+            for other in titles
+            if (common := titles[person] & titles[other])
+        }
+        for person in titles
+    }
+
+    def score(person, other):
+        best = max(chance * ties[between].get(other, 0) for between, chance in ties[person].items())
+        return best * len(titles[other]) / (len(titles[other]) + 2 ** (40 / 6))
+
+    found = predict_collaborations(catalog(spark, links), count=2).orderBy("place").collect()
+    for person in titles:
+        best = sorted((score(person, other) for other in titles.keys() - ties[person].keys()), reverse=True)[:2]
+        own = [row for row in found if row.person_id == person]
+        assert [row.score for row in own] == pytest.approx(best, rel=1e-4)
+        assert [score(person, row.suggested_id) for row in own] == pytest.approx(best, rel=1e-4)
 
 
 def test_communities_have_high_modularity_and_stay_within_components(spark, tables, links):
@@ -182,3 +227,24 @@ def test_namesakes_are_kept_apart_by_life_dates_or_a_common_title(spark):
     assert rows(link_duplicate_people(town).select("primary_name", "verdict", "confidence")) == bag(
         ("Ada", "different_life_dates", 0.0), ("Bo", "credited_together", 0.0)
     )
+
+
+def test_catalog_without_double_entries_gets_no_links(sample):
+    # Made up for the test: everybody shares their name with about four unrelated people.
+    name = F.concat(F.lit("Name "), F.pmod(F.xxhash64("person_id"), F.lit(sample.people.count() // 5)))
+    verdicts = link_duplicate_people(replace(sample, people=sample.people.withColumn("primary_name", name)))
+    assert {row.verdict for row in verdicts.where("confidence > 0").collect()} == {"weak_evidence"}
+
+
+def test_last_two_of_three_namesakes_are_linked_wherever_crowds_begin(spark):
+    trades = {"n1": "editor", "n2": "actor", "n3": "actor"}
+    company = [f"nMember{number}" for number in range(39)]
+    links = [(f"t{own}", person) for own in trades for person in (own, *company)]
+    links += casts(tn3="nExtra") + trail(2_000, "Unrelated")
+    namesakes = [{"person_id": own, "primary_name": "Ada", "professions": trade} for own, trade in trades.items()]
+    others = brute_force.people_of(links) - trades.keys()
+    people = table(spark, "people", [*namesakes, *({"person_id": person} for person in others)])
+    town = replace(catalog(spark, links), people=people)
+    verdicts = [rows(link_duplicate_people(town, largest_cast=size)) for size in (32, 40, 100)]
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+    assert [(*row[:2], row[3]) for row in verdicts[0] if row[-1] == "same_person"] == [("n2", "n3", 39)]
