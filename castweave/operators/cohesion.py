@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.operators.build import both_ends
-from castweave.operators.chains import distances
+from castweave.operators.chains import parent_levels
 from castweave.operators.components import component_centres, component_labels
 from castweave.operators.graph import LinkGraph
-from castweave.plans.snapshots import snapshot
+from castweave.operators.traversal import all_levels
+from castweave.plans.skew import lookup_table, with_earlier_total
+from castweave.plans.snapshots import snapshot, table_snapshot, union_all
 
 
 def dense_core(graph: LinkGraph, least_links: int = 3) -> DataFrame:
@@ -43,14 +45,14 @@ def cut_people(graph: LinkGraph) -> DataFrame:
     and join two of its edges into a *block* whenever a cycle runs through both. Below a person,
     each block other than that of the edge above them falls away as one group.
     """
-    centres = component_centres(graph).select("id")
-    forest = snapshot(distances(graph, centres, max_hops=None)).frame
+    centres = snapshot(component_centres(graph).select("id"))
+    levels = parent_levels(graph, centres.frame, max_hops=None)
+    forest = _numbered_forest(all_levels(levels), len(levels))
     shortcuts = snapshot(_shortcuts(graph, forest)).frame
-    branches = snapshot(_with_subtree_facts(forest, shortcuts)).frame
 
     # An edge of the forest goes by the name of its lower end.
-    escapes = branches.where("highest_fork < hops - 1").selectExpr("id", "parent_id AS neighbour")
-    blocks = snapshot(component_labels(branches, shortcuts.select("id", "neighbour").unionByName(escapes))).frame
+    joins = shortcuts.select("id", "neighbour").unionByName(_escapes(forest, shortcuts, len(levels)))
+    blocks = snapshot(component_labels(forest, joins)).frame
     people = blocks.where("hops % 2 = 0").selectExpr("id AS person_id", "component AS own_block", "root_id")
     below = (
         blocks.where("hops % 2 = 1 AND people_below > 0")
@@ -65,7 +67,7 @@ def cut_people(graph: LinkGraph) -> DataFrame:
     )
     sizes = blocks.where("hops = 0").selectExpr("root_id", "people_below - 1 AS others")
     return (
-        fallen.join(sizes, "root_id")
+        fallen.join(lookup_table(sizes), "root_id")
         .selectExpr(
             "person_id",
             "groups + int(others > people) AS group_count",
@@ -75,27 +77,56 @@ def cut_people(graph: LinkGraph) -> DataFrame:
     )
 
 
+def _by_level(vertices: DataFrame) -> DataFrame:
+    """Save the vertices so that reading those of one number of `hops` skips the others."""
+    return table_snapshot(vertices.repartition("id").sortWithinPartitions("hops")).frame
+
+
+def _gathered_upwards(own: DataFrame, depth: int, aggregates: dict[str, str]) -> DataFrame:
+    """Per `id`, the `aggregates` (by column) over its subtree, from each vertex's `own` values and its parent."""
+    combined = [F.expr(f"{function}({column}) AS {column}") for column, function in aggregates.items()]
+    swept: list[DataFrame] = []
+    for hops in reversed(range(depth)):
+        rows = own.where(F.col("hops") == hops).select("id", "parent_id", *aggregates)
+        if swept:
+            rows = rows.union(swept[-1].select("parent_id", F.lit(None), *aggregates))
+        swept.append(snapshot(rows.groupBy("id").agg(F.max("parent_id").alias("parent_id"), *combined)).frame)
+    return union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(reversed(swept))])
+
+
+def _numbered_forest(parents: DataFrame, depth: int) -> DataFrame:
+    """The forest with the `root_id`, the preorder `number`, and the `size` and `people_below` of each subtree."""
+    own = _by_level(parents.selectExpr("*", "1L AS size", "1 - hops % 2 AS people_below"))
+    sized = _by_level(_gathered_upwards(own, depth, {"size": "sum", "people_below": "sum"}))
+    children = _by_level(with_earlier_total(sized.where("hops > 0"), "parent_id", ["id"], F.col("size"), "elder"))
+    numbered = [snapshot(sized.where("hops = 0").selectExpr("*", "id AS root_id", "0L AS number"))]
+    for hops in range(1, depth):
+        above = numbered[-1].for_join().selectExpr("id AS parent_id", "root_id", "number")
+        level = children.where(F.col("hops") == hops).join(above, "parent_id")
+        numbered.append(snapshot(level.withColumn("number", F.expr("number + 1 + elder")).drop("elder")))
+    return _by_level(union_all([level.frame for level in numbered]))
+
+
 def _shortcuts(graph: LinkGraph, forest: DataFrame) -> DataFrame:
-    """The links outside the forest, each with the hops of the `fork` at which the paths to its ends part."""
-    titles = forest.where("hops % 2 = 1").selectExpr(
-        "id AS neighbour", "parent_id AS title_parent", "path AS title_path"
-    )
+    """The links outside the forest, with the numbers of both ends."""
+    titles = forest.where("hops % 2 = 1").selectExpr("id AS neighbour", "parent_id AS title_parent", "number AS far")
     return (
         graph.links.selectExpr("person_id AS id", "title_id AS neighbour")
         .join(forest.where("hops % 2 = 0"), "id")
         .join(titles, "neighbour")
         .where("title_parent != id AND parent_id IS DISTINCT FROM neighbour")
-        .selectExpr("id", "neighbour", "size(array_intersect(path, title_path)) - 1 AS fork")
+        .select("id", "neighbour", "number", "far")
     )
 
 
-def _with_subtree_facts(forest: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """Per vertex, the `people_below` it (itself included) and the `highest_fork` of any shortcut down there."""
-    ends = shortcuts.selectExpr("explode(array(id, neighbour)) AS id", "fork")
-    forks = ends.groupBy("id").agg(F.min("fork").alias("fork"))
-    # Each vertex reports to all its ancestors at once, which saves a sweep over the levels.
-    reports = forest.join(forks, "id", "left").selectExpr("explode(path) AS id", "hops % 2 = 0 AS is_person", "fork")
-    facts = reports.groupBy("id").agg(
-        F.count_if("is_person").alias("people_below"), F.min("fork").alias("highest_fork")
+def _escapes(forest: DataFrame, shortcuts: DataFrame, depth: int) -> DataFrame:
+    """Each vertex, with its parent as `neighbour`, from whose subtree a shortcut leaves that of the parent."""
+    ends = shortcuts.selectExpr("stack(2, id, far, neighbour, number) AS (id, far)")
+    reach = ends.groupBy("id").agg(F.min("far").alias("low"), F.max("far").alias("high"))
+    own = _by_level(forest.select("id", "parent_id", "hops").join(reach, "id", "left"))
+    return (
+        _gathered_upwards(own, depth, {"low": "min", "high": "max"})
+        .join(forest.selectExpr("id AS parent_id", "number", "size"), "parent_id")
+        .where("low < number OR high >= number + size")
+        .selectExpr("id", "parent_id AS neighbour")
     )
-    return forest.selectExpr("id", "hops", "parent_id", "path[0] AS root_id").join(facts, "id")

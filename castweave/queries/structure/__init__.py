@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castweave.operators import cohesion, estimates, ranking
+from castweave.operators.betweenness import betweenness
 from castweave.operators.catalog import Catalog
 from castweave.operators.components import person_components
 from castweave.operators.graph import LinkGraph
@@ -64,4 +65,4 @@ def diameter_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def betweenness_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """About what share of all shortest chains runs through each person."""
-    return estimates.betweenness(_graph(spark, folder))
+    return betweenness(_graph(spark, folder))

@@ -1,9 +1,13 @@
+import math
 from itertools import product
 
+import numpy as np
 import pytest
 
 from castweave.operators import cohesion, estimates, landmarks, ranking
+from castweave.operators.betweenness import betweenness
 from castweave.operators.components import component_labels
+from castweave.plans import snapshots
 from castweave.queries import search, structure
 from tests import brute_force
 from tests.builders import bag, casts, catalog, frame, link_graph, random_links, requests, rows, trail, write_tables
@@ -56,6 +60,15 @@ def test_cut_people(spark, tables):
     assert rows(structure.cut_people(spark, tables)) == bag(*expected)
 
 
+def test_cuts_of_a_trail_are_found_with_rows_that_do_not_grow_with_its_length(spark, no_broadcasts, monkeypatch):
+    steps, described = [], snapshots._described
+    monkeypatch.setattr(snapshots, "_described", lambda *saved: steps.append(described(*saved)) or steps[-1])
+    links = trail(7)
+    assert rows(cohesion.cut_people(link_graph(spark, links))) == bag(*brute_force.cut_people(links))
+    assert max(step.rows for step in steps) <= 13
+    assert not [kind for step in steps for _, kind in step.frame.dtypes if "array" in kind]
+
+
 def test_peeling_goes_on_until_the_core_is_stable(spark, no_broadcasts):
     core = casts(t1="nA nB nC", t2="nA nB nC", t3="nA nB nC nD")
     fringe = casts(t4="nA nD nE", t5="nB nC nD")
@@ -79,24 +92,59 @@ def test_reach_estimates(spark, tables):
     assert found == pytest.approx({key: reach(*key) for key in product(PEOPLE, range(1, 7))}, rel=0.2)
 
 
-def test_separation_distribution_is_exact_if_everybody_is_drawn_and_close_otherwise(spark, tables, graph):
+def test_separation_distribution_is_exact_for_few_people(spark, tables):
     pairs = len(PEOPLE) * (len(PEOPLE) - 1)
     expected = {degrees: sum(reach(person, degrees) - 1 for person in PEOPLE) / pairs for degrees in range(1, 7)}
-    from_all = structure.separation_distribution(spark, tables).collect()
-    from_some = estimates.separation_distribution(graph, pivots=40).collect()
-    assert {row.degrees: row.pair_share for row in from_all} == pytest.approx(expected, abs=1e-12)
-    assert {row.degrees: row.pair_share for row in from_some} == pytest.approx(expected, abs=0.05)
-    assert {row.people_count for row in from_all + from_some} == {len(PEOPLE)}
+    found = structure.separation_distribution(spark, tables).collect()
+    assert {row.degrees: row.pair_share for row in found} == pytest.approx(expected, abs=1e-12)
+    assert {row.people_count for row in found} == {len(PEOPLE)}
 
 
-def test_betweenness(spark, tables):
-    expected, found = brute_force.betweenness(LINKS), dict(structure.betweenness_estimates(spark, tables).collect())
+def assert_close_betweenness(found, expected):
     assert found.keys() == expected.keys()
     for person, truth in expected.items():
         assert abs(found[person] - truth) <= (0.02 + truth / 10 if truth else 0)
     assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.15)
 
 
+def test_betweenness(spark, tables):
+    found = dict(structure.betweenness_estimates(spark, tables).collect())
+    assert_close_betweenness(found, brute_force.betweenness(LINKS))
+
+
+def test_betweenness_is_not_diluted_by_small_components_or_a_huge_cast(spark):
+    chains = [link for number in range(1_000) for link in trail(3, f"Chain{number}x")]
+    links = [*chains, *(("tHuge", f"n{number}") for number in range(1_001)), *casts(tSide="n0 nOutside")]
+    people = brute_force.people_of(links)
+    pairs_passing = {"n0": 1_000} | {f"nChain{number}x1": 1 for number in range(1_000)}
+    expected = {person: pairs_passing.get(person, 0) / math.comb(len(people) - 1, 2) for person in people}
+    assert_close_betweenness(dict(betweenness(link_graph(spark, links)).collect()), expected)
+
+
+def test_estimates_keep_their_tolerance_on_a_tree_of_thousands(spark):
+    # Each person is in one title with their parent, so every pair has one chain, and it can be counted.
+    size = 2_500
+    children = brute_force.directed(((child - 1) // 7, child) for child in range(1, size))
+    graph = link_graph(spark, [(f"t{child}", f"n{p}") for child in range(1, size) for p in (child, (child - 1) // 7)])
+
+    def subtree(person):
+        return 1 + sum(map(subtree, children[person]))
+
+    def pairs_passing(person):
+        groups = [size - subtree(person), *map(subtree, children[person])]
+        return math.comb(size - 1, 2) - sum(math.comb(group, 2) for group in groups)
+
+    expected = {f"n{person}": pairs_passing(person) / math.comb(size - 1, 2) for person in range(size)}
+    assert_close_betweenness(dict(betweenness(graph).collect()), expected)
+
+    apart = np.zeros((size, size), int)
+    for child in range(1, size):
+        apart[child, :child] = apart[:child, child] = apart[(child - 1) // 7, :child] + 1
+    shares = {degrees: ((apart <= degrees).sum() - size) / size / (size - 1) for degrees in range(1, 7)}
+    found = dict(estimates.separation_distribution(graph).drop("people_count").collect())
+    assert found == pytest.approx(shares, abs=0.05)
+
+
 def test_diameter_bounds(spark, tables):
     (found,) = structure.diameter_bounds(spark, tables).collect()
     diameter = max(max(APART[person].values()) for person in APART["n0"])
@@ -137,7 +185,7 @@ def test_every_resolved_request_gets_an_estimate(spark, tables):
     [
         cohesion.cut_people,
         cohesion.dense_core,
-        estimates.betweenness,
+        betweenness,
         estimates.diameter_bounds,
         estimates.reach_estimates,
         estimates.separation_distribution,
