@@ -5,18 +5,23 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from castweave.jobs import build, search
 from castweave.jobs.degree_table import publish_degree_table
 from castweave.operators.catalog import Catalog
+from castweave.operators.history import pairs_at
 from castweave.operators.traversal import MAX_DEGREES
+from castweave.plans.snapshots import temporary_steps
 from castweave.queries import find_queries
 from castweave.session import open_session
 from castweave.sources.adjacency import read_lines
 from castweave.sources.files import publish_table
 from castweave.sources.reports import ReportStore
+from castweave.sources.tsv import project_tsv
 
 _Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -28,6 +33,20 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build the saved graph of an earlier instant, from a folder of tables and a saved credit history."""
+    instant = args.instant if args.instant.tzinfo else args.instant.replace(tzinfo=UTC)
+    credits = pairs_at(spark.read.parquet(args.history), instant)
+    build.build_graph(replace(Catalog.read(spark, args.tables), credits=credits), args.graph)
+    return 0
+
+
+def _project(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Save tab-separated files of any layout as a Parquet table of each key and the fields that are not dropped."""
+    publish_table(project_tsv(spark, args.files, args.drop, header=not args.no_header), args.output)
+    return 0
+
+
 def _connect(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print a shortest chain between two people, each given by name and one of their titles."""
     people = (args.source_name, args.source_title, args.target_name, args.target_title)
@@ -71,6 +90,12 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report else 1
 
 
+def _hand_out(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the reports of a report store as one text file each."""
+    ReportStore(spark, args.reports).hand_out(args.output, args.names)
+    return 0
+
+
 def _degrees(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish everybody's degrees from one person id. Run it again to go on after a stop."""
     publish_degree_table(Catalog.read(spark, args.tables), args.source_id, args.output, args.max_degrees)
@@ -100,17 +125,23 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     building = add("build", _build, "graph", "titles", "credits", "people")
-    building.add_argument("--no-header", action="store_true", help="the files start with data")
     building.add_argument("--single-file", action="store_true", help="write one file per half; for small graphs")
+    rebuilding = add("rebuild", _rebuild, "graph", "tables", "history")
+    rebuilding.add_argument("instant", type=datetime.fromisoformat, help="in ISO 8601; UTC unless it says otherwise")
+    projecting = add("project", _project, "files", "output")
+    projecting.add_argument("--drop", type=int, nargs="*", default=[], help="positions of fields, from 0")
     connecting = add("connect", _connect, "graph", "source_name", "source_title", "target_name", "target_title")
     connecting.add_argument("--report-folder", help="also save the report there as Source_Target.txt")
     answering = add("answer", _answer, "graph", "requests", "answers")
     exporting = add("export", _export, "graph", "requests", "reports")
     add("fetch", _fetch, "reports", "report_name")
+    add("hand-out", _hand_out, "reports", "output").add_argument("--names", nargs="+", help="only these reports")
     tabulating = add("degrees", _degrees, "tables", "source_id", "output")
     querying = add("query", _query, "tables")
     querying.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of: %(choices)s")
     querying.add_argument("--output", help="save the result there as a new Parquet table")
+    for command in (building, projecting):
+        command.add_argument("--no-header", action="store_true", help="the files start with data")
     for command in (connecting, answering):
         command.add_argument("--strict", action="store_true", help="fail on a malformed line of the graph")
         command.add_argument("--quarantine", help="save the malformed lines of the graph there")
@@ -123,7 +154,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status: 1 for an unknown person or report, 2 for an unusable path."""
     args = _parser().parse_args(arguments)
     try:
-        return args.run(spark or open_session(args.cores), args)
+        with temporary_steps():
+            return args.run(spark or open_session(args.cores), args)
     except (FileExistsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 2

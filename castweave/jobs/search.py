@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,12 @@ def open_graph(lines: DataFrame, *, strict: bool = False, quarantine_folder: str
     """Prepare adjacency lines for searching.
 
     Malformed lines fail the job if `strict`. Otherwise they are left out, and are saved with
-    their reason if there is a `quarantine_folder`.
+    their reason if there is a `quarantine_folder`, to which each call adds its own partition `run`.
     """
     vertices = load_vertices(lines, strict)
     if quarantine_folder is not None:
-        publish_table(malformed_lines(lines), quarantine_folder)
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        publish_table(malformed_lines(lines), f"{quarantine_folder}/run={run}")
     return Answerer.of_vertices(vertices)
 
 
@@ -62,9 +66,8 @@ def connect_people(
     )
     answer = snapshot(_answer_table(answerer, request, max_degrees).drop("request_id")).frame
     if report_folder is not None:
-        name, report = answer.select(report_name(F.lit(source_name), F.lit(target_name)), "report").first()
-        if report is not None:
-            write_report_file(spark, report_folder, name, report)
+        name = report_name(F.lit(source_name), F.lit(target_name))
+        write_report_file(answer.select(name.alias("report_name"), "report"), report_folder)
     return answer
 
 

@@ -1,10 +1,13 @@
-"""Bring the shortest paths from one source up to date after some edges have changed.
+"""Bring a tree of shortest paths up to date after some edges of an undirected graph have changed.
 
-Only the vertices whose path broke, and those that a new edge brings nearer, are searched again.
+Only the vertices below a cut edge, and those that a new edge brings nearer, are searched again.
+The graph and the tree are probed but never copied, so what is written follows what has changed.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,32 +15,57 @@ from castweave.operators.graph import Graph
 from castweave.operators.traversal import per_neighbour
 from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
+_EDGE = ["id", "neighbour"]
+
+
+@dataclass(frozen=True)
+class EditedGraph:
+    """A `base` graph under `edits` (`id`, `neighbour`, `present`), which give both directions of each edge."""
+
+    base: Graph
+    edits: DataFrame
+
+    def follow(self, vertices: Snapshot) -> DataFrame:
+        """Every present edge out of `vertices`, with the columns of its vertex."""
+        edited = snapshot(self.edits.join(vertices.for_join(), "id"))
+        untouched = self.base.follow(vertices, 0).join(edited.for_join().select(_EDGE), _EDGE, "anti")
+        return untouched.unionByName(edited.frame.where("present").select(untouched.columns))
 
-def repair_paths(graph: Graph, paths: DataFrame, changed_edges: DataFrame, max_hops: int) -> DataFrame:
-    """The vertices (`id`) that need a new `path`, which is null for those now out of reach.
 
-    `paths` holds a tree of shortest paths in the graph as it was, and `graph` is the graph as it
-    is. `changed_edges` (`id`, `neighbour`, `present`) must include every edge in which they differ.
+def repair_tree(graph: EditedGraph, tree: DataFrame, changed_edges: DataFrame, max_hops: int) -> DataFrame:
+    """The vertices (`id`) that need new `hops` or a new `parent_id`. Both are null for those now out of reach.
+
+    `tree` has those columns for the graph as it was, and `graph` is the graph as it is.
+    `changed_edges` (`id`, `neighbour`, `present`) must include every edge in which they differ.
     """
-    tree_edges = paths.selectExpr("try_element_at(path, -2) AS id", "id AS neighbour")
-    cut = tree_edges.join(changed_edges.where("NOT present"), ["id", "neighbour"], "semi").select("neighbour")
-    ancestry = paths.selectExpr("id", "explode(path) AS neighbour")
-    lost = snapshot(ancestry.join(cut, "neighbour", "semi").select("id").distinct())
-    kept = snapshot(paths.join(lost.for_join(), "id", "anti"))
-
-    ways_back_in = graph.edges.join(lost.for_join().toDF("neighbour"), "neighbour", "semi").select("id", "neighbour")
-    new_edges = changed_edges.where("present").select("id", "neighbour")
-    offers = ways_back_in.unionByName(new_edges).join(kept.for_join(), "id")
-    waves = [_improvements(offers, kept, max_hops)]
+    changed = snapshot(changed_edges.select(*_EDGE, "present"))
+    lost = _below(tree, changed.bounding(changed.frame.where("NOT present").select(_EDGE).toDF("parent_id", "id")))
+    kept = tree.select("id", "hops").join(lost.for_join(), "id", "anti")
+
+    ways_back_in = graph.follow(lost).selectExpr("neighbour AS id", "id AS neighbour")
+    ways_in = snapshot(ways_back_in.unionByName(changed.frame.where("present").select(_EDGE)))
+    waves = [_improvements(kept.join(ways_in.for_join(), "id"), kept, max_hops)]
     while waves[-1].rows:
-        waves.append(_improvements(graph.follow(waves[-1], 0), combine([kept, *waves]), max_hops))
+        known = union_all([kept, *(wave.frame.drop("parent_id") for wave in waves)])
+        waves.append(_improvements(graph.follow(waves[-1]), known, max_hops))
+
+    revised = combine(waves).frame.unionByName(lost.frame, allowMissingColumns=True)
+    return revised.groupBy("id").agg(F.min("hops").alias("hops"), F.min_by("parent_id", "hops").alias("parent_id"))
+
 
-    revised = union_all([wave.frame for wave in waves]).unionByName(lost.frame, allowMissingColumns=True)
-    return revised.groupBy("id").agg(F.expr("min_by(path, array_size(path)) AS path"))
+def _below(tree: DataFrame, removed: Snapshot) -> Snapshot:
+    """The `id` of every vertex whose way to the root uses a removed edge."""
+    cut = snapshot(tree.join(removed.for_join(), ["parent_id", "id"], "semi").select("id"))
+    generations = [cut]
+    while generations[-1].rows:
+        children = tree.join(generations[-1].for_join().toDF("parent_id"), "parent_id", "semi").select("id")
+        generations.append(snapshot(children.join(cut.for_join(), "id", "anti")))
+    return combine(generations)
 
 
-def _improvements(offers: DataFrame, known: Snapshot, max_hops: int) -> Snapshot:
-    shortest = {"path": "array_append(min_by(path, struct(size(path), id)), neighbour)"}
-    best = per_neighbour(offers.where(F.size("path") <= max_hops), shortest)
-    lengths = known.for_join().selectExpr("id AS known_id", "size(path) AS known_size")
-    return snapshot(best.join(lengths, F.expr("id = known_id AND known_size <= size(path)"), "anti"))
+def _improvements(offers: DataFrame, known: DataFrame, max_hops: int) -> Snapshot:
+    nearest = {"nearest": "min(struct(hops, id))"}
+    best = per_neighbour(offers.where(F.col("hops") < max_hops), nearest)
+    best = snapshot(best.selectExpr("id", "nearest.hops + 1 AS hops", "nearest.id AS parent_id"))
+    no_better = known.toDF("id", "known_hops").join(best.for_join(), "id").where("known_hops <= hops")
+    return snapshot(best.frame.join(best.bounding(no_better.select("id").distinct()).for_join(), "id", "anti"))

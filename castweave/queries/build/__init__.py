@@ -84,7 +84,7 @@ def vertex_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjacency_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The vertices that change when the feed of credit edits is merged into the saved lists."""
-    catalog, store = Catalog.read(spark, folder), GraphStore(spark, output_folder(spark, "graph-versions"))
+    catalog, store = Catalog.read(spark, folder), GraphStore(spark, output_folder(spark, "graph-store"))
     store.create(catalog)
     return store.refresh(read_table(spark, folder, "credit_changes"), catalog.names)
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castweave.jobs.maintenance import RecordStore
 from castweave.operators import catalog
+from castweave.operators.history import credit_periods
 from castweave.queries.defaults import output_folder
 from castweave.sources.files import publish_table
 from castweave.sources.tables import read_table
-from castweave.sources.tsv import drop_positions, scan_lines
+from castweave.sources.tsv import UNUSED_POSITIONS, drop_positions, project_tsv, scan_lines, write_tsv
 
 
 def tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,17 @@ def drop_by_position(spark: SparkSession, folder: str) -> DataFrame:
     return drop_positions(read_table(spark, folder, "dump_lines")).select("line_id", "file_kind", "record_id", "kept")
 
 
+def tsv_file_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings without their votes and the directors of each title, read from files that have no declared layout."""
+
+    def projected(table: str, drop: tuple[int, ...], header: bool) -> DataFrame:
+        path = output_folder(spark, table)
+        write_tsv(read_table(spark, folder, table), path, header)
+        return project_tsv(spark, path, drop, header).selectExpr(f"'{table}' AS table_name", "*")
+
+    return projected("ratings", UNUSED_POSITIONS["ratings"], True).union(projected("title_crews", (0, 2), False))
+
+
 def project_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every title as an id and a name."""
     return catalog.project_titles(read_table(spark, folder, "titles"))
@@ -44,6 +56,12 @@ def crew_credit_merge(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(pairs, output_folder(spark, "pairs"))
 
 
+def credit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved table of the periods in which each pair was credited, from which any earlier graph can be rebuilt."""
+    periods = credit_periods(read_table(spark, folder, "credits"), read_table(spark, folder, "credit_changes"))
+    return publish_table(periods, output_folder(spark, "history"))
+
+
 def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of every title and person when the deliveries are merged into the stored tables."""
     store = RecordStore(spark, output_folder(spark, "records"))

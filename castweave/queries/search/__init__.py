@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castweave.jobs import search as jobs
+from castweave.jobs.maintenance import AnswerStore
 from castweave.operators import answers, chains, landmarks
 from castweave.operators.catalog import Catalog
 from castweave.operators.resolution import named_links, resolve_requests
@@ -66,6 +67,12 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_reports(*_saved_graph_and_requests(spark, folder), output_folder(spark, "reports")).read()
 
 
+def report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports about the saved graph as one plain text file each, as read back after handing them out."""
+    store = jobs.export_reports(*_saved_graph_and_requests(spark, folder), output_folder(spark, "reports"))
+    return store.hand_out(output_folder(spark, "report-files"))
+
+
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The reports about the catalog, searched without a saved graph, as read back after saving them."""
     requests, store = read_table(spark, folder, "requests"), ReportStore(spark, output_folder(spark, "reports"))
@@ -81,6 +88,19 @@ def catalog_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     return saved.drop("report")
 
 
+def answer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved answers about the catalog that no longer stand after the credit edits, and what changed."""
+    requests = read_table(spark, folder, "requests")
+    store = AnswerStore(output_folder(spark, "answers"), Catalog.read(spark, folder), requests)
+    store.create()
+    return store.refresh(read_table(spark, folder, "credit_changes"))
+
+
+def unanswered_request_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request without a path, whether its people are more than six degrees apart or not connected at all."""
+    return answers.unanswered_reasons(Catalog.read(spark, folder), read_table(spark, folder, "requests"))
+
+
 def busiest_connectors(spark: SparkSession, folder: str) -> DataFrame:
     """The people and titles that the answers to requests pass through, and how often."""
     answerer = answers.Answerer.of_catalog(Catalog.read(spark, folder))

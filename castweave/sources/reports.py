@@ -1,34 +1,70 @@
-"""Saved reports: a text file for a single answer, and a table for any number of them."""
+"""Saved reports: a table for any number of them, and a text file for each that is handed out."""
 
 from __future__ import annotations
 
-import hashlib
-import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castweave.sources.files import write_small_file
+from castweave.functions.reports import NO_PATH_REPORT
+from castweave.plans.settings import shuffle_partitions
+from castweave.plans.snapshots import table_snapshot
+from castweave.sources.files import make_folder, write_small_file
 from castweave.sources.keyed_table import KeyedTable
 
-# File systems allow 255 bytes, of which the local one needs a few for the name of its checksum file.
-_LONGEST_FILE_NAME = 240
+# What would lead out of a folder, hide a file or break a path.
+_AWKWARD = r"[%/\\:\p{Cc}]|\A[._]"
+_LONGEST_FILE_NAME = 200
 
 
-def report_file_name(report_name: str) -> str:
-    """The report's name, changed only where it could not name a file directly inside a folder."""
-    escaped = re.sub(r"[%/\\:\x00-\x1f]", lambda match: f"%{ord(match[0]):02X}", report_name).encode()
-    if len(escaped) <= _LONGEST_FILE_NAME:
-        return escaped.decode()
-    ending = f"-{hashlib.sha256(escaped).hexdigest()}.txt"
-    return escaped[: _LONGEST_FILE_NAME - len(ending)].decode(errors="ignore") + ending
+def report_file_name(report_name: Column) -> Column:
+    """The report's name, unless that cannot name a file: then its start, a percent sign and a digest of all of it."""
+    is_plain = ~report_name.rlike(_AWKWARD) & (F.octet_length(report_name) <= _LONGEST_FILE_NAME)
+    start = F.regexp_replace(F.substring(report_name, 1, 30), _AWKWARD, "-")
+    return F.when(is_plain, report_name).otherwise(F.concat(start, F.lit("%"), F.sha2(report_name, 256), F.lit(".txt")))
 
 
-def write_report_file(spark: SparkSession, folder: str, report_name: str, report: str) -> str:
-    """Save one report as UTF-8 text, replacing an earlier one of that name, and return its path."""
-    path = f"{folder}/{report_file_name(report_name)}"
-    write_small_file(spark, path, report + "\n")
-    return path
+def _as_files(reports: DataFrame) -> DataFrame:
+    """Add the `file_name`, and replace the `report` by the `content`, in which a chain ends with a line feed."""
+    content = F.when(F.col("report") == NO_PATH_REPORT, F.col("report")).otherwise(F.concat("report", F.lit("\n")))
+    files = reports.where("report IS NOT NULL")
+    return files.withColumns({"file_name": report_file_name(F.col("report_name")), "content": content}).drop("report")
+
+
+def write_report_file(report: DataFrame, folder: str) -> None:
+    """Save the one row (`report_name`, `report`) as UTF-8 text in place of an earlier file, unless it has no report."""
+    if file := _as_files(report).first():
+        write_small_file(report.sparkSession, f"{folder}/{file.file_name}", file.content)
+
+
+def write_report_files(reports: DataFrame, folder: str) -> DataFrame:
+    """Save reports with distinct names as one file each, directly in `folder`, whose other files stay.
+
+    The executors write, so the folder must be shared and of a kind that Arrow can open: mounted,
+    HDFS or an object store. A repeated task writes the same bytes again. The result has the
+    `file_name` of each report, with the `content` and `byte_count` as read back.
+    """
+    spark = reports.sparkSession
+    files, location = _as_files(reports), make_folder(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(location)
+
+        def saved(name: str, content: str) -> bytes:
+            with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                file.write(content.encode())
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                return file.read()
+
+        for batch in batches:
+            contents = list(map(saved, batch["file_name"].to_pylist(), batch["content"].to_pylist()))
+            yield batch.drop_columns(["content"]).append_column("content", pa.array(contents, pa.string()))
+
+    written = files.repartition(shuffle_partitions(spark), "file_name").mapInArrow(write, files.schema)
+    return table_snapshot(written.withColumn("byte_count", F.octet_length("content").cast("bigint"))).frame
 
 
 class ReportStore:
@@ -52,3 +88,10 @@ class ReportStore:
     def fetch(self, report_name: str) -> str | None:
         found = self.read().where(F.col("report_name") == report_name).first()
         return None if found is None else found.report
+
+    def hand_out(self, folder: str, report_names: list[str] | None = None) -> DataFrame:
+        """Write all reports, or those with these names, as text files; see `write_report_files`."""
+        reports = self.read()
+        if report_names is not None:
+            reports = reports.where(F.col("report_name").isin(report_names))
+        return write_report_files(reports, folder)

@@ -10,8 +10,10 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from castweave.functions.text import MISSING_MARK, is_known, known, tab_fields
+from castweave.plans.snapshots import snapshot
 from castweave.sources.files import publishing
 from castweave.sources.tables import SCHEMAS
 
@@ -36,39 +38,75 @@ def _by_file_kind(choices: Mapping[str, Column | int]) -> Column:
 
 
 def _named_fields(fields: str, kind: str) -> list[Column]:
-    return [
-        known(F.get(fields, position)).try_cast(column.dataType).alias(column.name)
-        for position, column in enumerate(SCHEMAS[kind])
-    ]
+    """The columns of a kind. One with numbers also gets `unparsed`: the text of those that are none, by column."""
+    texts = {column.name: known(F.get(fields, position)) for position, column in enumerate(SCHEMAS[kind])}
+    values = {column.name: texts[column.name].try_cast(column.dataType) for column in SCHEMAS[kind]}
+    numbers = [column.name for column in SCHEMAS[kind] if column.dataType != StringType()]
+    if numbers:
+        failed = F.array(*(F.when(values[name].isNull(), texts[name]) for name in numbers))
+        unparsed = F.map_filter(F.map_from_arrays(F.lit(numbers), failed), lambda _, text: text.isNotNull())
+        values["unparsed"] = F.when(F.size(unparsed) > 0, F.to_json(unparsed))
+    return [value.alias(name) for name, value in values.items()]
+
+
+def _data_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """The `value` of every line but, with `header`, the first of each file."""
+    lines = spark.read.text(path)
+    if not header:
+        return lines
+    lines = lines.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start = 0 AS in_first_block")
+    starts = lines.where("in_first_block").select("file", "value")
+    numbered = starts.withColumn("position", F.monotonically_increasing_id())
+    headers = snapshot(numbered.groupBy("file").agg(F.min_by("value", "position").alias("value")))
+    # A scan has no line numbers, so all lines like the header are taken out, and all but one put back.
+    key = ["file", "value"]
+    lookalikes = starts.join(headers.for_join(), key, "semi").exceptAll(headers.frame)
+    others = lines.join(headers.for_join().withColumn("in_first_block", F.lit(True)), [*key, "in_first_block"], "anti")
+    return others.select("value").union(lookalikes.select("value"))
+
+
+def _read_fields(spark: SparkSession, path: str, header: bool, width: int, what: str) -> DataFrame:
+    complaint = F.concat(F.lit(f"{what} has fewer than {width} fields: "), "value")
+    split = _data_lines(spark, path, header).withColumn("fields", tab_fields("value"))
+    # As a generator, the check cannot be moved in front of the removal of the headers, nor be pruned.
+    checked = F.when(F.size("fields") >= width, F.array("fields")).otherwise(F.raise_error(complaint))
+    return split.select(F.explode(checked).alias("fields"))
 
 
 def read_tsv(spark: SparkSession, path: str, kind: str, header: bool = True) -> DataFrame:
     """Read a file, or a folder of files with one layout, into the columns of the table `kind`.
 
     Missing values become null and extra fields are ignored. A row with too few fields fails
-    the job, whichever columns are used.
+    the job, whichever columns are used. A header is the first line of its file, whatever it says.
     """
-    lines = spark.read.text(path)
-    first = lines.where("_metadata.file_block_start = 0").first() if header else None
-    if first is not None:
-        lines = lines.where(F.col("value") != first.value)
-    width = len(SCHEMAS[kind])
-    complaint = F.concat(F.lit(f"{kind} row has fewer than {width} fields: "), "value")
-    return (
-        lines.withColumn("fields", tab_fields("value"))
-        .where(F.assert_true(F.size("fields") >= width, complaint).isNull())
-        .select(_named_fields("fields", kind))
-    )
+    return _read_fields(spark, path, header, len(SCHEMAS[kind]), f"{kind} row").select(_named_fields("fields", kind))
+
+
+def project_tsv(spark: SparkSession, path: str, drop: Collection[int], header: bool = True) -> DataFrame:
+    """Read files of any layout as `record_id`, which is field 0, and the fields `kept` after dropping some.
+
+    Positions count from 0 and may come in any order. Values stay as written, further fields are
+    kept, and a line that lacks one of the positions fails the job.
+    """
+    if min(drop, default=0) < 0:
+        raise ValueError("positions count from 0")
+    fields = _read_fields(spark, path, header, max(drop, default=0) + 1, "line")
+    return fields.select(_key_and_rest(F.lit(list(drop)).cast("array<int>")))
+
+
+def _key_and_rest(dropped: Column) -> list[Column]:
+    kept = F.filter("fields", lambda _, position: ~F.array_contains(dropped, position))
+    return [F.get("fields", 0).alias("record_id"), kept.alias("kept")]
 
 
-def write_tsv(table: DataFrame, path: str) -> None:
-    """Export a table as files that `read_tsv` reads, each with a header. Values must hold no tab or line break."""
+def write_tsv(table: DataFrame, path: str, header: bool = True) -> None:
+    """Export a table as files that `read_tsv` reads. Values must hold no tab or line break."""
     with publishing(table.sparkSession, path) as draft:
         # A first field that starts with the comment character would be quoted; none starts with a tab.
         table.write.option("comment", "\t").csv(
             draft,
             sep="\t",
-            header=True,
+            header=header,
             quote="",
             escapeQuotes=False,
             nullValue=MISSING_MARK,
@@ -131,7 +169,5 @@ def drop_positions(lines: DataFrame, positions: Mapping[str, Collection[int]] =
         lines.where((F.col("line_no") != 1) & F.col("file_kind").isin(*positions))
         .withColumn("fields", tab_fields("line_text"))
         .where(F.size("fields") > F.coalesce(F.array_max(dropped), F.lit(0)))
-        .withColumn("record_id", F.get("fields", 0))
-        .withColumn("kept", F.filter("fields", lambda _, position: ~F.array_contains(dropped, position)))
-        .drop("fields")
+        .select(*lines.columns, *_key_and_rest(dropped))
     )

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castweave.functions.clock import utc_hour
-from castweave.functions.reports import path_degrees
 from castweave.operators.build import both_ends
 from castweave.operators.catalog import Catalog, project_credits
-from castweave.operators.chains import distances
+from castweave.operators.chains import parent_levels
 from castweave.operators.changes import ADD, CHANGE_ORDER, PAIR, REMOVE, deciding_changes, is_usable_change
 from castweave.operators.collaboration import PEOPLE_PAIR, strangers
 from castweave.operators.graph import Graph, LinkGraph
-from castweave.operators.repair import repair_paths
-from castweave.operators.traversal import MAX_DEGREES, hop_limit
+from castweave.operators.repair import EditedGraph, repair_tree
+from castweave.operators.traversal import MAX_DEGREES, all_levels, hop_limit
 from castweave.plans.skew import grid_join
-from castweave.plans.snapshots import snapshot
+from castweave.plans.snapshots import snapshot, temporary_steps
 from castweave.sources.files import exists, publish_once, publish_table
 from castweave.sources.keyed_table import KeyedTable
 from castweave.streaming.job import StreamJob, batch_label
@@ -116,10 +115,10 @@ class NewCollaborations(StreamJob):
 
 
 class DegreeUpdates(StreamJob):
-    """Keeps a shortest path from the source to every vertex within reach in the table `paths`.
+    """Keeps the `hops` from the source and a `parent_id` for every vertex within reach, in the table `tree`.
 
     The links are saved once and never rewritten; the deciding changes are laid over them. A batch
-    searches again only where it breaks or shortens a path, and writes only those paths.
+    searches again only where it breaks or shortens a path, and writes only those vertices.
     """
 
     def __init__(
@@ -128,31 +127,31 @@ class DegreeUpdates(StreamJob):
         super().__init__(spark, folder)
         self._catalog = catalog
         self._max_hops = hop_limit(max_degrees)
-        self._links = publish_once(catalog.links, f"{folder}/links")
+        links = publish_once(catalog.links, f"{folder}/links")
+        self._unchanged = Graph([both_ends(links).drop("kind")], symmetric=True)
         self._changes = KeyedTable(spark, f"{folder}/changes", PAIR, precedence=CHANGE_ORDER)
-        self.paths = KeyedTable(spark, f"{folder}/paths", ["id"])
-        if not self.paths.exists():
-            reached = distances(LinkGraph(self._links), catalog.person(source_id), self._max_hops)
-            self.paths.create(reached.select("id", "path"))
+        self.tree = KeyedTable(spark, f"{folder}/tree", ["id"])
+        if not self.tree.exists():
+            self.tree.create(all_levels(parent_levels(LinkGraph(links), catalog.person(source_id), self._max_hops)))
         if not exists(spark, f"{folder}/degrees_before"):
             publish_table(self.degrees(), f"{folder}/degrees_before")
 
     def take_in(self, batch: DataFrame, number: int) -> None:
         label = batch_label(number)
-        if self.paths.has_merged(label):
+        if self.tree.has_merged(label):
             return
-        self._changes.merge(self._catalog.with_known_ids(deciding_changes(batch)), label)
-        decided = snapshot(self._changes.read().select(*PAIR, "present"))
-        untouched = self._links.join(decided.for_join(), PAIR, "anti")
-        links = untouched.unionByName(decided.frame.where("present").select(PAIR))
-        touched = both_ends(decided.frame.join(batch.select(PAIR).distinct(), PAIR, "semi"), "present")
-        reached = self.paths.read().where("path IS NOT NULL")
-        self.paths.merge(repair_paths(Graph([both_ends(links)]), reached, touched, self._max_hops), label)
+        arrived = snapshot(self._catalog.with_known_ids(deciding_changes(batch)))
+        self._changes.merge(arrived.frame, label)
+        decided = self._changes.read()
+        graph = EditedGraph(self._unchanged, both_ends(decided, "present").drop("kind"))
+        touched = both_ends(decided.join(arrived.for_join(), PAIR, "semi"), "present")
+        with temporary_steps():
+            reached = self.tree.read().where("hops IS NOT NULL")
+            self.tree.merge(repair_tree(graph, reached, touched, self._max_hops), label)
 
     def degrees(self) -> DataFrame:
         """The present `degrees` of every `person_id` within reach."""
-        people = self.paths.read().where(F.array_size("path") % 2 == 1)
-        return people.select(F.col("id").alias("person_id"), path_degrees("path").alias("degrees"))
+        return self.tree.read().where("hops % 2 = 0").selectExpr("id AS person_id", "hops div 2 AS degrees")
 
     def result(self) -> DataFrame:
         """The people who have moved, with their `degrees_before` any change and `degrees_after` all so far."""

@@ -7,10 +7,11 @@ from pyspark.errors import SparkRuntimeException
 
 from castweave.cli import main
 from castweave.jobs import build, degree_table, search
-from castweave.jobs.maintenance import GraphStore, RecordStore
-from castweave.sources import adjacency
+from castweave.jobs.maintenance import AnswerStore, GraphStore, RecordStore
+from castweave.operators.history import credit_periods
+from castweave.sources import adjacency, keyed_table
 from castweave.sources.adjacency import read_graph, read_lines
-from tests.builders import bag, casts, catalog, changes, dump_lines, requests, rows, table, trail, write_tables
+from tests.builders import at, bag, casts, catalog, changes, dump_lines, requests, rows, table, trail, write_tables
 
 RAW_FILES = {
     "titles": ["id\tt\tname\to\ta\ts\te\tr\tg", 't1\tmovie\t"Dusk\t\t\t\t\t\t', "t2\tshort\t\\N\t\t\t\t\t\t"],
@@ -84,6 +85,32 @@ def test_command_line_from_raw_files_to_reports(spark, folder, raw_files, capsys
     assert main(["answer", graph, f"{folder}/requests", f"{folder}/answers", "--max-degrees", "0"], spark) == 0
     assert spark.read.parquet(f"{folder}/answers").first().status == "no_path"
 
+    assert main(["hand-out", f"{folder}/reports", f"{folder}/files"], spark) == 0
+    assert Path(folder, "files", saved.name).read_text(encoding="utf-8") == report
+    assert main(["project", raw_files[2], f"{folder}/names", "--drop", "0", "2", "3", "4", "5"], spark) == 0
+    assert ("n9", ("Ada Vale",)) in rows(spark.read.parquet(f"{folder}/names"))
+
+
+def test_search_can_be_repeated_with_the_same_quarantine(spark, folder):
+    # Made up for the test, and broken on purpose.
+    lines = table(spark, "adjacency_lines", [{"line_id": 1, "line_text": "n1\tcut off"}])
+    for _ in range(2):
+        search.open_graph(lines, quarantine_folder=folder)
+    assert rows(spark.read.parquet(folder).groupBy("run", "reason").count().drop("run")) == bag(*[("short", 1)] * 2)
+
+
+def test_history_gives_back_the_graph_of_any_instant(spark, folder):
+    town = catalog(spark, casts(t1="n1 n2"))
+    edits = [(1, 1, "add"), (2, 2, "remove"), (3, 2.1, "add"), (4, 2.2, "add"), (5, 2.2, "remove"), (6, 9, "add")]
+    feed = changes(spark, *((*edit, "t1", "n2") for edit in edits * 2), (7, 3, "remove", "t9", "n1"))
+    credit_periods(town.credits.where("title_id = 't1'"), feed).write.parquet(f"{folder}/history")
+    periods = spark.read.parquet(f"{folder}/history").select("person_id", "period", "opened_by", "closed_by")
+    assert rows(periods) == bag(("n1", 1, None, None), ("n2", 1, None, 2), ("n2", 2, 3, 5), ("n2", 3, 6, None))
+    tables = write_tables(f"{folder}/tables", town)
+    for hour, cast in [(2, ["n1"]), (2.1, ["n1", "n2"])]:
+        assert main(["rebuild", f"{folder}/{hour}", tables, f"{folder}/history", at(hour).isoformat()], spark) == 0
+        assert read_graph(spark, f"{folder}/{hour}").where("id = 't1'").first().associations == cast
+
 
 def test_command_line_on_a_folder_of_tables(spark, folder):
     tables = write_tables(f"{folder}/tables", catalog(spark, trail(2)))
@@ -187,19 +214,65 @@ def test_refresh_is_all_or_nothing_and_ignores_what_it_has_seen_or_outdated(spar
     town, store = catalog(spark, casts(t1="n1 n2"), names={"n3": "Cy"}), GraphStore(spark, folder)
     feed = changes(spark, (1, 5, "remove", "t1", "n2"), (2, 5, "add", "t1", "n3"), (3, 6, "Remove", "t1", "n1"))
     store.create(town)
-    first = store.graph_folder
+    first = rows(store.lines())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_when(patch, adjacency, "_write_lines", "joinedCrew")
+        stop_when(patch, keyed_table, "publish_table", "lists")
         store.refresh(feed, town.names)
-    assert store.graph_folder == first
+    assert rows(store.lines()) == first
 
     assert rows(store.refresh(feed, town.names).drop("kind")) == bag(
         ("t1", "updated", 1, 1, 2), ("n2", "deleted", 0, 1, 0), ("n3", "created", 1, 0, 1)
     )
-    second = store.graph_folder
-    assert rows(read_graph(spark, second).drop("kind")) == bag(
+    second = files_under(f"{folder}/lists")
+    store.export(f"{folder}/graph")
+    assert rows(read_graph(spark, f"{folder}/graph").drop("kind")) == bag(
         ("t1", "T1", ("n1", "n3")), ("n1", "N1", ("t1",)), ("n3", "Cy", ("t1",))
     )
     repeated_and_late = changes(spark, (2, 5, "add", "t1", "n3"), (4, 1, "add", "t1", "n2"))
     assert store.refresh(repeated_and_late, town.names).count() == 0
-    assert store.graph_folder == second
+    assert files_under(f"{folder}/lists") == second
+
+
+def test_one_edit_writes_as_much_to_a_large_graph_as_to_a_small_one(spark, folder, saved_rows):
+    written = []
+    for people in (5, 500):
+        town, store = catalog(spark, trail(people)), GraphStore(spark, f"{folder}/{people}")
+        store.create(town)
+        before = files_under(folder).keys()
+        saved_rows.clear()
+        store.refresh(changes(spark, (1, 1, "add", "t0", "n3")), town.names)
+        new_files = [str(path) for path in files_under(folder).keys() - before]
+        written.append((sum(saved_rows), spark.read.parquet(*new_files).count()))
+    assert written[0] == written[1]
+
+
+def test_answers_follow_the_edits_and_repeated_edits_change_nothing(spark, folder):
+    # Each case has people and titles of its own, and asks from its person 0 to its person 2.
+    cases = ["Lost", "Closer", "Farther", "Rerouted", "Same", "Unresolved", "Gained"]
+    links = [link for case in cases[:-1] for link in trail(3, case)]
+    links += casts(tFartherShort="nFarther0 nFarther2", tGained0="nGained0", tGained1="nGained2", tA="nRerouted1")
+    asked = requests(spark, *([f"{kind}{case}{n}".upper() for kind, n in zip("ntnt", (0, 0, 2, 1))] for case in cases))
+    edits = [
+        ("remove", "tLost0", "nLost1"),
+        ("add", "tCloser0", "nCloser2"),
+        ("remove", "tFartherShort", "nFarther0"),
+        ("add", "tA", "nRerouted2"),
+        ("add", "tUnknown", "nSame0"),
+        ("remove", "tUnresolved0", "nUnresolved0"),
+        ("add", "tGained0", "nGained2"),
+    ]
+    feed = changes(spark, *((number, 1, *edit) for number, edit in enumerate(edits)))
+    store = AnswerStore(folder, catalog(spark, links), asked)
+    store.create()
+    assert rows(store.refresh(feed).select("request_id", "outcome", "status", "degrees_before", "degrees")) == bag(
+        (1, "lost", "no_path", 2, None),
+        (2, "closer", "found", 2, 1),
+        (3, "farther", "found", 1, 2),
+        (4, "rerouted", "found", 2, 2),
+        (6, "resolution_changed", "unknown_source", 2, None),
+        (7, "gained", "found", None, 1),
+    )
+    assert [row.degrees for row in store.answers.read().orderBy("request_id").collect()] == [None, 1, 2, 2, 2, None, 1]
+    saved = files_under(f"{folder}/answers")
+    assert store.refresh(feed).count() == 0
+    assert files_under(f"{folder}/answers") == saved

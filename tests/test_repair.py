@@ -3,7 +3,7 @@ import random
 import pytest
 
 from castweave.operators.graph import Graph
-from castweave.operators.repair import repair_paths
+from castweave.operators.repair import EditedGraph, repair_tree
 from tests import brute_force
 from tests.builders import frame, random_links
 
@@ -14,33 +14,32 @@ def both_ways(links):
     return {*links, *(link[::-1] for link in links)}
 
 
-def repair(spark, paths, before, after):
-    graph = Graph.of_edges(frame(spark, both_ways(after), "id string, neighbour string"))
+def tree_of(links, max_hops=MAX_HOPS):
+    paths = brute_force.shortest_paths(brute_force.undirected(links), "n0", max_hops)
+    return {end: (len(path) - 1, (None, *path)[-2]) for end, path in paths.items()}
+
+
+def repair(spark, tree, before, after):
+    base = Graph.of_edges(frame(spark, both_ways(before), "id string, neighbour string"))
     changed = [(*edge, edge in both_ways(after)) for edge in both_ways(before ^ after)]
-    revised = repair_paths(
-        graph,
-        frame(spark, paths.items(), "id string, path array<string>"),
-        frame(spark, changed, "id string, neighbour string, present boolean"),
-        MAX_HOPS,
-    )
-    return dict(revised.collect())
+    edits = frame(spark, changed, "id string, neighbour string, present boolean")
+    stored = frame(spark, [(end, *place) for end, place in tree.items()], "id string, hops long, parent_id string")
+    return {row.id: row[1:] for row in repair_tree(EditedGraph(base, edits), stored, edits, MAX_HOPS).collect()}
 
 
 @pytest.mark.parametrize("seed", range(3))
 def test_repaired_paths_are_as_short_as_those_of_a_new_search(spark, seed):
     chance, links = random.Random(seed), set(random_links(seed))
-    possible = sorted(links | set(random_links(seed + 100)))
-    paths = brute_force.shortest_paths(brute_force.undirected(links), "n0", MAX_HOPS)
+    possible, tree = sorted(links | set(random_links(seed + 100))), tree_of(links)
     for _ in range(3):
         before, links = links, links ^ set(chance.sample(possible, 14))
-        paths = {end: tuple(path) for end, path in (paths | repair(spark, paths, before, links)).items() if path}
-        expected = brute_force.shortest_paths(brute_force.undirected(links), "n0", MAX_HOPS)
-        assert {end: len(path) for end, path in paths.items()} == {end: len(path) for end, path in expected.items()}
-        for path in (paths[end] for end in paths.keys() - {"n0"}):
-            assert path[-2:] in both_ways(links) and paths[path[-2]] == path[:-1]
+        tree |= repair(spark, tree, before, links)
+        tree = {end: place for end, place in tree.items() if place[0] is not None}
+        assert {end: tree[end][0] for end in tree} == {end: hops for end, (hops, _) in tree_of(links).items()}
+        for end, (hops, parent) in tree.items():
+            assert end == "n0" or ((parent, end) in both_ways(links) and tree[parent][0] == hops - 1)
 
 
 def test_change_off_all_paths_revises_nothing(spark):
     links = {("t1", "n0"), ("t1", "n1"), ("t2", "n0"), ("t2", "n1")}
-    paths = brute_force.shortest_paths(brute_force.undirected(links), "n0")
-    assert repair(spark, paths, links, links - {("t2", "n1")}) == {}
+    assert repair(spark, tree_of(links), links, links - {("t2", "n1")}) == {}

@@ -4,11 +4,12 @@ import pytest
 
 from castweave.sources.files import publish_once, publish_table, publishing, visible_children
 from castweave.sources.keyed_table import KeyedTable
-from castweave.sources.reports import ReportStore, report_file_name, write_report_file
+from castweave.sources.reports import ReportStore, write_report_file
 from tests.builders import bag, frame, rows
 
 # Made up to try to leave the folder or to break the file system.
-AWKWARD_NAMES = ["../../Up_Out.txt", "/Root_A:B.txt", "A%2FB_\\.txt", "A/B_\\.txt", "😀" * 200 + "_X.txt"]
+AWKWARD_NAMES = ["../../Up_Out.txt", "/Root_A:B.txt", "A%2FB_\\.txt", "A/B_\\.txt", "😀" * 200 + "_X.txt", "_\x00.txt"]
+REPORTS = "report_name string, request_id long, report string"
 
 
 def test_failed_write_leaves_nothing_behind(spark, folder):
@@ -47,15 +48,35 @@ def test_reading_a_table_that_was_never_saved_says_so(spark, folder):
         KeyedTable(spark, folder, ["key"]).read()
 
 
-def test_report_files_stay_inside_their_folder(spark, folder):
-    for name in AWKWARD_NAMES:
-        write_report_file(spark, f"{folder}/a/b", name, "report")
-    assert [path.parent for path in Path(folder).rglob("*.txt")] == [Path(folder, "a/b")] * len(AWKWARD_NAMES)
-    assert report_file_name("ZoëO'Hara_BoJr..txt") == "ZoëO'Hara_BoJr..txt"
+def test_table_removes_only_old_folders_of_its_own(spark, folder):
+    KeyedTable(spark, folder, ["id"]).create(spark.range(1))
+    table = KeyedTable(spark, folder, ["id"], merges_per_base=1)
+    for number in range(1, 5):
+        before = table.read()
+        table.merge(spark.range(number, number + 1))
+        assert (before.count(), table.read().count()) == (number, number + 1)
+    assert len(visible_children(spark, folder)) == 4
+    assert table.obsolete_folders() == [f"{folder}/0000000000-base"]
+
+
+def test_report_files_stay_inside_their_folder_and_replace_only_their_namesakes(spark, folder):
+    plain, output = ["ZoëO'Hara_BoJr..txt", "zoëo'hara_[*]?.gz.txt"], Path(folder, "a b/é")
+    store = ReportStore(spark, f"{folder}/store")
+    store.save(frame(spark, [(name, 1, "née\n😀") for name in AWKWARD_NAMES + plain], REPORTS))
+    files = {row.report_name: row for row in store.hand_out(str(output)).collect()}
+    on_disk = {path: path.read_bytes() for path in Path(folder).rglob("*.txt")}
+    assert on_disk == {output / row.file_name: "née\n😀\n".encode() for row in files.values()}
+    assert len(on_disk) == len(AWKWARD_NAMES + plain) and [files[name].file_name for name in plain] == plain
+    assert {(row.content, row.byte_count) for row in files.values()} == {("née\n😀\n", 10)}
+
+    write_report_file(frame(spark, [(plain[0], 2, "No Connections Found")], REPORTS), str(output))
+    assert (output / plain[0]).read_bytes() == b"No Connections Found"
+    assert store.hand_out(str(output), plain[:1]).count() == 1
+    assert {path: path.read_bytes() for path in output.iterdir()} == on_disk
 
 
 def test_later_reports_replace_those_of_the_same_name_only(spark, folder):
-    schema, store = "report_name string, request_id long, report string", ReportStore(spark, folder)
+    schema, store = REPORTS, ReportStore(spark, folder)
     store.save(frame(spark, [(name, 1, "old") for name in AWKWARD_NAMES], schema))
     store.save(frame(spark, [(AWKWARD_NAMES[0], 2, "née\n😀")], schema))
     assert [store.fetch(name) for name in (*AWKWARD_NAMES[:2], "absent")] == ["née\n😀", "old", None]

@@ -99,6 +99,18 @@ def test_degrees_follow_shortcuts_detours_and_cuts(spark, feed):
     assert rows(feed(make_job, "credit_changes", undoing).result()) == bag()
 
 
+def test_one_edit_costs_the_degrees_of_a_large_graph_as_much_as_those_of_a_small_one(spark, folder, saved_rows):
+    written = []
+    for guests in (5, 500):
+        town = catalog(spark, [(f"t{i}", person) for i in range(guests) for person in ("nHost", f"n{i}")])
+        job = DegreeUpdates(spark, f"{folder}/{guests}", town, "nHost")
+        saved_rows.clear()
+        job.take_in(changes(spark, (1, 1, "remove", "t3", "nHost")), 0)
+        written.append((sum(saved_rows), spark.read.parquet(f"{folder}/{guests}/tree/*batch-0").count()))
+        assert rows(job.result()) == bag(("n3", 1, None))
+    assert written[0] == written[1]
+
+
 def test_each_request_is_answered_exactly_once(spark, feed):
     answerer = Answerer.of_catalog(catalog(spark, trail(2)))
     first = requests(spark, ("N0", "T0", "N1", "T0"))

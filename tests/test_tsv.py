@@ -7,7 +7,15 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from castweave.sources.tables import SCHEMAS
-from castweave.sources.tsv import accepted_records, drop_positions, read_tsv, rejected_lines, scan_lines, write_tsv
+from castweave.sources.tsv import (
+    accepted_records,
+    drop_positions,
+    project_tsv,
+    read_tsv,
+    rejected_lines,
+    scan_lines,
+    write_tsv,
+)
 from tests.builders import bag, dump_lines, frame, rows
 
 FIELDS = st.none() | st.text(st.characters(exclude_categories=["Cs"], exclude_characters="\t\r\n"), max_size=6)
@@ -25,10 +33,35 @@ def test_files_give_back_the_table_with_null_for_missing(spark, tmp_path_factory
 
 def test_header_is_optional_and_extra_fields_are_ignored(spark, folder):
     Path(folder, "ratings.tsv").write_text("id\trating\tvotes\nt1\t7.5\t12\textra\n")
-    assert rows(read_tsv(spark, folder, "ratings")) == bag(("t1", Decimal("7.5"), 12))
+    assert rows(read_tsv(spark, folder, "ratings")) == bag(("t1", Decimal("7.5"), 12, None))
     assert read_tsv(spark, folder, "ratings", header=False).count() == 2
 
 
+def test_each_file_loses_its_first_line_and_no_other(spark, folder):
+    Path(folder, "a.tsv").write_text("id\trating\tvotes\nt1\t7.5\t12\n")
+    Path(folder, "b.tsv").write_text("Short Header\nt2\t1.0\t5\n")
+    Path(folder, "c.tsv").write_text("t1\t7.5\t12\n" * 400)
+    Path(folder, "empty.tsv").write_text("")
+    in_small_blocks = spark.newSession()
+    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    assert rows(read_tsv(in_small_blocks, folder, "ratings").select("title_id")) == bag(*[("t1",)] * 400, ("t2",))
+
+
+def test_bad_numbers_keep_their_text(spark, folder):
+    Path(folder, "ratings.tsv").write_text("t1\t7,5\t3000000000\nt2\t\\N\t9\n")
+    assert rows(read_tsv(spark, folder, "ratings", header=False)) == bag(
+        ("t1", None, None, '{"average_rating":"7,5","num_votes":"3000000000"}'), ("t2", None, 9, None)
+    )
+
+
+def test_any_file_can_be_read_with_a_drop_list(spark, folder):
+    Path(folder, "any.tsv").write_text('k1\t\\N\tx\nk2\t" \tx\tmore\t\n')
+    assert rows(project_tsv(spark, folder, [2, 0], header=False)) == bag(("k1", ("\\N",)), ("k2", ('" ', "more", "")))
+    assert rows(project_tsv(spark, f"{folder}/any.tsv", [])) == bag(("k2", ("k2", '" ', "x", "more", "")))
+    with pytest.raises(SparkRuntimeException, match="fewer than 4 fields"):
+        project_tsv(spark, folder, [3], header=False).count()
+
+
 @pytest.mark.parametrize("short_row", ["t2\t6.0", ""])
 def test_short_row_fails_even_if_its_missing_field_is_not_used(spark, folder, short_row):
     Path(folder, "ratings.tsv").write_text(f"id\trating\tvotes\n{short_row}\nt1\t7.5\t12\n")
@@ -62,7 +95,7 @@ def test_each_line_gets_the_first_status_that_applies(lines):
 
 
 def test_lines_are_accepted_or_rejected_with_a_reason(lines):
-    assert rows(accepted_records(scan_lines(lines), "ratings", "line_id")) == bag((2, "t1", None, None))
+    assert rows(accepted_records(scan_lines(lines), "ratings", "line_id")) == bag((2, "t1", None, None, None))
     reasons = rejected_lines(scan_lines(lines)).select("line_id", "reason")
     assert rows(reasons) == bag((3, "short"), (4, "no_id"), (5, "no_id"), (6, "unknown_kind"))
 
