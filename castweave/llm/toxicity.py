@@ -7,37 +7,46 @@ costs one comparison with the landmarks per distinct word.
 
 from __future__ import annotations
 
+import random
 import re
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from castweave.llm.batches import Memo, offsets, ranges, score_column
+from castweave.llm.batches import Memo, offsets, ranges, run_starts, score_column
 from castweave.llm.string_kernel import Landmarks
 from castweave.llm.training import Examples, SampleBound, draw_examples, sigmoid
-from castweave.llm.words import Words, folded
+from castweave.llm.words import Words, folded, mix
 
 _STOPS = bytes.maketrans(b"!?\t\r", b"..  ")
 _PUNCTUATION = string.punctuation.encode()
 _SPELLED_OUT = re.compile(rb"(?<=\s)\w(?: \w){3,}(?!\S)")
 
-_MINING_ROUNDS = 3
+# An insult has this share of its uses in toxic texts, and it takes these log odds to call a word one at the outset.
+_INSULT_PURITY, _INSULT_LOG_ODDS = 0.95, 7.0
+
+_FITS = 3
+_DISGUISED_EVERY = 4
 _SLICE_BYTES = 3 << 20
 
 
 class Sentences:
-    """The sentences of some texts, as plain words: in lower case, without punctuation, and with gaps closed."""
+    """The sentences of some texts, as sets of plain words: in lower case, without punctuation, and with gaps closed."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         words = Words([self._plain(text) for text in texts])
-        self.words = words.strings(np.arange(len(words)))
-        self.firsts = words.line_starts()
-        self.lengths = np.diff(self.firsts, append=len(words))
-        self.owners = np.searchsorted(words.bounds, self.firsts, side="right") - 1
+        starts = words.line_starts()
+        numbers = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(starts, append=len(words)))
+        _, distinct = np.unique(numbers << np.uint64(36) | words.hashes >> np.uint64(28), return_index=True)
+        self.words = words.strings(distinct)
+        self.firsts = run_starts(numbers[distinct])
+        self.lengths = np.diff(self.firsts, append=len(distinct))
+        self.owners = np.searchsorted(words.bounds, starts, side="right") - 1
         self.texts = len(texts)
 
     @staticmethod
@@ -55,11 +64,11 @@ class Sentences:
         return order[places < count], places[places < count]
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text, the margins of its two worst sentences, between -1 and 1, and the share of toxic ones."""
-        evidence = np.full((self.texts, 2), -1.0)
+        """Per text, the damped margins of its two worst sentences, and the share of toxic ones."""
+        evidence = np.full((self.texts, 2), np.arcsinh(-1))
         worst, places = self.worst(margins, 2)
-        evidence[self.owners[worst], places] = np.clip(margins[worst], -1, 1)
-        toxic, total = (np.bincount(self.owners, weights, self.texts) for weights in (margins > 0, None))
+        evidence[self.owners[worst], places] = np.arcsinh(np.maximum(margins[worst], -1))
+        toxic, total = (np.bincount(self.owners, weights, self.texts) for weights in (sigmoid(6 * margins), None))
         return np.column_stack([evidence, np.sqrt(toxic / np.maximum(total, 1)), np.ones(self.texts)])
 
 
@@ -104,8 +113,9 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 def fit_machine(examples: Examples, landmark_count: int = 256) -> ToxicityModel:
     """Fit on sentences that take their labels from their texts.
 
-    All sentences of a harmless text are harmless, and the worst one of a toxic text is toxic.
-    Which that is, and which harmless ones are hard enough to learn from, is revised in each round.
+    All sentences of a harmless text are harmless. In a toxic text, those are toxic that have a word
+    which hardly occurs elsewhere or, if there is none, the worst one. Which that is, and which
+    harmless ones are hard enough to learn from, is revised after each fit.
     """
     sentences = Sentences(examples.texts)
     toxic = examples.labels[sentences.owners] == 1
@@ -113,24 +123,32 @@ def fit_machine(examples: Examples, landmark_count: int = 256) -> ToxicityModel:
         return ToxicityModel([b"-"], np.zeros(1), -1.0, np.array([0, 0, 0, examples.log_odds]))
     coded = sentences.words.dictionary_encode()
     vocabulary, tokens = np.array(coded.dictionary.to_pylist(), object), coded.indices.to_numpy()
-    word_scores, bias = _association(sentences, tokens, examples.labels), 0.0
+    word_scores = _insult_log_odds(sentences, tokens, toxic)
     chosen = np.argsort(-word_scores, kind="stable")[: landmark_count // 2]
     harmless = np.empty(0, np.int64)
-    margins = np.maximum.reduceat(word_scores[tokens], sentences.firsts)
-    for turn in range(_MINING_ROUNDS):
+    margins = np.maximum.reduceat(word_scores[tokens], sentences.firsts) - _INSULT_LOG_ODDS
+    suspected = np.flatnonzero(margins > 0)
+    unexplained = ~np.isin(sentences.owners, sentences.owners[suspected])
+    disguise = partial(_with_inserted_letter, chance=random.Random(0))
+    for turn in range(_FITS):
         if turn:
             # The harmless words that look worst become landmarks too, so that they can be told apart.
             uses = np.bincount(tokens[np.repeat(~toxic, sentences.lengths)], minlength=len(vocabulary))
             misleading = np.argsort(-np.maximum(word_scores, 0) ** 2 * np.sqrt(uses), kind="stable")
-            more = landmark_count // 2 // (_MINING_ROUNDS - 1)
+            more = landmark_count // 2 // (_FITS - 1)
             chosen = np.concatenate([chosen, misleading[~np.isin(misleading, chosen)][:more]])
         landmarks = Landmarks(vocabulary[chosen])
         worst, places = sentences.worst(margins, 3)
         harmless = np.union1d(harmless, worst[~toxic[worst]])
-        rows = np.concatenate([worst[toxic[worst] & (places == 0)], harmless])
+        witnesses = np.union1d(suspected, worst[(places == 0) & unexplained[worst]])
+        rows = np.concatenate([witnesses[toxic[witnesses]], harmless])
+        # Some sentences are learned a second time with a letter inserted into every word.
+        disguised = rows[::_DISGUISED_EVERY]
+        kernel = np.concatenate(
+            [_sentence_kernel(landmarks, sentences, *part) for part in [(rows, bytes), (disguised, disguise)]]
+        )
         whitening = landmarks.whitening()
-        kernel = _sentence_kernel(landmarks, sentences, rows)
-        weights, bias = _fit_svm(kernel @ whitening, np.where(toxic[rows], 1.0, -1.0))
+        weights, bias = _fit_svm(kernel @ whitening, np.where(toxic[np.concatenate([rows, disguised])], 1.0, -1.0))
         coefficients = whitening @ weights
         word_scores = landmarks.expansion(vocabulary, coefficients)
         margins = sentences.margins(word_scores[tokens], bias)
@@ -139,19 +157,32 @@ def fit_machine(examples: Examples, landmark_count: int = 256) -> ToxicityModel:
     return ToxicityModel(landmarks.words, coefficients, bias, calibration)
 
 
-def _association(sentences: Sentences, tokens: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per word, how much likelier a toxic text is to hold it than a harmless one. Rare words are held back."""
-    size = int(tokens.max()) + 1
-    texts, words = np.divmod(np.unique(np.repeat(sentences.owners, sentences.lengths) * size + tokens), size)
-    harmless, toxic = (np.bincount(words[labels[texts] == label], minlength=size) for label in (0, 1))
-    return toxic / (harmless * toxic.sum() / harmless.sum() + 1)
+def _insult_log_odds(sentences: Sentences, tokens: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Per word, how much better its uses fit an insult than a neutral word.
+
+    Uses in sentences with the same least word hash count once, so near copies of a text prove little.
+    """
+    settings = np.repeat(mix(np.minimum.reduceat(mix(tokens), sentences.firsts) + toxic), sentences.lengths)
+    _, uses = np.unique(settings + tokens.astype(np.uint64), return_index=True)
+    in_toxic = np.repeat(toxic, sentences.lengths)[uses]
+    toxic_uses, other_uses = (np.bincount(tokens[uses], weights) for weights in (in_toxic, ~in_toxic))
+    neutral = min(in_toxic.mean(), 0.9)
+    return toxic_uses * np.log(_INSULT_PURITY / neutral) + other_uses * np.log((1 - _INSULT_PURITY) / (1 - neutral))
+
+
+def _with_inserted_letter(word: bytes, chance: random.Random) -> bytes:
+    letters = word.decode()
+    at = chance.randint(1, max(len(letters) - 1, 1))
+    return (letters[:at] + chance.choice(string.ascii_lowercase) + letters[at:]).encode()
 
 
-def _sentence_kernel(landmarks: Landmarks, sentences: Sentences, rows: np.ndarray) -> np.ndarray:
+def _sentence_kernel(
+    landmarks: Landmarks, sentences: Sentences, rows: np.ndarray, spelling: Callable[[bytes], bytes]
+) -> np.ndarray:
     blocks = []
     for part in np.array_split(rows, len(rows) // 64 + 1):
         _, members = ranges(sentences.firsts[part], sentences.lengths[part])
-        kernel = landmarks.kernel(sentences.words.take(members).to_pylist())
+        kernel = landmarks.kernel([spelling(word) for word in sentences.words.take(members).to_pylist()])
         blocks.append(np.add.reduceat(kernel, offsets(sentences.lengths[part])[:-1]))
     return np.concatenate(blocks)
 
