@@ -37,8 +37,10 @@ def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], sch
     return frame.mapInArrow(apply, schema)
 
 
-def score_column(score: Callable[[Iterator[list[bytes]]], Iterator[np.ndarray]], text: Column, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A number per text. Each task passes `score` its texts slice by slice, and gets their numbers in the same steps."""
+def score_column(
+    score: Callable[[Iterator[list[bytes]]], Iterator[np.ndarray]], text: Column, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A number per text. Each task passes `score` its texts slice by slice, and gets their numbers likewise."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slices = (utf8(texts[rows]) for texts in batches for rows in text_slices(texts, slice_bytes))

@@ -42,7 +42,7 @@ def chunked(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """`embedding` has a row per byte and a last one that echoes add. `weights` has a row for means and one for maxima."""
+    """`embedding` has a row per byte and a last one that echoes add. `weights` has rows for means and maxima."""
 
     embedding: np.ndarray
     filters: np.ndarray

@@ -90,7 +90,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
     items = map_slices(item_rows, partial(_seeded, overlap=overlap), f"{DOC_KEY}, words array<long>, seeds array<long>")
     items = table_snapshot(items.toDF("item_key", "item", "seeds"))
     seeds = table_snapshot(
-        items.frame.select("item_key", F.size("item").alias("item_words"), F.posexplode("seeds").alias("position", "seed"))
+        items.frame.selectExpr("item_key", "size(item) AS item_words", "posexplode(seeds) AS (position, seed)")
     )
     suspects = _suspects(_valid_texts(documents), seeds, overlap)
     pairs = (
@@ -164,13 +164,16 @@ def _candidates(suspects: DataFrame, seeds: DataFrame, overlap: Overlap) -> Data
     common = table_snapshot(seeds.groupBy("seed").count().where(F.col("count") > _TEMPLATE_COUNT).drop("count"))
     templates = seeds.join(common.for_join(), "seed", "semi").groupBy("item_key", "item_words")
     granted = templates.agg(F.collect_list("position").alias("granted"))
-    granted = table_snapshot(granted.where(~overlap.within_reach(F.col("granted"), F.col("item_words"))).drop("item_words"))
-    telling = seeds.join(granted.frame.selectExpr("item_key", "explode(granted) AS position"), ["item_key", "position"], "anti")
+    harmless = ~overlap.within_reach(F.col("granted"), F.col("item_words"))
+    granted = table_snapshot(granted.where(harmless).drop("item_words"))
+    skipped = granted.frame.selectExpr("item_key", "explode(granted) AS position")
+    telling = table_snapshot(seeds.join(skipped, ["item_key", "position"], "anti"))
 
-    shared = suspects.selectExpr("doc_key", "explode(array_distinct(seeds)) AS seed").join(table_snapshot(telling).for_join(), "seed")
+    shared = suspects.selectExpr("doc_key", "explode(array_distinct(seeds)) AS seed").join(telling.for_join(), "seed")
     pairs = shared.groupBy("doc_key", "item_key", "item_words").agg(F.collect_list("position").alias("positions"))
     positions = F.expr("concat(positions, coalesce(granted, array()))")
-    hopeful = pairs.join(granted.for_join(), "item_key", "left").where(overlap.within_reach(positions, F.col("item_words")))
+    pairs = pairs.join(granted.for_join(), "item_key", "left")
+    hopeful = pairs.where(overlap.within_reach(positions, F.col("item_words")))
     return hopeful.select("doc_key", "item_key")
 
 

@@ -83,7 +83,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
     def with_order(ordered: Column) -> Column:
         reach = running(ordered["end"], F.greatest)
-        return let(F.struct(F.split(text, "").alias("characters"), reach.alias("reach")), lambda both: assemble(both.characters, ordered, both.reach))
+        both = F.struct(F.split(text, "").alias("characters"), reach.alias("reach"))
+        return let(both, lambda bound: assemble(bound.characters, ordered, bound.reach))
 
     longest_first = F.transform(
         spans, lambda own: F.struct(own.start.alias("start"), -own.end, own.end.alias("end"), own.value.alias("value"))

@@ -36,6 +36,8 @@ _COARSE, _FINE = 1.25, 2.5
 BLOCK_SETS = 128
 _USUAL_SHINGLES = 4096
 
+_SKETCHES = "id long, band int, differences long, segments array<long>"
+
 
 def similarity_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
@@ -72,7 +74,7 @@ def similarity_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that of the smallest `doc_id`, with all its columns. Blank texts are groups of their own."""
+    """One whole row of each group, that of the smallest `doc_id`. Blank texts are groups of their own."""
     firsts = similarity_groups(documents, similarity).where("is_first").select("doc_key")
     keyed = documents.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
     return keyed.join(firsts, "doc_key", "semi").groupBy("doc_key").agg(F.min("row").alias("row")).select("row.*")
@@ -107,11 +109,8 @@ def _sketches(ids: pa.Array, sets: list[np.ndarray], similarity: Similarity, fin
     }
 
 
-_SKETCHES = "id long, band int, differences long, segments array<long>"
-
-
 def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: `doc_key`, `n_shingles`, a `digest` of the set, and its `shingles` unless no other text can be a partner."""
+    """Per row: `doc_key`, `n_shingles`, a `digest` of the set, and its `shingles` if another text may be a partner."""
 
     def sketch(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -123,11 +122,12 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         own_segments = [dict(entries or ()) for entries in batch["own_segments"].to_pylist()]
+        hopes = [may_link(len(members), own) for members, own in zip(sets, own_segments)]
         return {
             "doc_key": batch["doc_key"],
             "n_shingles": pa.array([len(members) for members in sets], pa.int64()),
             "digest": pa.array([hashlib.sha256(members).digest()[:16] for members in sets], pa.binary()),
-            "shingles": long_lists([own if may_link(len(own), counts) else own[:0] for own, counts in zip(sets, own_segments)]),
+            "shingles": long_lists([members if linkable else members[:0] for members, linkable in zip(sets, hopes)]),
         }
 
     segments = map_slices(texts, sketch, _SKETCHES).select("id", "band", F.explode("segments").alias("segment"))
@@ -146,7 +146,8 @@ def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return _sketches(batch["id"], hash_arrays(batch["shingles"]), similarity, _FINE)
 
     sketches = table_snapshot(map_batches(sets.select("id", "shingles"), sketch, _SKETCHES)).frame
-    segments = sketches.selectExpr("id", "band", "size(segments) - differences - 1 AS spare", "explode(segments) AS segment")
+    spare = "size(segments) - differences - 1 AS spare"
+    segments = sketches.selectExpr("id", "band", spare, "explode(segments) AS segment")
     shared = table_snapshot(segments.groupBy("segment").count().where("count > 1"))
     commonness = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("count"), "segment"))
     ranked = segments.join(shared.for_join(), "segment").withColumn("commonness", commonness)
@@ -158,11 +159,12 @@ def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compare(sets: DataFrame, pivots: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """For each set `id` and tile in which it has links: how many rows they lead to, and a `neighbour` that they reach."""
+    """For each set `id` and tile in which it has links: how many rows they lead to, and a `neighbour` in reach."""
     members = sets.join(pivots, "id").withColumn("pivot", F.explode("pivots"))
     weights = sets.select("id", F.greatest(F.size("shingles") / _USUAL_SHINGLES, F.lit(1)).alias("weight"))
     sizes = weights.join(pivots, "id").select("weight", F.explode("pivots").alias("pivot"))
-    blocks = table_snapshot(sizes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_sets).alias("blocks")).where("blocks > 1"))
+    blocks = sizes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_sets).alias("blocks"))
+    blocks = table_snapshot(blocks.where("blocks > 1"))
     placed = (
         members.join(blocks.for_join(), "pivot", "left")
         .fillna(1, ["blocks"])

@@ -150,7 +150,8 @@ def fit_licence_model(
     templates = Templates(ngrams, notices, families)
 
     features = ngrams.find(background)
-    plain = [b"", *(text for row, text in enumerate(background) if templates.similarity(features, row) < min_similarity)]
+    plain = [text for row, text in enumerate(background) if templates.similarity(features, row) < min_similarity]
+    plain.insert(0, b"")
     # Words of a notice that are out of order are no notice.
     vocabulary = b" ".join(notices).split()
     jumbled = [b" x ".join(random.choice(vocabulary, random.integers(1, 12))) for _ in range(len(notices))]
@@ -159,7 +160,8 @@ def fit_licence_model(
         stated = notices + others + 3 * _framed(["x", "x License", "x Public License", "x License, Version 2.0"])
         labels = np.concatenate([families, np.ones(len(stated) - len(notices), np.int64)])
         embedded = [plain[random.integers(len(plain))] + b" x " + notice for notice in stated]
-        return ngrams.find(stated + embedded + harmless), np.concatenate([labels, labels, np.zeros(len(harmless), np.int64)])
+        labels = np.concatenate([labels, labels, np.zeros(len(harmless), np.int64)])
+        return ngrams.find(stated + embedded + harmless), labels
 
     weights, bias = _fit_softmax(*examples(seen, plain[0::2] + jumbled), len(ngrams), len(classes))
     model = LicenceModel(classes, ngrams, templates, weights, bias, 0.5, min_similarity)
@@ -194,5 +196,6 @@ def _calibrated(model: LicenceModel, features: Presence, labels: np.ndarray, fal
 
     temperature = min(np.geomspace(0.5, 4, 13), key=loss)
     strangers = _softmax(logits[labels == 1] / temperature)[:, 2:].max(axis=1)
-    needed = max(float(np.nextafter(np.quantile(strangers, 1 - false_naming, method="higher"), 1)), model.min_probability)
+    most_convincing = np.quantile(strangers, 1 - false_naming, method="higher")
+    needed = max(float(np.nextafter(most_convincing, 1)), model.min_probability)
     return replace(model, weights=model.weights / temperature, bias=model.bias / temperature, min_probability=needed)

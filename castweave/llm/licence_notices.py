@@ -21,13 +21,32 @@ NAMES = {
     "mit": ("MIT License", "MIT", "Expat License"),
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-style license"),
-    "gpl": ("GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
+    "gpl": (
+        "GNU General Public License",
+        "GNU General Public License, version 3",
+        "GNU GPL",
+        "GPL-2.0",
+        "GPL-3.0",
+        "GPLv2",
+        "GPLv3",
+    ),
     "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "LGPL-3.0"),
     "agpl": ("GNU Affero General Public License", "GNU Affero General Public License, version 3", "AGPL-3.0"),
     "mpl": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-    "cc-by": ("Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY 4.0", "CC BY 3.0"),
+    "cc-by": (
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+        "CC BY 4.0",
+        "CC BY 3.0",
+    ),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA"),
-    "cc-by-nc": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "CC BY-NC"),
+    "cc-by-nc": (
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA 4.0",
+        "CC BY-NC-ND 3.0",
+        "CC BY-NC",
+    ),
     "cc-by-nd": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC BY-ND"),
     "public-domain": ("CC0 1.0 Universal Public Domain Dedication", "CC0", "Unlicense"),
     "proprietary": ("proprietary license",),

@@ -36,7 +36,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
         return {"doc_id": batch["doc_id"], "findings": pa.array(model.findings(utf8(batch["text"])), _ARROW_FINDINGS)}
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ranked = F.transform("findings", lambda found: F.struct(found.family == UNKNOWN, -found.probability, found.alias("found")))
+    ranked = F.transform("findings", lambda own: F.struct(own.family == UNKNOWN, -own.probability, own.alias("found")))
     best = F.array_min(ranked)["found"]
     return map_slices(texts, scan, f"doc_id long, findings {_FINDINGS}").select(
         "doc_id",

@@ -13,14 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.llm.batches import offsets, ranges, text_slices, utf8
 from castweave.llm.best_fit import best_fit_decreasing
 from castweave.llm.corpus import whole_text
 from castweave.llm.tokenising import Encoder
-from castweave.plans.settings import shuffle_partitions
+from castweave.plans.skew import with_earlier_total
 from castweave.plans.snapshots import table_snapshot
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
@@ -71,25 +71,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled from 0 without gaps. Pieces of equal length are
     ordered by hash, which also mixes the sources within a sequence.
     """
-    spark = pieces.sparkSession
-    # Shards are ranges of the hash, so a third of all pieces may have one length, and their number changes no rank.
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "ids_crc32"), 33)
-    shard = F.shiftright(draw * shuffle_partitions(spark), 31)
-    saved = table_snapshot(pieces).frame.withColumn("shard", shard)
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    shards = table_snapshot(saved.groupBy("length", "shard").count().withColumn("earlier", earlier))
-
-    counts = dict(shards.frame.groupBy("length").sum("count").collect())
+    saved = table_snapshot(pieces).frame
+    counts = dict(saved.groupBy("length").count().collect())
     schema = "length long, first_rank long, first_bin long, per_bin long, filled long"
-    placements = spark.createDataFrame(best_fit_decreasing(counts, capacity), schema)
+    placements = pieces.sparkSession.createDataFrame(best_fit_decreasing(counts, capacity), schema)
     by_length = placements.groupBy("length").agg(F.collect_list(F.struct(*placements.columns[1:])).alias("placements"))
-
-    turn = F.row_number().over(Window.partitionBy("length", "shard").orderBy(draw, "doc_id", "piece", "ids_crc32"))
     placed = (
-        saved.withColumn("turn", turn)
-        .join(shards.for_join(), ["length", "shard"])
+        with_earlier_total(saved, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
         .join(F.broadcast(by_length), "length")
-        .withColumn("rank", F.expr("earlier + turn - 1"))
         .withColumn("run", F.expr("array_max(filter(placements, run -> run.first_rank <= rank))"))
     )
     return placed.selectExpr(
@@ -100,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id` of packed pieces: its `ids`, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
+    """Per `sequence_id` of packed pieces: its `ids` and, for attention masks, the pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).selectExpr(
         "sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"

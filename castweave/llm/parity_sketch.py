@@ -55,7 +55,7 @@ class Similarity:
         return keys + np.uint64(band)
 
     def links(self, sets: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-        """Which of the `wanted` pairs, a symmetric matrix, are linked. Only those with close sketches are counted out."""
+        """Which of the `wanted` pairs, a symmetric matrix, are linked. Only those with close sketches are verified."""
         sizes = np.array([len(members) for members in sets])
         totals = sizes[:, None] + sizes
         allowed = (100 - self.percent) * totals // (100 + self.percent)

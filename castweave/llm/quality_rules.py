@@ -73,7 +73,8 @@ def judge_quality(
     null is one. Strata with too few labels are tested as one, and say `pool`. Where nothing could
     be shown, as without labels, it is null and no rule rejects. Repeated rows count as one label.
     """
-    measures = measure_texts(documents.select("doc_id", "text", F.struct(F.col(stratum).alias("name")).alias("stratum")))
+    named_stratum = F.struct(F.col(stratum).alias("name")).alias("stratum")
+    measures = measure_texts(documents.select("doc_id", "text", named_stratum))
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     measured = table_snapshot(measures.withColumn("base_failed", F.expr(base_failed))).frame
     labelled = measured.where("NOT base_failed").join(known_labels(labels, "quality"), "doc_id").distinct()
@@ -87,7 +88,7 @@ def judge_quality(
     own = F.col("own").isNotNull()
     slack = F.when(own, F.col("slack")).otherwise(F.lit(slacks.facts["pool"]))
     failed_rule = F.when(worst["excess"] > slack, worst["rule"])
-    return measured.join(slacks.for_join().select("stratum", "slack", F.lit(True).alias("own")), "stratum", "left").select(
+    return measured.join(slacks.for_join().withColumn("own", F.lit(True)), "stratum", "left").select(
         *measured.drop("stratum").columns,
         (~F.col("base_failed") & failed_rule.isNull()).alias("kept"),
         failed_rule.alias("failed_rule"),

@@ -1,11 +1,13 @@
 """Ready-made corpus queries over a folder of tables, each a function of `(spark, folder)`.
 
 Each runs one operator over all `documents`, and reduces bulky results such as texts to digests.
+Where DuckDB SQL can state a query's result, a `.sql` file of the same name lies beside it.
 """
 
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ GOOD_QUALITY, TOXIC = 0.3, 0.5
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 
 
+def equivalent_sql(name: str) -> str:
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 

@@ -21,6 +21,7 @@ from castweave.plans.snapshots import table_snapshot
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
+REMOVED = "[REMOVED]"
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,16 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     tokens = table_snapshot(_tokens(exposed, disclosure)).frame
     revealing = table_snapshot(revealing_terms(texts, tokens, disclosure).select("term").distinct()).for_join()
 
-    generalised = revealing.select(F.col("term").alias("stem"), F.lit("[REMOVED]").alias("removal"))
-    hidden = tokens.join(revealing, "term").withColumn("stem", disclosure.stem(F.col("term"))).join(generalised, "stem", "left")
-    replacement = F.when(F.length("term") > disclosure.stem_length, F.coalesce("removal", "stem")).otherwise("[REMOVED]")
+    generalised = revealing.select(F.col("term").alias("stem"), F.lit(REMOVED).alias("removal"))
+    hidden = tokens.join(revealing, "term").withColumn("stem", disclosure.stem(F.col("term")))
+    hidden = hidden.join(generalised, "stem", "left")
+    replacement = F.when(F.length("term") > disclosure.stem_length, F.coalesce("removal", "stem")).otherwise(REMOVED)
     term_span = span(F.lit(TERM_KIND), F.col("start"), F.col("end"), replacement)
     per_document = hidden.groupBy("doc_key").agg(F.sort_array(F.collect_list(term_span)).alias("terms"))
 
     masks = F.transform("identifiers", lambda own: own.withField("value", F.format_string("[%s]", F.upper(own.kind))))
-    marked = exposed.join(per_document, "doc_key", "left").withColumn("spans", F.concat(masks, F.coalesce("terms", F.array())))
+    spans = F.concat(masks, F.coalesce("terms", F.array()))
+    marked = exposed.join(per_document, "doc_key", "left").withColumn("spans", spans)
     changed = marked.select("doc_key.doc_id", replace_spans(F.col("text"), F.col("spans")).alias("text"), "spans")
     return changed.union(scanned.where("size(identifiers) = 0").select("doc_key.doc_id", "text", "identifiers"))
 
@@ -100,7 +103,8 @@ def revealing_terms(texts: DataFrame, tokens: DataFrame, disclosure: Disclosure)
     """Each `term` or stem that reveals an `entity`, with the share that it `discloses`."""
     forms = F.explode(F.array("term", disclosure.stem(F.col("term")))).alias("term")
     beside = tokens.where("term IS NOT NULL").select("doc_key", "copies", "term", F.explode("nearby").alias("entity"))
-    per_text = beside.select("doc_key", "copies", "entity", forms).distinct().groupBy("entity", "term", "doc_key.text_hash")
+    per_document = beside.select("doc_key", "copies", "entity", forms).distinct()
+    per_text = per_document.groupBy("entity", "term", "doc_key.text_hash")
     pairs = per_text.agg(F.sum("copies").alias("copies")).groupBy("entity", "term")
     together = pairs.agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
     together = table_snapshot(together.where(F.col("texts") >= disclosure.min_texts)).frame
@@ -119,7 +123,8 @@ def revealing_terms(texts: DataFrame, tokens: DataFrame, disclosure: Disclosure)
 def _document_counts(texts: DataFrame, wanted: DataFrame, disclosure: Disclosure) -> DataFrame:
     """In how many of all documents each wanted `term` or stem occurs."""
     terms = texts.select(F.array_distinct(matches(F.lower("text"), TERM)).alias("terms"))
-    forms = terms.select(F.explode(F.concat("terms", F.array_distinct(F.transform("terms", disclosure.stem)))).alias("term"))
+    stems = F.array_distinct(F.transform("terms", disclosure.stem))
+    forms = terms.select(F.explode(F.concat("terms", stems)).alias("term"))
     wanted = table_snapshot(wanted)
     if wanted.is_small:
         forms = forms.join(wanted.for_join(), "term", "semi")

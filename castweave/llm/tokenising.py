@@ -59,7 +59,7 @@ class Encoder:
         return np.array(encoding.ids, np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode neighbours in one call where no token can span them, and part their ids by the bytes they stand for."""
+        """Encode neighbours in one call where no token can span them, and part the ids by their lengths in bytes."""
         data, bounds = b"".join(words.to_pylist()), offsets(pc.binary_length(words).to_numpy())
         ends_call = ~_token_ends(data)[bounds]
         ends_call[::_WORDS_PER_CALL] = ends_call[-1] = True

@@ -57,7 +57,8 @@ def held_out(folds: int = 5) -> Column:
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """One `label` per `doc_id`. Null ids, values other than 0 and 1, and ids that have both are left out."""
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("doc_id IS NOT NULL")
-    extremes = usable.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
+    marks = usable.where("label IN (0, 1)").groupBy("doc_id")
+    extremes = marks.agg(F.min("label").alias("label"), F.max("label").alias("most"))
     return extremes.where("label = most").drop("most")
 
 
@@ -79,7 +80,8 @@ def draw_texts(documents: DataFrame, ids: DataFrame, bound: SampleBound) -> tupl
 def draw_examples(documents: DataFrame, labels: DataFrame, column: str, bound: SampleBound) -> Examples:
     """A bounded sample for each label, so that the rare one is well represented."""
     labelled = table_snapshot(known_labels(labels, column).join(documents.select("doc_id"), "doc_id", "semi")).frame
-    samples, available = zip(*(draw_texts(documents, labelled.where(F.col("label") == label), bound) for label in (0, 1)))
+    classes = [labelled.where(F.col("label") == label) for label in (0, 1)]
+    samples, available = zip(*(draw_texts(documents, ids, bound) for ids in classes))
     drawn = [len(sample) for sample in samples]
     return Examples(samples[0] + samples[1], np.repeat([0, 1], drawn), _log_odds(available) - _log_odds(drawn))
 

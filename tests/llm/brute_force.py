@@ -24,7 +24,8 @@ def text_measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = windows_of(words, 8)
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered(windows, Counter(windows)))
+    repeated_words = len(covered(windows, Counter(windows)))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated_words
 
 
 def similarity_groups(rows, shingle_words, percent):
