@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castweave.plans.snapshots import Snapshot, table_snapshot
+from castweave.plans.snapshots import Snapshot, table_snapshot, temporary_steps
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -54,3 +56,10 @@ def heavy_step(frame: DataFrame) -> Snapshot:
     time.sleep(_CLEANER_SECONDS)
     collect_garbage()
     return step
+
+
+def concluded(compute: Callable[..., DataFrame], *arguments: object) -> Snapshot:
+    """Save the result of `compute`, and remove the steps that it saved on the way."""
+    outside = copy_context()
+    with temporary_steps():
+        return outside.run(heavy_step, compute(*arguments))

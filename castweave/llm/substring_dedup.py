@@ -8,7 +8,7 @@ the next arrival of the same walk compacts that path to one span, in a fixed num
 however long it is. The spans are then read at their source coordinates and compared.
 
 Nodes are counted by partial aggregates and looked up in saved tables, so a passage that a third
-of all documents hold never gathers in one task.
+of all documents hold never gathers in one task. All these tables grow with the corpus, and none is broadcast.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castweave.llm.batches import flat_fields, map_slices, offsets, ranges, run_starts, utf8
-from castweave.llm.corpus import DOC_KEY, heavy_step, keyed_texts
+from castweave.llm.corpus import DOC_KEY, concluded, heavy_step, keyed_texts
 from castweave.llm.words import RollingHash, Words
-from castweave.plans.snapshots import Snapshot, table_snapshot
+from castweave.plans.snapshots import table_snapshot
 
 # Stands in for the word before the first and after the last one of a text.
 _NO_WORD = np.iinfo(np.int64).min
@@ -38,8 +38,8 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     in the same document too; no copy is spared. Shorter texts lose nothing, and null or blank
     ones become empty. Rows that agree in id and text are one document, not copies of each other.
     """
-    spans = table_snapshot(_per_document(repeated_spans(documents, window)))
-    marked = keyed_texts(documents).join(spans.for_join(), "doc_key", "left")
+    spans = concluded(lambda: _per_document(repeated_spans(documents, window))).frame
+    marked = keyed_texts(documents).join(spans, "doc_key", "left")
     return map_slices(marked, _without_spans, "doc_id long, n_words long, n_removed long, text string")
 
 
@@ -47,38 +47,29 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     """Each occurrence of a repeated nonbranching path: `digest`, `doc_key`, `start` and `end` in words, exclusive."""
     if window < 2:
         raise ValueError("an edge needs a window of at least two words")
-    node_words = window - 1
-    suspects = _suspects(keyed_texts(documents), node_words)
-    visits = map_slices(
-        suspects,
-        partial(_visits, node_words=node_words),
-        f"node long, {DOC_KEY}, position int, word_in long, word_out long",
-    )
-    paths = _compacted(_junction_visits(visits), node_words)
-    sources = suspects.drop("spans").join(_per_document(paths), "doc_key")
+    texts, node_words = keyed_texts(documents), window - 1
+    suspects = texts.join(concluded(_branching_stretches, texts, node_words).frame, "doc_key")
+    # A number is a shorter name for a walk than its key, and there is a row for every step of it.
+    walks = heavy_step(suspects.dropDuplicates(["doc_key"]).withColumn("walk", F.monotonically_increasing_id())).frame
+    sources = walks.drop("spans").join(concluded(_compacted, walks, node_words).frame, "walk")
     read = heavy_step(map_slices(sources, _digests, f"digest binary, {DOC_KEY}, start int, end int")).frame
-    return _recurring(read, "digest")
+    unconfirmed = table_snapshot(read.groupBy("digest").count().where("count = 1"))
+    return read.join(unconfirmed.for_join(), "digest", "anti")
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+def _per_document(spans: DataFrame, key: str = "doc_key") -> DataFrame:
+    return spans.groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _recurring(saved: DataFrame, *keys: str) -> DataFrame:
-    """The rows that share their `keys` with another row."""
-    shared = saved.groupBy(*keys).count().where("count > 1").drop("count")
-    return saved.join(table_snapshot(shared).for_join(), list(keys), "semi")
-
-
-def _branching(visits: DataFrame, place: str, ways: list[str]) -> Snapshot:
+def _branching(visits: DataFrame, place: str, ways: list[str]) -> DataFrame:
     """Each `place` with several visits that differ in one of the `ways`, or of which one begins or ends a text."""
     varies = [(F.min(way) != F.max(way)) | (F.min(way) == _NO_WORD) for way in ways]
     places = visits.groupBy(place).agg(((F.count("*") > 1) & reduce(or_, varies)).alias("branches"))
-    return heavy_step(places.where("branches").select(place))
+    return heavy_step(places.where("branches").select(place)).frame
 
 
-def _suspects(texts: DataFrame, node_words: int) -> DataFrame:
-    """The documents that may visit a junction, with the `spans` of those positions.
+def _branching_stretches(texts: DataFrame, node_words: int) -> DataFrame:
+    """Each `doc_key` that may visit a junction, with the `spans` of those positions.
 
     Equal nodes have equal minimisers. If all stretches around a minimiser hold the same words, and
     have the same word on either side, no walk branches there and their nodes need not be counted.
@@ -86,23 +77,22 @@ def _suspects(texts: DataFrame, node_words: int) -> DataFrame:
     """
     schema = f"minimiser long, wording long, {DOC_KEY}, start int, end int"
     stretches = table_snapshot(map_slices(texts, partial(_stretches, node_words=node_words), schema)).frame
-    branching = _branching(stretches, "minimiser", ["wording"])
-    spans = heavy_step(_per_document(stretches.join(branching.for_join(), "minimiser", "semi")))
-    suspects = texts.join(spans.for_join(), "doc_key")
-    return heavy_step(suspects.dropDuplicates(["doc_key"])).frame
+    return _per_document(stretches.join(_branching(stretches, "minimiser", ["wording"]), "minimiser", "semi"))
 
 
-def _junction_visits(visits: DataFrame) -> DataFrame:
-    """The visits of junctions. An edge is named by its node and the word that it adds, `word_in` or `word_out`."""
+def _compacted(walks: DataFrame, node_words: int) -> DataFrame:
+    """Per `walk`, the `spans` of its repeated paths. An edge is named by its node and the word that it adds."""
+    schema = "node long, walk long, position int, word_in long, word_out long"
+    visits = map_slices(walks, partial(_visits, node_words=node_words), schema)
     junctions = _branching(visits, "node", ["word_in", "word_out"])
-    turn = F.row_number().over(Window.partitionBy("doc_key").orderBy("position"))
-    return heavy_step(visits.drop("word_in").join(junctions.for_join(), "node", "semi").withColumn("turn", turn)).frame
+    turn = F.row_number().over(Window.partitionBy("walk").orderBy("position"))
+    stops = heavy_step(visits.drop("word_in").join(junctions, "node", "semi").withColumn("turn", turn)).frame
 
-
-def _compacted(junction_visits: DataFrame, node_words: int) -> DataFrame:
-    departures = _recurring(junction_visits, "node", "word_out").selectExpr("doc_key", "turn", "position AS start")
-    arrivals = junction_visits.selectExpr("doc_key", "turn - 1 AS turn", f"position + {node_words} AS end")
-    return departures.join(arrivals, ["doc_key", "turn"])
+    edges = stops.groupBy("node", "word_out").agg(F.count("*").alias("uses"), F.min("walk"), F.min("turn"))
+    unrepeated = edges.where("uses = 1").select("min(walk)", "min(turn)").toDF("walk", "turn")
+    departures = stops.selectExpr("walk", "turn", "position AS start").join(unrepeated, ["walk", "turn"], "anti")
+    arrivals = stops.selectExpr("walk", "turn - 1 AS turn", f"position + {node_words} AS end")
+    return _per_document(departures.join(arrivals, ["walk", "turn"]), "walk")
 
 
 def _stretches(batch: pa.RecordBatch, node_words: int) -> dict:
@@ -145,7 +135,7 @@ def _visits(batch: pa.RecordBatch, node_words: int) -> dict:
     at, hashes = words.bounds[rows] + positions, np.append(words.hashes.view(np.int64), _NO_WORD)
     return {
         "node": RollingHash(words.hashes).windows(node_words)[at].view(np.int64),
-        "doc_key": batch["doc_key"].take(rows),
+        "walk": batch["walk"].take(rows),
         "position": positions.astype(np.int32),
         "word_in": np.where(positions > 0, hashes[at - 1], _NO_WORD),
         "word_out": np.where(positions + node_words < words.counts[rows], hashes[at + node_words], _NO_WORD),
