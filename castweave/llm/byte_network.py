@@ -63,13 +63,13 @@ class ByteNetwork:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         documents = [chunked(text) for text in texts]
-        peaks = np.concatenate([block.max(axis=2).T for block in self._convolved(np.concatenate(documents))])
+        peaks = np.concatenate([block.max(axis=2) for block in self._convolved(np.concatenate(documents))])
         return self._combined(peaks, np.array([len(chunks) for chunks in documents]))[-1]
 
     def gradients(self, documents: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy of chunked texts. Only the best position of each filter in each chunk has one."""
         chunks, counts = np.concatenate(documents), np.array([len(chunks) for chunks in documents])
-        best = np.concatenate([block.argmax(axis=2).T for block in self._convolved(chunks)])
+        best = np.concatenate([block.argmax(axis=2) for block in self._convolved(chunks)])
         symbols = chunks[np.arange(len(chunks))[:, None, None], best[:, :, None] + np.arange(WIDTH)]
         windows = self._symbol_vectors().take(symbols, axis=0).reshape(len(chunks), FILTERS, -1)
         active, pooled, probabilities = self._combined(np.einsum("cfw,fw->cf", windows, self.filters), counts)
@@ -98,13 +98,13 @@ class ByteNetwork:
         return np.vstack([plain, plain + echo, np.zeros_like(echo)])
 
     def _convolved(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
-        """The responses by filter, chunk and position, for a few chunks at a time."""
+        """The responses by chunk, filter and position, for a few chunks at a time."""
         vectors = self._symbol_vectors()
         for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
             block = chunks[first : first + _CHUNKS_AT_ONCE]
             embedded = vectors.take(block, axis=0).reshape(len(block), -1)
             windows = sliding_window_view(embedded, WIDTH * CHANNELS, axis=1)[:, ::CHANNELS].copy()
-            yield (self.filters @ windows.reshape(-1, WIDTH * CHANNELS).T).reshape(FILTERS, len(block), -1)
+            yield self.filters @ windows.mT
 
     def _combined(self, peaks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The activations per chunk, their mean and maximum per text, and the probability of each text."""
