@@ -57,12 +57,9 @@ def connect_people(
     earlier one. A request whose people are not both known has no report.
     """
     answerer = open_graph(read_lines(spark, graph_folder), strict=strict, quarantine_folder=quarantine_folder)
-    request = spark.range(1, numPartitions=1).select(
-        F.col("id").alias("request_id"),
-        F.lit(source_name).alias("source_name"),
-        F.lit(source_title).alias("source_title"),
-        F.lit(target_name).alias("target_name"),
-        F.lit(target_title).alias("target_title"),
+    request = spark.sql(
+        "VALUES (0L, ?, ?, ?, ?) AS request (request_id, source_name, source_title, target_name, target_title)",
+        args=[source_name, source_title, target_name, target_title],
     )
     answer = snapshot(_answer_table(answerer, request, max_degrees).drop("request_id")).frame
     if report_folder is not None:

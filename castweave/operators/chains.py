@@ -76,7 +76,8 @@ def path_between(graph: Graph, source: DataFrame, target: DataFrame, max_hops: i
 
 def shortest_path(graph: Graph, source: DataFrame, target_id: object, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """The `id` at each `hop` of `path_between`; no rows if the target is out of reach."""
-    path = path_between(graph, source, source.select(F.lit(target_id).alias("id")), max_hops)
+    target = source.sparkSession.sql("VALUES (?) AS target (id)", args=[target_id])
+    path = path_between(graph, source, target, max_hops)
     return path.select(F.posexplode("path")).selectExpr("bigint(pos) AS hop", "col AS id")
 
 

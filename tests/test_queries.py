@@ -1,6 +1,6 @@
 """Every ready-made query that has equivalent SQL returns what DuckDB computes from the same tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import UTC, datetime
 
 import duckdb
@@ -9,24 +9,49 @@ import pytest
 from castweave.queries import find_queries
 from castweave.queries.sql import equivalent_sql, has_sql
 from castweave.sources.tables import SCHEMAS
+from tests.plans import PlanLog
 
 QUERIES_WITH_SQL = {name: query for name, query in find_queries().items() if has_sql(name)}
 
 
+@pytest.fixture(scope="module", params=["small_tables", "odd_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def database(small_tables):
+def database(tables):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{small_tables}/{name}.parquet").create_view(name)
+            connection.read_parquet(f"{tables}/{name}.parquet").create_view(name)
         yield connection
 
 
 @pytest.fixture(scope="module")
-def started(request, spark, small_tables):
-    """The selected queries, run side by side: one alone would leave most cores waiting for its next small job."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(QUERIES_WITH_SQL[name], spark, small_tables) for name in names}
+def all_plans():
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        yield PlanLog(monkeypatch)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, tables, small_tables, all_plans):
+    """The selected queries, run side by side: one alone would leave most cores waiting for its next small job.
+
+    On the odd tables they run without broadcasts, as they would on large ones.
+    """
+    session = spark.newSession()
+    if tables != small_tables:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(name):
+        result = QUERIES_WITH_SQL[name](session, tables)
+        all_plans.add(result)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(case["name"] for case in selected if "name" in case)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -36,15 +61,16 @@ def comparable(rows):
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(started, database, name, capsys):
-    result, expected = started[name].result(), database.sql(equivalent_sql(name))
-    assert result.columns == expected.columns
+def test_query_matches_its_sql(started, database, name):
+    (columns, found), expected = started[name].result(), database.sql(equivalent_sql(name))
+    assert columns == expected.columns
     tolerant = [
         [pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value for value in row]
         for row in comparable(expected.fetchall())
     ]
-    assert comparable(result.collect()) == tolerant
+    assert comparable(found) == tolerant
+
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if operator in plan]
+def test_no_step_of_any_query_has_a_cross_join_or_runs_python_row_by_row(started, all_plans):
+    wait(started.values())
+    assert all_plans.with_cross_joins() == all_plans.with_row_udfs() == []
