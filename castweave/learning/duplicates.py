@@ -113,7 +113,7 @@ def _namesake_profiles(catalog: Catalog, graph: LinkGraph) -> DataFrame:
 
 
 def _could_match(share: Column, namesakes: Column, same_birth_year: Column) -> Column:
-    """Whether `_evidence` can be positive if the least prolific common collaborator has met this share of all people."""
+    """Whether `_evidence` can be positive if the least prolific common collaborator has met this share of people."""
     most = SHARED_PROFESSION + ADJOINING_CAREERS + F.when(same_birth_year, SAME_BIRTH_YEAR).otherwise(0.0)
     return F.ln(share * namesakes) <= most
 

@@ -53,7 +53,7 @@ class Graph:
         return self.sides[0].frame.withColumnsRenamed({"id": "person_id", "neighbour": "title_id"})
 
     def reversed(self) -> Graph:
-        """The graph with every edge turned round, for a walk that may start at either kind of vertex."""
+        """The graph with every edge reversed, for a walk that may start at either kind of vertex."""
         return Graph([self.edges.selectExpr("neighbour AS id", "id AS neighbour")], self.symmetric)
 
     def follow(self, vertices: Snapshot, hops: int) -> DataFrame:
