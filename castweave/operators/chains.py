@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +21,26 @@ from castweave.operators.traversal import (
     people_levels,
     sweep_back,
 )
-from castweave.plans.snapshots import Snapshot, snapshot
+from castweave.plans.snapshots import Snapshot, snapshot, union_all
 
 _COUNT = "decimal(38, 0)"
 _ONE_CHAIN = f"CAST(1 AS {_COUNT}) AS chain_count"
 _COUNT_CHAINS = {"chain_count": "sum(chain_count)"}
-_NEW_PATH = "array(id) AS path"
 _SMALLEST_PARENTS = {"path": "array_append(min_by(path, id), neighbour)"}
-_SMALLEST_WAY_BACK = {"path": "array_append(min(path), neighbour)"}
+
+# The two halves of a path that is searched from both ends, each written from the target's side, and how they grow.
+_HALVES = {
+    "source_half": "array_prepend(source_half, neighbour)",
+    "target_half": "array_append(target_half, neighbour)",
+}
+_BEST_HALVES = [f"min(struct({half} IS NULL, size({half}), {half})).{half} AS {half}" for half in _HALVES]
+# A step has a fixed cost, so a level of up to this many vertices does not wait for its turn.
+_TINY_LEVEL = 200
 
 
 def distances(graph: Graph, source: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """Every `id` within reach, with its `hops`, its smallest parent and the `path` along such parents."""
-    levels = breadth_first(graph, source.selectExpr("id", _NEW_PATH), max_hops, _SMALLEST_PARENTS)
+    levels = breadth_first(graph, source.selectExpr("id", "array(id) AS path"), max_hops, _SMALLEST_PARENTS)
     return all_levels(levels).selectExpr("id", "hops", "try_element_at(path, -2) AS parent_id", "path")
 
 
@@ -47,31 +56,31 @@ def path_between(graph: Graph, source: DataFrame, target: DataFrame, max_hops: i
     A search starts at each end, and the one with the smaller level takes the next hop. They meet
     in the middle, long before either has seen the whole graph. Ids must be unique across both kinds.
     """
-    rims: dict[bool, Snapshot] = {}
-
-    def save(forward: bool, level: DataFrame, hops: int) -> Snapshot:
-        other = rims.get(not forward)
-        far = level.where("false") if other is None else other.for_join().select("id", "path")
-        rims[forward] = snapshot(level.join(far.toDF("id", "far_path"), "id", "left"), met=F.count("far_path"))
-        return rims[forward]
-
-    searches = {
-        forward: breadth_first(edges, end.selectExpr("id", _NEW_PATH), max_hops, carry, partial(save, forward))
-        for forward, edges, end, carry in [
-            (True, graph, source, _SMALLEST_PARENTS),
-            (False, graph.reversed(), target, _SMALLEST_WAY_BACK),
-        ]
-    }
-    for forward in searches:
-        next(searches[forward])
-    hops = 0
-    while all(rim.rows for rim in rims.values()) and not rims[forward].facts["met"] and hops != max_hops:
-        forward, hops = rims[True].rows <= rims[False].rows, hops + 1
-        next(searches[forward], None)
-
-    there, back = ("path", "far_path") if forward else ("far_path", "path")
-    meeting = rims[forward].frame.where("far_path IS NOT NULL").orderBy(back).limit(1)
-    return meeting.selectExpr(f"concat({there}, reverse(array_remove({back}, id))) AS path")
+    graphs, hops = dict(zip(_HALVES, (graph, graph.reversed()))), dict.fromkeys(_HALVES, 0)
+    offers = [source.selectExpr("id", "array(id)", "NULL"), target.selectExpr("id", "NULL", "array(id)")]
+    growing, levels, rims = list(_HALVES), [], {}
+    while True:
+        is_new = {half: F.array_size(half) > hops[half] for half in growing}
+        known = union_all([rows.toDF("id", *_HALVES) for rows in offers + levels]).groupBy("id")
+        best = known.agg(*map(F.expr, _BEST_HALVES))
+        sizes = {half: F.count_if(new) for half, new in is_new.items()}
+        level = snapshot(best.where(reduce(or_, is_new.values())), met=F.expr(f"count({', '.join(_HALVES)})"), **sizes)
+        levels.append(level.frame)
+        for half in growing:
+            rims[half] = replace(level, frame=level.frame.where(is_new[half]), rows=level.facts[half])
+
+        smaller, larger = sorted(_HALVES, key=lambda half: rims[half].rows)
+        growing = [smaller, larger] if rims[larger].rows <= _TINY_LEVEL else [smaller]
+        growing = growing if max_hops is None else growing[: max_hops - sum(hops.values())]
+        if level.facts["met"] or not rims[smaller].rows or not growing:
+            whole = level.frame.dropna().selectExpr("concat(target_half, array_remove(source_half, id)) AS path")
+            return whole.orderBy(F.size("path"), "path").limit(1).select(F.reverse("path").alias("path"))
+        offers = [_extended(graphs[half].follow(rims[half], hops[half]), half) for half in growing]
+        hops |= {half: hops[half] + 1 for half in growing}
+
+
+def _extended(edges: DataFrame, growing: str) -> DataFrame:
+    return edges.selectExpr("neighbour", *(longer if half == growing else "NULL" for half, longer in _HALVES.items()))
 
 
 def shortest_path(graph: Graph, source: DataFrame, target_id: object, max_hops: int | None = MAX_HOPS) -> DataFrame:
@@ -137,7 +146,7 @@ def best_known_chains(
         "weakest_votes": f"max({strength})",
         "path": f"array_append(min_by(path, struct(-{strength}, id)), neighbour)",
     }
-    seeds = source.selectExpr("id", "bigint(NULL) AS weakest_votes", _NEW_PATH)
+    seeds = source.selectExpr("id", "bigint(NULL) AS weakest_votes", "array(id) AS path")
     return people_levels(breadth_first(LinkGraph(voted), seeds, hop_limit(max_degrees), carry)).where("degrees > 0")
 
 
