@@ -5,10 +5,8 @@
 2. Equal sets become one, however many copies there are.
 3. By the pigeonhole principle, similar sets share one of their rarest `differences + 1` segments.
    Taking the rarest keeps boilerplate from bringing unrelated texts together.
-4. The sets that share such a segment gather around the first of them, their pivot. They are
-   compared in tiles of bounded size: by Hamming distance first, then exactly.
-
-A tile returns a count of links and one edge per set, so pairs never become rows.
+4. The sets that share such a segment gather around the first of them, their pivot, and are
+   compared there by Hamming distance and then exactly (`neighbourhoods`).
 """
 
 from __future__ import annotations
@@ -22,44 +20,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castweave.llm.batches import hash_arrays, long_lists, map_batches, map_slices, run_starts, utf8
-from castweave.llm.corpus import DOC_KEY, doc_key, heavy_step, keyed_texts
-from castweave.llm.parity_sketch import Similarity, intersection_sizes
+from castweave.llm.corpus import DOC_KEY, concluded, doc_key, heavy_step, keyed_texts
+from castweave.llm.neighbourhoods import BLOCK_SETS, Neighbourhoods
+from castweave.llm.parity_sketch import Similarity
 from castweave.llm.words import RollingHash, Words
 from castweave.operators.components import component_labels
-from castweave.plans.settings import shuffle_partitions
 from castweave.plans.snapshots import table_snapshot
 
 # Segments per allowed difference. Coarse ones are cheap enough for every text; fine ones see past more boilerplate.
 _COARSE, _FINE = 1.25, 2.5
 
-# A side of a tile holds about this many sets, or fewer where they exceed `_USUAL_SHINGLES`.
-BLOCK_SETS = 128
-_USUAL_SHINGLES = 4096
-
 _SKETCHES = "id long, band int, differences long, segments array<long>"
 
 
 def similarity_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id`, `n_links`, `doc_key` and `is_first`.
+    """Per row: `doc_id`, `n_shingles`, `component_id`, `doc_key` and `is_first`.
 
     Words are split at white space, with A-Z lower-cased. A text of fewer words than a shingle is
-    one shingle, and a null or blank one is linked with nothing. `n_links` counts the other rows
-    that a row is linked with, its own repeats among them. `component_id` is the smallest `doc_id`
-    that links lead to, null only if all are null, and `is_first` marks that document.
+    one shingle, a null or blank one is linked with nothing, and a tie at the threshold is a link.
+    `component_id` is the smallest `doc_id` that links lead to, null only if all are null, and
+    `is_first` marks that document. Repeated rows are copies of each other.
+
+    `count_links` adds `n_links`, the number of other rows that a row is linked with. Unlike the
+    groups, that takes a comparison of every two different texts in a group of near copies.
     """
-    rows = heavy_step(_shingled(keyed_texts(documents), similarity)).frame
+    rows = concluded(_shingled, keyed_texts(documents), similarity).frame
     distinct = rows.where("n_shingles > 0").groupBy("digest").agg(
         F.count("*").alias("copies"), _first("doc_key"), F.first("shingles").alias("shingles")
     )
     sets = table_snapshot(distinct.withColumn("id", F.monotonically_increasing_id())).frame
-    hopeful = sets.where("size(shingles) > 0").select("id", "copies", "shingles")
-    found = table_snapshot(_compare(hopeful, _pivots(hopeful, similarity), similarity, block_sets)).frame
+    hopeful, vertices = sets.where("size(shingles) > 0"), sets.drop("shingles")
+    neighbourhoods = Neighbourhoods(hopeful, concluded(_pivots, hopeful, similarity).frame, similarity, block_sets)
+    members = _with_links(vertices, neighbourhoods.all_links()) if count_links else neighbourhoods.components(vertices)
 
-    members = component_labels(sets.drop("shingles"), found)
-    counted = members.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-    members = table_snapshot(counted).frame
     firsts = table_snapshot(members.groupBy("component").agg(_first("first")))
     classes = members.drop("first").join(firsts.for_join(), "component")
     first = F.coalesce("first", "doc_key")
@@ -67,9 +62,9 @@ def similarity_groups(
         "doc_key.doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),
-        F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"),
         "doc_key",
         (first == F.col("doc_key")).alias("is_first"),
+        *([F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")] if count_links else []),
     )
 
 
@@ -80,6 +75,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return keyed.join(firsts, "doc_key", "semi").groupBy("doc_key").agg(F.min("row").alias("row")).select("row.*")
 
 
+def _with_links(sets: DataFrame, links: DataFrame) -> DataFrame:
+    totals = links.groupBy("id").agg(F.sum("links").alias("links"))
+    return table_snapshot(component_labels(sets, links).join(totals, "id", "left")).frame
+
+
 def _first(key: str) -> Column:
     return F.min_by(key, F.struct(F.col(key)["doc_id"].isNull(), key)).alias("first")
 
@@ -155,54 +155,4 @@ def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     buckets = rarest.groupBy("segment").agg(F.min("id").alias("pivot"), F.count("*").alias("sets")).where("sets > 1")
     gathered = rarest.join(table_snapshot(buckets.drop("sets")).for_join(), "segment")
-    return heavy_step(gathered.groupBy("id").agg(F.collect_set("pivot").alias("pivots"))).frame
-
-
-def _compare(sets: DataFrame, pivots: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """For each set `id` and tile in which it has links: how many rows they lead to, and a `neighbour` in reach."""
-    members = sets.join(pivots, "id").withColumn("pivot", F.explode("pivots"))
-    weights = sets.select("id", F.greatest(F.size("shingles") / _USUAL_SHINGLES, F.lit(1)).alias("weight"))
-    sizes = weights.join(pivots, "id").select("weight", F.explode("pivots").alias("pivot"))
-    blocks = sizes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_sets).alias("blocks"))
-    blocks = table_snapshot(blocks.where("blocks > 1"))
-    placed = (
-        members.join(blocks.for_join(), "pivot", "left")
-        .fillna(1, ["blocks"])
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr(
-            "pivot",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-            "block",
-            "id",
-            "copies",
-            "filter(pivots, earlier -> earlier < pivot) AS earlier_pivots",
-            "shingles",
-        )
-    )
-    tile = ["pivot", "low", "high"]
-    tiles = placed.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(lambda table: _tile_links(table, similarity), "id long, neighbour long, links long")
-
-
-def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    ids, blocks, copies = (tile[name].to_numpy() for name in ("id", "block", "copies"))
-    sides = ids if tile["low"][0] == tile["high"][0] else blocks
-    # A pair that has several pivots in common is left to the first of them.
-    unseen = intersection_sizes(hash_arrays(tile["earlier_pivots"].combine_chunks())) == 0
-    linked = unseen & (sides[:, None] != sides)
-    if linked.any():
-        linked = similarity.links(hash_arrays(tile["shingles"].combine_chunks()), linked)
-    found = pa.table({"id": ids, "neighbour": ids[_roots(linked, np.argsort(ids))], "links": linked @ copies})
-    return found.filter(linked.any(axis=1))
-
-
-def _roots(linked: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row in `order` that it is connected with."""
-    roots = np.full(len(linked), -1)
-    for root in order:
-        reached = [root] if roots[root] < 0 else []
-        while len(reached):
-            roots[reached] = root
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    return roots
+    return gathered.groupBy("id").agg(F.collect_set("pivot").alias("pivots"))

@@ -1,4 +1,4 @@
--- Every document with its group and its links, where a link is 90% of the three-word shingles in common.
+-- Every document with its group, where a link is 90% of the three-word shingles in common.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                                       '[^\x20\x09-\x0D]+') AS words
@@ -18,6 +18,6 @@ reach(doc_id, reached_id) AS (
     UNION
     SELECT reach.doc_id, other_id FROM reach JOIN links ON links.doc_id = reached_id)
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
-       min(reached_id) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
+       min(reached_id) AS component_id
 FROM reach
 GROUP BY doc_id

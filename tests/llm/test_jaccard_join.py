@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from castweave.llm.jaccard_join import similarity_groups
+from castweave.llm.neighbourhoods import Neighbourhoods
 from castweave.llm.parity_sketch import Similarity, hamming_distances
 from castweave.llm.words import mix
 from tests.builders import bag, rows
@@ -32,15 +33,34 @@ def hashed(numbers):
     return np.sort(mix(np.array(numbers)))
 
 
-@pytest.mark.parametrize(("shingle_words", "percent", "block_sets"), [(3, 90, 128), (5, 80, 3)])
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark, request, shingle_words, percent, block_sets):
+@pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(3, 90), 128), (Similarity(5, 80), 3)])
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, request, similarity, block_sets):
     if block_sets == 3:
         request.getfixturevalue("no_broadcasts")
-    found = similarity_groups(documents(spark, corpus()), Similarity(shingle_words, percent), block_sets)
-    expected = brute_force.similarity_groups(corpus(), shingle_words, percent)
+    found = similarity_groups(documents(spark, corpus()), similarity, count_links=True, block_sets=block_sets)
+    expected = brute_force.similarity_groups(corpus(), similarity.shingle_words, similarity.percent)
     assert rows(found.select("doc_id", "n_shingles", "component_id", "n_links")) == bag(*expected)
 
 
+def test_groups_are_the_same_if_settled_sets_are_not_compared(spark):
+    found = similarity_groups(documents(spark, corpus()), Similarity(3, 90), block_sets=1)
+    expected = [row[:3] for row in brute_force.similarity_groups(corpus(), 3, 90)]
+    assert rows(found.select("doc_id", "n_shingles", "component_id")) == bag(*expected)
+
+
+def test_large_group_of_near_copies_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    tiles_per_member, compared = [], Neighbourhoods._compared
+
+    def counting(neighbourhoods, placed):
+        tiles_per_member.append(placed.groupBy("pivot", "id").count().groupBy().max("count").first()[0])
+        return compared(neighbourhoods, placed)
+
+    monkeypatch.setattr(Neighbourhoods, "_compared", counting)
+    copies = documents(spark, [(number, f"{prose('page', 100)} visitor{number}") for number in range(2_000)])
+    assert rows(similarity_groups(copies, block_sets=32).select("component_id")) == bag(*[(0,)] * 2_000)
+    assert tiles_per_member == [2, None]
+
+
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.integers(0, 2**40), st.integers(1, 300), st.sampled_from([10, 50, 80, 90, 100]), st.floats(0, 1))
 def test_sets_at_the_threshold_share_a_key_among_any_that_exceed_their_differences(first, common, percent, split):
