@@ -92,14 +92,14 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, carry: Sequence[str]
 
     A null or empty text is one empty line, and comes back as it was.
     """
-    keyed = documents.select(doc_key().alias("doc_key"), "doc_id", "text", *carry)
+    keyed = documents.select(doc_key().alias("doc_key"), "text", F.struct("doc_id", *carry).alias("own"))
     split = keyed.join(table_snapshot(bitmaps).for_join(), "doc_key", "left").withColumn(
         "lines", F.split(whole_text(), "\n")
     )
     return split.withColumn("kept", kept_lines(F.col("lines"), F.col("keep_bitmap"))).select(
-        "doc_id",
+        "own.doc_id",
         F.when(F.col("text").isNotNull(), F.array_join("kept", "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
-        *carry,
+        *(F.col("own")[name].alias(name) for name in carry),
     )

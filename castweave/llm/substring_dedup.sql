@@ -5,7 +5,8 @@ runs AS (
     SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
     FROM numbered),
 starts AS (SELECT doc_id, word, position, len(run) = 35 AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM runs),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING) AS gone FROM starts)
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING) AS gone FROM starts)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id)
