@@ -7,6 +7,7 @@ numbers. Spark then ranks the pieces within each length and looks up where each
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -37,6 +38,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the threads of the tokenizer would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition.value)
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
