@@ -17,6 +17,9 @@ from castweave.plans.snapshots import Snapshot, snapshot
 # How many further merges a vertex follows within one pass.
 _JUMPS = 2
 
+# The passes shrink quickly, and their partitions are merged to keep at least this many bytes each.
+_PARTITION_SIZE = 1 << 20
+
 
 def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The `vertices` with a `component`, which is the `id` of one of its members.
@@ -26,10 +29,10 @@ def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     remaining = snapshot(_undirected(edges))
     passes: list[Snapshot] = []
     while remaining.rows:
-        merges = _merges(remaining.frame, seed=len(passes))
+        merges = _merges(remaining, seed=len(passes))
         passes.append(merges)
         contracted = _moved(_moved(remaining.frame, "id", merges), "neighbour", merges)
-        remaining = snapshot(_undirected(contracted))
+        remaining = _saved(_undirected(contracted), remaining)
     labelled = vertices.withColumn("component", F.col("id"))
     if not passes:
         return labelled
@@ -37,7 +40,11 @@ def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     final = passes.pop()
     for merges in reversed(passes):
         final = merges.bounding(_moved(merges.frame, "into", final))
-    return _moved(labelled, "component", snapshot(final.frame))
+    return _moved(labelled, "component", _saved(final.frame, final))
+
+
+def _saved(frame: DataFrame, about_as_large: Snapshot) -> Snapshot:
+    return snapshot(frame.coalesce(about_as_large.size // _PARTITION_SIZE + 1))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -45,15 +52,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("id != neighbour").distinct()
 
 
-def _merges(edges: DataFrame, seed: int) -> Snapshot:
+def _merges(edges: Snapshot, seed: int) -> Snapshot:
     """For each `vertex`, the one that it goes `into`."""
-    ends = edges.selectExpr("stack(2, id, neighbour, neighbour, id) AS (vertex, other)")
+    ends = edges.frame.selectExpr("stack(2, id, neighbour, neighbour, id) AS (vertex, other)")
     ranked = [f"named_struct('rank', xxhash64({seed}, {end}), 'id', {end})" for end in ("vertex", "other")]
-    lowest = snapshot(ends.groupBy("vertex").agg(F.expr(f"min(least({', '.join(ranked)})).id AS into")))
+    lowest = _saved(ends.groupBy("vertex").agg(F.expr(f"min(least({', '.join(ranked)})).id AS into")), edges)
     merges = lowest.frame
     for _ in range(_JUMPS):
         merges = _moved(merges, "into", lowest)
-    return snapshot(merges)
+    return _saved(merges, lowest)
 
 
 def _moved(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:
