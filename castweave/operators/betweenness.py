@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from castweave.operators.collaboration import Collaborations
 from castweave.operators.components import person_components
 from castweave.operators.graph import LinkGraph
-from castweave.operators.pair_search import PairSearch
+from castweave.operators.random_paths import RandomPaths
 from castweave.plans.skew import lookup_table, with_earlier_total
 from castweave.plans.snapshots import Snapshot, snapshot, union_all
 
@@ -50,11 +50,11 @@ def betweenness(graph: LinkGraph, tolerance: Tolerance = Tolerance(), seed: int
     if not ends.rows:
         return people.frame.withColumn("betweenness", F.lit(0.0))
 
-    search, batches, drawn, wanted = PairSearch(graph), [], 0, tolerance.even_draws
+    paths, batches, drawn, wanted = RandomPaths(graph), [], 0, tolerance.even_draws
     while wanted > drawn:
         more = math.ceil(1.2 * wanted - drawn)
         trials = _draw_trials(ends, more, f"{seed}/{len(batches)}")
-        chains = search.random_shortest_paths(trials).where("size(path) > 3")
+        chains = paths.draw(trials).where("size(path) > 3")
         between = "filter(slice(path, 2, size(path) - 2), (id, position) -> position % 2 = 1) AS between"
         batches.append(snapshot(chains.selectExpr("weight", between)).frame)
         drawn += more
