@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from castweave.plans.settings import broadcast_limit
 from castweave.sources.files import OwnFolder
@@ -190,6 +190,8 @@ def _size_sql(value: str, data_type: DataType) -> str:
             return f"16L + coalesce(octet_length({value}), 0)"
         case ArrayType(elementType=StringType()):
             return f"16L * (1 + coalesce(array_size({value}), 0)) + octet_length(concat_ws('', {value}))"
+        case ArrayType(elementType=NumericType()):
+            return f"16L + 8L * coalesce(array_size({value}), 0)"
         case ArrayType(elementType=element):
             return f"16L + coalesce(aggregate({value}, 0L, (total, item) -> total + {_size_sql('item', element)}), 0)"
         case MapType():
