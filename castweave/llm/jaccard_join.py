@@ -69,10 +69,15 @@ def similarity_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row of each group, that of the smallest `doc_id`. Blank texts are groups of their own."""
+    """One whole row of each group, that of the smallest `doc_id`. Blank texts are groups of their own.
+
+    Further columns may have any name and type. Of rows that agree in id and text, the one stays
+    whose other columns, written as text, come first.
+    """
     firsts = similarity_groups(documents, similarity).where("is_first").select("doc_key")
     keyed = documents.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    return keyed.join(firsts, "doc_key", "semi").groupBy("doc_key").agg(F.min("row").alias("row")).select("row.*")
+    least = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return keyed.join(firsts, "doc_key", "semi").groupBy("doc_key").agg(least).select("row.*")
 
 
 def _with_links(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from castweave.llm.jaccard_join import similarity_groups
+from castweave.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from castweave.llm.neighbourhoods import Neighbourhoods
 from castweave.llm.parity_sketch import Similarity, hamming_distances
 from castweave.llm.words import mix
-from tests.builders import bag, rows
+from tests.builders import bag, frame, rows
 from tests.llm import brute_force
 from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, edited, prose
 
@@ -76,5 +76,13 @@ def test_sets_at_the_threshold_share_a_key_among_any_that_exceed_their_differenc
     assert hamming_distances(sets, words=2)[0, 1] <= spare
 
 
+def test_one_row_of_each_group_stays_whole_with_columns_that_cannot_be_ordered(spark):
+    page, other = prose("page", 120), prose("other", 50)
+    texts = [(1, page, {"day": 2}), (1, page, {"day": 1}), (2, edited(page, 60), {}), (3, other, None), (4, None, {})]
+    kept = drop_near_duplicates(frame(spark, texts, "doc_id long, text string, `row.tags` map<string, int>"))
+    assert kept.columns == ["doc_id", "text", "row.tags"]
+    assert [tuple(row) for row in kept.orderBy("doc_id").collect()] == [texts[1], *texts[3:]]
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert similarity_groups(no_documents).count() == 0
