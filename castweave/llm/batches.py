@@ -17,7 +17,8 @@ SLICE_BYTES = 1 << 20
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Runs of whole rows, each of which holds at most `slice_bytes` besides its first text."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64) // slice_bytes
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
+    filled = (ends - 1) // slice_bytes
     return [slice(start, end) for start, end in pairwise([*run_starts(filled).tolist(), len(texts)])]
 
 
