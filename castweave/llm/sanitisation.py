@@ -28,14 +28,16 @@ REMOVED = "[REMOVED]"
 class Disclosure:
     """A term may disclose less than `threshold` of any entity.
 
-    The two co-occur in a document if they are at most `context` terms apart. It takes `min_texts`
-    different texts to show that they belong together, so copies prove nothing. A generalised term
-    keeps `stem_length` characters.
+    The two co-occur in a document if they are at most `context` terms apart, and every such pair is
+    scored. Each term is taken to occur in `smoothing` further documents, which hold the entity only
+    by chance, so few sightings disclose less than many. The default is light, because a name that
+    stands once, beside an identifier, must still be hidden. A generalised term keeps `stem_length`
+    characters.
     """
 
     threshold: float = 0.95
     context: int = 20
-    min_texts: int = 3
+    smoothing: float = 0.1
     stem_length: int = 3
 
     def stem(self, term: Column) -> Column:
@@ -104,18 +106,18 @@ def revealing_terms(texts: DataFrame, tokens: DataFrame, disclosure: Disclosure)
     forms = F.explode(F.array("term", disclosure.stem(F.col("term")))).alias("term")
     beside = tokens.where("term IS NOT NULL").select("doc_key", "copies", "term", F.explode("nearby").alias("entity"))
     per_document = beside.select("doc_key", "copies", "entity", forms).distinct()
-    per_text = per_document.groupBy("entity", "term", "doc_key.text_hash")
-    pairs = per_text.agg(F.sum("copies").alias("copies")).groupBy("entity", "term")
-    together = pairs.agg(F.count("*").alias("texts"), F.sum("copies").alias("with_both"))
-    together = table_snapshot(together.where(F.col("texts") >= disclosure.min_texts)).frame
+    together = table_snapshot(per_document.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"))).frame
 
     mentions = tokens.where("entity IS NOT NULL").select("entity", "doc_key", "copies").distinct()
     entity_counts = table_snapshot(mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
     term_counts = table_snapshot(_document_counts(texts, together.select("term").distinct(), disclosure))
-    counted = together.join(entity_counts.for_join(), "entity").join(term_counts.for_join(), "term")
+    counted = together.join(entity_counts.for_join(), "entity").join(term_counts.for_join(), "term", "left")
 
-    content = F.log(texts.count() / F.col("with_entity"))
-    mutual = content + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
+    chance = F.col("with_entity") / texts.count()
+    with_both = F.col("with_both") + disclosure.smoothing * chance
+    with_term = F.greatest("with_term", "with_both") + disclosure.smoothing
+    content = -F.log(chance)
+    mutual = content + F.log(with_both / with_term)
     scored = counted.select("term", "entity", F.try_divide(mutual, content).alias("discloses"))
     return scored.where(F.col("discloses") >= disclosure.threshold)
 

@@ -1,6 +1,8 @@
 import random
 
-from castweave.llm.sanitisation import sanitise
+import pytest
+
+from castweave.llm.sanitisation import Disclosure, sanitise
 from tests.builders import bag
 from tests.llm import brute_force
 from tests.llm.builders import ODD_ROWS, documents, prose
@@ -31,12 +33,32 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
     copies = [(10 + i, f"Zebulon {PHONE}") for i in range(5)]
     overlapping = [(20, f"+{IP}.12.3 😀 {CARD}")]
     cleaned = {row.doc_id: row for row in sanitise(documents(spark, crowd + telling + copies + overlapping)).collect()}
-    assert cleaned[0].text == "The har* [REMOVED], [EMAIL], [REMOVED] yes."
+    assert cleaned[0].text == "The har* [REMOVED], [EMAIL], [REMOVED] [REMOVED]."
     assert [span[:3] for span in cleaned[0].spans][:3] == [("email", 27, 54), ("term", 4, 18), ("term", 19, 25)]
-    assert cleaned[10].text == "Zebulon [PHONE]"
+    assert cleaned[10].text == "[REMOVED] [PHONE]"
     assert cleaned[20].text == "[PHONE] 😀 [CARD]"
     assert all((cleaned[doc_id].text, cleaned[doc_id].spans) == (text, []) for doc_id, text in crowd)
 
 
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_name_beside_an_identifier_that_only_one_text_holds_is_hidden(spark, copies):
+    crowd = [f"call the harbour on {prose(i, 20)}" for i in range(60)]
+    texts = [*crowd, *[f"Call Zebulon on {PHONE}"] * copies]
+    cleaned = sanitise(documents(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert dict(cleaned.collect()) == dict(enumerate([*crowd, *["Call [REMOVED] on [PHONE]"] * copies]))
+
+
+def test_name_whose_lower_case_depends_on_what_follows_is_hidden(spark):
+    texts = [f"ΖΕΒΟΥΛΟΣ.Κ {PHONE}", *(prose(i, 20) for i in range(60))]
+    cleaned = sanitise(documents(spark, list(enumerate(texts)))).where("doc_id = 0")
+    assert cleaned.first().text == "[REMOVED].[REMOVED] [PHONE]"
+
+
+def test_smoothing_discounts_a_single_sighting_more_than_many(spark):
+    texts = [f"Zebulon {PHONE}", *[f"Quixby {EMAIL}"] * 20, *(prose(i, 20) for i in range(60))]
+    cleaned = sanitise(documents(spark, list(enumerate(texts))), Disclosure(smoothing=1.0)).where("doc_id < 2")
+    assert dict(cleaned.select("doc_id", "text").collect()) == {0: "Zebulon [PHONE]", 1: "[REMOVED] [EMAIL]"}
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert sanitise(no_documents).count() == 0
