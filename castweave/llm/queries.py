@@ -63,9 +63,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that are linked by sharing 90% of their three-word shingles."""
-    groups = similarity_groups(_documents(spark, folder), Similarity(shingle_words=3, percent=90))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Group the documents that are linked by sharing 90% of their three-word shingles, and count their links."""
+    groups = similarity_groups(_documents(spark, folder), Similarity(shingle_words=3, percent=90), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

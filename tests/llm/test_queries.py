@@ -10,6 +10,7 @@ from castweave.llm import queries
 from castweave.llm.corpus import read_corpus_table
 from tests.builders import bag, rows
 from tests.llm import brute_force
+from tests.llm.builders import documents, edited, prose
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,15 @@ def test_query_matches_its_sql(spark, small_tables, plans, query):
     assert plans.with_cross_joins(result) == plans.with_row_udfs() == []
 
 
+def test_jaccard_join_counts_the_links_to_exact_and_near_copies(spark, folder):
+    page = prose("page", 100)
+    near = edited(page, 20)
+    chain = [page, page, near, f"{near} {prose('tail', 8)}", prose("other", 100), None]
+    documents(spark, list(enumerate(chain))).write.parquet(f"{folder}/documents.parquet")
+    found = queries.jaccard_join(spark, folder).select("doc_id", "component_id", "n_links")
+    assert rows(found) == bag((0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0))
+
+
 @pytest.mark.parametrize(("query", "label"), [(queries.quality_classifier, "quality"), (queries.toxicity, "toxic")])
 def test_held_out_labels_are_predicted(spark, medium_tables, query, label):
     scored = query(spark, medium_tables).join(read_corpus_table(spark, medium_tables, "labels"), "doc_id").collect()
