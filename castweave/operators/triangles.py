@@ -1,7 +1,8 @@
 """Triangles of collaborators, counted exactly without listing those inside crowds.
 
 Each side of a triangle is either a pair who are *apart* (they share no crowd) or a pair within
-a crowd. Triangles with three sides apart are listed. The others are counted per troupe.
+a crowd. Triangles with three sides apart are found by intersecting lists of collaborators.
+The others are counted per troupe.
 """
 
 from __future__ import annotations
@@ -9,40 +10,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castweave.operators.collaboration import PEOPLE_PAIR, TROUPE_PAIR, Collaborations
+from castweave.operators.collaboration import TROUPE_PAIR, Collaborations
+from castweave.operators.numbering import dense_numbers
 from castweave.plans.skew import grid_join, lookup_table
-from castweave.plans.snapshots import snapshot, union_all
+from castweave.plans.snapshots import snapshot, table_snapshot, union_all
 
 
 def clustering(together: Collaborations) -> DataFrame:
     """Per person with a collaborator: their `triangles`, and those as a share of their pairs of collaborators."""
-    parts = union_all([_three_sides_apart(together), _two_sides_apart(together), _at_most_one_side_apart(together)])
-    triangles = parts.groupBy("person_id").agg(F.sum("triangles").alias("triangles"))
+    apart = _three_sides_apart(together)
+    parts = [apart.drop("others")]
+    if together.has_crowds:
+        parts += [_two_sides_apart(together), _at_most_one_side_apart(together)]
+    triangles = union_all(parts).groupBy("person_id").agg(F.sum("triangles").alias("triangles"))
     possible = F.col("collaborator_count") * (F.col("collaborator_count") - 1.0) / 2
-    counted = together.counts().join(triangles, "person_id", "left").fillna({"triangles": 0})
+    counted = together.counts(apart).join(triangles, "person_id", "left").fillna({"triangles": 0})
     return counted.withColumn("clustering", F.try_divide("triangles", possible))
 
 
 def _three_sides_apart(together: Collaborations) -> DataFrame:
-    """Find each triangle from its least connected corner.
+    """Per `person_id`, the number of `others` that they are apart from, and the `triangles` among those pairs.
 
-    With m pairs nobody has more than sqrt(2m) better connected collaborators, so the pairs of
-    a hub's collaborators are never formed.
+    Each triangle is found from its least connected corner. With m meetings nobody has more than
+    sqrt(m) better connected collaborators, so no list is long and a hub's collaborators are never
+    paired. Two members of the corner's `clique` are known to be connected, and are only counted.
     """
-    apart = together.apart.select(PEOPLE_PAIR)
-    sizes = lookup_table(apart.groupBy("person_id").count())
-    upward = snapshot(
-        apart.join(sizes, "person_id")
-        .join(sizes.toDF("other_id", "other_count"), "other_id")
-        .where("count < other_count OR (count = other_count AND person_id < other_id)")
-        .select(*PEOPLE_PAIR, "other_count")
-    ).frame
-    corners = (
-        grid_join(upward.toDF("low", "middle", "middle_count"), upward.toDF("low", "high", "high_count"), "low")
-        .where("middle_count < high_count OR (middle_count = high_count AND middle < high)")
-        .join(upward.selectExpr("person_id AS middle", "other_id AS high"), ["middle", "high"])
+    sized = together.ordinary.join(lookup_table(together.ordinary.groupBy("title_id").count()), "title_id")
+    meetings = sized.groupBy("person_id").agg(F.expr("sum(count - 1) AS meetings"))
+    people = dense_numbers(meetings, ["meetings", "person_id"], "number").for_join().drop("meetings")
+    lists = table_snapshot(_upward_lists(together, people)).frame
+
+    sides = lists.selectExpr("*", "array_except(above, clique) AS rest")
+    sides = sides.selectExpr("*", "posexplode(above) AS (place, middle)")
+    sides = sides.withColumn("clique_place", F.expr("int(array_position(clique, middle))"))
+    in_rest, in_all = "slice(rest, place - clique_place + 2, size(rest))", "slice(above, place + 2, size(above))"
+    probes = sides.selectExpr("number AS low", "middle", f"if(clique_place > 0, {in_rest}, {in_all}) AS highs")
+    closed = (
+        probes.where("size(highs) > 0")
+        .join(lists.selectExpr("number AS middle", "above").hint("merge"), "middle")
+        .selectExpr("concat(array(low, middle), array_intersect(above, highs)) AS corners")
+        .selectExpr("size(corners) - 2L AS found", "posexplode_outer(corners) AS (corner, number)")
+    )
+    parts = [
+        closed.selectExpr("number", "0L AS others", "if(corner < 2, found, 1) AS triangles").where("triangles > 0"),
+        sides.selectExpr("middle AS number", "1L AS others", "if(clique_place > 0, size(clique) - 1L, 0) AS triangles"),
+        lists.selectExpr("number", "size(above) AS others", "size(clique) * (size(clique) - 1L) div 2 AS triangles"),
+    ]
+    totals = union_all(parts).groupBy("number").agg(*(F.sum(name).alias(name) for name in ("others", "triangles")))
+    return snapshot(totals.join(people, "number").drop("number")).frame
+
+
+def _upward_lists(together: Collaborations, people: DataFrame) -> DataFrame:
+    """Per `number`, the sorted greater ones that it is apart from, as `above`.
+
+    Its `clique` is those of them in the one title that has most, as far as they are in no crowd.
+    """
+    links = together.ordinary.join(together.saved_members.for_join(), "person_id", "left").join(people, "person_id")
+    casts = links.groupBy("title_id").agg(
+        F.expr("sort_array(collect_list(number)) AS numbers"),
+        F.expr("collect_list(if(troupe IS NULL, NULL, number)) AS crowded"),
+    )
+    lists = (
+        casts.selectExpr("numbers", "crowded", "posexplode(slice(numbers, 1, size(numbers) - 1)) AS (place, number)")
+        .selectExpr("number", "slice(numbers, place + 2, size(numbers)) AS others", "crowded")
+        .groupBy("number")
+        .agg(
+            F.expr("sort_array(array_distinct(flatten(collect_set(others)))) AS above"),
+            F.expr("max_by(array_except(others, crowded), size(others)) AS clique"),
+        )
+    )
+    if not together.has_crowds:
+        return lists
+    covered = together.direct.where("in_crowd").join(people, "person_id")
+    covered = covered.join(people.toDF("other_id", "other"), "other_id").groupBy("number")
+    return lists.join(covered.agg(F.collect_list("other").alias("covered")), "number", "left").selectExpr(
+        "number", *(f"coalesce(array_except({name}, covered), {name}) AS {name}" for name in ("above", "clique"))
     )
-    return corners.selectExpr("explode(array(low, middle, high)) AS person_id", "1L AS triangles")
 
 
 def _two_sides_apart(together: Collaborations) -> DataFrame:

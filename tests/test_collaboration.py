@@ -100,3 +100,10 @@ def test_crowd_of_many_troupes_is_not_listed_in_threes(spark, no_broadcasts):
     together = Collaborations.of(link_graph(spark, links), largest_cast=2)
     assert _common_troupes(together.troupe_pairs, together).count() == troupes**2
     assert {row.triangles for row in clustering(together).collect()} == {(size - 1) * (size - 2) // 2}
+
+
+def test_triangles_of_an_ordinary_cast_need_no_row_per_pair(spark, saved_rows):
+    links = [("tEpic", f"n{number}") for number in range(150)]
+    found = clustering(Collaborations.of(link_graph(spark, links), largest_cast=150))
+    assert rows(found.drop("person_id")) == bag(*[(149, 149 * 148 // 2, 1.0)] * 150)
+    assert max(saved_rows) <= 150
