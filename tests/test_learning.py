@@ -138,6 +138,13 @@ def test_two_casts_that_share_a_person_are_suggested_to_each_other(spark):
     assert all(row.score > 0 and row.person_id[1] != row.suggested_id[1] for row in suggested)
 
 
+def test_lists_of_titles_are_not_saved_entry_by_entry(spark, saved_rows):
+    links = random_links(seed=5, people=300, titles=900)
+    assert predict_collaborations(catalog(spark, links), count=3).count() == 3 * len(brute_force.shared_titles(links))
+    assert max(saved_rows) <= 2 * len(links) + 6
+    assert sorted(saved_rows)[-2] <= len(links)
+
+
 def test_suggestions_are_the_best_of_all_introductions(spark, no_broadcasts):
     links = random_links(seed=13, people=60, titles=60, largest_cast=6)
     cast_of = {title: cast for title, cast in brute_force.directed(links).items() if len(cast) > 1}
