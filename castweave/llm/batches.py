@@ -27,12 +27,14 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], sc
     return frame.mapInArrow(lambda batches: (pa.record_batch(function(batch)) for batch in batches), schema)
 
 
-def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_slices(
+    frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Like `map_batches`, in the smaller steps that suit a frame with a `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(function(batch[rows]))
 
     return frame.mapInArrow(apply, schema)

@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castweave.llm.batches import hash_arrays, long_lists, map_batches, map_slices, run_starts, utf8
+from castweave.llm.batches import hash_arrays, long_lists, map_batches, map_slices, run_starts, text_slices, utf8
 from castweave.llm.corpus import DOC_KEY, concluded, doc_key, heavy_step, keyed_texts
 from castweave.llm.neighbourhoods import BLOCK_SETS, Neighbourhoods
 from castweave.llm.parity_sketch import Similarity
 from castweave.llm.words import RollingHash, Words
 from castweave.operators.components import component_labels
+from castweave.plans.settings import shuffle_partitions
 from castweave.plans.snapshots import table_snapshot
 
 # Segments per allowed difference. Coarse ones are cheap enough for every text; fine ones see past more boilerplate.
@@ -32,6 +33,11 @@ _COARSE, _FINE = 1.25, 2.5
 
 _SKETCHES = "id long, band int, differences long, segments array<long>"
 
+# Segments are dealt into buckets, and compared within them, in portions that stem from this much text.
+BUCKET_TEXT_BYTES = 8 << 20
+
+_HOLDINGS = {"segment": "long", "text_hash": "long", "band": "byte", "is_shared": "boolean"}
+
 
 def similarity_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False, block_sets: int = BLOCK_SETS
@@ -48,7 +54,7 @@ def similarity_groups(
     """
     rows = concluded(_shingled, keyed_texts(documents), similarity).frame
     distinct = rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.count("*").alias("copies"), _first("doc_key"), F.first("shingles").alias("shingles")
+        F.count("*").alias("copies"), _first("doc_key"), F.max_by("shingles", F.size("shingles")).alias("shingles")
     )
     sets = table_snapshot(distinct.withColumn("id", F.monotonically_increasing_id())).frame
     hopeful, vertices = sets.where("size(shingles) > 0"), sets.drop("shingles")
@@ -115,35 +121,94 @@ def _sketches(ids: pa.Array, sets: list[np.ndarray], similarity: Similarity, fin
 
 
 def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: `doc_key`, `n_shingles`, a `digest` of the set, and its `shingles` if another text may be a partner."""
+    """Per row: `doc_key`, `n_shingles` and a `digest` of the set.
 
-    def sketch(batch: pa.RecordBatch) -> dict:
-        sets = shingle_sets(batch["text"], similarity.shingle_words)
-        return _sketches(batch["doc_key"].field("text_hash"), sets, similarity, _COARSE)
+    If another text may be a partner of a set, at least one of its rows has the `shingles`.
+    """
 
-    def may_link(size: int, own: dict[int, int]) -> bool:
-        return any(own.get(band, 0) <= similarity.differences(size, band) for band in similarity.bands(size))
+    def may_link(members: np.ndarray, shared: list[tuple[int, int]] | None) -> bool:
+        return any(
+            len(similarity.segment_keys(members, band, _COARSE)) - count <= similarity.differences(len(members), band)
+            for band, count in shared or ()
+        )
 
     def describe(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
-        own_segments = [dict(entries or ()) for entries in batch["own_segments"].to_pylist()]
-        hopes = [may_link(len(members), own) for members, own in zip(sets, own_segments)]
+        digests = [hashlib.sha256(members).digest()[:16] for members in sets]
+        shared, carriers = batch["shared_segments"].to_pylist(), {digest: row for row, digest in enumerate(digests)}
+        hopeful = {row for row in carriers.values() if may_link(sets[row], shared[row])}
         return {
             "doc_key": batch["doc_key"],
             "n_shingles": pa.array([len(members) for members in sets], pa.int64()),
-            "digest": pa.array([hashlib.sha256(members).digest()[:16] for members in sets], pa.binary()),
-            "shingles": long_lists([members if linkable else members[:0] for members, linkable in zip(sets, hopes)]),
+            "digest": pa.array(digests, pa.binary()),
+            "shingles": long_lists([members if row in hopeful else members[:0] for row, members in enumerate(sets)]),
         }
 
-    segments = map_slices(texts, sketch, _SKETCHES).select("id", "band", F.explode("segments").alias("segment"))
-    holders = segments.groupBy("segment", "band").agg(F.min("id").alias("text_hash"), F.max("id").alias("last"))
-    unshared = holders.where("text_hash = last").groupBy("text_hash", "band").count()
-    per_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own_segments")
-    per_text = heavy_step(unshared.groupBy("text_hash").agg(per_band))
+    counts = _buckets(texts, similarity).groupBy("bucket")
+    counts = counts.applyInArrow(_shared_counts, "text_hash long, band byte, count long")
+    totals = counts.groupBy("text_hash", "band").agg(F.sum("count").alias("count"))
+    per_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("shared_segments")
+    per_text = heavy_step(totals.groupBy("text_hash").agg(per_band))
     known = texts.withColumn("text_hash", F.col("doc_key.text_hash")).join(per_text.for_join(), "text_hash", "left")
     return map_slices(known, describe, f"{DOC_KEY}, n_shingles long, digest binary, shingles array<long>")
 
 
+def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Which text holds which coarse segment, as arrays by `bucket`. A larger corpus has more buckets, not larger ones.
+
+    Each portion of text sends a segment to that segment's bucket once. Its further holders are known
+    to share it and go to buckets of their own, so boilerplate crowds none.
+    """
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(text_bytes // BUCKET_TEXT_BYTES, 2 * shuffle_partitions(texts.sparkSession))
+
+    def held(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        sketches = _sketches(batch["doc_key"].field("text_hash"), sets, similarity, _COARSE)
+        segments, rows = sketches["segments"].values.to_numpy(), sketches["segments"].value_parent_indices().to_numpy()
+        bands = sketches["band"].to_numpy().astype(np.int8)
+        return segments, sketches["id"].to_numpy()[rows], bands[rows], np.zeros(len(rows), bool)
+
+    def deal(batch: pa.RecordBatch) -> dict:
+        parts = (held(batch[rows]) for rows in text_slices(batch["text"]))
+        holdings = _distinct_holdings(*map(np.concatenate, zip(*parts)))
+        segments, holders = holdings[:2]
+        buckets, firsts = holders % count, run_starts(segments)
+        buckets[firsts] = segments[firsts] % count
+        order = np.argsort(buckets)
+        starts = run_starts(buckets[order])
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(order)), values[order]) for values in holdings)
+        return {"bucket": buckets[order[starts]], **dict(zip(_HOLDINGS, lists))}
+
+    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in _HOLDINGS.items())])
+    return map_slices(texts, deal, schema, BUCKET_TEXT_BYTES)
+
+
+def _distinct_holdings(
+    segments: np.ndarray, holders: np.ndarray, bands: np.ndarray, is_shared: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each segment with each of its holders once, in runs by segment. It is shared if it has two, or was before."""
+    order = np.argsort(segments)
+    starts = run_starts(segments[order])
+    several = np.minimum.reduceat(holders[order], starts) != np.maximum.reduceat(holders[order], starts)
+    several |= np.logical_or.reduceat(is_shared[order], starts)
+    shared = order[np.repeat(several, np.diff(starts, append=len(order)))]
+    shared = shared[np.lexsort((holders[shared], segments[shared]))]
+    is_new = np.zeros(len(shared), bool)
+    is_new[run_starts(segments[shared])] = is_new[run_starts(holders[shared])] = True
+    chosen = np.concatenate([shared[is_new], order[starts[~several]]])
+    return segments[chosen], holders[chosen], bands[chosen], np.arange(len(chosen)) < is_new.sum()
+
+
+def _shared_counts(bucket: pa.Table) -> pa.Table:
+    """The shared segments per text and band. A text with copies may count one in two buckets, which loses no link."""
+    columns = (bucket[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in _HOLDINGS)
+    _, holders, bands, is_shared = _distinct_holdings(*columns)
+    shared = pa.table({"text_hash": holders[is_shared], "band": bands[is_shared]})
+    counts = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": "count"})
+
+
 def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The `pivots` of each set `id`. Any two linked sets have one in common."""
 
