@@ -48,8 +48,8 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     """Per row: `doc_id`, the sanitised `text`, and its `spans`: `kind`, `start`, `end` and the `value` put there.
 
     Identifiers come first, by kind and start, and become `[EMAIL]` and so on. Revealing terms follow,
-    as kind `term`. They are hidden wherever they stand in a document that holds an identifier; other
-    documents are left as they are. Positions are code points of the input, with exclusive ends.
+    as kind `term`. They are hidden wherever they stand, also in a document without an identifier,
+    which they would link to one. Positions are code points of the input, with exclusive ends.
     A null text becomes empty, and repeated rows are copies that get the same result.
     """
     texts = keyed_texts(documents)
@@ -57,7 +57,18 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     scanned = texts.withColumn("identifiers", F.explode(F.array(identifier_spans(F.col("text")))))
     exposed = table_snapshot(scanned.where("size(identifiers) > 0")).frame
     tokens = table_snapshot(_tokens(exposed, disclosure)).frame
-    revealing = table_snapshot(revealing_terms(texts, tokens, disclosure).select("term").distinct()).for_join()
+    scored = revealing_terms(texts, tokens, disclosure)
+    verdicts = table_snapshot(scored.groupBy("term").agg(F.bool_and("stands_apart").alias("stands_apart")))
+    revealing, untouched = verdicts.for_join().select("term"), scanned.where("size(identifiers) = 0")
+
+    # A term that has the same entity beside it in all its documents occurs in no others.
+    strays = table_snapshot(verdicts.frame.where("stands_apart AND NOT endswith(term, '*')").select("term"))
+    if strays.rows:
+        held = texts.select("doc_key", F.explode(_distinct_terms()).alias("term"))
+        holders = table_snapshot(held.join(strays.for_join(), "term", "semi").select("doc_key").distinct()).for_join()
+        telling = table_snapshot(untouched.join(holders, "doc_key", "semi")).frame
+        exposed, tokens = exposed.union(telling), tokens.union(_tokens(telling, disclosure))
+        untouched = untouched.join(holders, "doc_key", "anti")
 
     generalised = revealing.select(F.col("term").alias("stem"), F.lit(REMOVED).alias("removal"))
     hidden = tokens.join(revealing, "term").withColumn("stem", disclosure.stem(F.col("term")))
@@ -70,7 +81,12 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     spans = F.concat(masks, F.coalesce("terms", F.array()))
     marked = exposed.join(per_document, "doc_key", "left").withColumn("spans", spans)
     changed = marked.select("doc_key.doc_id", replace_spans(F.col("text"), F.col("spans")).alias("text"), "spans")
-    return changed.union(scanned.where("size(identifiers) = 0").select("doc_key.doc_id", "text", "identifiers"))
+    return changed.union(untouched.select("doc_key.doc_id", "text", "identifiers"))
+
+
+def _distinct_terms() -> Column:
+    """The terms of `text`. Each is lower-cased by itself, as its tokens are."""
+    return F.array_distinct(F.transform(matches(F.col("text"), TERM), F.lower))
 
 
 def _tokens(exposed: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -102,7 +118,10 @@ def _tokens(exposed: DataFrame, disclosure: Disclosure) -> DataFrame:
 
 
 def revealing_terms(texts: DataFrame, tokens: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Each `term` or stem that reveals an `entity`, with the share that it `discloses`."""
+    """Each `term` or stem that reveals an `entity`, with the share that it `discloses`.
+
+    It `stands_apart` if some document has it without that entity nearby.
+    """
     forms = F.explode(F.array("term", disclosure.stem(F.col("term")))).alias("term")
     beside = tokens.where("term IS NOT NULL").select("doc_key", "copies", "term", F.explode("nearby").alias("entity"))
     per_document = beside.select("doc_key", "copies", "entity", forms).distinct()
@@ -118,13 +137,14 @@ def revealing_terms(texts: DataFrame, tokens: DataFrame, disclosure: Disclosure)
     with_term = F.greatest("with_term", "with_both") + disclosure.smoothing
     content = -F.log(chance)
     mutual = content + F.log(with_both / with_term)
-    scored = counted.select("term", "entity", F.try_divide(mutual, content).alias("discloses"))
+    stands_apart = F.expr("with_term > with_both AS stands_apart")
+    scored = counted.select("term", "entity", F.try_divide(mutual, content).alias("discloses"), stands_apart)
     return scored.where(F.col("discloses") >= disclosure.threshold)
 
 
 def _document_counts(texts: DataFrame, wanted: DataFrame, disclosure: Disclosure) -> DataFrame:
     """In how many of all documents each wanted `term` or stem occurs."""
-    terms = texts.select(F.array_distinct(matches(F.lower("text"), TERM)).alias("terms"))
+    terms = texts.select(_distinct_terms().alias("terms"))
     stems = F.array_distinct(F.transform("terms", disclosure.stem))
     forms = terms.select(F.explode(F.concat("terms", stems)).alias("term"))
     wanted = table_snapshot(wanted)

@@ -60,5 +60,14 @@ def test_smoothing_discounts_a_single_sighting_more_than_many(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == {0: "Zebulon [PHONE]", 1: "[REMOVED] [EMAIL]"}
 
 
+def test_revealing_term_is_hidden_in_a_document_without_an_identifier_too(spark):
+    texts = [*[f"Call Zebulon on {PHONE}"] * 30, *(f"call the harbour on {prose(i, 20)}" for i in range(200))]
+    bystanders = [(None, "Call ZEBULON, the 😀 Zebulon")] * 2
+    cleaned = sanitise(documents(spark, [*enumerate(texts), *bystanders])).collect()
+    hidden = "Call [REMOVED], the 😀 [REMOVED]", [("term", 5, 12), ("term", 20, 27)]
+    assert [(row.text, [span[:3] for span in row.spans]) for row in cleaned if row.doc_id is None] == [hidden] * 2
+    assert sorted(row.text for row in cleaned if not row.spans) == sorted(texts[30:])
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert sanitise(no_documents).count() == 0
