@@ -5,11 +5,16 @@ A walk goes from a person to one of their titles, and on to one of its people.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castweave.operators.graph import LinkGraph
-from castweave.operators.traversal import per_neighbour
+from castweave.operators.numbering import dense_numbers
+from castweave.plans.blocks import Arrivals, Columns, LinkBlocks, in_order, is_first, kept
 from castweave.plans.snapshots import Snapshot, snapshot
 
 DAMPING = 0.85
@@ -18,6 +23,9 @@ ITERATIONS = 20
 # Nothing is decided between iterations, so several of them can run as one plan.
 _ITERATIONS_PER_SNAPSHOT = 4
 
+# A link carries only one number, so blocks can be larger than usual, which leaves fewer routes.
+_BLOCK_SIZE = 8
+
 
 def rating_profile(links: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per linked person: how many of their titles have votes, their vote-weighted rating and their best title."""
@@ -45,22 +53,41 @@ def affinity(graph: LinkGraph, source_id: str, iterations: int = ITERATIONS, dam
 
 
 def _walkers(graph: LinkGraph) -> Snapshot:
-    return snapshot(graph.title_counts().withColumnRenamed("person_id", "id"))
+    return dense_numbers(graph.title_counts().withColumnRenamed("person_id", "id"), ["id"], "person")
 
 
 def _walk(graph: LinkGraph, people: Snapshot, restart: Column, iterations: int, damping: float) -> DataFrame:
-    """Every vertex takes part in every iteration, so its number of offers is its number of links.
-
-    A vertex sends an id and one number, which the counts of links per vertex bound in size.
-    """
-    titles = snapshot(graph.cast_sizes())
-    new_score = ((1 - damping) * restart + damping * F.col("received")).alias("score")
-    scores = people.frame.withColumn("score", restart)
+    """Everybody takes part in every iteration, with one number for each block that holds a title of theirs."""
+    links = graph.links.selectExpr("person_id AS id", "title_id").join(people.for_join(), "id")
+    links = links.select("person", "title_id", "title_count", restart.alias("restart"))
+    blocks = LinkBlocks(links, graph.saved.rows, _route_facts, _BLOCK_SIZE)
+    shares = blocks.at_people(partial(_scored, 0, iterations == 0))
     for iteration in range(1, iterations + 1):
-        given = people.bounding(scores.selectExpr("id", "score / title_count AS share"))
-        passed_on = titles.bounding(per_neighbour(graph.to_titles(given), {"share": "avg(share)"}))
-        received = per_neighbour(graph.to_people(passed_on), {"received": "sum(share)", "title_count": "count(1)"})
-        scores = received.select("id", "title_count", new_score)
+        received = blocks.at_titles(_passed_on, shares)
+        shares = blocks.at_people(partial(_scored, damping, iteration == iterations), received)
         if iteration % _ITERATIONS_PER_SNAPSHOT == 0:
-            scores = snapshot(scores).frame
-    return scores.selectExpr("id AS person_id", "score")
+            shares = snapshot(shares).frame
+    scores = kept(shares, "person int, score double")
+    return scores.join(people.for_join(), "person").selectExpr("id AS person_id", "score")
+
+
+def _route_facts(links: Columns) -> Columns:
+    return {name: links[name] for name in ("title_count", "restart")}
+
+
+def _scored(damping: float, is_last: bool, routes: Columns, arrived: Arrivals) -> Iterator[Columns]:
+    first, offers = is_first(routes["person"]), arrived(0)
+    people = routes["person"][first]
+    received = np.bincount(np.searchsorted(people, offers["person"]), offers["share"], len(people))
+    scores = (1 - damping) * routes["restart"][first] + damping * received
+    if is_last:
+        yield {"person": people, "score": scores}
+    else:
+        shares = scores[routes["slot"]] / routes["title_count"]
+        yield {"block": routes["block"], "person": routes["person"], "share": shares}
+
+
+def _passed_on(links: Columns, arrived: Arrivals) -> Iterator[Columns]:
+    given = in_order(arrived(0), "person")
+    per_member = np.bincount(links["title"], given["share"][links["slot"]]) / np.bincount(links["title"])
+    yield {"person": given["person"], "share": np.bincount(links["slot"], per_member[links["title"]])}
