@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
-from castweave.operators.graph import Graph, LinkGraph
+from castweave.operators.graph import Graph, LinkGraph, rated_links
 from castweave.operators.traversal import (
     MAX_DEGREES,
     MAX_HOPS,
@@ -138,7 +138,7 @@ def best_known_chains(
     links: DataFrame, ratings: DataFrame, source: DataFrame, max_degrees: int = MAX_DEGREES
 ) -> DataFrame:
     """For each person, the shortest chain whose least voted title has the most votes."""
-    rated = links.join(ratings, "title_id", "left")
+    rated = rated_links(links, ratings)
     voted = rated.selectExpr("person_id", "title_id", "coalesce(num_votes, 0L) AS votes")
     # The source has no weakest title yet, and `least` passes over that null.
     strength = "least(weakest_votes, votes)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.functions.bitsets import Bitset
-from castweave.operators.graph import Graph, LinkGraph
+from castweave.operators.graph import Graph, LinkGraph, rated_links
 from castweave.operators.traversal import (
     MAX_DEGREES,
     breadth_first,
@@ -123,7 +123,7 @@ def rating_weighted_distance(
     rating = F.col("average_rating")
     valid_rating = F.when(rating.between(WORST_RATING, BEST_RATING), rating).otherwise(WORST_RATING)
     tenths = ((COST_CEILING - valid_rating) * 10).cast("bigint").alias("tenths")
-    graph = LinkGraph(links.join(ratings, "title_id", "left").select("person_id", "title_id", tenths))
+    graph = LinkGraph(rated_links(links, ratings).select("person_id", "title_id", tenths))
     return (
         _cost_history(graph, source, max_degrees, "cost + tenths")
         .groupBy("person_id")

@@ -12,9 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
+from castweave.plans.settings import shuffle_partitions
 from castweave.plans.skew import RepeatedJoin, top_overall
 from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
+# Rated links are made distinct in tasks of about this many.
+TASK_LINKS = 500_000
+
+
+def rated_links(links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The links with the rating of their title, if any, ready to become a graph.
+
+    Making the links, this join and making a graph all suit a partitioning by title. Left to itself,
+    Spark would do them in one task, which holds all their sorts and hash tables at once.
+    """
+    saved = snapshot(links)
+    partitions = max(saved.rows // TASK_LINKS + 1, shuffle_partitions(links.sparkSession))
+    return saved.frame.join(ratings, "title_id", "left").repartition(partitions, "person_id", "title_id")
+
 
 def _save_edges(edges: DataFrame) -> Snapshot:
     """Save the distinct edges. The shuffle for that also spreads those of a large vertex over the partitions."""
