@@ -129,6 +129,16 @@ def _slip_keys(name: str) -> Column:
     return F.expr(f"explode(array_distinct(transform(sequence(1, length({name}) + 1), at -> {shortened})))")
 
 
+def _half_keys(lengths: str) -> Column:
+    """Hashes of the title with each end of the name, as long as a half of a name of these `lengths` would be.
+
+    One edit leaves a half of a name as it is, so this tells with two keys whose slips are worth listing.
+    """
+    front, back = "left(name, whole div 2)", "right(name, whole - whole div 2)"
+    keys = f"array(xxhash64(title, whole, 0, {front}), xxhash64(title, whole, 1, {back}))"
+    return F.expr(f"explode(flatten(transform({lengths}, whole -> {keys})))")
+
+
 def suggest_names(named: DataFrame, requests: DataFrame) -> DataFrame:
     """For sides that nobody fits, the people in the given title whose name is one edit away.
 
@@ -138,10 +148,11 @@ def suggest_names(named: DataFrame, requests: DataFrame) -> DataFrame:
     asked_titles = lookup_table(sides.select("title").distinct())
     in_asked_titles = named.join(asked_titles, "title", "semi")
     pools = snapshot(in_asked_titles.select(*_QUESTION, "person_id").dropna().distinct()).frame
-    asked, answerable = (rows.select(_QUESTION).distinct() for rows in (sides, pools))
-    unmatched = snapshot(asked.join(answerable, _QUESTION, "anti")).frame
-    offered = pools.join(unmatched, "title", "semi")
-    offered = offered.withColumnRenamed("name", "suggested_name")
+    unmatched = snapshot(sides.select(_QUESTION).distinct().join(pools, _QUESTION, "anti")).frame
+    halves = lookup_table(unmatched.select(_half_keys("sequence(length(name) - 1, length(name) + 1)").alias("half")))
+    offered = pools.join(lookup_table(unmatched.select("title").distinct()), "title", "semi")
+    offered = offered.withColumn("half", _half_keys("array(length(name))")).join(halves, "half", "semi")
+    offered = offered.drop("half").withColumnRenamed("name", "suggested_name")
     suggestions = (
         unmatched.withColumn("key", _slip_keys("name"))
         .join(offered.withColumn("key", _slip_keys("suggested_name")).hint("merge"), ["title", "key"])

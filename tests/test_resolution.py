@@ -74,3 +74,18 @@ def test_identifying_title_is_the_best_known_that_no_namesake_has(spark, named):
     ratings = frame(spark, [("t1", 900), ("t5", 7)], "title_id string, num_votes int")
     chosen = resolution.identifying_titles(named, ratings).where("namesake_count = 2").select("person_id", "title_id")
     assert rows(chosen) == bag(("n9", "t5"), ("n10", None), ("n11", "t6"))
+
+
+def test_every_slip_keeps_one_of_the_two_half_keys_of_a_name(spark):
+    names = ["A", "Bo", "Cy😀", "Dana", "Ada Vale"]
+    slips = {
+        (name[:at] + typed + name[at + lost :], name)
+        for name in names
+        for at in range(len(name) + 1)
+        for typed, lost in [("x", 0), ("x", 1), ("", 1)]
+    }
+    slips = sorted(slip for slip in slips if slip[0] not in ("", slip[1]))
+    named = frame(spark, [(name, name, f"n{name}") for name in names], "name string, title string, person_id string")
+    found = resolution.suggest_names(named, requests(spark, *((*slip, None, None) for slip in slips)))
+    assert rows(found.select("request_id", "suggested_name")) == bag(*enumerate((name for _, name in slips), start=1))
+    assert named.select(resolution._half_keys("array(length(name))")).count() == 2 * len(names)
