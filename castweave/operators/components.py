@@ -3,6 +3,9 @@
 In each pass every vertex merges into the one of lowest pseudo-random rank nearby, and the edges
 are rewritten to what is left. The graph shrinks by a constant factor each time, so the passes
 grow with the logarithm of its size and not with the length of its longest trail.
+
+A vertex keeps its rank in all passes. One of low rank has taken in many others already, and so
+draws in the whole core next, where a new rank would have to find it again by luck.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     remaining = snapshot(_undirected(edges))
     passes: list[Snapshot] = []
     while remaining.rows:
-        merges = _merges(remaining, seed=len(passes))
+        merges = _merges(remaining)
         passes.append(merges)
         contracted = _moved(_moved(remaining.frame, "id", merges), "neighbour", merges)
         remaining = _saved(_undirected(contracted), remaining)
@@ -52,10 +55,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("id != neighbour").distinct()
 
 
-def _merges(edges: Snapshot, seed: int) -> Snapshot:
+def _merges(edges: Snapshot) -> Snapshot:
     """For each `vertex`, the one that it goes `into`."""
     ends = edges.frame.selectExpr("stack(2, id, neighbour, neighbour, id) AS (vertex, other)")
-    ranked = [f"named_struct('rank', xxhash64({seed}, {end}), 'id', {end})" for end in ("vertex", "other")]
+    ranked = [f"named_struct('rank', xxhash64({end}), 'id', {end})" for end in ("vertex", "other")]
     lowest = _saved(ends.groupBy("vertex").agg(F.expr(f"min(least({', '.join(ranked)})).id AS into")), edges)
     merges = lowest.frame
     for _ in range(_JUMPS):

@@ -59,6 +59,14 @@ def saved_rows(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def saved_steps(monkeypatch):
+    """Every step that is saved from here on."""
+    steps, described = [], snapshots._described
+    monkeypatch.setattr(snapshots, "_described", lambda *saved: steps.append(step := described(*saved)) or step)
+    return steps
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
