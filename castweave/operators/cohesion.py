@@ -10,6 +10,7 @@ from castweave.operators.build import both_ends
 from castweave.operators.chains import parent_levels
 from castweave.operators.components import component_centres, component_labels
 from castweave.operators.graph import LinkGraph
+from castweave.operators.numbering import dense_numbers
 from castweave.operators.traversal import all_levels
 from castweave.plans.skew import lookup_table, with_earlier_total
 from castweave.plans.snapshots import snapshot, table_snapshot, union_all
@@ -44,7 +45,19 @@ def cut_people(graph: LinkGraph) -> DataFrame:
     Follows Tarjan and Vishkin (1985), which needs no depth-first search: take a spanning forest,
     and join two of its edges into a *block* whenever a cycle runs through both. Below a person,
     each block other than that of the edge above them falls away as one group.
+    The many steps run on numbers, which take about half the bytes of text ids.
     """
+    people, titles = (
+        dense_numbers(graph.links.select(f"{kind}_id").distinct(), [f"{kind}_id"], kind).for_join()
+        for kind in ("person", "title")
+    )
+    links = graph.links.join(titles, "title_id").join(people, "person_id")
+    found = _cut_vertices(LinkGraph(links.selectExpr("person AS person_id", "-1 - title AS title_id")))
+    named = found.withColumnRenamed("person_id", "person").join(people, "person")
+    return named.select(found.columns)
+
+
+def _cut_vertices(graph: LinkGraph) -> DataFrame:
     centres = snapshot(component_centres(graph).select("id"))
     levels = parent_levels(graph, centres.frame, max_hops=None)
     forest = _numbered_forest(all_levels(levels), len(levels))
