@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castweave.operators.collaboration import Collaborations
+from castweave.operators.collaboration import collaborator_counts
 from castweave.operators.components import person_components
 from castweave.operators.graph import LinkGraph
 from castweave.operators.random_paths import RandomPaths
@@ -69,7 +69,7 @@ def betweenness(graph: LinkGraph, tolerance: Tolerance = Tolerance(), seed: int
 
 def _possible_ends(graph: LinkGraph, people: DataFrame) -> Snapshot:
     """Those who have `strangers`, each with a `slot` among the `slots` of their component. `pairs` is their sum."""
-    counted = person_components(graph, people).join(Collaborations.of(graph).counts(), "person_id")
+    counted = person_components(graph, people).join(collaborator_counts(graph), "person_id")
     ends = counted.selectExpr("person_id", "component_id", "component_people - 1 - collaborator_count AS strangers")
     ends = snapshot(ends.where("strangers > 0")).frame
     slots = lookup_table(ends.groupBy("component_id").agg(F.count("*").alias("slots")))
