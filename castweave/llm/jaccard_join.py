@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, through parity sketches.
 
 1. Sketches are cut into segments per size band. A text with more segments of its own than it may
-   have differences has no partner, and most texts leave here.
+   have differences has no partner, and most texts leave here. The texts themselves are not shuffled.
 2. Equal sets become one, however many copies there are.
 3. By the pigeonhole principle, similar sets share one of their rarest `differences + 1` segments.
    Taking the rarest keeps boilerplate from bringing unrelated texts together.
@@ -25,6 +25,7 @@ from castweave.llm.neighbourhoods import BLOCK_SETS, Neighbourhoods
 from castweave.llm.parity_sketch import Similarity
 from castweave.llm.words import RollingHash, Words
 from castweave.operators.components import component_labels
+from castweave.plans.filters import KeyFilter
 from castweave.plans.settings import shuffle_partitions
 from castweave.plans.snapshots import table_snapshot
 
@@ -36,7 +37,12 @@ _SKETCHES = "id long, band int, differences long, segments array<long>"
 # Segments are dealt into buckets, and compared within them, in portions that stem from this much text.
 BUCKET_TEXT_BYTES = 8 << 20
 
-_HOLDINGS = {"segment": "long", "text_hash": "long", "band": "byte", "is_shared": "boolean"}
+# A holder is a text in one of its bands. It may have a partner if it shares the segments that it is still `lacking`.
+_HOLDINGS = {"segment": "int", "holder": "long"}
+_NEEDS = {"needy_holder": "long", "text_hash": "long", "lacking": "long"}
+
+# Stands for the holders of a segment that is shared within one portion of text.
+_SEVERAL = 0
 
 
 def similarity_groups(
@@ -56,7 +62,7 @@ def similarity_groups(
     distinct = rows.where("n_shingles > 0").groupBy("digest").agg(
         F.count("*").alias("copies"), _first("doc_key"), F.max_by("shingles", F.size("shingles")).alias("shingles")
     )
-    sets = table_snapshot(distinct.withColumn("id", F.monotonically_increasing_id())).frame
+    sets = heavy_step(distinct.withColumn("id", F.monotonically_increasing_id())).frame
     hopeful, vertices = sets.where("size(shingles) > 0"), sets.drop("shingles")
     neighbourhoods = Neighbourhoods(hopeful, concluded(_pivots, hopeful, similarity).frame, similarity, block_sets)
     members = _with_links(vertices, neighbourhoods.all_links()) if count_links else neighbourhoods.components(vertices)
@@ -80,10 +86,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Further columns may have any name and type. Of rows that agree in id and text, the one stays
     whose other columns, written as text, come first.
     """
-    firsts = similarity_groups(documents, similarity).where("is_first").select("doc_key")
+    verdicts = similarity_groups(documents, similarity).groupBy("doc_key", "is_first").count()
+    surplus = heavy_step(verdicts.where("count > 1 OR NOT is_first"))
+    affected = KeyFilter(surplus, "doc_key")
     keyed = documents.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+    firsts = affected.passing(keyed).join(surplus.for_join().where("NOT is_first"), "doc_key", "anti")
     least = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
-    return keyed.join(firsts, "doc_key", "semi").groupBy("doc_key").agg(least).select("row.*")
+    return affected.failing(keyed).unionByName(firsts.groupBy("doc_key").agg(least)).select("row.*")
 
 
 def _with_links(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -126,17 +135,11 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
     If another text may be a partner of a set, at least one of its rows has the `shingles`.
     """
 
-    def may_link(members: np.ndarray, shared: list[tuple[int, int]] | None) -> bool:
-        return any(
-            len(similarity.segment_keys(members, band, _COARSE)) - count <= similarity.differences(len(members), band)
-            for band, count in shared or ()
-        )
-
     def describe(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         digests = [hashlib.sha256(members).digest()[:16] for members in sets]
-        shared, carriers = batch["shared_segments"].to_pylist(), {digest: row for row, digest in enumerate(digests)}
-        hopeful = {row for row in carriers.values() if may_link(sets[row], shared[row])}
+        may_link, carriers = batch["may_link"].to_pylist(), {digest: row for row, digest in enumerate(digests)}
+        hopeful = {row for row in carriers.values() if may_link[row]}
         return {
             "doc_key": batch["doc_key"],
             "n_shingles": pa.array([len(members) for members in sets], pa.int64()),
@@ -145,68 +148,72 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     counts = _buckets(texts, similarity).groupBy("bucket")
-    counts = counts.applyInArrow(_shared_counts, "text_hash long, band byte, count long")
-    totals = counts.groupBy("text_hash", "band").agg(F.sum("count").alias("count"))
-    per_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("shared_segments")
-    per_text = heavy_step(totals.groupBy("text_hash").agg(per_band))
-    known = texts.withColumn("text_hash", F.col("doc_key.text_hash")).join(per_text.for_join(), "text_hash", "left")
+    counts = counts.applyInArrow(_shared_counts, "holder long, shared long, text_hash long, lacking long")
+    has_enough = F.expr("coalesce(sum(shared), 0) >= max(lacking) AS has_enough")
+    holders = counts.groupBy("holder").agg(F.max("text_hash").alias("text_hash"), has_enough)
+    candidates = KeyFilter(heavy_step(holders.where("has_enough").select("text_hash")), "text_hash")
+    known = candidates.marked(texts.withColumn("text_hash", F.col("doc_key.text_hash")), "may_link")
     return map_slices(known, describe, f"{DOC_KEY}, n_shingles long, digest binary, shingles array<long>")
 
 
 def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Which text holds which coarse segment, as arrays by `bucket`. A larger corpus has more buckets, not larger ones.
+    """Who holds which coarse segment, and lacks how many, as arrays by `bucket`.
 
-    Each portion of text sends a segment to that segment's bucket once. Its further holders are known
-    to share it and go to buckets of their own, so boilerplate crowds none.
+    A larger corpus has more buckets, not larger ones. Each portion of text counts the segments that
+    are shared within it, and sends a segment to its bucket once, so boilerplate crowds none. Half of
+    a key selects the bucket and only the other half is sent: keys that agree by chance lose no link.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(text_bytes // BUCKET_TEXT_BYTES, 2 * shuffle_partitions(texts.sparkSession))
 
-    def held(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def sketched(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sketches = _sketches(batch["doc_key"].field("text_hash"), sets, similarity, _COARSE)
-        segments, rows = sketches["segments"].values.to_numpy(), sketches["segments"].value_parent_indices().to_numpy()
-        bands = sketches["band"].to_numpy().astype(np.int8)
-        return segments, sketches["id"].to_numpy()[rows], bands[rows], np.zeros(len(rows), bool)
+        segments = sketches.pop("segments")
+        return tuple(column.to_numpy() for column in (*sketches.values(), segments.value_lengths(), segments.values))
 
     def deal(batch: pa.RecordBatch) -> dict:
-        parts = (held(batch[rows]) for rows in text_slices(batch["text"]))
-        holdings = _distinct_holdings(*map(np.concatenate, zip(*parts)))
-        segments, holders = holdings[:2]
-        buckets, firsts = holders % count, run_starts(segments)
-        buckets[firsts] = segments[firsts] % count
-        order = np.argsort(buckets)
-        starts = run_starts(buckets[order])
-        lists = (pa.ListArray.from_arrays(np.append(starts, len(order)), values[order]) for values in holdings)
-        return {"bucket": buckets[order[starts]], **dict(zip(_HOLDINGS, lists))}
-
-    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in _HOLDINGS.items())])
+        parts = (sketched(batch[rows]) for rows in text_slices(batch["text"]))
+        text_hashes, bands, differences, sizes, segments = map(np.concatenate, zip(*parts))
+        holders, owners = text_hashes + bands, np.repeat(np.arange(len(sizes)), sizes)
+        is_shared, sent = _sharing(segments, holders[owners])
+        lacking = np.maximum(sizes - differences, 1) - np.bincount(owners[is_shared], minlength=len(sizes))
+        holdings = segments[sent].astype(np.int32), np.where(is_shared[sent], _SEVERAL, holders[owners[sent]])
+        by_segment, by_holder = (segments[sent] >> 32) % count, holders % count
+        buckets = np.union1d(by_segment, by_holder)
+        return {
+            "bucket": buckets,
+            **dict(zip(_HOLDINGS, _lists(buckets, by_segment, *holdings))),
+            **dict(zip(_NEEDS, _lists(buckets, by_holder, holders, text_hashes, lacking))),
+        }
+
+    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in (_HOLDINGS | _NEEDS).items())])
     return map_slices(texts, deal, schema, BUCKET_TEXT_BYTES)
 
 
-def _distinct_holdings(
-    segments: np.ndarray, holders: np.ndarray, bands: np.ndarray, is_shared: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each segment with each of its holders once, in runs by segment. It is shared if it has two, or was before."""
+def _lists(buckets: np.ndarray, addresses: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    """Of each column, a list for each of the sorted `buckets` with the values that have it as their address."""
+    order = np.argsort(addresses)
+    bounds = np.append(np.searchsorted(addresses[order], buckets), len(order))
+    return [pa.ListArray.from_arrays(bounds, values[order]) for values in columns]
+
+
+def _sharing(segments: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the segment of each holding has another holder too, and the place of one holding per segment."""
     order = np.argsort(segments)
-    starts = run_starts(segments[order])
-    several = np.minimum.reduceat(holders[order], starts) != np.maximum.reduceat(holders[order], starts)
-    several |= np.logical_or.reduceat(is_shared[order], starts)
-    shared = order[np.repeat(several, np.diff(starts, append=len(order)))]
-    shared = shared[np.lexsort((holders[shared], segments[shared]))]
-    is_new = np.zeros(len(shared), bool)
-    is_new[run_starts(segments[shared])] = is_new[run_starts(holders[shared])] = True
-    chosen = np.concatenate([shared[is_new], order[starts[~several]]])
-    return segments[chosen], holders[chosen], bands[chosen], np.arange(len(chosen)) < is_new.sum()
+    starts, ordered = run_starts(segments[order]), holders[order]
+    several = np.minimum.reduceat(ordered, starts) != np.maximum.reduceat(ordered, starts)
+    is_shared = np.empty(len(order), bool)
+    is_shared[order] = np.repeat(several, np.diff(starts, append=len(order)))
+    return is_shared, order[starts]
 
 
 def _shared_counts(bucket: pa.Table) -> pa.Table:
-    """The shared segments per text and band. A text with copies may count one in two buckets, which loses no link."""
-    columns = (bucket[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in _HOLDINGS)
-    _, holders, bands, is_shared = _distinct_holdings(*columns)
-    shared = pa.table({"text_hash": holders[is_shared], "band": bands[is_shared]})
-    counts = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "count"})
+    """Rows with the `shared` segments of a holder, and rows with its need. Copies may count twice, losing no link."""
+    segments, holders, *needs = (bucket[name].combine_chunks().flatten().to_numpy() for name in _HOLDINGS | _NEEDS)
+    sharers, counts = np.unique(holders[_sharing(segments, holders)[0]], return_counts=True)
+    parts = pa.table({"holder": sharers, "shared": counts}), pa.table(needs, names=["holder", "text_hash", "lacking"])
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,7 +225,7 @@ def _pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = table_snapshot(map_batches(sets.select("id", "shingles"), sketch, _SKETCHES)).frame
     spare = "size(segments) - differences - 1 AS spare"
     segments = sketches.selectExpr("id", "band", spare, "explode(segments) AS segment")
-    shared = table_snapshot(segments.groupBy("segment").count().where("count > 1"))
+    shared = heavy_step(segments.groupBy("segment").count().where("count > 1"))
     commonness = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("count"), "segment"))
     ranked = segments.join(shared.for_join(), "segment").withColumn("commonness", commonness)
     rarest = heavy_step(ranked.where("commonness > spare").select("segment", "id")).frame
