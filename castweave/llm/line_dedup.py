@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from castweave.llm.corpus import doc_key, keyed_texts, whole_text
 from castweave.llm.expressions import WHITE_SPACE, let, lower_ascii
-from castweave.plans.snapshots import table_snapshot
+from castweave.plans.filters import KeyFilter
+from castweave.plans.snapshots import Snapshot, table_snapshot
 
 _HASH = ["hash_high", "hash_low"]
 _WORD_BITS = 64
@@ -87,15 +88,22 @@ def kept_lines(lines: Column, bitmap: Column) -> Column:
     return let(words, lambda expanded: F.filter(lines, lambda _, position: stays(expanded, position)))
 
 
+def _with_bitmaps(keyed: DataFrame, bitmaps: Snapshot) -> DataFrame:
+    """Each row with its bitmap or null. Where that takes a shuffle, texts that lose no line stay out of it."""
+    if bitmaps.is_small:
+        return keyed.join(bitmaps.for_join(), "doc_key", "left")
+    touched = KeyFilter(bitmaps, "doc_key")
+    joined = touched.passing(keyed).join(bitmaps.frame, "doc_key", "left")
+    return joined.unionByName(touched.failing(keyed), allowMissingColumns=True)
+
+
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per row: `doc_id`, the `text` that stays, `n_lines`, `n_dropped` and the columns named in `carry`.
 
     A null or empty text is one empty line, and comes back as it was.
     """
     keyed = documents.select(doc_key().alias("doc_key"), "text", F.struct("doc_id", *carry).alias("own"))
-    split = keyed.join(table_snapshot(bitmaps).for_join(), "doc_key", "left").withColumn(
-        "lines", F.split(whole_text(), "\n")
-    )
+    split = _with_bitmaps(keyed, table_snapshot(bitmaps)).withColumn("lines", F.split(whole_text(), "\n"))
     return split.withColumn("kept", kept_lines(F.col("lines"), F.col("keep_bitmap"))).select(
         "own.doc_id",
         F.when(F.col("text").isNotNull(), F.array_join("kept", "\n")).alias("text"),
