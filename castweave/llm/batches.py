@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castweave.llm.memory import release_memory, releasing_task
+
 # Working arrays take some thirty times the bytes of the texts that they describe.
 SLICE_BYTES = 1 << 20
 
@@ -24,7 +26,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply `function`, which returns the columns of `schema`, to each batch of rows."""
-    return frame.mapInArrow(lambda batches: (pa.record_batch(function(batch)) for batch in batches), schema)
+    return frame.mapInArrow(releasing_task(lambda batches: map(pa.record_batch, map(function, batches))), schema)
 
 
 def map_slices(
@@ -37,7 +39,7 @@ def map_slices(
             for rows in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(function(batch[rows]))
 
-    return frame.mapInArrow(apply, schema)
+    return frame.mapInArrow(releasing_task(apply), schema)
 
 
 def score_column(
@@ -47,7 +49,8 @@ def score_column(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slices = (utf8(texts[rows]) for texts in batches for rows in text_slices(texts, slice_bytes))
-        return (pa.array(scores, pa.float64()) for scores in score(slices))
+        yield from (pa.array(scores, pa.float64()) for scores in score(slices))
+        release_memory()
 
     return F.arrow_udf(apply, "double")(text.cast("string"))
 
@@ -105,8 +108,14 @@ class Memo:
     def __call__(self, keys: pa.Array) -> pa.Array:
         if self._keys is None or len(self._keys) >= self._limit:
             self._keys, self._results = keys[:0], self._function(keys[:0])
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        self._keys = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._function(self._keys[known:])])
-        return self._results.take(coded.indices[known:])
+        # The known strings are looked up among the given ones, so that only those few need a hash table.
+        coded = keys.dictionary_encode()
+        matches = pc.index_in(self._keys, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._keys) + np.arange(len(new))
+        unknown = coded.dictionary.take(new)
+        self._results = pa.concat_arrays([self._results, self._function(unknown)])
+        self._keys = pa.concat_arrays([self._keys, unknown])
+        return self._results.take(pa.array(places).take(coded.indices))

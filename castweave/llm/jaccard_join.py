@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from castweave.llm.batches import hash_arrays, long_lists, map_batches, map_slices, run_starts, text_slices, utf8
 from castweave.llm.corpus import DOC_KEY, concluded, doc_key, heavy_step, keyed_texts
+from castweave.llm.memory import releasing_group
 from castweave.llm.neighbourhoods import BLOCK_SETS, Neighbourhoods
 from castweave.llm.parity_sketch import Similarity
 from castweave.llm.words import RollingHash, Words
@@ -147,8 +148,8 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "shingles": long_lists([members if row in hopeful else members[:0] for row, members in enumerate(sets)]),
         }
 
-    counts = _buckets(texts, similarity).groupBy("bucket")
-    counts = counts.applyInArrow(_shared_counts, "holder long, shared long, text_hash long, lacking long")
+    schema = "holder long, shared long, text_hash long, lacking long"
+    counts = _buckets(texts, similarity).groupBy("bucket").applyInArrow(releasing_group(_shared_counts), schema)
     has_enough = F.expr("coalesce(sum(shared), 0) >= max(lacking) AS has_enough")
     holders = counts.groupBy("holder").agg(F.max("text_hash").alias("text_hash"), has_enough)
     candidates = KeyFilter(heavy_step(holders.where("has_enough").select("text_hash")), "text_hash")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castweave.llm.batches import hash_arrays
+from castweave.llm.memory import releasing_group
 from castweave.llm.parity_sketch import Similarity, intersection_sizes
 from castweave.operators.components import component_labels
 from castweave.plans.settings import shuffle_partitions
@@ -67,7 +68,8 @@ class Neighbourhoods:
         similarity, tile = self._similarity, ["pivot", "low", "high"]
         filled = placed.select(*tile, "block", "id", "earlier_pivots").join(self._sets, "id")
         tiles = filled.repartition(shuffle_partitions(placed.sparkSession), *tile).groupBy(*tile)
-        links = tiles.applyInArrow(lambda table: _tile_links(table, similarity), "id long, neighbour long, links long")
+        compare = releasing_group(lambda table: _tile_links(table, similarity))
+        links = tiles.applyInArrow(compare, "id long, neighbour long, links long")
         return table_snapshot(links)
 
 

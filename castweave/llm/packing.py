@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from castweave.llm.batches import offsets, ranges, text_slices, utf8
 from castweave.llm.best_fit import best_fit_decreasing
 from castweave.llm.corpus import whole_text
+from castweave.llm.memory import releasing_task
 from castweave.llm.tokenising import Encoder
 from castweave.plans.skew import with_earlier_total
 from castweave.plans.snapshots import table_snapshot
@@ -46,7 +47,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(releasing_task(cut), _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:

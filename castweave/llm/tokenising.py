@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,32 +40,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = Memo(self._encode_words) if _encodes_word_by_word(json.loads(definition)) else None
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # The tokenizer's own cache of words outlives it, so each task of a worker would leave one behind.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
+        self._word_ids = None
+        if _encodes_word_by_word(json.loads(definition)):
+            vocabulary = self._tokenizer.get_vocab()
+            token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+            # A memo of a bound method would refer back to the encoder, and keep both alive after their task.
+            self._word_ids = Memo(partial(_encode_words, self._tokenizer, token_bytes))
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if self._word_ids is None:
-            ids = [self._ids(text) for text in texts]
+            ids = [_ids(self._tokenizer, text) for text in texts]
             return np.concatenate(ids), offsets([len(own) for own in ids])
         data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
         cuts = _word_cuts(data, text_bounds)
         ids = self._word_ids(cut_at(data, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, text_bounds)]
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode neighbours in one call where no token can span them, and part the ids by their lengths in bytes."""
-        data, bounds = b"".join(words.to_pylist()), offsets(pc.binary_length(words).to_numpy())
-        ends_call = ~_token_ends(data)[bounds]
-        ends_call[::_WORDS_PER_CALL] = ends_call[-1] = True
-        ids = np.concatenate([np.empty(0, np.int32), *map(self._ids, cut_at(data, bounds[ends_call]).to_pylist())])
-        return pa.ListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[ids]), bounds), ids)
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(encoding.ids, np.int32)
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode neighbours in one call where no token can span them, and part the ids by their lengths in bytes."""
+    data, bounds = b"".join(words.to_pylist()), offsets(pc.binary_length(words).to_numpy())
+    ends_call = ~_token_ends(data)[bounds]
+    ends_call[::_WORDS_PER_CALL] = ends_call[-1] = True
+    calls = cut_at(data, bounds[ends_call]).to_pylist()
+    ids = np.concatenate([np.empty(0, np.int32), *(_ids(tokenizer, text) for text in calls)])
+    return pa.ListArray.from_arrays(np.searchsorted(offsets(token_bytes[ids]), bounds), ids)
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
