@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from castweave.operators.graph import LinkGraph
 from castweave.operators.numbering import dense_numbers
-from castweave.plans.blocks import Arrivals, Columns, LinkBlocks, in_order, is_first, kept
+from castweave.plans.blocks import Arrivals, Columns, LinkBlocks, is_first, kept
 from castweave.plans.snapshots import Snapshot, snapshot
 
 DAMPING = 0.85
@@ -57,14 +57,17 @@ def _walkers(graph: LinkGraph) -> Snapshot:
 
 
 def _walk(graph: LinkGraph, people: Snapshot, restart: Column, iterations: int, damping: float) -> DataFrame:
-    """Everybody takes part in every iteration, with one number for each block that holds a title of theirs."""
+    """Everybody takes part in every iteration, with one number for each block that holds a title of theirs.
+
+    Two blocks both know which people they share, so a parcel holds just their shares, in that order.
+    """
     links = graph.links.selectExpr("person_id AS id", "title_id").join(people.for_join(), "id")
     links = links.select("person", "title_id", "title_count", restart.alias("restart"))
     blocks = LinkBlocks(links, graph.saved.rows, _route_facts, _BLOCK_SIZE)
-    shares = blocks.at_people(partial(_scored, 0, iterations == 0))
+    shares = blocks.at_people(partial(_scored, blocks.count, 0, iterations == 0))
     for iteration in range(1, iterations + 1):
-        received = blocks.at_titles(_passed_on, shares)
-        shares = blocks.at_people(partial(_scored, damping, iteration == iterations), received)
+        received = blocks.at_titles(partial(_passed_on, blocks.count), shares)
+        shares = blocks.at_people(partial(_scored, blocks.count, damping, iteration == iterations), received)
         if iteration % _ITERATIONS_PER_SNAPSHOT == 0:
             shares = snapshot(shares).frame
     scores = kept(shares, "person int, score double")
@@ -75,19 +78,30 @@ def _route_facts(links: Columns) -> Columns:
     return {name: links[name] for name in ("title_count", "restart")}
 
 
-def _scored(damping: float, is_last: bool, routes: Columns, arrived: Arrivals) -> Iterator[Columns]:
-    first, offers = is_first(routes["person"]), arrived(0)
-    people = routes["person"][first]
-    received = np.bincount(np.searchsorted(people, offers["person"]), offers["share"], len(people))
+def _scored(blocks: int, damping: float, is_last: bool, routes: Columns, arrived: Arrivals) -> Iterator[Columns]:
+    first = is_first(routes["person"])
+    received = np.bincount(routes["slot"], _shares_from(routes["block"], arrived(0), "title_block"))
     scores = (1 - damping) * routes["restart"][first] + damping * received
     if is_last:
-        yield {"person": people, "score": scores}
+        yield {"person": routes["person"][first], "score": scores}
     else:
-        shares = scores[routes["slot"]] / routes["title_count"]
-        yield {"block": routes["block"], "person": routes["person"], "share": shares}
-
-
-def _passed_on(links: Columns, arrived: Arrivals) -> Iterator[Columns]:
-    given = in_order(arrived(0), "person")
-    per_member = np.bincount(links["title"], given["share"][links["slot"]]) / np.bincount(links["title"])
-    yield {"person": given["person"], "share": np.bincount(links["slot"], per_member[links["title"]])}
+        ends = {"block": routes["block"], "title_block": routes["block"], "person_block": routes["person"] % blocks}
+        yield {**ends, "share": scores[routes["slot"]] / routes["title_count"]}
+
+
+def _passed_on(blocks: int, links: Columns, arrived: Arrivals) -> Iterator[Columns]:
+    parcels = arrived(0)
+    homes = np.empty(len(parcels["share"]), np.int32)
+    homes[links["slot"]] = links["person"] % blocks
+    given = _shares_from(homes, parcels, "person_block")
+    per_member = np.bincount(links["title"], given[links["slot"]]) / np.bincount(links["title"])
+    shares = np.bincount(links["slot"], per_member[links["title"]])
+    yield {"title_block": parcels["title_block"], "person_block": homes, "share": shares}
+
+
+def _shares_from(senders: np.ndarray, parcels: Columns, sender: str) -> np.ndarray:
+    """For each of the `senders`, the next share in the parcel whose column `sender` names it; 0 without parcels."""
+    shares = np.zeros(len(senders))
+    if len(parcels["share"]):
+        shares[np.argsort(senders, kind="stable")] = parcels["share"][np.argsort(parcels[sender], kind="stable")]
+    return shares

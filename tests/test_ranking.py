@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from castweave.operators import ranking
+from castweave.plans import blocks
 from tests import brute_force
 from tests.builders import link_graph, random_links
 
@@ -32,3 +33,12 @@ def test_affinity_passes_parcels_between_blocks_and_keeps_every_positive_score(s
     found = dict(ranking.affinity(link_graph(spark, LINKS), "n1", iterations=5).collect())
     assert found == pytest.approx(walked({"n1": 1}, 5), rel=1e-9)
     assert saved_rows[-1] <= 16
+
+
+def test_only_the_shares_vary_within_a_parcel(spark, monkeypatch, saved_steps):
+    monkeypatch.setattr(blocks, "BLOCK_LINKS", 40)
+    found = dict(ranking.affinity(link_graph(spark, LINKS), "n1", iterations=5).collect())
+    assert found == pytest.approx(walked({"n1": 1}, 5), rel=1e-9)
+    parcels = saved_steps[-1].frame.toArrow()
+    contents = [blocks._unpacked(parcels.slice(row, 1)) for row in range(len(parcels))]
+    assert {name for columns in contents for name, values in columns.items() if len(set(values)) > 1} == {"share"}
