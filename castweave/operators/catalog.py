@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castweave.functions.adjacency import PERSON, TITLE
 from castweave.functions.text import comma_entries, four_digit_year, is_known, known
-from castweave.operators.graph import LinkGraph
+from castweave.operators.graph import LinkGraph, in_small_tasks
 from castweave.sources.tables import read_table
 
 ACTING_CATEGORIES = ("actor", "actress")
@@ -84,6 +84,10 @@ class Catalog:
         """Every `title_id` with its `year`, null if unknown."""
         return self.titles.select("title_id", four_digit_year("start_year").alias("year"))
 
+    def spread_links(self) -> DataFrame:
+        """The `links`, at the cost of one more shuffle, without a task that holds a join and an aggregate at once."""
+        return in_small_tasks(self.with_known_ids(project_credits(self.credits)), self.credits.count()).distinct()
+
     def graph(self, title_facts: DataFrame | None = None) -> LinkGraph:
         """The links as a graph; with `title_facts` on some of the titles, only theirs, carrying its columns."""
         if title_facts is None:

@@ -18,7 +18,7 @@ from castweave.plans.settings import shuffle_partitions
 from castweave.plans.skew import RepeatedJoin, top_overall
 from castweave.plans.snapshots import Snapshot, combine, snapshot, union_all
 
-# Rated links are made distinct in tasks of about this many.
+# Links are made distinct, and edges sorted, in tasks of about this many.
 TASK_LINKS = 500_000
 
 
@@ -29,8 +29,13 @@ def rated_links(links: DataFrame, ratings: DataFrame) -> DataFrame:
     Spark would do them in one task, which holds all their sorts and hash tables at once.
     """
     saved = snapshot(links)
-    partitions = max(saved.rows // TASK_LINKS + 1, shuffle_partitions(links.sparkSession))
-    return saved.frame.join(ratings, "title_id", "left").repartition(partitions, "person_id", "title_id")
+    return in_small_tasks(saved.frame.join(ratings, "title_id", "left"), saved.rows)
+
+
+def in_small_tasks(links: DataFrame, most_rows: int) -> DataFrame:
+    """Deal the links out so that they can be made distinct in tasks of bounded size, apart from earlier joins."""
+    partitions = max(most_rows // TASK_LINKS + 1, shuffle_partitions(links.sparkSession))
+    return links.repartition(partitions, "person_id", "title_id")
 
 
 def _save_edges(edges: DataFrame) -> Snapshot:
@@ -42,11 +47,12 @@ class Graph:
     """Directed edges, with any further columns as their attributes.
 
     A two-sided graph has two edge tables, which a walk uses in turn, so that a hop reads only
-    the edges that it can take. `symmetric` says that every edge has its reverse.
+    the edges that it can take. `symmetric` says that every edge has its reverse, and `side_rows`,
+    if known, how many edges a table has.
     """
 
-    def __init__(self, sides: Sequence[DataFrame], symmetric: bool = False) -> None:
-        self.sides = [RepeatedJoin(side, "id") for side in sides]
+    def __init__(self, sides: Sequence[DataFrame], symmetric: bool = False, side_rows: int = 0) -> None:
+        self.sides = [RepeatedJoin(side, "id", least_partitions=side_rows // TASK_LINKS + 1) for side in sides]
         self.symmetric = symmetric
 
     @staticmethod
@@ -143,7 +149,7 @@ class LinkGraph(Graph):
         self.saved = _save_edges(links)
         to_titles = self.saved.frame.withColumnsRenamed({"person_id": "id", "title_id": "neighbour"})
         to_people = self.saved.frame.withColumnsRenamed({"title_id": "id", "person_id": "neighbour"})
-        super().__init__([to_titles, to_people], symmetric=True)
+        super().__init__([to_titles, to_people], symmetric=True, side_rows=self.saved.rows)
 
     def from_titles(self) -> Graph:
         """The same graph for walks that start at titles."""

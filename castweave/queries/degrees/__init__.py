@@ -44,14 +44,14 @@ def chain_brokers(spark: SparkSession, folder: str) -> DataFrame:
 def best_known_chains(spark: SparkSession, folder: str) -> DataFrame:
     """For each person, the shortest chain whose most obscure title is best known."""
     catalog, source = _catalog_and_source(spark, folder)
-    best = chains.best_known_chains(catalog.links, read_table(spark, folder, "ratings"), source)
+    best = chains.best_known_chains(catalog.spread_links(), read_table(spark, folder, "ratings"), source)
     return best.withColumn("path", path_text("path"))
 
 
 def rating_weighted_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The cheapest chain to each person when well-rated titles cost less than poor ones."""
     catalog, source = _catalog_and_source(spark, folder)
-    return degrees.rating_weighted_distance(catalog.links, read_table(spark, folder, "ratings"), source)
+    return degrees.rating_weighted_distance(catalog.spread_links(), read_table(spark, folder, "ratings"), source)
 
 
 def films_only_degrees(spark: SparkSession, folder: str) -> DataFrame:

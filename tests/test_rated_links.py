@@ -3,7 +3,8 @@ from decimal import Decimal
 import pytest
 
 from castweave.operators import chains, degrees, graph
-from tests.builders import bag, link_frame, rows, start, table
+from castweave.plans.snapshots import snapshot
+from tests.builders import bag, catalog, link_frame, link_graph, rows, start, table
 
 
 @pytest.fixture
@@ -37,3 +38,19 @@ def test_weighted_distances_prepare_their_links_in_tasks_of_bounded_size(spark,
     found = degrees.rating_weighted_distance(*rated_cast(spark), max_degrees=1)
     assert rows(found.select("cost")) == bag((0,), *[(3,)] * 94)
     assert graph_tasks == [10]
+
+
+def test_spread_links_are_the_links_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_LINKS", 10)
+    world = catalog(spark, [("t0", f"n{number % 95}") for number in range(120)])
+    spread = snapshot(world.spread_links()).frame
+    assert rows(spread) == rows(world.links)
+    assert spread.rdd.getNumPartitions() > 12
+
+
+def test_edges_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(graph, "TASK_LINKS", 10)
+    links = link_graph(spark, [(f"t{number}", f"n{number}") for number in range(95)])
+    followed = links.to_titles(snapshot(start(spark, "n7")))
+    assert rows(followed) == bag(("n7", "t7"))
+    assert followed.rdd.getNumPartitions() == 10
