@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castweave.plans.filters import list_entries, sparse_join
 from castweave.plans.snapshots import Snapshot, snapshot
 
 # Spark's increasing ids have the number of their partition above this many bits.
@@ -48,6 +49,11 @@ class Numbering:
 
     def spelled_out(self, frame: DataFrame, key: str, numbers: str) -> DataFrame:
         """Per unique `key`, the ids in place of its array of `numbers`. A null or empty array gives no row."""
-        entries = frame.select(key, F.posexplode(numbers).alias("place", "number"))
+        if self._saved.is_small:
+            entries = frame.select(key, F.posexplode(numbers).alias("place", "number"))
+            named = entries.join(self._saved.for_join(), "number")
+        else:
+            _, few = list_entries(frame.select(key, numbers), numbers, "place", "number")
+            named = sparse_join(self._saved.frame, few, ["number"])
         ids = F.sort_array(F.collect_list(F.struct("place", "given_id")))["given_id"]
-        return entries.join(self._saved.for_join(), "number").groupBy(key).agg(ids.alias(numbers))
+        return named.groupBy(key).agg(ids.alias(numbers))

@@ -1,5 +1,6 @@
 from castweave.operators.numbering import Numbering
 from tests.builders import bag, frame, rows
+from tests.shuffles import shuffled_rows
 
 IDS = [*(f"n{number}" for number in range(300)), "", "N1", "é", "😀", "t1"]
 
@@ -20,3 +21,11 @@ def test_numbers_are_spelled_out_in_their_order_and_unknown_ids_get_none(spark,
     numbered = numbering.numbered(numbering.numbered(walks, "start", "first"), "end", "last")
     paths = numbered.selectExpr("walk", "array(first, last, first) AS path")
     assert rows(numbering.spelled_out(paths, "walk", "path")) == bag((1, ("t1", "n10", "t1")))
+
+
+def test_spelling_out_shuffles_only_the_ids_on_the_paths(spark, no_broadcasts):
+    numbering = Numbering(frame(spark, [(f"n{number:04}",) for number in range(3_000)], "id string"))
+    paths = frame(spark, [(1, [2_999, 7]), (2, None), (3, [])], "walk int, path array<int>")
+    with shuffled_rows(spark) as counts:
+        assert rows(numbering.spelled_out(paths, "walk", "path")) == bag((1, ("n2999", "n0007")))
+    assert 0 < sum(counts) < 300
