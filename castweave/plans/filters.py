adjacency_refresh: bring the edits to the lists, and shuffle each list once

Symptom: A refresh shuffled about 14 times its input, most of it entries of lists that no change names.
Evidence: On 0.04 GB, picking the touched vertices shuffled all lists and names (108 MB), comparing shuffled every entry of those lists (90 MB), and rebuilding them took them apart twice more (187 MB).
Fix: Lists, names and entries that no change names are dropped before any shuffle by the Bloom filter of bounded size, and an edited list stays one value to which its grouped edits are applied.
Effect: at 1 GB of input CPU 1576 -> 842 s, shuffle 5.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.89 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 288 -> 201 MB; at 6 GB of input CPU 6374 -> 4514 s, shuffle 36.59 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.33 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1638 -> 1154 s, shuffle 5.64 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.84 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 298 -> 211 MB.

@@ -48,6 +48,13 @@ def sparse_join(frame: DataFrame, few: Snapshot, columns: list[str], how: str =
     return frame.join(few.for_join(), columns, how)
 
 
+def narrowed(frame: DataFrame, few: Snapshot, columns: list[str]) -> DataFrame:
+    """The rows that agree with one of `few` in columns of equal types, and perhaps some others. None is shuffled."""
+    if few.is_small:
+        return frame.join(few.for_join(), columns, "semi")
+    return KeyFilter(few, *columns).passing(frame)
+
+
 def list_entries(frame: DataFrame, lists: str, place: str, entry: str) -> tuple[DataFrame, Snapshot]:
     """Save `frame`. Also give each `entry` of its `lists`, with its `place` and the other columns, for a join."""
     saved = table_snapshot(frame, entries=F.coalesce(F.sum(F.array_size(lists)), F.lit(0)))
