@@ -74,9 +74,9 @@ def _moved(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:
 
 
 def person_components(graph: LinkGraph, people: DataFrame) -> DataFrame:
-    """The rows of `people`, which must hold every linked `person_id`, with their component.
+    """The rows of `people` with their component, whose `component_id` is the smallest `person_id` of those in it.
 
-    `component_id` is its smallest person, and `component_people` and `component_titles` count its members.
+    `component_people` and `component_titles` count its members, provided that `people` holds every linked person.
     """
     # Tying a cast to its first member connects the same people as the title does.
     anchors = snapshot(graph.links.groupBy("title_id").agg(F.min("person_id").alias("neighbour")))
